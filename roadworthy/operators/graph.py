@@ -1,0 +1,76 @@
+"""Two graph algorithms whose number of steps grows only with the logarithm of the depth.
+
+Nodes are numbers. Every step is written to scratch space, which keeps plans short and lets the
+work resume from the last step when an executor is lost.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roadworthy.operators.joins import lookup
+from roadworthy.session import concurrently
+from roadworthy.sources.scratch import checkpoint, scratch_space
+
+
+def distances(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``node`` and ``distance`` of everything that can be reached, by pointer doubling.
+
+    ``starts`` has ``node`` and ``distance``. ``links`` has ``node``, ``target`` and ``length``,
+    at most one row per node, and may loop. Walks from different starts must not meet.
+    """
+    spark = starts.sparkSession
+    with scratch_space(spark) as scratch:
+        reached, links = concurrently(spark, scratch.stage, [starts, links])
+        while True:
+            ahead = (
+                reached.join(links, "node")
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.min(F.col("distance") + F.col("length")).alias("distance"))
+                .join(reached, "node", "left_anti")
+            )
+            onward = links.select("node", "target", "length").toDF("target", "beyond", "further")
+            doubled = lookup(links, onward, ["target"]).select(
+                "node",
+                F.col("beyond").alias("target"),
+                (F.col("length") + F.col("further")).alias("length"),
+            )
+            ahead, links = concurrently(spark, scratch.stage, [ahead, doubled])
+            if ahead.isEmpty():
+                return checkpoint(reached)
+            reached = reached.unionByName(ahead)
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """The ``component`` of each ``node`` but its component's least, which gives it its name.
+
+    ``edges`` has two columns of nodes. The method is that of Kiveris et al., "Connected
+    Components in MapReduce and Beyond" (2014): large-star and small-star steps rewire the edges
+    until each component is a star around its least node.
+    """
+    high, low, least = F.col("high"), F.col("low"), F.col("least")
+
+    def with_least_neighbour(pairs: DataFrame, of: str) -> DataFrame:
+        neighbours = pairs.groupBy(high.alias(of)).agg(F.min(low).alias("least"))
+        return lookup(pairs, neighbours, [of], "left")
+
+    def distinct(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy(high, low).agg(F.bool_or("moved").alias("moved"))
+
+    ends = edges.columns
+    pairs = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    with scratch_space(edges.sparkSession) as scratch:
+        pairs = scratch.stage(pairs.where(high != low).distinct())
+        while True:
+            large_star = with_least_neighbour(pairs, of="low").select(
+                high, F.coalesce(least, low).alias("low"), least.isNotNull().alias("moved")
+            )
+            small_star = with_least_neighbour(large_star, of="high").select(
+                F.when(low == least, high).otherwise(low).alias("high"),
+                least.alias("low"),
+                (F.col("moved") | (low != least)).alias("moved"),
+            )
+            pairs = scratch.stage(distinct(small_star))
+            if pairs.where("moved").isEmpty():
+                return checkpoint(pairs.select(high.alias("node"), low.alias("component")))

@@ -1,0 +1,60 @@
+"""A many-to-one join that no single key can overload.
+
+Fleet data is lopsided: recorders replay one self-test keyframe, most drives use the factory
+calibration and the test track is one enormous scene. Wherever facts can be aggregated before a
+join, the operators do that. ``lookup`` is for the joins that need every row.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_SLICE = 250_000
+ESTIMATE_FRACTION = 0.001
+MAX_SALTED_KEYS = 1_000
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join every fact to its row of ``table``, as an inner or a left join.
+
+    A small table is broadcast by Spark. Otherwise both sides are shuffled, with the facts of
+    each hot key cut into slices and the key's row of ``table`` copied to every slice. The result
+    is that of a plain join either way.
+    """
+    keys = list(on)
+    fingerprint = F.xxhash64(*keys)
+    hot = {} if is_small(table) or is_small(facts) else _slices_of_hot_keys(facts, fingerprint)
+    if not hot:
+        return facts.join(table, keys, how)
+
+    slices_of = F.create_map(*(F.lit(n).cast("long") for entry in hot.items() for n in entry))
+    slices = F.when(fingerprint.isin(*hot), slices_of[fingerprint]).otherwise(1)
+    # Salting by input partition also parts identical rows, and a retried task salts alike.
+    sliced = facts.withColumn("_slice", F.pmod(F.spark_partition_id(), slices))
+    copied = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return sliced.join(copied, [*keys, "_slice"], how).drop("_slice")
+
+
+def _slices_of_hot_keys(facts: DataFrame, fingerprint: Column) -> dict[int, int]:
+    """Estimate how many slices the largest keys need. All other keys are joined unsliced."""
+    per_slice = ROWS_PER_SLICE * ESTIMATE_FRACTION
+    largest = (
+        facts.select(fingerprint.alias("key"))
+        .sample(ESTIMATE_FRACTION, seed=0)
+        .groupBy("key")
+        .count()
+        .where(F.col("count") > 2 * per_slice)
+        .orderBy(F.desc("count"))
+        .take(MAX_SALTED_KEYS)
+    )
+    return {key: math.ceil(count / per_slice) for key, count in largest}

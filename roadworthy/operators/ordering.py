@@ -1,0 +1,130 @@
+"""Ranks and running totals that never put a whole table or a whole group in one task.
+
+A plain window sends all rows of a group to one task, which fails on a scene that holds a third
+of the data. Here rows are sorted by a range shuffle, which cuts them into blocks of similar size
+wherever the groups begin and end. Windows then run within a block, and the few groups that
+cross a block's edge are corrected from per-block totals.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from roadworthy.functions.shapes import named
+from roadworthy.sources.scratch import checkpoint
+
+BLOCK = "_block"
+SLOT = "_slot"
+
+
+def in_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort the rows and add each one's ``BLOCK`` and ``SLOT``.
+
+    Slots are unique, rise with the order and are consecutive within a block. The checkpoint pins
+    the block edges, which a second run of the shuffle could draw elsewhere.
+    """
+    numbers = {BLOCK: F.spark_partition_id(), SLOT: F.monotonically_increasing_id()}
+    return checkpoint(rows.orderBy(*order).withColumns(numbers))
+
+
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], name: str = "position"
+) -> DataFrame:
+    """Sort the rows and number them from 1, in a new first column."""
+    blocks = in_blocks(rows, order)
+    extents = sorted(blocks.groupBy(BLOCK).agg(F.min(SLOT), F.count("*")).collect())
+    shifts = [0] * (extents[-1][BLOCK] + 1 if extents else 1)
+    position = 1
+    for block, first_slot, size in extents:
+        shifts[block] = position - first_slot
+        position += size
+    shift_of = F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})")
+    return blocks.select((F.col(SLOT) + shift_of[F.col(BLOCK)]).alias(name), *rows.columns)
+
+
+def _earlier(window: WindowSpec, order: str) -> WindowSpec:
+    return window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _later(window: WindowSpec, order: str) -> WindowSpec:
+    # Spark recomputes a frame that ends at the last row for every row, so look back instead.
+    return window.orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _whole(window: WindowSpec, order: str) -> WindowSpec:
+    return window.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _plus(left: Column, right: Column) -> Column:
+    return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
+
+
+@dataclass(frozen=True)
+class Running:
+    """An aggregate over a frame of a row's group.
+
+    ``combine`` makes the result from the aggregate across blocks and the one within the block.
+    """
+
+    value: Column
+    aggregate: Callable[[Column], Column]
+    frame: Callable[[WindowSpec, str], WindowSpec]
+    combine: Callable[[Column, Column], Column]
+
+
+def count_before(condition: Column) -> Running:
+    """The number of earlier rows of the group that meet the condition."""
+    return Running(condition.cast("long"), F.sum, _earlier, _plus)
+
+
+def count_in_group(condition: Column) -> Running:
+    """The number of rows of the whole group that meet the condition."""
+    return Running(F.when(condition, 1).otherwise(0), F.sum, _whole, F.coalesce)
+
+
+def min_in_group(value: Column) -> Running:
+    """The least value in the whole group."""
+    return Running(value, F.min, _whole, F.coalesce)
+
+
+def max_before(value: Column) -> Running:
+    """The greatest value in the earlier rows of the group, null without any."""
+    return Running(value, F.max, _earlier, F.greatest)
+
+
+def min_after(value: Column) -> Running:
+    """The least value in the later rows of the group, null without any."""
+    return Running(value, F.min, _later, F.least)
+
+
+def with_running(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **columns: Running
+) -> DataFrame:
+    """Add running aggregates over each group's rows in ``order``. Group keys must not be null."""
+    blocks = in_blocks(rows, [*group, *order])
+    part = [BLOCK, *group]
+    of_group, of_part = Window.partitionBy(*group), Window.partitionBy(*part)
+
+    totals, across, results = {}, {}, {}
+    for name, running in columns.items():
+        totals[name] = running.aggregate(running.value)
+        across[name] = running.aggregate(F.col(name)).over(running.frame(of_group, BLOCK))
+        within = running.aggregate(running.value).over(running.frame(of_part, SLOT))
+        results[name] = running.combine(F.col("_across")[name], within)
+
+    # Only a block's first and last group can go on in another block: two rows per block at most.
+    crossing = (
+        blocks.groupBy(*part)
+        .agg(*named(totals))
+        .select(
+            *part,
+            F.struct(*named(across)).alias("_across"),
+            F.count("*").over(_whole(of_group, BLOCK)).alias("_parts"),
+        )
+        .where(F.col("_parts") > 1)
+    )
+    return blocks.join(F.broadcast(crossing), part, "left").select(*rows.columns, *named(results))

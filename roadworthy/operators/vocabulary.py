@@ -1,0 +1,101 @@
+"""Exact sets of channel or category names, held as bits.
+
+Counting distinct names per scene would normally shuffle one row per fact. But a fleet uses only
+a few dozen names, so each can be given a bit, and a set becomes a number that ``bit_or`` merges
+before the shuffle. Names that get no bit are kept as plain rows, so the result is exact for any
+number of them.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+WORD_BITS = 64
+MAX_NAMES = 4 * WORD_BITS
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The most frequent non-null values of a column.
+
+    Attributes:
+        column: The column that holds the names.
+        names: The names that have a bit.
+        complete: Whether there is no other name.
+    """
+
+    column: str
+    names: tuple[str, ...]
+    complete: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> Vocabulary:
+        """Scan one column for its names."""
+        counts = rows.where(F.col(column).isNotNull()).groupBy(column).count()
+        found = counts.orderBy(F.desc("count"), column).take(MAX_NAMES + 1)
+        return cls(column, tuple(row[0] for row in found[:MAX_NAMES]), len(found) <= MAX_NAMES)
+
+    @property
+    def words(self) -> dict[str, tuple[str, ...]]:
+        """The columns that hold a set, each with the names of its bits."""
+        return {
+            f"_{self.column}_bits_{first}": self.names[first : first + WORD_BITS]
+            for first in range(0, max(len(self.names), 1), WORD_BITS)
+        }
+
+    def gathered(self) -> dict[str, Column]:
+        """Aggregates: the set of names in rows that have the name column."""
+        sets = {}
+        for word, names in self.words.items():
+            place = place_among(names, F.col(self.column))
+            # An absent name has place 0, which shifts a zero.
+            bit = F.call_function("shiftleft", F.signum(place).cast("long"), place - 1)
+            sets[word] = F.bit_or(bit)
+        return sets
+
+    def merged(self) -> dict[str, Column]:
+        """Aggregates: the union of the sets in rows that hold one."""
+        return {word: F.bit_or(word) for word in self.words}
+
+    def size(self) -> Column:
+        """The number of names in the set that a row holds."""
+        return _bit_count([F.col(word) for word in self.words])
+
+    def members(self) -> Column:
+        """The names in the set that a row holds, as an array."""
+        return F.concat(*(names_in(F.col(word), names) for word, names in self.words.items()))
+
+    def has_no_bit(self) -> Column:
+        """Whether a row's name is one of those that the sets leave out."""
+        name = F.col(self.column)
+        return name.isNotNull() & ~name.isin(list(self.names))
+
+    def count_distinct(self) -> Column:
+        """Aggregate: the exact number of names in rows that have the name column."""
+        if self.complete:
+            return _bit_count(list(self.gathered().values()))
+        return F.count_distinct(self.column)
+
+
+def place_among(names: tuple[str, ...], name: Column) -> Column:
+    """Where a name stands among ``names``, counted from 1, or 0 if it is not there."""
+    return F.array_position(_text_array(names), name).cast("int")
+
+
+def names_in(word: Column, names: tuple[str, ...]) -> Column:
+    """The names whose bit is set in a word, in the order given."""
+    present = F.filter(_text_array(names), lambda _, bit: F.getbit(word, bit) == 1)
+    return F.when(word != 0, present).otherwise(_text_array(()))
+
+
+def _text_array(names: tuple[str, ...]) -> Column:
+    return F.lit(list(names)).cast("array<string>")
+
+
+def _bit_count(words: list[Column]) -> Column:
+    return reduce(add, (F.coalesce(F.bit_count(word), F.lit(0)) for word in words)).cast("long")

@@ -1,0 +1,71 @@
+"""A set of named tables, and the plain Parquet folder that can hold one."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from roadworthy.schemas import TABLES
+from roadworthy.session import concurrently
+
+
+class Dataset:
+    """Tables by name. Each is opened on first use, so a job needs only those that it reads."""
+
+    scenes: DataFrame
+    samples: DataFrame
+    sensor_data: DataFrame
+    annotations: DataFrame
+    raw_scene: DataFrame
+    raw_sample: DataFrame
+    raw_sample_data: DataFrame
+    raw_sample_annotation: DataFrame
+    raw_calibrated_sensor: DataFrame
+    raw_sensor: DataFrame
+    raw_instance: DataFrame
+    raw_category: DataFrame
+
+    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+        self._open_table = cache(open_table)
+
+    @classmethod
+    def of(cls, **tables: DataFrame) -> Dataset:
+        """Wrap DataFrames from any source."""
+        return cls(tables.__getitem__)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._open_table(name)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in TABLES:
+            raise AttributeError(name)
+        return self[name]
+
+
+def table_path(folder: str, name: str) -> str:
+    """Where a Parquet folder keeps a table, as one file or as a folder of parts."""
+    return f"{folder}/{name}.parquet"
+
+
+def read_parquet(spark: SparkSession, folder: str) -> Dataset:
+    """Open the ``<table>.parquet`` entries of a folder with their declared schemas."""
+    return Dataset(lambda name: spark.read.schema(TABLES[name]).parquet(table_path(folder, name)))
+
+
+def write_parquet(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> Dataset:
+    """Write tables as ``<table>.parquet`` and return them read back. Nothing is overwritten."""
+    concurrently(spark, lambda name: tables[name].write.parquet(table_path(folder, name)), tables)
+    return Dataset(
+        lambda name: spark.read.schema(tables[name].schema).parquet(table_path(folder, name))
+    )
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A few computed rows as a DataFrame. Going through Arrow spares the Python workers."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -1,0 +1,73 @@
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
+
+Nothing is held on an executor's own disk, so losing an executor costs only its running tasks.
+"""
+
+from __future__ import annotations
+
+import re
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from roadworthy.sources import files
+
+SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"set {SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="roadworthy-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder, for output that the caller gave no place for."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, now, and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@dataclass(frozen=True)
+class Scratch:
+    """A folder of intermediate tables that lasts as long as its ``with`` block."""
+
+    spark: SparkSession
+    path: str
+
+    def stage(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Write the rows, optionally into partitions, and read them back.
+
+        Unlike a checkpoint, the result can be read column by column and tells the planner its
+        true size, which decides how later joins are run.
+        """
+        path = f"{self.path}/{uuid4().hex}"
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
+    """Make a new scratch folder, and remove that folder again when the block ends."""
+    path = new_folder(spark, "scratch")
+    file_system, own_folder = files.locate(spark, path)
+    file_system.mkdirs(own_folder)
+    try:
+        yield Scratch(spark, path)
+    finally:
+        file_system.delete(own_folder, True)
