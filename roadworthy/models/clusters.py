@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from roadworthy.config import BANDS, DEFAULT, DIMENSIONS, ScoringConfig
-from roadworthy.functions.numbers import mean_score
+from roadworthy.functions.numbers import mean_score, tenths
 from roadworthy.functions.scores import readiness_band
 from roadworthy.sources.scratch import checkpoint
 
@@ -30,10 +30,10 @@ def cluster_scenes(scores: DataFrame, config: ScoringConfig = DEFAULT) -> DataFr
     centres = sorted(row.mean for row in scores.groupBy(band).agg(_mean_point()).collect())
     clusters = _assign(scores, centres, centres)
     while True:
+        centres = [centres[cluster.centre] for cluster in clusters]
         means = [cluster.mean for cluster in clusters]
-        divisible = [cluster.farthest for cluster in clusters if cluster.divisible]
-        seeds = [max(divisible).point] if divisible and len(clusters) < len(BANDS) else []
-        following = _assign(scores, means + seeds, [centres[each.centre] for each in clusters])
+        seeds = _loneliest(scores, means) if len(clusters) < len(BANDS) else []
+        following = _assign(scores, means + seeds, centres)
         moved, scenes = (sum(each[name] for each in following) for name in ("moved", "scenes"))
         if not seeds and moved <= SETTLED_SHARE * scenes:
             break
@@ -41,48 +41,52 @@ def cluster_scenes(scores: DataFrame, config: ScoringConfig = DEFAULT) -> DataFr
 
     by_readiness = sorted(clusters, key=lambda cluster: cluster.mean_drs)
     numbers = F.lit([by_readiness.index(cluster) + 1 for cluster in clusters]).cast("array<int>")
-    own = _nearest(_squared_distances([centres[cluster.centre] for cluster in clusters]))
-    return scores.select(
+    return scores.withColumn("centre", _nearest(centres)).select(
         "scene_token",
         "drs_score",
-        numbers[own].alias("cluster_id"),
-        F.sqrt(_squared_distances(means)[own]).alias("distance"),
+        numbers[F.col("centre")].alias("cluster_id"),
+        F.sqrt(_squared_distances(means)[F.col("centre")]).alias("distance"),
     )
 
 
 def _assign(scores: DataFrame, centres: list[Point], previous: list[Point]) -> list[Row]:
     """Describe the non-empty clusters around the centres, and count who was elsewhere before."""
-    point, distances = F.array(*DIMENSIONS), F.col("distances")
     clusters = (
-        scores.withColumns(
-            {"distances": _squared_distances(centres), "earlier": _squared_distances(previous)}
-        )
-        .withColumn("centre", _nearest(distances))
+        scores.withColumns({"centre": _nearest(centres), "earlier": _nearest(previous)})
         .groupBy("centre")
         .agg(
             F.count("*").alias("scenes"),
-            F.count_if(F.col("centre") != _nearest(F.col("earlier"))).alias("moved"),
+            F.count_if(F.col("centre") != F.col("earlier")).alias("moved"),
             _mean_point(),
             mean_score(F.col("drs_score")).alias("mean_drs"),
-            (F.min(point) < F.max(point)).alias("divisible"),
-            F.max(F.struct(F.array_min(distances), point.alias("point"))).alias("farthest"),
         )
     )
     return sorted(clusters.collect())
 
 
+def _loneliest(scores: DataFrame, centres: list[Point]) -> list[Point]:
+    """The point farthest from all centres, to found a cluster with; none if all lie on one."""
+    gap = F.array_min(_squared_distances(centres))
+    candidate = F.struct(gap, F.array(*DIMENSIONS).alias("point"))
+    (farthest,) = scores.where(gap > 0).agg(F.max(candidate)).first()
+    return [farthest.point] if farthest else []
+
+
 def _mean_point() -> Column:
-    return F.array(*(mean_score(F.col(name)) for name in DIMENSIONS)).alias("mean")
+    # Averaging whole tenths makes the mean of equal points exactly that point.
+    return F.array(*(F.avg(tenths(F.col(name))) / 10 for name in DIMENSIONS)).alias("mean")
 
 
 def _squared_distances(centres: list[Point]) -> Column:
-    """An array with a scene's squared distance to each centre."""
-    points = ", ".join(f"array({', '.join(f'{x!r}D' for x in centre)})" for centre in centres)
-    return F.transform(
-        F.expr(f"array({points})").cast("array<array<double>>"),
-        lambda centre: sum((F.col(name) - centre[i]) ** 2 for i, name in enumerate(DIMENSIONS)),
-    )
+    """An array with a scene's squared distance to each centre, as one parsed expression."""
+
+    def squared_distance(centre: Point) -> str:
+        gaps = (f"({name} - {value!r}D)" for name, value in zip(DIMENSIONS, centre))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    return F.expr(f"array({', '.join(map(squared_distance, centres))})").cast("array<double>")
 
 
-def _nearest(distances: Column) -> Column:
+def _nearest(centres: list[Point]) -> Column:
+    distances = _squared_distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -17,7 +17,7 @@ from roadworthy.functions.timing import US_PER_MS, mean_ms, sync_span
 from roadworthy.operators.checks import of_modalities
 from roadworthy.operators.merge import stack
 from roadworthy.operators.rollup import placed_samples, roll_up, summed
-from roadworthy.operators.scoring import capture_facts, measure_scenes
+from roadworthy.operators.scoring import measure_scenes, scoring_facts
 from roadworthy.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
 from roadworthy.sources.dataset import Dataset, small_table
 from roadworthy.sources.scratch import checkpoint
@@ -155,7 +155,8 @@ def compare_sync_designs(
 
     The retired design is by default the first one: all sensors, against 50 ms.
     """
-    captures = capture_facts(tables.sensor_data, config).also(
+    captures, labels = scoring_facts(tables, config)
+    captures = captures.also(
         per_sample={"retired_span": sync_span(retired_modalities)},
         per_scene={"retired": timing_score(mean_ms(F.col("retired_span")), retired_threshold_ms)},
     )
@@ -166,7 +167,7 @@ def compare_sync_designs(
         columns = [timing_column if name == timing else name for name in DIMENSIONS]
         return round_score(weighted_sum(columns, config.weights))
 
-    scored = measure_scenes(tables, config, captures=captures).select(
+    scored = measure_scenes(tables, config, [captures, labels]).select(
         "scene_token",
         *(round_score(F.col(column)).alias(f"{design}_d3") for design, column in designs.items()),
         *(drs(column).alias(f"{design}_drs") for design, column in designs.items()),

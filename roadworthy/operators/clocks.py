@@ -18,25 +18,22 @@ from roadworthy.operators.ordering import count_before, count_in_group, min_in_g
 from roadworthy.operators.rollup import placed_samples
 from roadworthy.sources.scratch import checkpoint
 
-MIN_TIMES_FOR_DRIFT = 3
+CAMERA = ("scene_token", "channel")
 
 
-def _lidar_times(samples: DataFrame, sensor_data: DataFrame) -> DataFrame:
-    """``sample_token``, ``scene_token`` and the earliest lidar timestamp as ``lidar_time``."""
-    return (
+def _camera_offsets(samples: DataFrame, sensor_data: DataFrame) -> DataFrame:
+    """Per camera record: its sample's earliest ``lidar_time`` and its ``offset`` from that."""
+    lidar_times = (
         of_modalities(sensor_data, ["lidar"])
         .where(F.col("timestamp").isNotNull())
         .groupBy("sample_token")
         .agg(F.min("timestamp").alias("lidar_time"))
         .join(placed_samples(samples).drop("sample_time"), "sample_token")
     )
-
-
-def _camera_offsets(sensor_data: DataFrame, lidar_times: DataFrame) -> DataFrame:
-    """Every camera record with its sample's lidar time and its ``offset`` in microseconds."""
     cameras = of_modalities(sensor_data, ["camera"]).select("sample_token", "channel", "timestamp")
-    offset = elapsed(F.col("lidar_time"), F.col("timestamp"))
-    return lookup(cameras.dropna(), lidar_times, ["sample_token"]).withColumn("offset", offset)
+    return lookup(cameras.dropna(), lidar_times, ["sample_token"]).select(
+        *CAMERA, "lidar_time", elapsed(F.col("lidar_time"), F.col("timestamp")).alias("offset")
+    )
 
 
 def median_offset_sync(
@@ -48,15 +45,14 @@ def median_offset_sync(
     Nor are they joined back: the distances to a median add up to the upper half of the values
     minus the lower half.
     """
-    camera = ["scene_token", "channel"]
     offset, every_row = F.col("offset"), F.lit(True)
     # The input partition breaks ties, so that the sort can part a mass of equal offsets.
-    offsets = _camera_offsets(sensor_data, _lidar_times(samples, sensor_data)).select(
-        *camera, offset, F.spark_partition_id().alias("tie_break")
+    offsets = _camera_offsets(samples, sensor_data).select(
+        *CAMERA, offset, F.spark_partition_id().alias("tie_break")
     )
     ranked = with_running(
         offsets,
-        camera,
+        CAMERA,
         [offset, "tie_break"],
         below=count_before(every_row),
         size=count_in_group(every_row),
@@ -64,7 +60,7 @@ def median_offset_sync(
     )
     off_centre = F.col("below") * 2 + 1 - F.col("size")
     above_least = offset - F.col("least")
-    cameras = ranked.groupBy(*camera).agg(
+    cameras = ranked.groupBy(*CAMERA).agg(
         F.count("*").alias("records"),
         F.avg(F.when(F.abs(off_centre) <= 1, above_least)).alias("median"),
         F.max(above_least).alias("greatest"),
@@ -84,22 +80,24 @@ def median_offset_sync(
 
 
 def clock_drift_fit(samples: DataFrame, sensor_data: DataFrame) -> DataFrame:
-    """Per scene and camera: the least-squares slope of its offset over time."""
-    lidar = checkpoint(_lidar_times(samples, sensor_data))
-    # Time is counted from the scene's start: seconds since 1970 would drown the slope's digits.
-    starts = lidar.groupBy("scene_token").agg(F.min("lidar_time").alias("start"))
-    seconds = elapsed(F.col("start"), F.col("lidar_time")) / US_PER_SECOND
-    clock = lookup(lidar, starts, ["scene_token"]).select(*lidar.columns, seconds.alias("seconds"))
-    offset = F.col("offset")
+    """Per scene and camera seen at three or more times: the least-squares slope of its offset."""
+    time, offset = F.col("lidar_time"), F.col("offset")
+    offsets = checkpoint(_camera_offsets(samples, sensor_data))
+    extents = offsets.groupBy(*CAMERA).agg(
+        F.min(time).alias("first"), F.max(time).alias("last"), F.min(offset).alias("least")
+    )
+    # Both axes start at the camera's own values: seconds since 1970 would drown the slope's digits.
+    seconds = elapsed(F.col("first"), time) / US_PER_SECOND
+    milliseconds = (offset - F.col("least")) / US_PER_MS
     return (
-        _camera_offsets(sensor_data, clock)
-        .groupBy("scene_token", "channel")
+        lookup(offsets, extents, CAMERA)
+        .groupBy(*CAMERA)
         .agg(
             F.count("*").alias("camera_records"),
             mean_ms(offset).alias("mean_offset_ms"),
-            F.regr_slope(offset / US_PER_MS, F.col("seconds")).alias("drift_ms_per_second"),
-            F.count_distinct("lidar_time").alias("times"),
+            F.regr_slope(milliseconds, seconds).alias("drift_ms_per_second"),
+            F.bool_or((time > F.col("first")) & (time < F.col("last"))).alias("has_third_time"),
         )
-        .where(F.col("times") >= MIN_TIMES_FOR_DRIFT)
-        .drop("times")
+        .where("has_third_time")
+        .drop("has_third_time")
     )

@@ -1,33 +1,31 @@
 """What each delivery did to the store, worked out without loading the deliveries one by one.
 
-Every token has at most one edition per delivery, after the one that was stored at the start.
-Windows over a token's editions are therefore short, however often the token was re-sent.
+A token has at most one edition per delivery, after the one that was stored at the start. Windows
+over a token's editions are therefore short, however often the token was re-sent.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadworthy.config import DEFAULT, ScoringConfig
+from roadworthy.functions.hits import ANNOTATION_COUNTS, annotation_counts
 from roadworthy.functions.numbers import mean_score
 from roadworthy.functions.scores import band_counts
-from roadworthy.operators.merge import stack
-from roadworthy.operators.scoring import score_scenes
-from roadworthy.schemas import BIGINT, FEEDS, STORED, schema_of
-from roadworthy.session import concurrently
+from roadworthy.functions.shapes import named
+from roadworthy.functions.timing import elapsed, has_modality
+from roadworthy.operators.merge import Overlap, find_overlap, stack
+from roadworthy.operators.rollup import Facts, summed
+from roadworthy.operators.scoring import capture_facts, combine, measure_scenes
+from roadworthy.operators.vocabulary import Vocabulary
+from roadworthy.schemas import BIGINT, FEEDS, LOAD_ORDER, STORED, schema_of
+from roadworthy.session import concurrently, together
 from roadworthy.sources.dataset import Dataset, small_table
-from roadworthy.sources.scratch import checkpoint, scratch_space
-
-# The columns that scoring reads, besides the token.
-_SCORED_COLUMNS = {
-    "scenes": ("nbr_samples",),
-    "samples": ("scene_token", "timestamp"),
-    "sensor_data": ("sample_token", "channel", "modality", "timestamp"),
-    "annotations": ("sample_token", "category_name", "num_lidar_pts", "num_radar_pts", "valid_flag"),
-}
+from roadworthy.sources.scratch import Scratch, checkpoint, scratch_space
 
 
 def list_deliveries(export: Dataset, feeds: Sequence[str] = tuple(FEEDS)) -> list[int]:
@@ -36,13 +34,14 @@ def list_deliveries(export: Dataset, feeds: Sequence[str] = tuple(FEEDS)) -> lis
     return sorted(row.delivery for row in numbers.collect())
 
 
-def _editions(stored: DataFrame, accepted: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``token``, ``delivery`` (null if stored at the start), ``row`` and its number of ``copies``."""
-    row = F.struct(*columns)
-    delivered = accepted.groupBy("token", "delivery").agg(
-        F.max_by(row, "row_no").alias("row"), F.count("*").alias("copies")
+def _editions(stored: DataFrame, overlap: Overlap) -> DataFrame:
+    """Per contested token and ``delivery`` (null if stored): its ``row`` and the rows ``sent``."""
+    row = F.struct(*(name for name in stored.columns if name != "token"))
+    original = stored.join(overlap.tokens, "token", "left_semi").select("token", row.alias("row"))
+    delivered = overlap.contested.groupBy("token", "delivery").agg(
+        F.max_by(row, "row_no").alias("row"), F.count("*").alias("sent")
     )
-    return stack([stored.select("token", row.alias("row")), delivered])
+    return stack([original, delivered])
 
 
 def _in_delivery_order() -> WindowSpec:
@@ -54,21 +53,23 @@ def change_log(stored: Dataset, accepted: Dataset) -> DataFrame:
     earlier = F.col("earlier")
 
     def changes_to(table: str) -> DataFrame:
-        values = [name for name in STORED[table].names if name != "token"]
+        overlap = find_overlap(stored[table], accepted[table])
+        compared = _editions(stored[table], overlap).withColumn(
+            "earlier", F.lag("row").over(_in_delivery_order())
+        )
         return (
-            _editions(stored[table], accepted[table], values)
-            .withColumn("earlier", F.lag("row").over(_in_delivery_order()))
+            stack([compared, overlap.fresh.select("delivery", F.lit(1).alias("sent"))])
             .where(F.col("delivery").isNotNull())
             .groupBy(F.lit(table).alias("table_name"), "delivery")
             .agg(
-                F.sum("copies").alias("accepted_rows"),
+                F.sum("sent").alias("accepted_rows"),
                 F.count_if(earlier.isNull()).alias("inserted"),
                 F.count_if(earlier != F.col("row")).alias("changed"),
                 F.count_if(earlier == F.col("row")).alias("unchanged"),
             )
         )
 
-    return stack(map(changes_to, STORED))
+    return stack(concurrently(stored.samples.sparkSession, changes_to, STORED))
 
 
 def score_history(
@@ -76,33 +77,24 @@ def score_history(
 ) -> DataFrame:
     """Summarise the scores as they stood after each of the ascending ``deliveries``.
 
-    Each edition is tagged with the deliveries during which it was current, and all states of the
-    store are then scored side by side in one plan.
+    All states of the store are scored side by side in one plan, with ``delivery`` as a further key.
     """
     spark = stored.samples.sparkSession
-    numbers = F.lit(list(deliveries)).cast("array<bigint>")
+    every_delivery = small_table(spark, zip(deliveries), schema_of(delivery=BIGINT))
     score = F.col("drs_score")
-
     with scratch_space(spark) as scratch:
-
-        def as_of_each_delivery(table: str) -> DataFrame:
-            columns = _SCORED_COLUMNS[table]
-            since = F.coalesce(F.array_position(numbers, F.col("delivery")), F.lit(1)).cast("int")
-            until = F.lead(since, default=len(deliveries) + 1).over(_in_delivery_order())
-            periods = _editions(stored[table], accepted[table], columns).select(
-                "token", "row.*", since.alias("since"), (until - since).alias("lifetime")
-            )
-            if "sample_token" in columns:
-                # Facts of one sample must lie together to be reduced before the next shuffle.
-                periods = periods.drop("token").hint("rebalance", "sample_token")
-            current = F.explode(F.slice(numbers, F.col("since"), F.col("lifetime")))
-            return scratch.stage(periods).withColumn("delivery", current)
-
-        states = dict(zip(STORED, concurrently(spark, as_of_each_delivery, STORED)))
-        scores = score_scenes(Dataset.of(**states), config, by=["delivery"])
-        every_delivery = small_table(spark, zip(deliveries), schema_of(delivery=BIGINT))
-        summary = (
-            stack([scores, every_delivery])
+        states = _StoreStates(stored, accepted, deliveries, scratch)
+        scenes, samples, *facts = together(
+            spark,
+            lambda: states.rows("scenes", "nbr_samples"),
+            lambda: states.rows("samples", "scene_token", "timestamp"),
+            lambda: states.captures(config),
+            states.labels,
+        )
+        tables = Dataset.of(scenes=scenes, samples=samples)
+        scores = combine(measure_scenes(tables, config, facts, by=["delivery"]), config)
+        return checkpoint(
+            stack([scores.select("delivery", score), every_delivery])
             .groupBy("delivery")
             .agg(
                 F.count(score).alias("scene_count"),
@@ -112,4 +104,71 @@ def score_history(
                 *band_counts(score, config.band_cutoffs),
             )
         )
-        return checkpoint(summary)
+
+
+@dataclass(frozen=True)
+class _StoreStates:
+    """The store after every delivery: each row repeated for each ``delivery`` it was current in.
+
+    Facts are first reduced per sample and period, so only those totals are repeated.
+    """
+
+    stored: Dataset
+    accepted: Dataset
+    deliveries: Sequence[int]
+    scratch: Scratch
+
+    def rows(self, table: str, *columns: str) -> DataFrame:
+        return self._per_delivery(self._periods(*self._inputs(table, columns)))
+
+    def captures(self, config: ScoringConfig) -> Facts:
+        time = F.when(has_modality(config.sync_modalities), F.col("timestamp"))
+        totals = {"records": F.count("*"), "first": F.min(time), "last": F.max(time)}
+        rows, channels = self._totals("sensor_data", "channel", ("modality", "timestamp"), totals)
+        merged = {"records": F.sum("records"), "span": elapsed(F.min("first"), F.max("last"))}
+        facts = capture_facts(rows, config)
+        return replace(facts, per_sample=merged, distinct={"channels_present": channels})
+
+    def labels(self) -> Facts:
+        hits = ("num_lidar_pts", "num_radar_pts", "valid_flag")
+        rows, categories = self._totals("annotations", "category_name", hits, annotation_counts())
+        merged = {name: F.sum(name) for name in ANNOTATION_COUNTS}
+        return summed(rows, merged, distinct_categories=categories)
+
+    def _totals(
+        self, table: str, name: str, columns: Sequence[str], totals: Mapping[str, Column]
+    ) -> tuple[DataFrame, Vocabulary]:
+        """The ``totals`` and the set of names per sample and period, and the sets' vocabulary."""
+        inputs = self._inputs(table, ("sample_token", name, *columns))
+        vocabulary = Vocabulary.of(stack(inputs), name)
+        name_without_bit = F.when(vocabulary.has_no_bit(), F.col(name)).alias(name)
+        reduced = (
+            self._periods(*inputs)
+            .groupBy("sample_token", "since", "until", name_without_bit)
+            .agg(*named(totals), *named(vocabulary.gathered()))
+        )
+        return self._per_delivery(reduced), vocabulary
+
+    def _inputs(self, table: str, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        accepted = self.accepted[table].select("token", *columns, *LOAD_ORDER)
+        return self.stored[table].select("token", *columns), self.scratch.stage(accepted)
+
+    def _periods(self, stored: DataFrame, accepted: DataFrame) -> DataFrame:
+        """Every edition, current ``since`` one place in the deliveries ``until`` before another."""
+        since = F.coalesce(F.array_position(self._numbers(), F.col("delivery")), F.lit(1))
+        end = len(self.deliveries) + 1
+        overlap = find_overlap(stored, accepted)
+        lasting = stack([stored.join(overlap.tokens, "token", "left_anti"), overlap.fresh])
+        passing = _editions(stored, overlap).select(
+            "token", "row.*", "delivery", F.lead(since).over(_in_delivery_order()).alias("until")
+        )
+        return stack([lasting, passing]).select(
+            *stored.columns, since.alias("since"), F.coalesce("until", F.lit(end)).alias("until")
+        )
+
+    def _per_delivery(self, periods: DataFrame) -> DataFrame:
+        current = F.slice(self._numbers(), F.col("since"), F.col("until") - F.col("since"))
+        return periods.withColumn("delivery", F.explode(current))
+
+    def _numbers(self) -> Column:
+        return F.lit(list(self.deliveries)).cast("array<bigint>")

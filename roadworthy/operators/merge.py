@@ -4,11 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadworthy.functions.numbers import total
+from roadworthy.operators.joins import is_small
 from roadworthy.schemas import LOAD_ORDER
+from roadworthy.sources.scratch import checkpoint
+
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+# What a row of a broadcast hash table costs on top of its key.
+BROADCAST_BYTES_PER_ROW = 64
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -26,10 +34,43 @@ def newest(rows: DataFrame) -> DataFrame:
     return rows.groupBy("token").agg(last).select("token", "_last.*").select(*rows.columns)
 
 
+class Overlap(NamedTuple):
+    """Accepted rows, parted by whether another row may compete for their token.
+
+    Attributes:
+        fresh: Rows whose token is neither stored nor sent a second time.
+        contested: All other rows.
+        tokens: The distinct tokens of the contested rows.
+    """
+
+    fresh: DataFrame
+    contested: DataFrame
+    tokens: DataFrame
+
+
+def find_overlap(stored: DataFrame, accepted: DataFrame) -> Overlap:
+    """Single out the corrections and re-sends, looking at the token column alone.
+
+    They are usually few. If their tokens fit in a broadcast, all other rows can then be passed on
+    without a shuffle, which also keeps the records of a sample next to each other. If they do not
+    fit, or the batch is small anyway, every accepted row counts as contested.
+    """
+    if not is_small(accepted):
+        counts = stored.select("token").union(accepted.select("token")).groupBy("token").count()
+        tokens = checkpoint(counts.where(F.col("count") > 1).select("token"))
+        (size,) = tokens.agg(total(F.octet_length("token") + BROADCAST_BYTES_PER_ROW)).first()
+        if size <= MAX_BROADCAST_BYTES:
+            tokens = F.broadcast(tokens)
+            fresh, contested = (accepted.join(tokens, "token", how) for how in ("anti", "semi"))
+            return Overlap(fresh, contested, tokens)
+    return Overlap(accepted.where(F.lit(False)), accepted, accepted.select("token").distinct())
+
+
 def upsert(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     """The stored rows after the newest accepted row of each token replaced or joined them."""
-    kept = stored.join(accepted.select("token").distinct(), "token", "left_anti")
-    return kept.unionByName(newest(accepted).select(*stored.columns))
+    overlap = find_overlap(stored, accepted)
+    kept = stored.join(overlap.tokens, "token", "left_anti")
+    return stack([kept, overlap.fresh, newest(overlap.contested)]).select(*stored.columns)
 
 
 def advances(current: DataFrame, accepted: DataFrame) -> DataFrame:

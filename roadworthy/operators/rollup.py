@@ -27,20 +27,21 @@ class Facts:
         per_sample: Aggregates over the rows of a sample.
         per_scene: Aggregates over the ``per_sample`` values of a scene. Those are null for a
             sample without rows.
-        distinct: Exact distinct counts per scene, as output name and text column.
+        distinct: Exact distinct counts per scene, as output name and text column. For rows
+            that hold sets of names already, their vocabulary takes the place of the column.
     """
 
     rows: DataFrame
     per_sample: Mapping[str, Column]
     per_scene: Mapping[str, Column]
-    distinct: Mapping[str, str] = field(default_factory=dict)
+    distinct: Mapping[str, str | Vocabulary] = field(default_factory=dict)
 
     def also(self, **more: Mapping) -> Facts:
         """The same facts with further ``per_sample``, ``per_scene`` or ``distinct`` entries."""
         return replace(self, **{name: {**getattr(self, name), **more[name]} for name in more})
 
 
-def summed(rows: DataFrame, counts: Mapping[str, Column], **distinct: str) -> Facts:
+def summed(rows: DataFrame, counts: Mapping[str, Column], **distinct: str | Vocabulary) -> Facts:
     """Facts whose values per sample simply add up."""
     return Facts(rows, counts, {name: F.sum(name) for name in counts}, distinct)
 
@@ -76,8 +77,9 @@ def roll_up(
     for fact, counted in zip(facts, vocabularies):
         per_sample = dict(fact.per_sample)
         per_scene.update(fact.per_scene)
-        for vocabulary in counted.values():
-            per_sample.update(vocabulary.gathered())
+        for name, vocabulary in counted.items():
+            has_sets = vocabulary is fact.distinct[name]
+            per_sample.update(vocabulary.merged() if has_sets else vocabulary.gathered())
             per_scene.update(vocabulary.merged())
         reduced = fact.rows.groupBy(*sample_key).agg(*named(per_sample))
         joined = joined.join(reduced, sample_key, "left")
@@ -115,7 +117,10 @@ def distinct_names(facts: DataFrame, column: str, samples: DataFrame, per: str)
 
 
 def _vocabularies(fact: Facts) -> dict[str, Vocabulary]:
-    return {name: Vocabulary.of(fact.rows, column) for name, column in fact.distinct.items()}
+    return {
+        name: Vocabulary.of(fact.rows, source) if isinstance(source, str) else source
+        for name, source in fact.distinct.items()
+    }
 
 
 def _names_without_bit(

@@ -140,21 +140,28 @@ def merge_dimensions(coverage: DataFrame, *others: DataFrame) -> DataFrame:
     return merged.select("scene_token", *DIMENSIONS).fillna(0.0)
 
 
+def scoring_facts(tables: Dataset, config: ScoringConfig) -> tuple[Facts, Facts]:
+    """What the five dimensions need from the sensor records and from the annotations."""
+    return (
+        capture_facts(tables.sensor_data, config, channels_present="channel"),
+        summed(tables.annotations, annotation_counts(), distinct_categories="category_name"),
+    )
+
+
 def measure_scenes(
     tables: Dataset,
     config: ScoringConfig = DEFAULT,
+    facts: Sequence[Facts] | None = None,
     by: Sequence[str] = (),
-    captures: Facts | None = None,
 ) -> DataFrame:
     """The five unrounded dimensions, and what lies behind them, per scene with a sensor record.
 
-    Pass extended ``capture_facts`` as ``captures`` to measure more in the same scan.
+    ``facts`` can extend the ``scoring_facts`` to measure more in the same scan. ``by`` is that of
+    ``roll_up``.
     """
-    captures = captures or capture_facts(tables.sensor_data, config)
     measured = roll_up(
         tables.samples,
-        captures.also(distinct={"channels_present": "channel"}),
-        summed(tables.annotations, annotation_counts(), distinct_categories="category_name"),
+        *(facts or scoring_facts(tables, config)),
         by=by,
         started=F.min("sample_time"),
         expected_samples=span(F.col("sample_time")) / US_PER_SECOND * config.capture_hz,
@@ -179,12 +186,10 @@ def combine(dimensions: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame
     return weighted.withColumns({name: round_score(F.col(name)) for name in SCORES})
 
 
-def score_scenes(
-    tables: Dataset, config: ScoringConfig = DEFAULT, by: Sequence[str] = ()
-) -> DataFrame:
+def score_scenes(tables: Dataset, config: ScoringConfig = DEFAULT) -> DataFrame:
     """The score table: five dimensions and the data readiness score (DRS) of every scene.
 
     A scene is scored if it has a sensor record, even without a header. A dimension that cannot
     be measured scores 0, and the others are not reweighted.
     """
-    return combine(measure_scenes(tables, config, by), config).select("scene_token", *by, *SCORES)
+    return combine(measure_scenes(tables, config), config).select("scene_token", *SCORES)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that holds a path, and the path in Hadoop's form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

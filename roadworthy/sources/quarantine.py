@@ -22,9 +22,14 @@ class Quarantine:
             for feed, schema in FEEDS.items()
         }
 
-    def add(self, feed: str, rejected: DataFrame, label: str | None = None) -> None:
-        """Keep rejected rows of a feed. Adding under the same label again does nothing."""
-        self._tables[feed].patch(rejected, label)
+    def add(self, feed: str, rejected: DataFrame) -> None:
+        """Keep rejected rows of a feed, except those that an earlier load has put here."""
+        table = self._tables[feed]
+        if table.exists():
+            known = table.read().distinct()
+            same = [rejected[name].eqNullSafe(known[name]) for name in known.columns]
+            rejected = rejected.join(known, same, "left_anti")
+        table.patch(rejected)
 
     def read(self, feed: str) -> DataFrame:
         """All rows that were ever rejected from a feed."""

@@ -107,7 +107,9 @@ class Table:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         self._write(rows.select(*self.schema.names), "full", label)
 
-    def patch(self, rows: DataFrame, label: str | None, removed: DataFrame | None = None) -> None:
+    def patch(
+        self, rows: DataFrame, label: str | None = None, removed: DataFrame | None = None
+    ) -> None:
         """Remove the keys in ``removed``, then insert or replace ``rows``, which are unique by key.
 
         Only the change is written. Reading gets slower with each patch, so every ``MAX_PATCHES``

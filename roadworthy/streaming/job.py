@@ -105,5 +105,5 @@ class StreamJob(ABC):
         together(
             self.spark,
             lambda: table.patch(newer, label),
-            lambda: quarantine.add(feed.feed, feed.rejected, label),
+            lambda: quarantine.add(feed.feed, feed.rejected),
         )
