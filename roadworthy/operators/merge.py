@@ -14,7 +14,7 @@ from roadworthy.operators.joins import is_small
 from roadworthy.schemas import LOAD_ORDER
 from roadworthy.sources.scratch import checkpoint
 
-MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 # What a row of a broadcast hash table costs on top of its key.
 BROADCAST_BYTES_PER_ROW = 64
 
@@ -40,7 +40,7 @@ class Overlap(NamedTuple):
     Attributes:
         fresh: Rows whose token is neither stored nor sent a second time.
         contested: All other rows.
-        tokens: The distinct tokens of the contested rows.
+        tokens: Distinct accepted tokens, among them all that occur more than once.
     """
 
     fresh: DataFrame
@@ -51,19 +51,22 @@ class Overlap(NamedTuple):
 def find_overlap(stored: DataFrame, accepted: DataFrame) -> Overlap:
     """Single out the corrections and re-sends, looking at the token column alone.
 
-    They are usually few. If their tokens fit in a broadcast, all other rows can then be passed on
+    They are usually few. If their tokens fit in a broadcast, all other rows can be passed on
     without a shuffle, which also keeps the records of a sample next to each other. If they do not
-    fit, or the batch is small anyway, every accepted row counts as contested.
+    fit, or the batch is small anyway, no row is set apart as fresh.
     """
-    if not is_small(accepted):
-        counts = stored.select("token").union(accepted.select("token")).groupBy("token").count()
-        tokens = checkpoint(counts.where(F.col("count") > 1).select("token"))
-        (size,) = tokens.agg(total(F.octet_length("token") + BROADCAST_BYTES_PER_ROW)).first()
-        if size <= MAX_BROADCAST_BYTES:
-            tokens = F.broadcast(tokens)
-            fresh, contested = (accepted.join(tokens, "token", how) for how in ("anti", "semi"))
-            return Overlap(fresh, contested, tokens)
-    return Overlap(accepted.where(F.lit(False)), accepted, accepted.select("token").distinct())
+    none = accepted.where(F.lit(False))
+    if is_small(accepted):
+        return Overlap(none, accepted, accepted.select("token").distinct())
+
+    counts = stored.select("token").union(accepted.select("token")).groupBy("token").count()
+    tokens = checkpoint(counts.where(F.col("count") > 1).select("token"))
+    (size,) = tokens.agg(total(F.octet_length("token") + BROADCAST_BYTES_PER_ROW)).first()
+    if size > MAX_BROADCAST_BYTES:
+        return Overlap(none, accepted, tokens)
+    tokens = F.broadcast(tokens)
+    fresh, contested = (accepted.join(tokens, "token", how) for how in ("left_anti", "left_semi"))
+    return Overlap(fresh, contested, tokens)
 
 
 def upsert(stored: DataFrame, accepted: DataFrame) -> DataFrame:
