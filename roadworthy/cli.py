@@ -15,10 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from roadworthy.config import DEFAULT, ScoringConfig
 from roadworthy.operators.ingest import RejectedRowsError
 from roadworthy.operators.reports import leaderboard, ranked_scores
-from roadworthy.plans import analysis, audits, extensions, reporting, runs, scores, tuning, validation
+from roadworthy.plans import (
+    analysis,
+    audits,
+    extensions,
+    loads,
+    reporting,
+    runs,
+    scores,
+    tuning,
+    validation,
+)
 from roadworthy.session import build_session
-from roadworthy.sources.dataset import read_parquet
-from roadworthy.sources.json_export import LAYOUTS
+from roadworthy.sources.dataset import Dataset, read_parquet
+from roadworthy.sources.json_export import LAYOUTS, read_export, with_load_order
+from roadworthy.sources.store import Store
 from roadworthy.streaming.corrections import AnnotationValidity, SyncAlerts
 from roadworthy.streaming.ingestion import ReadinessScores, SensorIngest
 from roadworthy.streaming.monitors import ChannelActivity, EarlyCaptures, RecordingSessions
@@ -62,6 +73,23 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{result.scene_count} scenes scored; mean DRS {result.mean_drs}")
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> Dataset:
+    return with_load_order(read_export(spark, args.export_root, args.version, args.layout))
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    loads.load_deliveries(Store(spark, args.store), _export(spark, args), args.version, args.config)
+
+
+def _rescore(spark: SparkSession, args: argparse.Namespace) -> None:
+    moved = runs.load_and_rescore(Store(spark, args.store), _export(spark, args), args.config)
+    moved.show(args.show)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    print("No longer needed:", *Store(spark, args.store).compact(), sep="\n")
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     leaderboard(reporting.dashboard_report(spark, args.store, args.config, args.out)).show(args.show)
 
@@ -98,11 +126,17 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     ingest = command("ingest", _ingest, "load a JSON export, then score and rank all scenes")
-    ingest.add_argument("export_root")
-    ingest.add_argument("version")
-    ingest.add_argument("store")
     ingest.add_argument("--strict", action="store_true", help="stop if any row is rejected")
-    ingest.add_argument("--layout", choices=LAYOUTS, help="detected if not given")
+    load = command("load", _load, "load an export delivery by delivery; run again to resume")
+    rescore = command("rescore", _rescore, "load an export and list the scores that it moved")
+    for sub in (ingest, load, rescore):
+        sub.add_argument("export_root")
+        sub.add_argument("version")
+        sub.add_argument("store")
+        sub.add_argument("--layout", choices=LAYOUTS, help="detected if not given")
+
+    compact = command("compact", _compact, "rewrite a store for fast reading")
+    compact.add_argument("store")
 
     report = command("report", _report, "write the four dashboard tables")
     validate = command("validate", _validate, "run the three checks and keep their results")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadworthy.config import DEFAULT, SCORES, ScoringConfig
-from roadworthy.operators.joins import is_small, lookup
-from roadworthy.operators.merge import replaced, stack
+from roadworthy.operators.joins import fits_broadcast, lookup
+from roadworthy.operators.merge import stack
 from roadworthy.operators.reports import with_band
 from roadworthy.operators.rollup import placed_samples
 from roadworthy.operators.scoring import score_scenes
@@ -17,22 +17,18 @@ from roadworthy.sources.scratch import Scratch
 FACT_TABLES = ("sensor_data", "annotations")
 
 
-def touched_scenes(before: Dataset, changes: Dataset) -> DataFrame:
-    """The ``scene_token`` of every scene whose score the changed rows can affect.
+def touched_scenes(changed: Dataset, samples: DataFrame) -> DataFrame:
+    """The ``scene_token`` of every scene whose score a change of the store can affect.
 
-    A correction that moves a row touches the scene it leaves as well as the one it joins.
+    ``changed`` has, per table, the rows that came and the rows that went, so a correction that
+    moves a row touches the scene it leaves as well as the one it joins. ``samples`` may be from
+    before or after the change.
     """
-    sample_tokens = [changes.samples.select(F.col("token").alias("sample_token"))]
-    for table in FACT_TABLES:
-        sample_tokens.append(changes[table].select("sample_token"))
-        sample_tokens.append(replaced(before[table], changes[table]).select("sample_token"))
-    touched_samples = placed_samples(before.samples).join(
-        stack(sample_tokens).distinct(), "sample_token", "left_semi"
-    )
+    named = stack(changed[table].select("sample_token") for table in FACT_TABLES).distinct()
     scene_tokens = [
-        changes.scenes.select(F.col("token").alias("scene_token")),
-        changes.samples.select("scene_token"),
-        touched_samples.select("scene_token"),
+        changed.scenes.select(F.col("token").alias("scene_token")),
+        changed.samples.select("scene_token"),
+        placed_samples(samples).join(named, "sample_token", "left_semi").select("scene_token"),
     ]
     return stack(scene_tokens).dropna().distinct()
 
@@ -47,8 +43,9 @@ def rescore(
     facts = {name: tables[name] for name in FACT_TABLES}
     # A short list filters the facts as they are scanned. A long one would need a shuffle of all
     # facts, so it is left to the join that follows their reduction to one row per sample.
-    if is_small(wanted):
-        facts = {name: rows.join(wanted, "sample_token", "left_semi") for name, rows in facts.items()}
+    if fits_broadcast(wanted):
+        for name in FACT_TABLES:
+            facts[name] = facts[name].join(F.broadcast(wanted), "sample_token", "left_semi")
     return score_scenes(Dataset.of(scenes=tables.scenes, samples=samples, **facts), config)
 
 

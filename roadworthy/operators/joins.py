@@ -1,4 +1,4 @@
-"""A many-to-one join that no single key can overload.
+"""Joins that stay balanced, and broadcasts that are known to fit.
 
 Fleet data is lopsided: recorders replay one self-test keyframe, most drives use the factory
 calibration and the test track is one enormous scene. Wherever facts can be aggregated before a
@@ -13,15 +13,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadworthy.functions.numbers import total
+
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+# What a row of a broadcast hash table costs on top of its values.
+BROADCAST_BYTES_PER_ROW = 64
+
 ROWS_PER_SLICE = 250_000
 ESTIMATE_FRACTION = 0.001
 MAX_SALTED_KEYS = 1_000
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size estimate, which costs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    """Whether Spark would broadcast the rows of its own accord."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Whether a list of keys is small, or is measured to take at most ``MAX_BROADCAST_BYTES``.
+
+    Sending that much to every executor pays when it spares a fact table a shuffle.
+    """
+    if is_small(keys):
+        return True
+    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + BROADCAST_BYTES_PER_ROW
+    return keys.agg(total(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_it_fits(keys: DataFrame) -> DataFrame:
+    """Mark a list of keys for broadcast if it fits; otherwise its joins are shuffled."""
+    return F.broadcast(keys) if fits_broadcast(keys) else keys
 
 
 def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -9,15 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadworthy.functions.numbers import total
-from roadworthy.operators.joins import is_small
+from roadworthy.operators.joins import broadcast_if_it_fits, estimated_bytes, fits_broadcast, is_small
 from roadworthy.schemas import LOAD_ORDER
 from roadworthy.sources.scratch import checkpoint
 
-MAX_BROADCAST_BYTES = 256 * 1024 * 1024
-# What a row of a broadcast hash table costs on top of its key.
-BROADCAST_BYTES_PER_ROW = 64
-
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matching columns by name and filling absent ones with null."""
@@ -56,13 +51,15 @@ def find_overlap(stored: DataFrame, accepted: DataFrame) -> Overlap:
     fit, or the batch is small anyway, no row is set apart as fresh.
     """
     none = accepted.where(F.lit(False))
+    held, sent = stored.select("token"), accepted.select("token")
     if is_small(accepted):
-        return Overlap(none, accepted, accepted.select("token").distinct())
+        return Overlap(none, accepted, sent.distinct())
 
-    counts = stored.select("token").union(accepted.select("token")).groupBy("token").count()
-    tokens = checkpoint(counts.where(F.col("count") > 1).select("token"))
-    (size,) = tokens.agg(total(F.octet_length("token") + BROADCAST_BYTES_PER_ROW)).first()
-    if size > MAX_BROADCAST_BYTES:
+    if estimated_bytes(held) > 10 * estimated_bytes(sent) and fits_broadcast(sent):
+        held = held.join(F.broadcast(sent), "token", "left_semi")
+    repeated = held.union(sent).groupBy("token").count().where(F.col("count") > 1)
+    tokens = checkpoint(repeated.select("token"))
+    if not fits_broadcast(tokens):
         return Overlap(none, accepted, tokens)
     tokens = F.broadcast(tokens)
     fresh, contested = (accepted.join(tokens, "token", how) for how in ("left_anti", "left_semi"))
@@ -76,19 +73,22 @@ def upsert(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     return stack([kept, overlap.fresh, newest(overlap.contested)]).select(*stored.columns)
 
 
-def advances(current: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The newest accepted row of each token, unless ``current`` has one that is as new.
+def advances(current: DataFrame, overlap: Overlap) -> DataFrame:
+    """The newest contested row of each token, unless ``current`` has one that is as new.
 
     Both sides carry their load order; a current row without one is older than any other.
     """
     order = F.struct(*LOAD_ORDER)
-    held = current.where(F.col("delivery").isNotNull()).select(
-        F.col("token").alias("_held_token"), order.alias("_held_order")
+    held = (
+        current.where(F.col("delivery").isNotNull())
+        .join(overlap.tokens, "token", "left_semi")
+        .select(F.col("token").alias("_held_token"), order.alias("_held_order"))
     )
     stale = (F.col("token") == F.col("_held_token")) & (order <= F.col("_held_order"))
-    return newest(accepted).join(held, stale, "left_anti")
+    return newest(overlap.contested).join(held, stale, "left_anti")
 
 
-def replaced(before: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rows of ``before`` whose token is among the changes."""
-    return before.join(changes.select("token").distinct(), "token", "left_semi")
+def replaced(stored: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The stored rows that an upsert of the accepted rows replaces."""
+    tokens = broadcast_if_it_fits(accepted.select("token").distinct())
+    return stored.join(tokens, "token", "left_semi")

@@ -105,7 +105,7 @@ def load_deliveries(
             if should_stop(delivery, feed.table):
                 raise LoadStopped(f"stopped before delivery {delivery} of {feed.table}")
             rows = feed.accepted.where(F.col("delivery") == delivery)
-            tables[feed.table].patch(newest(rows), labels[delivery])
+            tables[feed.table].patch(labels[delivery], upsert=newest(rows))
 
         feeds = concurrently(store.spark, prepare, STORED)
         for delivery in pending:

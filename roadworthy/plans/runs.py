@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadworthy.config import DEFAULT, SCORES, ScoringConfig
 from roadworthy.operators import history, incremental, reports
 from roadworthy.operators.ingest import screen_feed
+from roadworthy.operators.merge import replaced, stack
 from roadworthy.operators.scoring import score_scenes
 from roadworthy.plans.loads import apply_feeds, load_export, stage_feeds
 from roadworthy.session import together
@@ -68,15 +69,16 @@ def load_and_rescore(store: Store, export: Dataset, config: ScoringConfig = DEFA
 
     with scratch_space(store.spark) as scratch:
         _, feeds = together(store.spark, catch_up, lambda: stage_feeds(export, scratch, config))
-        changes = Dataset.of(**{feed.table: feed.accepted for feed in feeds})
+        sent = {feed.table: feed.accepted for feed in feeds}
+        changed = Dataset(lambda name: stack([sent[name], replaced(before[name], sent[name])]))
         _, touched = together(
             store.spark,
             lambda: apply_feeds(store, feeds),
-            lambda: scratch.stage(incremental.touched_scenes(before, changes)),
+            lambda: scratch.stage(incremental.touched_scenes(changed, before.samples)),
         )
         old = scores.read()
         rescored = incremental.rescore(store.read(), touched, scratch, config)
-        scores.patch(rescored, store.state_label(config), removed=touched)
+        scores.patch(store.state_label(config), remove=touched, insert=rescored)
     return incremental.score_changes(old, scores.read(), config)
 
 

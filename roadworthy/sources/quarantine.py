@@ -29,7 +29,7 @@ class Quarantine:
             known = table.read().distinct()
             same = [rejected[name].eqNullSafe(known[name]) for name in known.columns]
             rejected = rejected.join(known, same, "left_anti")
-        table.patch(rejected)
+        table.patch(insert=rejected)
 
     def read(self, feed: str) -> DataFrame:
         """All rows that were ever rejected from a feed."""

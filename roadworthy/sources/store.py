@@ -65,16 +65,33 @@ class Store:
 
         Scores written under it can later be recognised as current or as out of date.
         """
-        writes = [len(self.table(name).versions(before)) for name in STORED]
+        latest = (self.table(name).versions(before)[-1:] for name in STORED)
+        writes = [[version.number for version in last] for last in latest]
         return f"state-{sha256(repr((writes, config)).encode()).hexdigest()[:16]}"
 
     def create(self) -> None:
         """Create the tables that are absent. Existing ones keep their rows."""
         concurrently(self.spark, lambda name: self.table(name).create(), STORED)
 
-    def read(self, before: str | None = None) -> Dataset:
-        """The four tables as they are now, or as they were before the writes with a label."""
-        return Dataset.of(**{name: self.table(name).read(before) for name in STORED})
+    def read(self) -> Dataset:
+        """The four tables as they are now. Later writes don't show in them."""
+        tables = concurrently(self.spark, lambda name: self.table(name).read(), STORED)
+        return Dataset.of(**dict(zip(STORED, tables)))
+
+    def compact(self) -> list[str]:
+        """Rewrite the tables with related rows side by side, and list the folders now unused.
+
+        Scoring is fastest when a sample's facts lie together, because they are then reduced before
+        the first shuffle. Patches and very large loads scatter them.
+        """
+
+        def rewrite(name: str) -> list[str]:
+            table = self.table(name, with_load_order=True)
+            parents = [key for key in ("scene_token", "sample_token") if key in table.schema.names]
+            table.replace(table.read().orderBy(*parents, "token"))
+            return table.superseded()
+
+        return [path for paths in concurrently(self.spark, rewrite, STORED) for path in paths]
 
 
 def open_dataset(spark: SparkSession, folder: str) -> Dataset:

@@ -18,15 +18,17 @@ from collections.abc import Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadworthy.schemas import BOOLEAN, INT, schema_of
+from roadworthy.operators.joins import broadcast_if_it_fits
+from roadworthy.operators.merge import stack
+from roadworthy.schemas import INT, STRING, schema_of
 from roadworthy.sources import files
 from roadworthy.sources.dataset import small_table
 
-MAX_PATCHES = 16
+MAX_PATCHES = 8
 
 _FOLDER_NAME = re.compile(r"(\d{8})-(full|patch)(?:-([\w.-]+))?")
 
@@ -40,6 +42,17 @@ class Version(NamedTuple):
     path: str
 
 
+class Changes(NamedTuple):
+    """The rows that a patch brought in, and the rows that it removed or replaced."""
+
+    added: DataFrame
+    withdrawn: DataFrame
+
+
+def _is_row() -> Column:
+    return ~F.col("_action").eqNullSafe("remove")
+
+
 class Table:
     """The versions in one folder.
 
@@ -57,6 +70,7 @@ class Table:
         base: str | None = None,
     ) -> None:
         self.spark, self.path, self.schema, self.key, self.base = spark, path, schema, key, base
+        self._patch_schema = schema_of(schema, _action=STRING, _version=INT)
         self._complete: set[str] = set()
 
     def exists(self) -> bool:
@@ -82,21 +96,21 @@ class Table:
         if not patches:
             return self._scan(full, self.schema)
 
-        marked = schema_of(self.schema, _version=INT, _removed=BOOLEAN)
-        rows = self._scan(full + patches, marked).where(F.col("_removed").isNull())
-        newer = (full + patches)[1:]
-        if self.key and newer:
-            changed = self._scan(newer, marked)
-            same_key = [rows[name].eqNullSafe(changed[name]) for name in self.key]
-            is_later = changed["_version"] > F.coalesce(rows["_version"], F.lit(0))
-            rows = rows.join(changed, [*same_key, is_later], "left_anti")
+        rows = self._scan(full + patches, self._patch_schema).where(_is_row())
+        if self.key and (upper_layers := (full + patches)[1:]):
+            ousting = self._ousting(upper_layers)
+            is_later = ousting["_version"] > F.coalesce(rows["_version"], F.lit(0))
+            rows = rows.join(ousting, [*self._same_key(rows, ousting), is_later], "left_anti")
         return rows.select(*self.schema.names)
 
-    def changes(self, label: str) -> DataFrame:
-        """The rows that the patch with this label wrote."""
-        paths = [version.path for version in self.versions() if version.label == label]
-        rows = self._scan(paths, schema_of(self.schema, _removed=BOOLEAN))
-        return rows.where(F.col("_removed").isNull()).drop("_removed")
+    def changes(self, label: str) -> Changes:
+        """What the patch with this label did to the table."""
+        patch = [version.path for version in self.versions() if version.label == label]
+        before, ousting = self.read(before=label), self._ousting(patch)
+        return Changes(
+            self._scan(patch, self._patch_schema).where(_is_row()).select(*self.schema.names),
+            before.join(ousting, self._same_key(before, ousting), "left_semi"),
+        )
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
@@ -108,20 +122,41 @@ class Table:
         self._write(rows.select(*self.schema.names), "full", label)
 
     def patch(
-        self, rows: DataFrame, label: str | None = None, removed: DataFrame | None = None
+        self,
+        label: str | None = None,
+        *,
+        remove: DataFrame | None = None,
+        upsert: DataFrame | None = None,
+        insert: DataFrame | None = None,
     ) -> None:
-        """Remove the keys in ``removed``, then insert or replace ``rows``, which are unique by key.
+        """Remove keys and add rows, writing only the change. Added rows are unique by key.
 
-        Only the change is written. Reading gets slower with each patch, so every ``MAX_PATCHES``
-        patches the table is written in full again.
+        Rows whose key is known to be free belong in ``insert``, which costs readers nothing.
+        Reading does get slower with each patch, so after ``MAX_PATCHES`` the table is rewritten.
         """
-        if self.key and len(self._layers(self.versions())[1]) >= MAX_PATCHES:
+        if len(self._layers(self.versions())[1]) >= MAX_PATCHES:
             self.replace(self.read())
-        rows = rows.select(*self.schema.names)
-        if removed is not None:
-            markers = removed.select(*self.key, F.lit(True).alias("_removed"))
-            rows = rows.unionByName(markers, allowMissingColumns=True)
-        self._write(rows, "patch", label)
+        actions = {"remove": remove, "upsert": upsert, "insert": insert}
+        parts = [
+            rows.select(*(self.key if action == "remove" else self.schema.names))
+            .withColumn("_action", F.lit(action))
+            for action, rows in actions.items()
+            if rows is not None
+        ]
+        self._write(stack(parts), "patch", label)
+
+    def superseded(self) -> list[str]:
+        """The folders that ``read`` no longer needs. Removing them is left to the operator."""
+        rewrites = [version.number for version in self.versions() if version.kind == "full"]
+        return [old.path for old in self._attempts() if old.number < max(rewrites, default=0)]
+
+    def _ousting(self, patches: list[str]) -> DataFrame:
+        """The keys whose earlier rows the patches remove or replace, each with its ``_version``."""
+        changes = self._scan(patches, self._patch_schema).where(F.col("_action") != "insert")
+        return broadcast_if_it_fits(changes.select(*self.key, "_version"))
+
+    def _same_key(self, left: DataFrame, right: DataFrame) -> list[Column]:
+        return [left[name].eqNullSafe(right[name]) for name in self.key]
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
         """Write the next version, unless the label shows that this work is done already."""

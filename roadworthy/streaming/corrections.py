@@ -17,7 +17,7 @@ from roadworthy.functions.timing import US_PER_MS, span
 from roadworthy.operators.checks import of_modalities
 from roadworthy.operators.ingest import keyframes, screen
 from roadworthy.operators.joins import lookup
-from roadworthy.operators.merge import replaced, stack
+from roadworthy.operators.merge import stack
 from roadworthy.schemas import BIGINT, DOUBLE, LOAD_ORDER_SCHEMA, STORED, STRING, schema_of
 from roadworthy.sources.dataset import Dataset
 from roadworthy.sources.scratch import Scratch
@@ -60,15 +60,14 @@ class SyncAlerts(StreamJob):
         return keyframes(feeds.raw_sample_data)
 
     def absorb(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
-        self.advance(self.captures, screen("sensor_data", batch, self.static), label)
-        changes = self.captures.changes(label)
-        withdrawn = replaced(self.captures.read(before=label), changes)
-        touched = scratch.stage(stack([changes, withdrawn]).select("sample_token").distinct())
+        self.advance(self.captures, screen("sensor_data", batch, self.static), label, scratch)
+        changed = stack(self.captures.changes(label))
+        touched = scratch.stage(changed.select("sample_token").distinct())
 
         records = of_modalities(self.captures.read(), self.config.sync_modalities)
         records = lookup(records.where(F.col("timestamp").isNotNull()), touched, ["sample_token"])
         outdated = self.alerts.read(before=label).join(touched, "sample_token", "left_semi")
-        self.alerts.patch(self._alerts_for(records), label, removed=outdated)
+        self.alerts.patch(label, remove=outdated, insert=self._alerts_for(records))
 
     def _alerts_for(self, records: DataFrame) -> DataFrame:
         time = F.col("timestamp")
@@ -117,11 +116,11 @@ class AnnotationValidity(StreamJob):
             signed = [(count * sign).alias(name) for name, count in annotation_counts().items()]
             return rows.groupBy("category_name").agg(*signed)
 
-        self.advance(self.labels, screen("annotations", batch, self.static, self.config), label)
-        changes = self.labels.changes(label)
-        withdrawn = replaced(self.labels.read(before=label), changes)
+        feed = screen("annotations", batch, self.static, self.config)
+        self.advance(self.labels, feed, label, scratch)
+        added, withdrawn = self.labels.changes(label)
         updated = (
-            stack([self.counts.read(before=label), counted(changes, 1), counted(withdrawn, -1)])
+            stack([self.counts.read(before=label), counted(added, 1), counted(withdrawn, -1)])
             .groupBy("category_name")
             .agg(*(F.sum(name).alias(name) for name in ANNOTATION_COUNTS))
             .where(F.col("total_annotations") > 0)

@@ -36,7 +36,7 @@ class SensorIngest(StreamJob):
         return keyframes(feeds.raw_sample_data)
 
     def absorb(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
-        self.advance(self.target, screen("sensor_data", batch, self.static), label)
+        self.advance(self.target, screen("sensor_data", batch, self.static), label, scratch)
 
     def result(self) -> DataFrame:
         return self.target.read()
@@ -62,20 +62,21 @@ class ReadinessScores(StreamJob):
             table = self.store.table(name, with_load_order=True)
             feed = FEED_OF[name]
             rows = batch.where(F.col("feed") == feed).select(*FEEDS[feed].names)
-            self.advance(table, screen(name, rows, self.static, self.config), label)
-            return table.changes(label)
-
-        changes = dict(zip(STORED, concurrently(self.spark, load, STORED)))
-        self._refresh_scores(Dataset.of(**changes), label, scratch)
-
-    def _refresh_scores(self, changes: Dataset, label: str, scratch: Scratch) -> None:
-        store, config, scores = self.store, self.config, self.store.scores()
-        if scores.latest_label() != store.state_label(config, before=label):
-            scores.replace(score_scenes(store.read(), config), store.state_label(config))
-            return
-        touched = scratch.stage(incremental.touched_scenes(store.read(before=label), changes))
-        rescored = incremental.rescore(store.read(), touched, scratch, config)
-        scores.patch(rescored, store.state_label(config), removed=touched)
+            self.advance(table, screen(name, rows, self.static, self.config), label, scratch)
+            return stack(table.changes(label))
+
+        changed = dict(zip(STORED, concurrently(self.spark, load, STORED)))
+        self._refresh_scores(Dataset.of(**changed), label, scratch)
+
+    def _refresh_scores(self, changed: Dataset, label: str, scratch: Scratch) -> None:
+        tables, scores = self.store.read(), self.store.scores()
+        state = self.store.state_label(self.config)
+        if scores.latest_label() == self.store.state_label(self.config, before=label):
+            touched = scratch.stage(incremental.touched_scenes(changed, tables.samples))
+            rescored = incremental.rescore(tables, touched, scratch, self.config)
+            scores.patch(state, remove=touched, insert=rescored)
+        else:
+            scores.replace(score_scenes(tables, self.config), state)
 
     def result(self) -> DataFrame:
         return with_band(self.store.scores().read(), self.config)

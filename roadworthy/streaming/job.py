@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from roadworthy.config import DEFAULT, ScoringConfig
 from roadworthy.operators.ingest import Screened
-from roadworthy.operators.merge import advances
+from roadworthy.operators.merge import advances, find_overlap
 from roadworthy.schemas import FEEDS
 from roadworthy.session import session_settings, together
 from roadworthy.sources.dataset import Dataset
@@ -19,8 +19,13 @@ from roadworthy.sources.quarantine import Quarantine
 from roadworthy.sources.scratch import Scratch, scratch_space
 from roadworthy.sources.table import Table
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is never evicted, so it is kept off the heap. The session's own settings come first.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
@@ -48,7 +53,10 @@ class StreamJob(ABC):
 
     @abstractmethod
     def absorb(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
-        """Bring the tables up to date with one batch of ``stream``."""
+        """Bring the tables up to date with one batch of ``stream``.
+
+        A stateful batch must be computed whole and only once, so such jobs stage it first.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -74,8 +82,7 @@ class StreamJob(ABC):
                 reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
             return reader.parquet(f"{landing}/{feed}")
 
-        # State is never evicted, so unless the session says otherwise it is kept off the heap.
-        settings = {STATE_STORE: self.spark.conf.get(STATE_STORE, None) or ROCKSDB}
+        settings = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -84,26 +91,27 @@ class StreamJob(ABC):
                 self.stream(Dataset(read_feed))
                 .writeStream.outputMode("update")
                 .option("checkpointLocation", f"{self.folder}/_progress/{self.name}")
-                .foreachBatch(self._absorb_once)
+                .foreachBatch(self._absorb_labelled)
                 .trigger(**trigger)
                 .start()
             )
 
-    def _absorb_once(self, batch: DataFrame, batch_id: int) -> None:
-        # Staging runs the stateful operators once, however often the batch is then read.
+    def _absorb_labelled(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_space(self.spark) as scratch:
-            self.absorb(scratch.stage(batch), f"{self.name}-{batch_id}", scratch)
+            self.absorb(batch, f"{self.name}-{batch_id}", scratch)
 
     def table(self, name: str, schema: StructType, *key: str) -> Table:
         """One of the job's own tables."""
         return Table(self.spark, f"{self.folder}/{name}", schema, key)
 
-    def advance(self, table: Table, feed: Screened, label: str) -> None:
+    def advance(self, table: Table, feed: Screened, label: str, scratch: Scratch) -> None:
         """Quarantine rejected rows, and write the accepted ones that are newer than the table's."""
+        feed = Screened(feed.table, scratch.stage(feed.rows))
         quarantine = Quarantine(self.spark, f"{self.folder}/quarantine")
-        newer = advances(table.read(before=label), feed.accepted.select(*table.schema.names))
-        together(
-            self.spark,
-            lambda: table.patch(newer, label),
-            lambda: quarantine.add(feed.feed, feed.rejected),
-        )
+
+        def write_newer_rows() -> None:
+            current = table.read(before=label)
+            overlap = find_overlap(current, feed.accepted.select(*table.schema.names))
+            table.patch(label, upsert=advances(current, overlap), insert=overlap.fresh)
+
+        together(self.spark, write_newer_rows, lambda: quarantine.add(feed.feed, feed.rejected))

@@ -60,7 +60,7 @@ class ChannelActivity(StreamJob):
     def absorb(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
         time = F.col("timestamp")
         arrived = (
-            with_sensor(batch, self.static)
+            with_sensor(scratch.stage(batch), self.static)
             .where("resolved")
             .select(
                 (time - F.pmod(time, F.lit(US_PER_MINUTE))).alias("window_start"),
@@ -83,7 +83,7 @@ class ChannelActivity(StreamJob):
                 F.bool_or("is_new").alias("is_new"),
             )
         )
-        self.windows.patch(updated.where("is_new"), label)
+        self.windows.patch(label, upsert=updated.where("is_new"))
 
     def result(self) -> DataFrame:
         return self.windows.read()
@@ -107,11 +107,12 @@ class RecordingSessions(StreamJob):
         return feeds.raw_sample.select("scene_token", "timestamp").dropna().dropDuplicates()
 
     def absorb(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
+        batch = scratch.stage(batch)
         frames = batch.select("scene_token", "timestamp", "timestamp", F.lit(1))
         scenes = batch.select("scene_token").distinct()
         known = lookup(self.stretches.read(before=label), scenes, ["scene_token"])
         merged = merge_stretches(stack([known, frames.toDF(*STRETCHES.names)]), self.config)
-        self.stretches.patch(merged, label, removed=known)
+        self.stretches.patch(label, remove=known, insert=merged)
 
     def result(self) -> DataFrame:
         return self.stretches.read()
@@ -150,6 +151,7 @@ class EarlyCaptures(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
+        batch = scratch.stage(batch)
         sample_delivery = F.col("sample_delivery")
         status = F.when(sample_delivery.isNull(), "waiting").when(
             sample_delivery > F.col("first_capture_delivery"), "resolved"
@@ -161,7 +163,7 @@ class EarlyCaptures(StreamJob):
             .join(stored, "sample_token", "left_anti")
         )
         outdated = self.early.read(before=label).join(batch, "sample_token", "left_semi")
-        self.early.patch(early, label, removed=outdated)
+        self.early.patch(label, remove=outdated, insert=early)
 
     def result(self) -> DataFrame:
         return self.early.read()

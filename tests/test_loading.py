@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadworthy.config import DEFAULT
-from roadworthy.operators import incremental, merge
+from roadworthy.operators import incremental, joins
 from roadworthy.operators.ingest import RejectedRowsError
+from roadworthy.operators.merge import replaced, stack
 from roadworthy.operators.scoring import score_scenes
 from roadworthy.plans import exports, exports_sql, loads, loads_sql, runs
 from roadworthy.schemas import EXPORT, FEEDS, STORED
@@ -123,7 +124,7 @@ def test_the_lidar_threshold_decides_validity_on_load(spark, folder_with):
 
 
 def test_too_many_corrections_to_broadcast_are_shuffled(spark, messy_dir, at_scale, monkeypatch):
-    monkeypatch.setattr(merge, "MAX_BROADCAST_BYTES", 100)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
     loaded = loads.upsert_annotations(spark, messy_dir)
     assert_matches_sql(loaded, loads_sql.UPSERT_ANNOTATIONS, messy_dir)
 
@@ -143,10 +144,20 @@ def test_a_load_can_stop_anywhere_and_any_number_of_times(spark, store, export,
     assert [len(store.table(name).versions()) for name in STORED] == [4, 4, 4, 4]
 
 
+def test_compaction_keeps_the_rows_and_frees_the_earlier_versions(store, export, messy_dir):
+    loads.load_deliveries(store, export, "v1")
+    earlier = [version.path for name in STORED for version in store.table(name).versions()]
+    assert store.compact() == earlier
+    assert_fully_loaded(store, messy_dir)
+    in_use = [file for name in STORED for file in store.read()[name].inputFiles()]
+    assert not any(folder in file for folder in earlier for file in in_use)
+
+
 def test_a_moved_row_touches_both_scenes_and_no_other(spark, worked_dir, folder_with):
-    moved = folder_with(annotations=rows_of("token sample_token", ("row-0", "c1")))
-    touched = incremental.touched_scenes(read_parquet(spark, worked_dir), read_parquet(spark, moved))
-    assert_same_rows(touched, [("A",), ("C",)])
+    before = read_parquet(spark, worked_dir)
+    sent = read_parquet(spark, folder_with(annotations=[{"token": "row-0", "sample_token": "c1"}]))
+    changed = Dataset(lambda name: stack([sent[name], replaced(before[name], sent[name])]))
+    assert_same_rows(incremental.touched_scenes(changed, before.samples), [("A",), ("C",)])
 
 
 def test_incremental_scores_equal_a_full_rescoring_even_after_a_plain_load(store, export):

@@ -34,22 +34,24 @@ def test_creating_a_table_again_keeps_its_rows(table):
 
 
 def test_patches_insert_replace_and_remove_by_key(table, rows):
-    table.patch(rows(("y", None), ("z", 3), (None, 4)), "first")
-    table.patch(rows((None, 5), ("z", 6)), "second", removed=rows(("x", 0), ("z", 0)))
+    table.patch("first", upsert=rows(("y", None), (None, 4)), insert=rows(("z", 3)))
+    gone = rows(("x", 0), ("z", 0))
+    table.patch("second", remove=gone, upsert=rows((None, 5)), insert=rows(("z", 6)))
     assert_same_rows(table.read(), [("y", None), ("z", 6), (None, 5)])
-    assert_same_rows(table.changes("second"), [(None, 5), ("z", 6)])
+    assert_same_rows(table.changes("second").added, [(None, 5), ("z", 6)])
+    assert_same_rows(table.changes("second").withdrawn, [("x", 1), ("z", 3), (None, 4)])
     assert_same_rows(table.read(before="second"), [("x", 1), ("y", None), ("z", 3), (None, 4)])
 
 
 def test_a_label_is_written_only_once(table, rows):
-    table.patch(rows(("x", 10)), "batch-0")
-    table.patch(rows(("x", 20)), "batch-0")
+    table.patch("batch-0", upsert=rows(("x", 10)))
+    table.patch("batch-0", upsert=rows(("x", 20)))
     assert_same_rows(table.read(), [("x", 10), ("y", 2)])
 
 
 def test_a_label_cannot_leave_the_folder(table, rows):
     with pytest.raises(ValueError, match="label"):
-        table.patch(rows(), "../elsewhere")
+        table.patch("../elsewhere", insert=rows())
 
 
 def test_a_failed_write_loses_nothing_and_does_not_block_the_next(table, rows):
@@ -65,7 +67,7 @@ def test_files_left_by_a_killed_writer_are_ignored(table, rows):
     unmarked = rows(("x", 99)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     unmarked.parquet(f"{table.path}/00000002-full-load")
     assert not table.has("load")
-    table.patch(rows(("z", 3)), "load")
+    table.patch("load", insert=rows(("z", 3)))
     assert_same_rows(table.read(), [("x", 1), ("y", 2), ("z", 3)])
 
 
@@ -78,7 +80,7 @@ def test_a_reader_is_not_disturbed_by_later_writes(table, rows):
 def test_patches_do_not_pile_up(table, rows, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_PATCHES", 2)
     for step in range(4):
-        table.patch(rows(("x", step)), f"step-{step}", removed=rows(("y", 0)))
+        table.patch(f"step-{step}", upsert=rows(("x", step)), remove=rows(("y", 0)))
     kinds = [version.kind for version in table.versions()]
     assert kinds == ["full", "patch", "patch", "full", "patch", "patch"]
     assert_same_rows(table.read(), [("x", 3)])
