@@ -26,10 +26,11 @@ from roadworthy.plans import (
     tuning,
     validation,
 )
+from roadworthy.schemas import STORED
 from roadworthy.session import build_session
 from roadworthy.sources.dataset import Dataset, read_parquet
 from roadworthy.sources.json_export import LAYOUTS, read_export, with_load_order
-from roadworthy.sources.store import Store
+from roadworthy.sources.store import Store, open_dataset
 from roadworthy.streaming.corrections import AnnotationValidity, SyncAlerts
 from roadworthy.streaming.ingestion import ReadinessScores, SensorIngest
 from roadworthy.streaming.monitors import ChannelActivity, EarlyCaptures, RecordingSessions
@@ -59,8 +60,9 @@ STREAMS = {
 def read_config(path: str) -> ScoringConfig:
     """Read scoring parameters from a JSON object. Those it leaves out keep their defaults."""
     try:
-        values = json.loads(Path(path).read_text())
-        return ScoringConfig(**{k: tuple(v) if isinstance(v, list) else v for k, v in values.items()})
+        given = dict(json.loads(Path(path).read_text()))
+        lists = {name: tuple(value) for name, value in given.items() if isinstance(value, list)}
+        return ScoringConfig(**(given | lists))
     except (OSError, TypeError, ValueError) as error:
         raise argparse.ArgumentTypeError(str(error)) from error
 
@@ -91,7 +93,8 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    leaderboard(reporting.dashboard_report(spark, args.store, args.config, args.out)).show(args.show)
+    cards = reporting.dashboard_report(spark, args.store, args.config, args.out)
+    leaderboard(cards).show(args.show)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,6 +111,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(args.show)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    tables = open_dataset(spark, args.store)
+    for name in STORED:
+        tables[name].createOrReplaceTempView(name)
+    spark.sql(args.statement).show(args.show)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job = STREAMS[args.name](spark, args.folder, read_parquet(spark, args.static), args.config)
     job.start(args.landing, args.interval, args.max_files).awaitTermination()
@@ -149,6 +159,10 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("store")
     query.add_argument("--out", help="write all rows to this new Parquet folder")
 
+    sql = command("sql", _sql, "run Spark SQL over the four stored tables")
+    sql.add_argument("store")
+    sql.add_argument("statement")
+
     stream = command("stream", _stream, "follow a landing folder")
     stream.add_argument("name", choices=sorted(STREAMS))
     stream.add_argument("landing", help="holds one folder of Parquet files per feed")

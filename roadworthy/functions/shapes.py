@@ -1,8 +1,9 @@
-"""Naming columns and turning columns into rows."""
+"""Naming columns, making constant ones, and turning columns into rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """An array literal. It reaches Spark in one piece, where ``lit`` sends value after value."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     """Generator: one output row per record, whose values are expressions or constants."""
     structs = [

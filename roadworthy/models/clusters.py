@@ -6,16 +6,19 @@ needs no random seed, and never explains the scores worse than the bands do.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from roadworthy.config import BANDS, DEFAULT, DIMENSIONS, ScoringConfig
 from roadworthy.functions.numbers import mean_score, tenths
 from roadworthy.functions.scores import readiness_band
+from roadworthy.functions.shapes import constant_array
 from roadworthy.sources.scratch import checkpoint
 
 Point = list[float]
 
+CLUSTERS = len(BANDS)
 # The search ends once at most this share of the scenes would still change cluster.
 SETTLED_SHARE = 0.005
 
@@ -26,13 +29,12 @@ def cluster_scenes(scores: DataFrame, config: ScoringConfig = DEFAULT) -> DataFr
     There are as many clusters as bands, or one per distinct pattern if there are fewer.
     """
     scores = checkpoint(scores)
-    band = readiness_band(F.col("drs_score"), config.band_cutoffs)
-    centres = sorted(row.mean for row in scores.groupBy(band).agg(_mean_point()).collect())
+    centres = _rough_centres(scores, config)
     clusters = _assign(scores, centres, centres)
     while True:
         centres = [centres[cluster.centre] for cluster in clusters]
         means = [cluster.mean for cluster in clusters]
-        seeds = _loneliest(scores, means) if len(clusters) < len(BANDS) else []
+        seeds = _loneliest(scores, means) if len(clusters) < CLUSTERS else []
         following = _assign(scores, means + seeds, centres)
         moved, scenes = (sum(each[name] for each in following) for name in ("moved", "scenes"))
         if not seeds and moved <= SETTLED_SHARE * scenes:
@@ -40,23 +42,45 @@ def cluster_scenes(scores: DataFrame, config: ScoringConfig = DEFAULT) -> DataFr
         centres, clusters = means + seeds, following
 
     by_readiness = sorted(clusters, key=lambda cluster: cluster.mean_drs)
-    numbers = F.lit([by_readiness.index(cluster) + 1 for cluster in clusters]).cast("array<int>")
-    return scores.withColumn("centre", _nearest(centres)).select(
+    numbers = constant_array([by_readiness.index(cluster) + 1 for cluster in clusters], "int")
+    own = _nearest("to_centres")
+    return _with_distances(scores, to_centres=centres, to_means=means).select(
         "scene_token",
         "drs_score",
-        numbers[F.col("centre")].alias("cluster_id"),
-        F.sqrt(_squared_distances(means)[F.col("centre")]).alias("distance"),
+        numbers[own].alias("cluster_id"),
+        F.sqrt(F.col("to_means")[own]).alias("distance"),
     )
 
 
+def _rough_centres(scores: DataFrame, config: ScoringConfig) -> list[Point]:
+    """Do most of the search on a coarse grid, so that few steps have to pass over all scenes.
+
+    Ten levels per dimension make at most 100,000 cells per band, however many scenes there are.
+    """
+    band = readiness_band(F.col("drs_score"), config.band_cutoffs).alias("band")
+    levels = [F.width_bucket(name, F.lit(10), F.lit(90), 8) for name in DIMENSIONS]
+    cells = sorted(scores.groupBy(band, *levels).agg(_mean_point(), F.count("*")).collect())
+    if not cells:
+        return []
+    points, sizes = np.array([cell.mean for cell in cells]), np.array([cell[-1] for cell in cells])
+    groups, scatter = np.array([cell.band for cell in cells]), np.inf
+    while True:
+        members = (groups == group for group in np.unique(groups))
+        centres = np.array([np.average(points[own], 0, sizes[own]) for own in members])
+        distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+        if sizes @ distances.min(axis=1) >= scatter:
+            return centres.tolist()
+        groups, scatter = distances.argmin(axis=1), sizes @ distances.min(axis=1)
+
+
 def _assign(scores: DataFrame, centres: list[Point], previous: list[Point]) -> list[Row]:
     """Describe the non-empty clusters around the centres, and count who was elsewhere before."""
     clusters = (
-        scores.withColumns({"centre": _nearest(centres), "earlier": _nearest(previous)})
-        .groupBy("centre")
+        _with_distances(scores, now=centres, earlier=previous)
+        .groupBy(_nearest("now").alias("centre"))
         .agg(
             F.count("*").alias("scenes"),
-            F.count_if(F.col("centre") != F.col("earlier")).alias("moved"),
+            F.count_if(_nearest("now") != _nearest("earlier")).alias("moved"),
             _mean_point(),
             mean_score(F.col("drs_score")).alias("mean_drs"),
         )
@@ -66,9 +90,9 @@ def _assign(scores: DataFrame, centres: list[Point], previous: list[Point]) -> l
 
 def _loneliest(scores: DataFrame, centres: list[Point]) -> list[Point]:
     """The point farthest from all centres, to found a cluster with; none if all lie on one."""
-    gap = F.array_min(_squared_distances(centres))
+    gap = F.array_min("gaps")
     candidate = F.struct(gap, F.array(*DIMENSIONS).alias("point"))
-    (farthest,) = scores.where(gap > 0).agg(F.max(candidate)).first()
+    (farthest,) = _with_distances(scores, gaps=centres).where(gap > 0).agg(F.max(candidate)).first()
     return [farthest.point] if farthest else []
 
 
@@ -77,16 +101,23 @@ def _mean_point() -> Column:
     return F.array(*(F.avg(tenths(F.col(name))) / 10 for name in DIMENSIONS)).alias("mean")
 
 
-def _squared_distances(centres: list[Point]) -> Column:
-    """An array with a scene's squared distance to each centre, as one parsed expression."""
+def _with_distances(scores: DataFrame, **columns: list[Point]) -> DataFrame:
+    """Add, per list of centres, an array of the scene's squared distances to them.
+
+    The centres enter as a column rather than as constants in the formula, so Spark compiles the
+    formula once for all steps of the search.
+    """
 
-    def squared_distance(centre: Point) -> str:
-        gaps = (f"({name} - {value!r}D)" for name, value in zip(DIMENSIONS, centre))
+    def squared_distance(centre: int) -> str:
+        gaps = (f"({name} - get(_centres, {centre})[{i}])" for i, name in enumerate(DIMENSIONS))
         return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-    return F.expr(f"array({', '.join(map(squared_distance, centres))})").cast("array<double>")
+    distances = F.array(*(F.expr(squared_distance(centre)) for centre in range(CLUSTERS)))
+    for name, centres in columns.items():
+        as_column = F.explode(constant_array([centres], "array<array<double>>"))
+        scores = scores.withColumn("_centres", as_column).withColumn(name, distances)
+    return scores.drop("_centres")
 
 
-def _nearest(centres: list[Point]) -> Column:
-    distances = _squared_distances(centres)
+def _nearest(distances: str) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -27,6 +27,8 @@ PROBABILITIES = schema_of(category_name=STRING, visibility_token=STRING, probabi
 
 # Up to this many cells are fitted in one process. More are left to Spark's own optimiser.
 MAX_LOCAL_CELLS = 2_000
+# About ten steps reach the optimum. On huge counts, rounding can keep later ones from vanishing.
+MAX_NEWTON_STEPS = 100
 
 
 def expected_ghosts(samples: DataFrame, annotations: DataFrame) -> DataFrame:
@@ -53,7 +55,7 @@ def expected_ghosts(samples: DataFrame, annotations: DataFrame) -> DataFrame:
 
 
 def ghost_probabilities(labelled: DataFrame) -> DataFrame:
-    """Fit the model to rows with the features and ``ghost``, and predict for each of their cells."""
+    """Fit the model to rows with the features and ``ghost``, and predict for each cell."""
     cells = labelled.groupBy(*FEATURES).agg(
         F.count("*").alias("annotations"), F.count_if("ghost").alias("ghosts")
     )
@@ -80,7 +82,7 @@ def _fit_locally(cells: list[Row]) -> np.ndarray:
         return sizes @ np.logaddexp(0, odds) - ghosts @ odds + penalised @ coefficients**2 / 2
 
     coefficients = np.zeros(len(penalised))
-    while True:
+    for _ in range(MAX_NEWTON_STEPS):
         probabilities = np.exp(-np.logaddexp(0, -design @ coefficients))
         gradient = design.T @ (sizes * probabilities - ghosts) + penalised * coefficients
         curvature = design.T * (sizes * probabilities * (1 - probabilities)) @ design
@@ -89,8 +91,9 @@ def _fit_locally(cells: list[Row]) -> np.ndarray:
         while loss(coefficients - step) > loss(coefficients) * (1 + 1e-12):
             step /= 2
         if np.abs(design @ step).max() < 1e-7:
-            return probabilities
+            break
         coefficients -= step
+    return probabilities
 
 
 def _fit_on_cluster(cells: DataFrame) -> DataFrame:
@@ -100,7 +103,8 @@ def _fit_on_cluster(cells: DataFrame) -> DataFrame:
     if all_ghosts in (0, all_annotations):
         return cells.select(*FEATURES, (ghosts / size).alias("probability"))
 
-    cells = cells.withColumn("levels", F.array(*(F.to_json(F.create_map(F.lit(name), name)) for name in FEATURES)))
+    levels = (F.to_json(F.create_map(F.lit(name), name)) for name in FEATURES)
+    cells = cells.withColumn("levels", F.array(*levels))
     indicators = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=2**31 - 1)
     cells = indicators.fit(cells).transform(cells)
     outcomes = as_rows([{"label": 1.0, "weight": ghosts}, {"label": 0.0, "weight": size - ghosts}])

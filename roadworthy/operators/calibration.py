@@ -118,7 +118,8 @@ def lidar_hit_quantiles(
     annotations: DataFrame, percents: Sequence[int] = LIDAR_PERCENTS
 ) -> DataFrame:
     """Estimated quantiles of the lidar hit count, per category. Unknown counts are left out."""
-    known = annotations.withColumnRenamed("num_lidar_pts", "lidar_points").where("lidar_points >= 0")
+    hits = F.col("num_lidar_pts")
+    known = annotations.where(hits >= 0).select("category_name", hits.alias("lidar_points"))
     return _quantile_rows(known, "category_name", "lidar_points", "annotation_count", percents)
 
 
@@ -205,8 +206,11 @@ def clipped_sync_threshold(
         greatest_kept = (linear + math.isqrt(deviations**2 * scatter)) // count
         mean, stddev = linear / count / US_PER_MS, math.sqrt(scatter) / count / US_PER_MS
         kept, linear, square = _power_sums(histogram.where(f"span <= {greatest_kept}"))
-        steps.append((len(steps) + 1, count, mean, stddev, mean + deviations * stddev, count - kept))
-        count = kept if kept < count else 0
+        threshold = mean + deviations * stddev
+        steps.append((len(steps) + 1, count, mean, stddev, threshold, count - kept))
+        if kept == count:
+            break
+        count = kept
     return small_table(sensor_data.sparkSession, steps, CLIPPING_STEPS)
 
 

@@ -29,18 +29,18 @@ def _strands(samples: DataFrame) -> DataFrame:
     """
     blocks = in_blocks(samples, ["scene_token", "timestamp", "token"])
     in_time = Window.partitionBy(BLOCK, "scene_token").orderBy(SLOT)
-    follows = F.col("follows")
+    follows = F.lag(_link("next")).over(in_time).eqNullSafe(F.col("token"))
+    predecessor = F.when(F.col("follows"), F.lag("token").over(in_time))
     return checkpoint(
-        blocks.withColumn("follows", F.lag(_link("next")).over(in_time).eqNullSafe(F.col("token")))
-        .select(
+        blocks.withColumn("follows", follows).select(
             "token",
             "scene_token",
             "timestamp",
             F.col(SLOT).alias("node"),
-            F.max(F.when(~follows, F.col(SLOT))).over(in_time).alias("strand"),
+            F.max(F.when(~F.col("follows"), F.col(SLOT))).over(in_time).alias("strand"),
             _link("next").alias("next"),
             F.nullif(_link("next"), F.lead("token").over(in_time)).alias("loose_next"),
-            F.nullif(_link("prev"), F.when(follows, F.lag("token").over(in_time))).alias("loose_prev"),
+            F.nullif(_link("prev"), predecessor).alias("loose_prev"),
         )
     )
 

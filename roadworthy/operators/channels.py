@@ -42,7 +42,9 @@ def channel_counts(samples: DataFrame, sensor_data: DataFrame) -> DataFrame:
     )
 
 
-def sample_channel_audit(samples: DataFrame, sensor_data: DataFrame, sensors: DataFrame) -> DataFrame:
+def sample_channel_audit(
+    samples: DataFrame, sensor_data: DataFrame, sensors: DataFrame
+) -> DataFrame:
     """The samples that lack one of their scene's channels or hold one more than once."""
     return (
         _roll_call(placed_samples(samples).drop("sample_time"), sensor_data, sensors)
@@ -88,7 +90,7 @@ def _roll_call(samples: DataFrame, sensor_data: DataFrame, sensors: DataFrame) -
 def _roll_call_with_bits(
     samples: DataFrame, sensor_data: DataFrame, channels: tuple[str, ...]
 ) -> DataFrame:
-    """For a catalogue that fits in one word: records shrink to one row per sample as they are read."""
+    """For a catalogue that fits in one word: only one row per sample is shuffled."""
 
     def heard_at_least(times: int) -> Column:
         return sum(
@@ -101,7 +103,8 @@ def _roll_call_with_bits(
         .groupBy("sample_token")
         .agg(heard_at_least(1).alias("heard"), heard_at_least(2).alias("repeated"))
     )
-    called = checkpoint(samples.join(heard, "sample_token", "left").fillna(0, ["heard", "repeated"]))
+    silence = {"heard": 0, "repeated": 0}
+    called = checkpoint(samples.join(heard, "sample_token", "left").fillna(silence))
     expected = called.groupBy("scene_token").agg(F.bit_or("heard").alias("expected"))
     return lookup(called, expected, ["scene_token"]).select(
         *samples.columns,

@@ -112,9 +112,10 @@ def summarise_checks(
             F.max("sync_delta_ms").alias("worst_sync_delta_ms"),
         )
     )
+    observed = timing.join(validity.drop("ghost_ratio"), "scene_token", "left")
     return (
         scenes.select(F.col("token").alias("scene_token"))
         .join(frames.drop("duration_seconds"), "scene_token", "left")
-        .join(timing.join(validity.drop("ghost_ratio"), "scene_token", "left"), "scene_token", "full")
+        .join(observed, "scene_token", "full")
         .fillna(0, ["checked_samples", "out_of_sync_samples", *ANNOTATION_COUNTS])
     )

@@ -59,20 +59,21 @@ def median_offset_sync(
         least=min_in_group(offset),
     )
     off_centre = F.col("below") * 2 + 1 - F.col("size")
-    above_least = offset - F.col("least")
+    median = F.avg(F.when(F.abs(off_centre) <= 1, offset))
     cameras = ranked.groupBy(*CAMERA).agg(
         F.count("*").alias("records"),
-        F.avg(F.when(F.abs(off_centre) <= 1, above_least)).alias("median"),
-        F.max(above_least).alias("greatest"),
-        F.sum(F.signum(off_centre) * above_least).alias("deviation"),
+        (F.min(offset) - median).alias("lowest"),
+        (F.max(offset) - median).alias("highest"),
+        # Counting from the least offset keeps the sum exact for a clock that is years off.
+        F.sum(F.signum(off_centre) * (offset - F.col("least"))).alias("deviation"),
     )
     corrected = timing_score(F.col("mean_abs_residual_ms"), config.sync_threshold_ms)
     return (
         cameras.groupBy("scene_token")
         .agg(
             F.sum("records").alias("camera_records"),
-            ((0 - F.max("median")) / US_PER_MS).alias("min_residual_ms"),
-            (F.max(F.col("greatest") - F.col("median")) / US_PER_MS).alias("max_residual_ms"),
+            (F.min("lowest") / US_PER_MS).alias("min_residual_ms"),
+            (F.max("highest") / US_PER_MS).alias("max_residual_ms"),
             (F.sum("deviation") / US_PER_MS / F.sum("records")).alias("mean_abs_residual_ms"),
         )
         .withColumn("d3_corrected", corrected)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadworthy.functions.numbers import total
@@ -65,11 +65,12 @@ def approx_distinct_objects(samples: DataFrame, annotations: DataFrame) -> DataF
     labels = annotations.where(F.col("category_name").isNotNull()).select(
         "category_name", "instance_token", "sample_token"
     )
-    # Tokens are hashed because the sketch would skip an empty string.
-    sketches = [
-        F.hll_sketch_agg(F.when(F.col(token).isNotNull(), F.xxhash64(token)), SKETCH_BITS).alias(name)
-        for name, token in counted.items()
-    ]
+
+    def sketch(token: str) -> Column:
+        # Tokens are hashed because the sketch would skip an empty string.
+        return F.hll_sketch_agg(F.when(F.col(token).isNotNull(), F.xxhash64(token)), SKETCH_BITS)
+
+    sketches = [sketch(token).alias(name) for name, token in counted.items()]
     return (
         lookup(labels, placed_samples(samples).drop("sample_time"), ["sample_token"])
         .groupBy("category_name")

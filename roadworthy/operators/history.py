@@ -16,7 +16,7 @@ from roadworthy.config import DEFAULT, ScoringConfig
 from roadworthy.functions.hits import ANNOTATION_COUNTS, annotation_counts
 from roadworthy.functions.numbers import mean_score
 from roadworthy.functions.scores import band_counts
-from roadworthy.functions.shapes import named
+from roadworthy.functions.shapes import constant_array, named
 from roadworthy.functions.timing import elapsed, has_modality
 from roadworthy.operators.merge import Overlap, find_overlap, stack
 from roadworthy.operators.rollup import Facts, summed
@@ -171,4 +171,4 @@ class _StoreStates:
         return periods.withColumn("delivery", F.explode(current))
 
     def _numbers(self) -> Column:
-        return F.lit(list(self.deliveries)).cast("array<bigint>")
+        return constant_array(self.deliveries, "bigint")

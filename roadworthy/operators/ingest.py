@@ -57,7 +57,8 @@ class Screened:
     @property
     def rejected(self) -> DataFrame:
         """The other rows as they were delivered, followed by the reason."""
-        return self.rows.where(F.col("reason").isNotNull()).select(*FEEDS[self.feed].names, "reason")
+        columns = [*FEEDS[self.feed].names, "reason"]
+        return self.rows.where(F.col("reason").isNotNull()).select(*columns)
 
 
 def keyframes(captures: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def screen_feed(table: str, export: Dataset, config: ScoringConfig = DEFAULT) ->
 
 def require_clean(feeds: Iterable[Screened]) -> None:
     """Raise ``RejectedRowsError``, with counts by feed and reason, if any row is rejected."""
-    reasons = stack(each.rejected.select(F.lit(each.feed).alias("feed"), "reason") for each in feeds)
+    reasons = stack(each.rejected.withColumn("feed", F.lit(each.feed)) for each in feeds)
     counts = sorted(reasons.groupBy("feed", "reason").count().collect())
     if counts:
         details = ", ".join(f"{count} {reason} in {feed}" for feed, reason, count in counts)

@@ -106,7 +106,9 @@ def dimension_influence(scores: DataFrame, config: ScoringConfig = DEFAULT) -> D
     )
 
 
-def log_readiness(scores: DataFrame, scenes: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
+def log_readiness(
+    scores: DataFrame, scenes: DataFrame, config: ScoringConfig = DEFAULT
+) -> DataFrame:
     """Roll the scores up to the drives that the scenes were cut from."""
     drives = scenes.select(F.col("token").alias("scene_token"), "log_token")
     means = {f"mean_{name.split('_')[0]}": mean_score(F.col(name)) for name in SCORES}
@@ -127,7 +129,7 @@ def log_readiness(scores: DataFrame, scenes: DataFrame, config: ScoringConfig =
 def daily_readiness_trend(
     scores: DataFrame, config: ScoringConfig = DEFAULT, trailing_days: int = 7
 ) -> DataFrame:
-    """Readiness by recording day, with a trailing mean. ``scores`` needs each scene's ``started``."""
+    """Readiness by the day on which each scene ``started``, with a trailing mean."""
     score, day = F.col("drs_score"), F.col("day")
     days = (
         scores.groupBy(utc_date(F.col("started")).alias("day"))
@@ -161,7 +163,8 @@ def with_outcome(scores: DataFrame, trial_reports: DataFrame) -> DataFrame:
     """The scored scenes whose latest header reports a finite model-trial ``outcome``."""
     # Spark orders NaN above infinity, so this one comparison rules out both.
     outcomes = newest(trial_reports).where(F.abs("outcome") < float("inf"))
-    return scores.join(outcomes.select(F.col("token").alias("scene_token"), "outcome"), "scene_token")
+    labels = outcomes.select(F.col("token").alias("scene_token"), "outcome")
+    return scores.join(labels, "scene_token")
 
 
 def outcome_validation(labelled: DataFrame, cutoff: int = 80) -> DataFrame:

@@ -9,7 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadworthy.operators.joins import broadcast_if_it_fits, estimated_bytes, fits_broadcast, is_small
+from roadworthy.operators.joins import (
+    broadcast_if_it_fits,
+    estimated_bytes,
+    fits_broadcast,
+    is_small,
+)
 from roadworthy.schemas import LOAD_ORDER
 from roadworthy.sources.scratch import checkpoint
 

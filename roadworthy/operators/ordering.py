@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadworthy.functions.shapes import named
+from roadworthy.functions.shapes import constant_array, named
 from roadworthy.sources.scratch import checkpoint
 
 BLOCK = "_block"
@@ -42,8 +42,8 @@ def with_position(
     for block, first_slot, size in extents:
         shifts[block] = position - first_slot
         position += size
-    shift_of = F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})")
-    return blocks.select((F.col(SLOT) + shift_of[F.col(BLOCK)]).alias(name), *rows.columns)
+    shift = constant_array(shifts, "bigint")[F.col(BLOCK)]
+    return blocks.select((F.col(SLOT) + shift).alias(name), *rows.columns)
 
 
 def _earlier(window: WindowSpec, order: str) -> WindowSpec:

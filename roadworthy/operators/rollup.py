@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadworthy.functions.shapes import named
+from roadworthy.operators.joins import lookup
 from roadworthy.operators.vocabulary import Vocabulary
 from roadworthy.session import concurrently
 
@@ -131,4 +132,4 @@ def _names_without_bit(
     per: list[str],
 ) -> DataFrame:
     rare = facts.where(vocabulary.has_no_bit()).select(*sample_key, vocabulary.column).distinct()
-    return rare.join(samples, sample_key).select(*per, vocabulary.column).distinct()
+    return lookup(rare, samples, sample_key).select(*per, vocabulary.column).distinct()

@@ -104,7 +104,8 @@ def timestamp_alignment_per_sample(
     return (
         roll_up(samples, captures)
         .where(F.col("checked_samples") > 0)
-        .select("scene_token", "checked_samples", per_sample.alias("d3_per_sample"), _timing(config))
+        .withColumn("d3_per_sample", per_sample)
+        .select("scene_token", "checked_samples", "d3_per_sample", _timing(config))
     )
 
 

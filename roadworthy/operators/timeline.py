@@ -73,7 +73,8 @@ def misfiled_captures(samples: DataFrame, sensor_data: DataFrame) -> DataFrame:
     moments = (
         timed.groupBy("scene_token", "sample_time")
         .agg(F.min("sample_token").alias("sample_token"))
-        .select("scene_token", F.col("sample_time").alias("timestamp"), F.struct(*TIME_ORDER).alias("moment"))
+        .withColumns({"timestamp": F.col("sample_time"), "moment": F.struct(*TIME_ORDER)})
+        .drop(*TIME_ORDER)
     )
     interleaved = with_running(
         stack([_suspect_captures(timed, sensor_data), moments]),
@@ -106,7 +107,9 @@ def misfiled_captures(samples: DataFrame, sensor_data: DataFrame) -> DataFrame:
 def _suspect_captures(timed: DataFrame, sensor_data: DataFrame) -> DataFrame:
     """The few records that lie more than halfway from their sample to one of its neighbours."""
     own = F.col("sample_time")
-    neighbours = with_running(timed, SCENE, TIME_ORDER, before=max_before(own), after=min_after(own))
+    neighbours = with_running(
+        timed, SCENE, TIME_ORDER, before=max_before(own), after=min_after(own)
+    )
     records = sensor_data.select("token", "sample_token", "timestamp").dropna()
     twice_the_offset = elapsed(own, F.col("timestamp")) * 2
     too_early = twice_the_offset < elapsed(own, F.col("before"))

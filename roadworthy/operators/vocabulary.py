@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadworthy.functions.shapes import constant_array
+
 WORD_BITS = 64
 MAX_NAMES = 4 * WORD_BITS
 
@@ -50,12 +53,11 @@ class Vocabulary:
 
     def gathered(self) -> dict[str, Column]:
         """Aggregates: the set of names in rows that have the name column."""
+        place = place_among(self.names, F.col(self.column)) - 1
         sets = {}
-        for word, names in self.words.items():
-            place = place_among(names, F.col(self.column))
-            # An absent name has place 0, which shifts a zero.
-            bit = F.call_function("shiftleft", F.signum(place).cast("long"), place - 1)
-            sets[word] = F.bit_or(bit)
+        for word, first in zip(self.words, count(step=WORD_BITS)):
+            is_here = place.between(first, first + WORD_BITS - 1).cast("long")
+            sets[word] = F.bit_or(F.call_function("shiftleft", is_here, place - first))
         return sets
 
     def merged(self) -> dict[str, Column]:
@@ -84,17 +86,13 @@ class Vocabulary:
 
 def place_among(names: tuple[str, ...], name: Column) -> Column:
     """Where a name stands among ``names``, counted from 1, or 0 if it is not there."""
-    return F.array_position(_text_array(names), name).cast("int")
+    return F.array_position(constant_array(names, "string"), name).cast("int")
 
 
 def names_in(word: Column, names: tuple[str, ...]) -> Column:
     """The names whose bit is set in a word, in the order given."""
-    present = F.filter(_text_array(names), lambda _, bit: F.getbit(word, bit) == 1)
-    return F.when(word != 0, present).otherwise(_text_array(()))
-
-
-def _text_array(names: tuple[str, ...]) -> Column:
-    return F.lit(list(names)).cast("array<string>")
+    present = F.filter(constant_array(names, "string"), lambda _, bit: F.getbit(word, bit) == 1)
+    return F.when(word != 0, present).otherwise(F.array())
 
 
 def _bit_count(words: list[Column]) -> Column:

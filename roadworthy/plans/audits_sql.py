@@ -28,7 +28,9 @@ SCENES_CLEAR_OF = {
         ({validation_sql.NAMED_SCENES}) EXCEPT SELECT token FROM scenes WHERE nbr_samples IS NULL
     """,
     "no_samples": "SELECT * FROM samples",
-    "no_duration": "SELECT scene_token FROM samples GROUP BY 1 HAVING count(DISTINCT timestamp) > 1",
+    "no_duration": """
+        SELECT scene_token FROM samples GROUP BY ALL HAVING count(DISTINCT timestamp) > 1
+    """,
     "no_sensor_records": validation_sql.ATTACH_SCENE,
     "no_sync_records": scores_sql.SPANS_IN_SCENES,
     "no_annotations": scores_sql.ANNOTATIONS_IN_SCENES,

@@ -97,6 +97,7 @@ def first_load_and_score(
 ) -> DataFrame:
     """Create an empty store, load the export into it and score its scenes."""
     store = Store(spark, new_folder(spark, "store"))
+    store.create()
     load_export(store, read_parquet(spark, data_dir), config)
     return score_scenes(store.read(), config)
 

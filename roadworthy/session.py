@@ -56,7 +56,9 @@ def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result
 
     Every action runs to its end before the first failure, if any, is raised.
     """
-    with ThreadPoolExecutor() as pool:
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]
 

@@ -78,7 +78,7 @@ class Table:
         return self.base is not None or bool(self.versions())
 
     def versions(self, before: str | None = None) -> list[Version]:
-        """The completed writes, oldest first; all, or those ahead of the one labelled ``before``."""
+        """The completed writes, oldest first, stopping short of the one labelled ``before``."""
         completed = filter(self._is_complete, self._attempts())
         return list(takewhile(lambda version: not before or version.label != before, completed))
 

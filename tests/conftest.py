@@ -18,7 +18,9 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs finish sooner without the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )

@@ -59,7 +59,10 @@ def tangle():
             links = [f"{scene}-{n - 1}", f"{scene}-{(n + 1) % 8}"]
             links = [draw.choice(strays) if draw.random() < 0.25 else link for link in links]
             samples.append((f"{scene}-{n}", scene, n, *links))
-    headers = [(s, f"{s}-{draw.choice([0, 0, 4, 9])}", f"{s}-7") for s in ["loop", "funnel", *names]]
+    headers = [
+        (scene, f"{scene}-{draw.choice([0, 0, 4, 9])}", f"{scene}-7")
+        for scene in ["loop", "funnel", *names]
+    ]
     return {
         "scenes": rows_of("token first_sample_token last_sample_token", *headers),
         "samples": rows_of("token scene_token timestamp prev next", *samples),

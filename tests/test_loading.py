@@ -48,7 +48,7 @@ def deliveries_of(export, condition):
 
 
 @pytest.mark.parametrize("layout", json_export.LAYOUTS)
-def test_json_round_trip_is_exact_and_finds_the_layout(spark, export, tmp_path, layout, monkeypatch):
+def test_json_round_trip_with_detected_layout(spark, export, tmp_path, layout, monkeypatch):
     monkeypatch.setattr(json_export, "ROWS_PER_ARRAY", 40)
     json_export.write_export(export, str(tmp_path), "v1", layout)
     read_back = json_export.read_export(spark, str(tmp_path), "v1")
@@ -75,7 +75,9 @@ def test_a_missing_table_is_named(spark, tmp_path):
 
 
 # Both files are corrupted on purpose: one is cut short, and one has text for a number.
-@pytest.mark.parametrize("text", ['[{"token": "a1"}, {"tok', '{"token": "a1", "timestamp": "noon"}'])
+@pytest.mark.parametrize(
+    "text", ['[{"token": "a1"}, {"tok', '{"token": "a1", "timestamp": "noon"}']
+)
 def test_malformed_json_stops_the_run_before_the_store_is_touched(spark, tmp_path, text):
     write_plain_export(tmp_path / "v1")
     (tmp_path / "v1" / "sample.json").write_text(text)
@@ -120,7 +122,7 @@ def test_the_lidar_threshold_decides_validity_on_load(spark, folder_with):
     hits = rows_of("num_lidar_pts num_radar_pts", (4, 0), (5, 0), (None, 1), (4, None))
     config = replace(DEFAULT, min_lidar_points=5)
     flagged = exports.annotation_flags(spark, folder_with(raw_sample_annotation=hits), config)
-    assert [row.valid_flag for row in flagged.orderBy("token").collect()] == [False, True, True, None]
+    assert [row.valid_flag for row in sorted(flagged.collect())] == [False, True, True, None]
 
 
 def test_too_many_corrections_to_broadcast_are_shuffled(spark, messy_dir, at_scale, monkeypatch):

@@ -63,8 +63,8 @@ def test_planted_weights_are_recovered_beside_a_wild_dimension(spark):
     points[0, 1] = -5e7
     rows = [("s", *point, 0.0, point @ planted) for point in points]
     labelled = small_table(spark, rows, schema_of(SCORE_TABLE, outcome=DOUBLE))
-    fitted = [row.fitted_weight for row in sorted(weights.fit_dimension_weights(labelled).collect())]
-    assert fitted == pytest.approx(planted, abs=1e-6)
+    fitted = sorted(weights.fit_dimension_weights(labelled).collect())
+    assert [row.fitted_weight for row in fitted] == pytest.approx(planted, abs=1e-6)
 
 
 def test_anomaly_scores_are_mahalanobis_distances(spark, data_dir):
@@ -119,7 +119,7 @@ def test_expected_ghosts_agree_with_gradient_descent(spark, messy_dir, monkeypat
         messy_dir,
     )
     levels = list({(feature, row[feature]) for row in rows for feature in (0, 1)})
-    features = np.array([[float(row[feature] == value) for feature, value in levels] for row in rows])
+    features = np.array([[row[index] == value for index, value in levels] for row in rows], float)
     scene, ghost = np.array([row[2] for row in rows]), np.array([row[3] for row in rows])
 
     coefficients, intercept, rate = np.zeros(len(levels)), 0.0, 2 / len(rows)
@@ -141,4 +141,5 @@ def test_unanimous_labels_are_their_own_probability(spark, folder_with, hits, gh
         samples=rows_of("token scene_token", ("a1", "A")),
         annotations=rows_of("sample_token num_lidar_pts num_radar_pts", *[("a1", hits, 0)] * 2),
     )
-    assert_same_rows(audits.ghost_probability_model(spark, data_dir), [("A", 2, ghosts, ghosts * 1.0)])
+    expected = [("A", 2, ghosts, float(ghosts))]
+    assert_same_rows(audits.ghost_probability_model(spark, data_dir), expected)

@@ -119,7 +119,8 @@ def test_more_names_than_there_are_bits_are_still_counted_exactly(spark, folder_
         ),
     )
     assert_same_rows(
-        scores.sensor_coverage(spark, data_dir), [("A", 400, 400 / 12 * 100), ("B", 13, 13 / 12 * 100)]
+        scores.sensor_coverage(spark, data_dir),
+        [("A", 400, 400 / 12 * 100), ("B", 13, 13 / 12 * 100)],
     )
 
 

@@ -69,7 +69,7 @@ def test_disorder_repeats_and_a_crash_do_not_matter(spark, messy_dir, tmp_path,
         assert_matches_sql(store.quarantine.listing(), INGEST_REJECTS, messy_dir)
 
 
-def test_a_crash_between_two_tables_of_a_batch_is_made_good(spark, messy_dir, tmp_path, monkeypatch):
+def test_a_crash_between_two_tables_is_made_good(spark, messy_dir, tmp_path, monkeypatch):
     def fail(*args):
         raise OSError("disk full")
 

@@ -64,8 +64,8 @@ def test_a_failed_write_loses_nothing_and_does_not_block_the_next(table, rows):
 
 
 def test_files_left_by_a_killed_writer_are_ignored(table, rows):
-    unmarked = rows(("x", 99)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{table.path}/00000002-full-load")
+    marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    rows(("x", 99)).write.option(marker, False).parquet(f"{table.path}/00000002-full-load")
     assert not table.has("load")
     table.patch("load", insert=rows(("z", 3)))
     assert_same_rows(table.read(), [("x", 1), ("y", 2), ("z", 3)])
