@@ -1,10 +1,10 @@
 """Measures how ready multi-sensor driving data is for model training, on Apache Spark."""
 
 from roadworthy.config import ScoringConfig
+from roadworthy.dataset import Dataset
 from roadworthy.operators.scoring import score_scenes
 from roadworthy.plans.runs import ingest
 from roadworthy.session import build_session
-from roadworthy.sources.dataset import Dataset
 from roadworthy.sources.store import Store, open_dataset
 
 __all__ = [

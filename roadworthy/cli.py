@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.config import DEFAULT, ScoringConfig
+from roadworthy.dataset import Dataset
 from roadworthy.operators.ingest import RejectedRowsError
 from roadworthy.operators.reports import leaderboard, ranked_scores
 from roadworthy.plans import (
@@ -28,7 +29,6 @@ from roadworthy.plans import (
 )
 from roadworthy.schemas import STORED
 from roadworthy.session import build_session
-from roadworthy.sources.dataset import Dataset, read_parquet
 from roadworthy.sources.json_export import LAYOUTS, read_export, with_load_order
 from roadworthy.sources.store import Store, open_dataset
 from roadworthy.streaming.corrections import AnnotationValidity, SyncAlerts
@@ -80,12 +80,15 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> Dataset:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    loads.load_deliveries(Store(spark, args.store), _export(spark, args), args.version, args.config)
+    store, export = Store(spark, args.store), _export(spark, args)
+    loads.load_deliveries(store, export, args.version, args.config)
+    store.keep_catalogues(export)
 
 
 def _rescore(spark: SparkSession, args: argparse.Namespace) -> None:
-    moved = runs.load_and_rescore(Store(spark, args.store), _export(spark, args), args.config)
-    moved.show(args.show)
+    store, export = Store(spark, args.store), _export(spark, args)
+    runs.load_and_rescore(store, export, args.config).show(args.show)
+    store.keep_catalogues(export)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -119,7 +122,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = STREAMS[args.name](spark, args.folder, read_parquet(spark, args.static), args.config)
+    job = STREAMS[args.name](spark, args.folder, open_dataset(spark, args.static), args.config)
     job.start(args.landing, args.interval, args.max_files).awaitTermination()
 
 
@@ -166,7 +169,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "follow a landing folder")
     stream.add_argument("name", choices=sorted(STREAMS))
     stream.add_argument("landing", help="holds one folder of Parquet files per feed")
-    stream.add_argument("static", help="holds the lookup tables")
+    stream.add_argument("static", help="holds the lookups, and for early-captures the samples")
     stream.add_argument("folder", help="for the job's tables and progress")
     stream.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
     stream.add_argument("--max-files", type=int, help="files per feed and batch")

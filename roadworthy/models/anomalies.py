@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadworthy.config import DIMENSIONS
 from roadworthy.functions.numbers import mean_score
 from roadworthy.functions.scores import weighted_sum
-from roadworthy.sources.scratch import checkpoint
+from roadworthy.toolkit.scratch import checkpoint
 
 # The 99% point of the chi-squared distribution with five degrees of freedom.
 ANOMALY_CUTOFF = 15.086

@@ -14,7 +14,7 @@ from roadworthy.config import BANDS, DEFAULT, DIMENSIONS, ScoringConfig
 from roadworthy.functions.numbers import mean_score, tenths
 from roadworthy.functions.scores import readiness_band
 from roadworthy.functions.shapes import constant_array
-from roadworthy.sources.scratch import checkpoint
+from roadworthy.toolkit.scratch import checkpoint
 
 Point = list[float]
 

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from roadworthy.functions.hits import is_ghost
 from roadworthy.functions.shapes import as_rows
-from roadworthy.operators.joins import lookup
 from roadworthy.operators.rollup import roll_up, summed
 from roadworthy.schemas import DOUBLE, STRING, schema_of
-from roadworthy.sources.dataset import small_table
-from roadworthy.sources.scratch import checkpoint
+from roadworthy.toolkit.frames import small_table
+from roadworthy.toolkit.joins import lookup
+from roadworthy.toolkit.scratch import checkpoint
 
 FEATURES = ("category_name", "visibility_token")
 PROBABILITIES = schema_of(category_name=STRING, visibility_token=STRING, probability=DOUBLE)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadworthy.config import DEFAULT, DIMENSIONS, ScoringConfig
 from roadworthy.schemas import BIGINT, DOUBLE, STRING, schema_of
-from roadworthy.sources.dataset import small_table
+from roadworthy.toolkit.frames import small_table
 
 FITTED_WEIGHTS = schema_of(
     dimension=STRING,

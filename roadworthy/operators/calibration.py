@@ -9,18 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadworthy.config import DEFAULT, DIMENSIONS, SYNC_SCOPES, ScoringConfig
+from roadworthy.dataset import Dataset
 from roadworthy.functions.hits import is_confirmed, is_ghost
 from roadworthy.functions.numbers import round_score, total
 from roadworthy.functions.scores import readiness_band, timing_score, validity_score, weighted_sum
 from roadworthy.functions.shapes import as_rows
 from roadworthy.functions.timing import US_PER_MS, mean_ms, sync_span
 from roadworthy.operators.checks import of_modalities
-from roadworthy.operators.merge import stack
 from roadworthy.operators.rollup import placed_samples, roll_up, summed
 from roadworthy.operators.scoring import measure_scenes, scoring_facts
 from roadworthy.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
-from roadworthy.sources.dataset import Dataset, small_table
-from roadworthy.sources.scratch import checkpoint
+from roadworthy.toolkit.frames import small_table, stack
+from roadworthy.toolkit.scratch import checkpoint
 
 SYNC_CANDIDATES_MS = tuple(range(10, 121, 10))
 SYNC_PERCENTS = (1, 5, 25, 50, 75, 95, 99)

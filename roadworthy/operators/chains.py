@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadworthy.operators import graph
-from roadworthy.operators.joins import lookup
-from roadworthy.operators.merge import stack
-from roadworthy.operators.ordering import BLOCK, SLOT, in_blocks
-from roadworthy.sources.scratch import checkpoint
+from roadworthy.toolkit import graph
+from roadworthy.toolkit.frames import stack
+from roadworthy.toolkit.joins import lookup
+from roadworthy.toolkit.ordering import BLOCK, SLOT, in_blocks
+from roadworthy.toolkit.scratch import checkpoint
 
 
 def _link(column: str) -> Column:

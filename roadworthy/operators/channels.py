@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from roadworthy.functions.timing import US_PER_SECOND, span
 from roadworthy.operators.checks import scene_of_sample
-from roadworthy.operators.joins import lookup
-from roadworthy.operators.ordering import with_position
 from roadworthy.operators.rollup import distinct_names, placed_samples, timed_samples
 from roadworthy.operators.timeline import TIME_ORDER
-from roadworthy.operators.vocabulary import WORD_BITS, Vocabulary, names_in, place_among
-from roadworthy.sources.scratch import checkpoint
+from roadworthy.toolkit.frames import stack
+from roadworthy.toolkit.joins import lookup
+from roadworthy.toolkit.ordering import with_position
+from roadworthy.toolkit.scratch import checkpoint
+from roadworthy.toolkit.vocabulary import WORD_BITS, Vocabulary, names_in, place_among
 
 
 def channel_counts(samples: DataFrame, sensor_data: DataFrame) -> DataFrame:
@@ -24,20 +25,15 @@ def channel_counts(samples: DataFrame, sensor_data: DataFrame) -> DataFrame:
 
     On complete, clean data the three numbers are equal.
     """
-    # Records without a channel are counted too, so they need a name that no channel can have.
-    name = F.coalesce(F.concat(F.lit("="), "channel"), F.lit(""))
-    labelled = sensor_data.withColumn("name", name)
-    covered = (
-        distinct_names(labelled, "name", scene_of_sample(samples), per="sample_token")
-        .groupBy("name")
-        .agg(F.count("*").alias("samples_covered"))
-    )
+    records = sensor_data.select("channel", F.lit(True).alias("record"))
+    covered = distinct_names(sensor_data, "channel", scene_of_sample(samples), per="sample_token")
     return (
-        sensor_data.groupBy("channel")
-        .agg(F.count("*").alias("record_count"), name.alias("name"))
-        .join(covered, "name", "left")
-        .drop("name")
-        .fillna({"samples_covered": 0})
+        stack([records, covered])
+        .groupBy("channel")
+        .agg(
+            F.count("record").alias("record_count"),
+            F.count("sample_token").alias("samples_covered"),
+        )
         .withColumn("total_samples", samples.agg(F.count("*")).scalar())
     )
 

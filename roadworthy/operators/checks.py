@@ -11,8 +11,8 @@ from roadworthy.config import DEFAULT, ScoringConfig
 from roadworthy.functions.hits import ANNOTATION_COUNTS, annotation_counts, ghost_ratio
 from roadworthy.functions.shapes import named
 from roadworthy.functions.timing import US_PER_MS, US_PER_SECOND, has_modality, span
-from roadworthy.operators.joins import lookup
 from roadworthy.operators.rollup import placed_samples
+from roadworthy.toolkit.joins import lookup
 
 
 def of_modalities(sensor_data: DataFrame, modalities: Sequence[str] | None) -> DataFrame:

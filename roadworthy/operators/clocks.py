@@ -13,10 +13,10 @@ from roadworthy.config import DEFAULT, ScoringConfig
 from roadworthy.functions.scores import timing_score
 from roadworthy.functions.timing import US_PER_MS, US_PER_SECOND, elapsed, mean_ms
 from roadworthy.operators.checks import of_modalities
-from roadworthy.operators.joins import lookup
-from roadworthy.operators.ordering import count_before, count_in_group, min_in_group, with_running
 from roadworthy.operators.rollup import placed_samples
-from roadworthy.sources.scratch import checkpoint
+from roadworthy.toolkit.joins import lookup
+from roadworthy.toolkit.ordering import count_before, count_in_group, min_in_group, with_running
+from roadworthy.toolkit.scratch import checkpoint
 
 CAMERA = ("scene_token", "channel")
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadworthy.functions.numbers import total
-from roadworthy.operators.joins import lookup
-from roadworthy.operators.rollup import distinct_names, placed_samples, roll_up, summed
-from roadworthy.sources.scratch import checkpoint
+from roadworthy.operators.rollup import distinct_names, placed_samples
+from roadworthy.toolkit.joins import lookup
+from roadworthy.toolkit.scratch import checkpoint
 
 # 2**14 registers give a HyperLogLog sketch a standard error below 1%.
 SKETCH_BITS = 14
@@ -33,23 +33,17 @@ def rarity_weighted_diversity(
 
     present = distinct_names(annotations, "category_name", placed_samples(samples), "scene_token")
     # The two sums run in different orders, so a scene with every category could exceed 100.
-    score = F.least(100 * F.sum(weight) / all_weights, F.lit(100.0))
-    listed = (
-        lookup(present, frequencies, ["category_name"])
+    score = F.least(F.zeroifnull(F.try_divide(100 * F.sum(weight), F.lit(all_weights))), F.lit(100))
+    rarest = F.min(F.when(F.col("uses").isNotNull(), F.struct("uses", "category_name")))
+    return (
+        lookup(present, frequencies, ["category_name"], "left", measure=True)
         .groupBy("scene_token")
         .agg(
-            F.count("*").alias("listed_categories"),
+            F.count("uses").alias("listed_categories"),
             score.alias("rarity_score"),
-            F.min(F.struct("uses", "category_name"))["category_name"].alias("rarest_category"),
+            rarest["category_name"].alias("rarest_category"),
         )
     )
-    return (
-        roll_up(samples, summed(annotations, {"annotations": F.count("*")}))
-        .where(F.col("annotations") > 0)
-        .select("scene_token")
-        .join(listed, "scene_token", "left")
-        .fillna({"listed_categories": 0, "rarity_score": 0.0})
-    )
 
 
 def approx_distinct_objects(samples: DataFrame, annotations: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadworthy.config import DEFAULT, DIMENSIONS, ScoringConfig, check_weights
+from roadworthy.dataset import Dataset
 from roadworthy.functions.numbers import round_score
 from roadworthy.functions.scores import readiness_band, timing_score, weighted_sum
 from roadworthy.operators.clocks import median_offset_sync
@@ -17,7 +18,6 @@ from roadworthy.operators.diversity import rarity_weighted_diversity
 from roadworthy.operators.radar import radar_quality
 from roadworthy.operators.scoring import measure_scenes
 from roadworthy.session import together
-from roadworthy.sources.dataset import Dataset
 
 EXTENDED_DIMENSIONS = (
     "d1_sensor_coverage",

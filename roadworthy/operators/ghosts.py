@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from roadworthy.functions.hits import annotation_counts, ghost_ratio, is_confirmed, is_ghost
 from roadworthy.functions.shapes import named
-from roadworthy.operators.joins import lookup
-from roadworthy.operators.ordering import count_before, with_running
 from roadworthy.operators.rollup import timed_samples
+from roadworthy.toolkit.joins import lookup
+from roadworthy.toolkit.ordering import count_before, with_running
 
 # The levels of the breakdown, in the order of their grouping ids.
 LEVELS = ("cell", "category", "visibility", "total")

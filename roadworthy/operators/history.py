@@ -13,19 +13,20 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadworthy.config import DEFAULT, ScoringConfig
+from roadworthy.dataset import Dataset
 from roadworthy.functions.hits import ANNOTATION_COUNTS, annotation_counts
 from roadworthy.functions.numbers import mean_score
 from roadworthy.functions.scores import band_counts
 from roadworthy.functions.shapes import constant_array, named
 from roadworthy.functions.timing import elapsed, has_modality
-from roadworthy.operators.merge import Overlap, find_overlap, stack
+from roadworthy.operators.merge import Overlap, find_overlap
 from roadworthy.operators.rollup import Facts, summed
 from roadworthy.operators.scoring import capture_facts, combine, measure_scenes
-from roadworthy.operators.vocabulary import Vocabulary
 from roadworthy.schemas import BIGINT, FEEDS, LOAD_ORDER, STORED, schema_of
 from roadworthy.session import concurrently, together
-from roadworthy.sources.dataset import Dataset, small_table
-from roadworthy.sources.scratch import Scratch, checkpoint, scratch_space
+from roadworthy.toolkit.frames import small_table, stack
+from roadworthy.toolkit.scratch import Scratch, checkpoint, scratch_space
+from roadworthy.toolkit.vocabulary import Vocabulary
 
 
 def list_deliveries(export: Dataset, feeds: Sequence[str] = tuple(FEEDS)) -> list[int]:
@@ -126,14 +127,14 @@ class _StoreStates:
         totals = {"records": F.count("*"), "first": F.min(time), "last": F.max(time)}
         rows, channels = self._totals("sensor_data", "channel", ("modality", "timestamp"), totals)
         merged = {"records": F.sum("records"), "span": elapsed(F.min("first"), F.max("last"))}
-        facts = capture_facts(rows, config)
-        return replace(facts, per_sample=merged, distinct={"channels_present": channels})
+        facts = replace(capture_facts(rows, config), per_sample=merged)
+        return facts.also(per_sample=channels.merged(), distinct={"channels_present": channels})
 
     def labels(self) -> Facts:
         hits = ("num_lidar_pts", "num_radar_pts", "valid_flag")
-        rows, categories = self._totals("annotations", "category_name", hits, annotation_counts())
-        merged = {name: F.sum(name) for name in ANNOTATION_COUNTS}
-        return summed(rows, merged, distinct_categories=categories)
+        rows, names = self._totals("annotations", "category_name", hits, annotation_counts())
+        facts = summed(rows, {name: F.sum(name) for name in ANNOTATION_COUNTS})
+        return facts.also(per_sample=names.merged(), distinct={"distinct_categories": names})
 
     def _totals(
         self, table: str, name: str, columns: Sequence[str], totals: Mapping[str, Column]

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadworthy.config import DEFAULT, SCORES, ScoringConfig
-from roadworthy.operators.joins import fits_broadcast, lookup
-from roadworthy.operators.merge import stack
+from roadworthy.dataset import Dataset
 from roadworthy.operators.reports import with_band
 from roadworthy.operators.rollup import placed_samples
 from roadworthy.operators.scoring import score_scenes
-from roadworthy.sources.dataset import Dataset
-from roadworthy.sources.scratch import Scratch
+from roadworthy.toolkit.frames import stack
+from roadworthy.toolkit.joins import lookup, prefilter
+from roadworthy.toolkit.scratch import Scratch
 
 FACT_TABLES = ("sensor_data", "annotations")
 
@@ -40,12 +40,7 @@ def rescore(
     samples = tables.samples.select("token", "scene_token", "timestamp")
     samples = scratch.stage(lookup(samples, scenes, ["scene_token"]))
     wanted = samples.select(F.col("token").alias("sample_token"))
-    facts = {name: tables[name] for name in FACT_TABLES}
-    # A short list filters the facts as they are scanned. A long one would need a shuffle of all
-    # facts, so it is left to the join that follows their reduction to one row per sample.
-    if fits_broadcast(wanted):
-        for name in FACT_TABLES:
-            facts[name] = facts[name].join(F.broadcast(wanted), "sample_token", "left_semi")
+    facts = {name: prefilter(tables[name], wanted) for name in FACT_TABLES}
     return score_scenes(Dataset.of(scenes=tables.scenes, samples=samples, **facts), config)
 
 

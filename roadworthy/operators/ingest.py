@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadworthy.config import DEFAULT, ScoringConfig
+from roadworthy.dataset import Dataset
 from roadworthy.functions.hits import is_confirmed, is_ghost
 from roadworthy.functions.numbers import total
-from roadworthy.operators.joins import lookup
-from roadworthy.operators.merge import stack
-from roadworthy.schemas import FEED_OF, FEEDS, LOAD_ORDER, STORED
-from roadworthy.sources.dataset import Dataset
+from roadworthy.schemas import FEEDS, FEED_OF, LOAD_ORDER, STORED
+from roadworthy.toolkit.frames import stack
+from roadworthy.toolkit.joins import lookup
 
 LOAD_COUNTS = (
     "rows_before",
@@ -74,49 +74,43 @@ def with_flags(annotations: DataFrame, config: ScoringConfig = DEFAULT) -> DataF
 
 
 def with_sensor(captures: DataFrame, lookups: Dataset) -> DataFrame:
-    """Add ``channel`` and ``modality``, and ``resolved`` as ``_two_hops`` defines it."""
-    sensors = _two_hops(lookups.raw_calibrated_sensor, "sensor_token", lookups.raw_sensor)
-    key = "calibrated_sensor_token"
-    return lookup(captures, sensors.withColumnRenamed("token", key), [key], "left")
+    """Add ``channel`` and ``modality``, and flags for an ``unknown_calibration`` or sensor."""
+    calibrated = _follow(
+        captures, "calibrated_sensor_token", lookups.raw_calibrated_sensor, "unknown_calibration"
+    )
+    return _follow(calibrated, "sensor_token", lookups.raw_sensor, "unknown_sensor")
 
 
 def with_category(annotations: DataFrame, lookups: Dataset) -> DataFrame:
-    """Add ``category_name``, and ``resolved`` as ``_two_hops`` defines it."""
-    objects = _two_hops(lookups.raw_instance, "category_token", lookups.raw_category)
-    objects = objects.withColumnsRenamed({"token": "instance_token", "name": "category_name"})
-    return lookup(annotations, objects, ["instance_token"], "left")
-
+    """Add ``category_name``, and flags for an ``unknown_instance`` or category."""
+    objects = _follow(annotations, "instance_token", lookups.raw_instance, "unknown_instance")
+    categories = lookups.raw_category.withColumnRenamed("name", "category_name")
+    return _follow(objects, "category_token", categories, "unknown_category")
 
-def _two_hops(near: DataFrame, link: str, far: DataFrame) -> DataFrame:
-    """Join two lookup tables, so that the much larger feed is joined only once.
 
-    On a feed row ``resolved`` ends up true if both hops succeed, false if only the first does,
-    and null if the first fails.
-    """
-    targets = far.withColumnRenamed("token", link).withColumn("resolved", F.lit(True))
-    return lookup(near, targets, [link], "left").drop(link).fillna(False, ["resolved"])
+def _follow(rows: DataFrame, link: str, table: DataFrame, miss: str) -> DataFrame:
+    """Add the columns of the row whose token ``link`` names, and set ``miss`` if there is none."""
+    targets = table.withColumnRenamed("token", link).withColumn(miss, F.lit(False))
+    return lookup(rows, targets, [link], "left", measure=True).fillna({miss: True})
 
 
-def _first_reason(**faults: Column) -> Column:
-    faults = {"null_token": F.col("token").isNull(), **faults}
-    return F.coalesce(*(F.when(fault, reason) for reason, fault in faults.items()))
+def _first_reason(*flags: str) -> Column:
+    """The name of the first flag that is set, unless the row lacks even a token."""
+    reasons = (F.when(F.col(flag), flag) for flag in flags)
+    return F.coalesce(F.when(F.col("token").isNull(), "null_token"), *reasons)
 
 
 def screen(
     table: str, rows: DataFrame, lookups: Dataset, config: ScoringConfig = DEFAULT
 ) -> Screened:
     """Flatten and judge feed rows that are bound for a stored table."""
-    resolved = F.col("resolved")
     if table == "sensor_data":
         rows = with_sensor(keyframes(rows), lookups)
-        reason = _first_reason(unknown_calibration=resolved.isNull(), unknown_sensor=~resolved)
+        reason = _first_reason("unknown_calibration", "unknown_sensor")
     elif table == "annotations":
         rows = with_flags(with_category(rows, lookups), config)
-        reason = _first_reason(
-            unknown_instance=resolved.isNull(),
-            unknown_category=~resolved,
-            unknown_validity=F.col("valid_flag").isNull(),
-        )
+        rows = rows.withColumn("unknown_validity", F.col("valid_flag").isNull())
+        reason = _first_reason("unknown_instance", "unknown_category", "unknown_validity")
     else:
         reason = _first_reason()
     columns = dict.fromkeys([*FEEDS[FEED_OF[table]].names, *STORED[table].names])

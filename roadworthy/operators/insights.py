@@ -14,7 +14,7 @@ from roadworthy.functions.scores import band_counts, readiness_band, weighted_su
 from roadworthy.functions.shapes import as_rows, named
 from roadworthy.functions.timing import utc_date
 from roadworthy.operators.merge import newest
-from roadworthy.operators.ordering import count_before, with_running
+from roadworthy.toolkit.ordering import count_before, with_running
 
 WEIGHT_PROFILES = {
     "default": DEFAULT.weights,

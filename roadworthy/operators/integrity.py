@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadworthy.config import DEFAULT, ScoringConfig
+from roadworthy.dataset import Dataset
 from roadworthy.functions.numbers import total
 from roadworthy.functions.scores import completeness_score
 from roadworthy.functions.shapes import as_rows
 from roadworthy.functions.timing import US_PER_SECOND, span
 from roadworthy.operators.checks import declared_counts
-from roadworthy.operators.merge import stack
 from roadworthy.operators.rollup import placed_samples, roll_up, summed
 from roadworthy.operators.scoring import capture_facts
-from roadworthy.sources.dataset import Dataset
+from roadworthy.toolkit.frames import stack
 
 # Each column that names another row, and the key that it should name.
 FOREIGN_KEYS = {

@@ -1,27 +1,22 @@
-"""Combining row sets: newest version per key, and insert-or-replace."""
+"""Merging accepted feed rows into stored ones: the newest version of a token wins."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadworthy.operators.joins import (
+from roadworthy.schemas import LOAD_ORDER
+from roadworthy.toolkit.frames import stack
+from roadworthy.toolkit.joins import (
     broadcast_if_it_fits,
     estimated_bytes,
     fits_broadcast,
     is_small,
+    prefilter,
 )
-from roadworthy.schemas import LOAD_ORDER
-from roadworthy.sources.scratch import checkpoint
-
-
-def stack(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all parts, matching columns by name and filling absent ones with null."""
-    return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), parts)
+from roadworthy.toolkit.scratch import checkpoint
 
 
 def newest(rows: DataFrame) -> DataFrame:
@@ -60,8 +55,8 @@ def find_overlap(stored: DataFrame, accepted: DataFrame) -> Overlap:
     if is_small(accepted):
         return Overlap(none, accepted, sent.distinct())
 
-    if estimated_bytes(held) > 10 * estimated_bytes(sent) and fits_broadcast(sent):
-        held = held.join(F.broadcast(sent), "token", "left_semi")
+    if estimated_bytes(held) > 10 * estimated_bytes(sent):
+        held = prefilter(held, sent)
     repeated = held.union(sent).groupBy("token").count().where(F.col("count") > 1)
     tokens = checkpoint(repeated.select("token"))
     if not fits_broadcast(tokens):

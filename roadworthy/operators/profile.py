@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadworthy.functions.numbers import total
-from roadworthy.operators.merge import stack
 from roadworthy.schemas import BOOLEAN, INT, STRING, schema_of
-from roadworthy.sources.dataset import small_table
+from roadworthy.toolkit.frames import small_table, stack
 
 
 def profile_fields(tables: Mapping[tuple[str, ...], DataFrame], labels: Sequence[str]) -> DataFrame:

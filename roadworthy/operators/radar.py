@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from roadworthy.functions.numbers import total
 from roadworthy.functions.timing import US_PER_MS, elapsed
 from roadworthy.operators.checks import of_modalities
-from roadworthy.operators.joins import lookup
 from roadworthy.operators.rollup import Facts, placed_samples, roll_up, summed
-from roadworthy.operators.vocabulary import Vocabulary
+from roadworthy.toolkit.joins import lookup
+from roadworthy.toolkit.vocabulary import Vocabulary
 
 EXPECTED_RADARS = 5
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadworthy.config import DEFAULT, DIMENSION_LABELS, DIMENSIONS, SCORES, ScoringConfig
+from roadworthy.config import DEFAULT, DIMENSIONS, DIMENSION_LABELS, SCORES, ScoringConfig
 from roadworthy.functions.numbers import mean_score, round_score
 from roadworthy.functions.scores import readiness_band
 from roadworthy.functions.shapes import as_rows
-from roadworthy.operators.ordering import with_position
+from roadworthy.toolkit.ordering import with_position
 
 SHORT_TOKEN_LENGTH = 8
 

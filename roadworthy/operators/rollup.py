@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadworthy.functions.shapes import named
-from roadworthy.operators.joins import lookup
-from roadworthy.operators.vocabulary import Vocabulary
-from roadworthy.session import concurrently
+from roadworthy.toolkit.joins import lookup
+from roadworthy.toolkit.vocabulary import Vocabulary
 
 
 @dataclass(frozen=True)
@@ -28,23 +27,27 @@ class Facts:
         per_sample: Aggregates over the rows of a sample.
         per_scene: Aggregates over the ``per_sample`` values of a scene. Those are null for a
             sample without rows.
-        distinct: Exact distinct counts per scene, as output name and text column. For rows
-            that hold sets of names already, their vocabulary takes the place of the column.
+        distinct: Distinct counts per scene, each from a set of names that ``per_sample`` holds.
     """
 
     rows: DataFrame
     per_sample: Mapping[str, Column]
     per_scene: Mapping[str, Column]
-    distinct: Mapping[str, str | Vocabulary] = field(default_factory=dict)
+    distinct: Mapping[str, Vocabulary] = field(default_factory=dict)
 
     def also(self, **more: Mapping) -> Facts:
         """The same facts with further ``per_sample``, ``per_scene`` or ``distinct`` entries."""
         return replace(self, **{name: {**getattr(self, name), **more[name]} for name in more})
 
+    def counting_distinct(self, column: str, name: str) -> Facts:
+        """The same facts with the exact number of a text column's values per scene, as ``name``."""
+        vocabulary = Vocabulary.of(self.rows, column)
+        return self.also(per_sample=vocabulary.gathered(), distinct={name: vocabulary})
 
-def summed(rows: DataFrame, counts: Mapping[str, Column], **distinct: str | Vocabulary) -> Facts:
+
+def summed(rows: DataFrame, counts: Mapping[str, Column]) -> Facts:
     """Facts whose values per sample simply add up."""
-    return Facts(rows, counts, {name: F.sum(name) for name in counts}, distinct)
+    return Facts(rows, counts, {name: F.sum(name) for name in counts})
 
 
 def placed_samples(samples: DataFrame, *extra: str) -> DataFrame:
@@ -72,22 +75,18 @@ def roll_up(
     """
     sample_key, scene_key = ["sample_token", *by], ["scene_token", *by]
     placed = placed_samples(samples, *by)
-    vocabularies = concurrently(samples.sparkSession, _vocabularies, facts)
 
     joined, per_scene = placed, dict(of_samples)
-    for fact, counted in zip(facts, vocabularies):
-        per_sample = dict(fact.per_sample)
+    for fact in facts:
+        reduced = fact.rows.groupBy(*sample_key).agg(*named(fact.per_sample))
+        joined = joined.join(reduced, sample_key, "left")
         per_scene.update(fact.per_scene)
-        for name, vocabulary in counted.items():
-            has_sets = vocabulary is fact.distinct[name]
-            per_sample.update(vocabulary.merged() if has_sets else vocabulary.gathered())
+        for vocabulary in fact.distinct.values():
             per_scene.update(vocabulary.merged())
-        reduced = fact.rows.groupBy(*sample_key).agg(*named(per_sample))
-        joined = joined.join(reduced, sample_key, "left")
     scenes = joined.groupBy(*scene_key).agg(*named(per_scene))
 
-    for fact, counted in zip(facts, vocabularies):
-        for name, vocabulary in counted.items():
+    for fact in facts:
+        for name, vocabulary in fact.distinct.items():
             size = vocabulary.size()
             if not vocabulary.complete:
                 rare = _names_without_bit(fact.rows, vocabulary, placed, sample_key, scene_key)
@@ -99,31 +98,25 @@ def roll_up(
 
 
 def distinct_names(facts: DataFrame, column: str, samples: DataFrame, per: str) -> DataFrame:
-    """The distinct pairs of a sample's ``per`` column and a non-null name among its facts.
+    """The distinct pairs of a sample's ``per`` column and a name among its facts, null included.
 
     ``samples`` has one row per ``sample_token``. Facts of other samples are left out.
     """
     vocabulary = Vocabulary.of(facts, column)
+    null_if_any = F.array_repeat(F.lit(None).cast("string"), F.col("_unnamed").cast("int"))
     pairs = (
         facts.groupBy("sample_token")
-        .agg(*named(vocabulary.gathered()))
+        .agg(*named(vocabulary.gathered()), F.bool_or(F.isnull(column)).alias("_unnamed"))
         .join(samples, "sample_token")
         .groupBy(per)
-        .agg(*named(vocabulary.merged()))
-        .select(per, F.explode(vocabulary.members()).alias(column))
+        .agg(*named(vocabulary.merged()), F.bool_or("_unnamed").alias("_unnamed"))
+        .select(per, F.explode(F.concat(vocabulary.members(), null_if_any)).alias(column))
     )
     if vocabulary.complete:
         return pairs
     return pairs.union(_names_without_bit(facts, vocabulary, samples, ["sample_token"], [per]))
 
 
-def _vocabularies(fact: Facts) -> dict[str, Vocabulary]:
-    return {
-        name: Vocabulary.of(fact.rows, source) if isinstance(source, str) else source
-        for name, source in fact.distinct.items()
-    }
-
-
 def _names_without_bit(
     facts: DataFrame,
     vocabulary: Vocabulary,

@@ -12,16 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadworthy.config import DEFAULT, DIMENSIONS, SCORES, ScoringConfig
+from roadworthy.dataset import Dataset
 from roadworthy.functions import scores
 from roadworthy.functions.hits import ANNOTATION_COUNTS, annotation_counts
 from roadworthy.functions.numbers import round_score
 from roadworthy.functions.timing import US_PER_MS, US_PER_SECOND, mean_ms, span, sync_span
 from roadworthy.operators import checks
 from roadworthy.operators.rollup import Facts, roll_up, summed
-from roadworthy.sources.dataset import Dataset
+from roadworthy.session import together
 
 
-def capture_facts(sensor_data: DataFrame, config: ScoringConfig, **distinct: str) -> Facts:
+def capture_facts(sensor_data: DataFrame, config: ScoringConfig) -> Facts:
     """A scene's ``sensor_records``, ``checked_samples`` and ``mean_sync_delta_ms``."""
     return Facts(
         sensor_data,
@@ -31,10 +32,18 @@ def capture_facts(sensor_data: DataFrame, config: ScoringConfig, **distinct: str
             "checked_samples": F.count("span"),
             "mean_sync_delta_ms": mean_ms(F.col("span")),
         },
-        distinct=distinct,
     )
 
 
+def _captures_with_channels(sensor_data: DataFrame, config: ScoringConfig) -> Facts:
+    return capture_facts(sensor_data, config).counting_distinct("channel", "channels_present")
+
+
+def _labels_with_categories(annotations: DataFrame) -> Facts:
+    labels = summed(annotations, annotation_counts())
+    return labels.counting_distinct("category_name", "distinct_categories")
+
+
 def _coverage(config: ScoringConfig) -> Column:
     score = scores.coverage_score(F.col("channels_present"), config.expected_channels)
     return score.alias("d1_sensor_coverage")
@@ -64,7 +73,7 @@ def sensor_coverage(
 ) -> DataFrame:
     """Score each scene that has sensor records by the channels that produced any."""
     return (
-        roll_up(samples, capture_facts(sensor_data, config, channels_present="channel"))
+        roll_up(samples, _captures_with_channels(sensor_data, config))
         .where(F.col("sensor_records") > 0)
         .select("scene_token", "channels_present", _coverage(config))
     )
@@ -122,9 +131,8 @@ def scene_diversity(
     samples: DataFrame, annotations: DataFrame, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """Score each scene that has annotations by the categories among them, ghosts included."""
-    labels = summed(annotations, annotation_counts(), distinct_categories="category_name")
     return (
-        roll_up(samples, labels)
+        roll_up(samples, _labels_with_categories(annotations))
         .where(F.col("total_annotations") > 0)
         .select("scene_token", "distinct_categories", _diversity(config))
     )
@@ -141,11 +149,12 @@ def merge_dimensions(coverage: DataFrame, *others: DataFrame) -> DataFrame:
     return merged.select("scene_token", *DIMENSIONS).fillna(0.0)
 
 
-def scoring_facts(tables: Dataset, config: ScoringConfig) -> tuple[Facts, Facts]:
+def scoring_facts(tables: Dataset, config: ScoringConfig) -> list[Facts]:
     """What the five dimensions need from the sensor records and from the annotations."""
-    return (
-        capture_facts(tables.sensor_data, config, channels_present="channel"),
-        summed(tables.annotations, annotation_counts(), distinct_categories="category_name"),
+    return together(
+        tables.samples.sparkSession,
+        lambda: _captures_with_channels(tables.sensor_data, config),
+        lambda: _labels_with_categories(tables.annotations),
     )
 
 

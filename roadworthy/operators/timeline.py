@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadworthy.config import DEFAULT, ScoringConfig
 from roadworthy.functions.timing import US_PER_MS, elapsed, mean_ms, sync_span
 from roadworthy.operators.checks import of_modalities
-from roadworthy.operators.joins import lookup
-from roadworthy.operators.merge import stack
-from roadworthy.operators.ordering import count_before, max_before, min_after, with_running
 from roadworthy.operators.rollup import timed_samples
+from roadworthy.toolkit.frames import stack
+from roadworthy.toolkit.joins import lookup, prefilter
+from roadworthy.toolkit.ordering import count_before, max_before, min_after, with_running
+from roadworthy.toolkit.scratch import checkpoint
 
 SCENE = ["scene_token"]
 TIME_ORDER = ["sample_time", "sample_token"]
@@ -70,14 +71,16 @@ def misfiled_captures(samples: DataFrame, sensor_data: DataFrame) -> DataFrame:
     the one after it at any distance, without being compared with the others.
     """
     timed = timed_samples(samples)
+    suspects = _suspect_captures(timed, sensor_data)
     moments = (
-        timed.groupBy("scene_token", "sample_time")
+        prefilter(timed, suspects.select("scene_token").distinct())
+        .groupBy("scene_token", "sample_time")
         .agg(F.min("sample_token").alias("sample_token"))
         .withColumns({"timestamp": F.col("sample_time"), "moment": F.struct(*TIME_ORDER)})
         .drop(*TIME_ORDER)
     )
     interleaved = with_running(
-        stack([_suspect_captures(timed, sensor_data), moments]),
+        stack([suspects, moments]),
         SCENE,
         ["timestamp", "token"],
         before=max_before(F.col("moment")),
@@ -105,19 +108,30 @@ def misfiled_captures(samples: DataFrame, sensor_data: DataFrame) -> DataFrame:
 
 
 def _suspect_captures(timed: DataFrame, sensor_data: DataFrame) -> DataFrame:
-    """The few records that lie more than halfway from their sample to one of its neighbours."""
+    """The few records that lie more than halfway from their sample to one of its neighbours.
+
+    A sample's earliest and latest record tell whether it has any, so most records are not joined.
+    """
     own = F.col("sample_time")
-    neighbours = with_running(
-        timed, SCENE, TIME_ORDER, before=max_before(own), after=min_after(own)
+
+    def strays(earliest: str, latest: str) -> Column:
+        too_early = elapsed(F.col(earliest), own) * 2 > elapsed(F.col("before"), own)
+        too_late = elapsed(own, F.col(latest)) * 2 > elapsed(own, F.col("after"))
+        return too_early | too_late
+
+    records = sensor_data.select("token", "sample_token", "timestamp")
+    extremes = records.groupBy("sample_token").agg(
+        F.min("timestamp").alias("earliest"), F.max("timestamp").alias("latest")
     )
-    records = sensor_data.select("token", "sample_token", "timestamp").dropna()
-    twice_the_offset = elapsed(own, F.col("timestamp")) * 2
-    too_early = twice_the_offset < elapsed(own, F.col("before"))
-    too_late = twice_the_offset > elapsed(own, F.col("after"))
-    return (
-        lookup(records, neighbours, ["sample_token"])
-        .where(too_early | too_late)
-        .drop("before", "after")
+    suspects = checkpoint(
+        with_running(timed, SCENE, TIME_ORDER, before=max_before(own), after=min_after(own))
+        .join(extremes, "sample_token")
+        .where(strays("earliest", "latest"))
+    )
+    return checkpoint(
+        lookup(records, suspects, ["sample_token"], measure=True)
+        .where(strays("timestamp", "timestamp"))
+        .select("token", "timestamp", *timed.columns)
     )
 
 

@@ -12,7 +12,7 @@ from roadworthy.operators import insights
 from roadworthy.operators.scoring import combine, measure_scenes, score_scenes
 from roadworthy.plans.scores import readiness_score
 from roadworthy.schemas import TRIAL_REPORTS
-from roadworthy.sources.dataset import table_path
+from roadworthy.sources.parquet import table_path
 from roadworthy.sources.store import open_dataset
 
 

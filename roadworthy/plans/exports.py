@@ -11,10 +11,10 @@ from roadworthy.operators import ingest
 from roadworthy.operators.profile import profile_fields
 from roadworthy.schemas import EXPORT, STORED
 from roadworthy.session import concurrently
-from roadworthy.sources.dataset import read_parquet
 from roadworthy.sources.json_export import LAYOUTS, export_as_json, read_export
+from roadworthy.sources.parquet import read_parquet
 from roadworthy.sources.quarantine import Quarantine
-from roadworthy.sources.scratch import checkpoint, new_folder, scratch_space
+from roadworthy.toolkit.scratch import checkpoint, new_folder, scratch_space
 
 log = logging.getLogger(__name__)
 

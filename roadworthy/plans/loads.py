@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadworthy.config import DEFAULT, ScoringConfig
+from roadworthy.dataset import Dataset
 from roadworthy.operators import history, ingest
 from roadworthy.operators.ingest import Screened
-from roadworthy.operators.merge import newest, stack, upsert
+from roadworthy.operators.merge import newest, upsert
 from roadworthy.schemas import FEED_OF, STORED
 from roadworthy.session import concurrently, together
-from roadworthy.sources.dataset import Dataset, read_parquet
-from roadworthy.sources.scratch import Scratch, checkpoint, scratch_space
+from roadworthy.sources.parquet import read_parquet
 from roadworthy.sources.store import Store, open_dataset
+from roadworthy.toolkit.frames import stack
+from roadworthy.toolkit.scratch import Scratch, checkpoint, scratch_space
 
 log = logging.getLogger(__name__)
 

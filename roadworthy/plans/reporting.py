@@ -8,9 +8,9 @@ from roadworthy.config import DEFAULT, ScoringConfig
 from roadworthy.operators import reports
 from roadworthy.operators.scoring import score_scenes
 from roadworthy.plans.scores import readiness_score
-from roadworthy.sources.dataset import write_parquet
-from roadworthy.sources.scratch import new_folder
+from roadworthy.sources.parquet import write_parquet
 from roadworthy.sources.store import open_dataset
+from roadworthy.toolkit.scratch import new_folder
 
 
 def _scorecards(spark: SparkSession, data_dir: str, config: ScoringConfig) -> DataFrame:

@@ -8,16 +8,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.config import DEFAULT, SCORES, ScoringConfig
+from roadworthy.dataset import Dataset
 from roadworthy.operators import history, incremental, reports
 from roadworthy.operators.ingest import screen_feed
-from roadworthy.operators.merge import replaced, stack
+from roadworthy.operators.merge import replaced
 from roadworthy.operators.scoring import score_scenes
 from roadworthy.plans.loads import apply_feeds, load_export, stage_feeds
 from roadworthy.session import together
-from roadworthy.sources.dataset import Dataset, read_parquet
 from roadworthy.sources.json_export import export_as_json, read_export, with_load_order
-from roadworthy.sources.scratch import new_folder, scratch_space
+from roadworthy.sources.parquet import read_parquet
 from roadworthy.sources.store import Store
+from roadworthy.toolkit.frames import stack
+from roadworthy.toolkit.scratch import new_folder, scratch_space
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +50,7 @@ def ingest(
     store = Store(spark, store_dir)
     export = with_load_order(read_export(spark, export_root, version, layout))
     load_export(store, export, config, strict)
+    store.keep_catalogues(export)
     ranking = reports.ranked(score_scenes(store.read(), config), *SCORES)
     overview = reports.dataset_overview(ranking, config).first()
     log.info("scored %d scenes; mean DRS %s", overview.scene_count, overview.mean_drs)

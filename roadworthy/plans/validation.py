@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.config import DEFAULT, ScoringConfig
 from roadworthy.operators import checks
-from roadworthy.sources.dataset import write_parquet
-from roadworthy.sources.scratch import new_folder
+from roadworthy.sources.parquet import write_parquet
 from roadworthy.sources.store import open_dataset
+from roadworthy.toolkit.scratch import new_folder
 
 
 def validate_store(

@@ -99,6 +99,9 @@ LOOKUPS = {
     "raw_category": schema_of(token=STRING, name=STRING),
 }
 
+# The lookups that list the valid channel and category names.
+CATALOGUES = ("raw_sensor", "raw_category")
+
 EXPORT = FEEDS | LOOKUPS
 TABLES = STORED | EXPORT
 

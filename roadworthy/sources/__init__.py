@@ -1 +1 @@
-"""Everything that touches storage: exports, the store, quarantines and scratch space."""
+"""Reading and writing: exports, Parquet folders, the store and its quarantine."""

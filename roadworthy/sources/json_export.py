@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadworthy.dataset import Dataset
 from roadworthy.schemas import EXPORT, FEEDS
 from roadworthy.session import concurrently
-from roadworthy.sources import files
-from roadworthy.sources.dataset import Dataset, table_path
+from roadworthy.sources.parquet import table_path
+from roadworthy.toolkit import files
 
 LAYOUTS = ("array", "lines")
 ROWS_PER_ARRAY = 50_000

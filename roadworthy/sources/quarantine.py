@@ -7,9 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadworthy.operators.merge import stack
 from roadworthy.schemas import FEEDS, LOAD_ORDER, STRING, schema_of
 from roadworthy.sources.table import Table
+from roadworthy.toolkit.frames import stack
 
 
 class Quarantine:

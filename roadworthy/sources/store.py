@@ -7,13 +7,14 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.config import ScoringConfig
-from roadworthy.schemas import LOAD_ORDER_SCHEMA, SCORE_TABLE, STORED, schema_of
+from roadworthy.dataset import Dataset
+from roadworthy.schemas import CATALOGUES, LOAD_ORDER_SCHEMA, SCORE_TABLE, STORED, TABLES, schema_of
 from roadworthy.session import concurrently
-from roadworthy.sources import files
-from roadworthy.sources.dataset import Dataset, read_parquet, table_path
+from roadworthy.sources.parquet import table_path
 from roadworthy.sources.quarantine import Quarantine
-from roadworthy.sources.scratch import new_folder
 from roadworthy.sources.table import Table
+from roadworthy.toolkit import files
+from roadworthy.toolkit.scratch import new_folder
 
 _ORIGIN_NOTE = "_ORIGIN"
 
@@ -46,12 +47,12 @@ class Store:
         return cls(spark, path)
 
     def table(self, name: str, with_load_order: bool = False) -> Table:
-        """One of the four tables.
+        """A table by name.
 
         Streams, whose rows can arrive in any order, also keep each row's load order. It is null
         for rows that a batch load wrote.
         """
-        schema = schema_of(STORED[name], LOAD_ORDER_SCHEMA) if with_load_order else STORED[name]
+        schema = schema_of(TABLES[name], LOAD_ORDER_SCHEMA) if with_load_order else TABLES[name]
         original = table_path(self._origin, name)
         base = original if files.exists(self.spark, original) else None
         return Table(self.spark, f"{self.path}/{name}", schema, base=base)
@@ -73,6 +74,12 @@ class Store:
         """Create the tables that are absent. Existing ones keep their rows."""
         concurrently(self.spark, lambda name: self.table(name).create(), STORED)
 
+    def keep_catalogues(self, export: Dataset) -> None:
+        """Remember an export's sensors and categories, against which some audits check names."""
+        concurrently(
+            self.spark, lambda name: self.table(name).patch(upsert=export[name]), CATALOGUES
+        )
+
     def read(self) -> Dataset:
         """The four tables as they are now. Later writes don't show in them."""
         tables = concurrently(self.spark, lambda name: self.table(name).read(), STORED)
@@ -96,11 +103,9 @@ class Store:
 
 def open_dataset(spark: SparkSession, folder: str) -> Dataset:
     """Open a folder for reading: a store, plain ``<table>.parquet`` entries, or both."""
-    store, plain = Store(spark, folder), read_parquet(spark, folder)
+    store = Store(spark, folder)
 
     def open_table(name: str) -> DataFrame:
-        if name not in STORED:
-            return plain[name]
         table = store.table(name)
         if not table.exists():
             raise FileNotFoundError(f"there is no table {name} in {folder}")

@@ -22,13 +22,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadworthy.operators.joins import broadcast_if_it_fits
-from roadworthy.operators.merge import stack
 from roadworthy.schemas import INT, STRING, schema_of
-from roadworthy.sources import files
-from roadworthy.sources.dataset import small_table
+from roadworthy.toolkit import files
+from roadworthy.toolkit.frames import small_table, stack
+from roadworthy.toolkit.joins import broadcast_if_it_fits, estimated_bytes
 
-MAX_PATCHES = 8
+# Patches slow reading down, so a table is rewritten once they amount to a share of its size. That
+# keeps the cost of rewriting in proportion to what arrives, however large the table is.
+REWRITE_SHARE = 0.1
+MIN_PATCHES = 8
+MAX_PATCHES = 1_000
 
 _FOLDER_NAME = re.compile(r"(\d{8})-(full|patch)(?:-([\w.-]+))?")
 
@@ -49,6 +52,13 @@ class Changes(NamedTuple):
     withdrawn: DataFrame
 
 
+class _Layers(NamedTuple):
+    """The path of the last full write, if any, and the paths of the patches since."""
+
+    full: list[str]
+    patches: list[str]
+
+
 def _is_row() -> Column:
     return ~F.col("_action").eqNullSafe("remove")
 
@@ -132,9 +142,8 @@ class Table:
         """Remove keys and add rows, writing only the change. Added rows are unique by key.
 
         Rows whose key is known to be free belong in ``insert``, which costs readers nothing.
-        Reading does get slower with each patch, so after ``MAX_PATCHES`` the table is rewritten.
         """
-        if len(self._layers(self.versions())[1]) >= MAX_PATCHES:
+        if self._is_due_for_rewrite():
             self.replace(self.read())
         actions = {"remove": remove, "upsert": upsert, "insert": insert}
         parts = [
@@ -150,6 +159,13 @@ class Table:
         rewrites = [version.number for version in self.versions() if version.kind == "full"]
         return [old.path for old in self._attempts() if old.number < max(rewrites, default=0)]
 
+    def _is_due_for_rewrite(self) -> bool:
+        layers = self._layers(self.versions())
+        if len(layers.patches) < MIN_PATCHES:
+            return False
+        full, patches = (estimated_bytes(self._scan(paths, self.schema)) for paths in layers)
+        return patches >= REWRITE_SHARE * full or len(layers.patches) >= MAX_PATCHES
+
     def _ousting(self, patches: list[str]) -> DataFrame:
         """The keys whose earlier rows the patches remove or replace, each with its ``_version``."""
         changes = self._scan(patches, self._patch_schema).where(F.col("_action") != "insert")
@@ -181,15 +197,14 @@ class Table:
             self._complete.add(path)
         return path in self._complete
 
-    def _layers(self, versions: list[Version]) -> tuple[list[str], list[str]]:
-        """The path of the last full write, if any, and the paths of the patches since."""
+    def _layers(self, versions: list[Version]) -> _Layers:
         full, patches = [self.base] if self.base else [], []
         for version in versions:
             if version.kind == "full":
                 full, patches = [version.path], []
             else:
                 patches.append(version.path)
-        return full, patches
+        return _Layers(full, patches)
 
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         if not paths:

@@ -12,17 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadworthy.dataset import Dataset
 from roadworthy.functions.hits import ANNOTATION_COUNTS, annotation_counts, ghost_ratio
 from roadworthy.functions.timing import US_PER_MS, span
 from roadworthy.operators.checks import of_modalities
 from roadworthy.operators.ingest import keyframes, screen
-from roadworthy.operators.joins import lookup
-from roadworthy.operators.merge import stack
 from roadworthy.schemas import BIGINT, DOUBLE, LOAD_ORDER_SCHEMA, STORED, STRING, schema_of
-from roadworthy.sources.dataset import Dataset
-from roadworthy.sources.scratch import Scratch
 from roadworthy.sources.table import Table
 from roadworthy.streaming.job import StreamJob
+from roadworthy.toolkit.frames import stack
+from roadworthy.toolkit.joins import lookup
+from roadworthy.toolkit.scratch import Scratch
 
 ALERTS = schema_of(
     sample_token=STRING,
@@ -65,9 +65,10 @@ class SyncAlerts(StreamJob):
         touched = scratch.stage(changed.select("sample_token").distinct())
 
         records = of_modalities(self.captures.read(), self.config.sync_modalities)
-        records = lookup(records.where(F.col("timestamp").isNotNull()), touched, ["sample_token"])
+        records = records.where(F.col("timestamp").isNotNull())
+        raised = self._alerts_for(lookup(records, touched, ["sample_token"], measure=True))
         outdated = self.alerts.read(before=label).join(touched, "sample_token", "left_semi")
-        self.alerts.patch(label, remove=outdated, insert=self._alerts_for(records))
+        self.alerts.patch(label, remove=outdated, insert=raised)
 
     def _alerts_for(self, records: DataFrame) -> DataFrame:
         time = F.col("timestamp")

@@ -7,18 +7,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadworthy.dataset import Dataset
 from roadworthy.operators import incremental
 from roadworthy.operators.ingest import keyframes, screen
-from roadworthy.operators.merge import stack
 from roadworthy.operators.reports import with_band
 from roadworthy.operators.scoring import score_scenes
-from roadworthy.schemas import FEED_OF, FEEDS, STORED
+from roadworthy.schemas import FEEDS, FEED_OF, STORED
 from roadworthy.session import concurrently
-from roadworthy.sources.dataset import Dataset
-from roadworthy.sources.scratch import Scratch
 from roadworthy.sources.store import Store
 from roadworthy.sources.table import Table
 from roadworthy.streaming.job import StreamJob
+from roadworthy.toolkit.frames import stack
+from roadworthy.toolkit.scratch import Scratch
 
 
 class SensorIngest(StreamJob):

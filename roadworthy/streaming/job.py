@@ -10,14 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from roadworthy.config import DEFAULT, ScoringConfig
+from roadworthy.dataset import Dataset
 from roadworthy.operators.ingest import Screened
 from roadworthy.operators.merge import advances, find_overlap
 from roadworthy.schemas import FEEDS
 from roadworthy.session import session_settings, together
-from roadworthy.sources.dataset import Dataset
 from roadworthy.sources.quarantine import Quarantine
-from roadworthy.sources.scratch import Scratch, scratch_space
 from roadworthy.sources.table import Table
+from roadworthy.toolkit.scratch import Scratch, scratch_space
 
 # State is never evicted, so it is kept off the heap. The session's own settings come first.
 STATE_SETTINGS = {

@@ -7,16 +7,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadworthy.dataset import Dataset
 from roadworthy.functions.timing import US_PER_MINUTE
 from roadworthy.operators.ingest import keyframes, with_sensor
-from roadworthy.operators.joins import lookup
-from roadworthy.operators.merge import stack
 from roadworthy.operators.timeline import merge_stretches
 from roadworthy.schemas import BIGINT, LOAD_ORDER, STRING, schema_of
-from roadworthy.sources.dataset import Dataset
-from roadworthy.sources.scratch import Scratch
 from roadworthy.sources.table import Table
 from roadworthy.streaming.job import StreamJob
+from roadworthy.toolkit.frames import stack
+from roadworthy.toolkit.joins import lookup
+from roadworthy.toolkit.scratch import Scratch
 
 WINDOWS = schema_of(
     window_start=BIGINT,
@@ -61,7 +61,7 @@ class ChannelActivity(StreamJob):
         time = F.col("timestamp")
         arrived = (
             with_sensor(scratch.stage(batch), self.static)
-            .where("resolved")
+            .where(~F.col("unknown_sensor"))
             .select(
                 (time - F.pmod(time, F.lit(US_PER_MINUTE))).alias("window_start"),
                 "channel",

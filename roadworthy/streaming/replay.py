@@ -14,15 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadworthy.config import DEFAULT, ScoringConfig
+from roadworthy.dataset import Dataset
 from roadworthy.operators.history import list_deliveries
 from roadworthy.session import concurrently
-from roadworthy.sources.dataset import Dataset, read_parquet
-from roadworthy.sources.scratch import new_folder, scratch_space
+from roadworthy.sources.parquet import read_parquet
 from roadworthy.sources.store import Store
 from roadworthy.streaming.corrections import AnnotationValidity, SyncAlerts
 from roadworthy.streaming.ingestion import ReadinessScores, SensorIngest
 from roadworthy.streaming.job import StreamJob
 from roadworthy.streaming.monitors import ChannelActivity, EarlyCaptures, RecordingSessions
+from roadworthy.toolkit.scratch import new_folder, scratch_space
 
 WAVES = 3
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadworthy.operators.joins import lookup
 from roadworthy.session import concurrently
-from roadworthy.sources.scratch import checkpoint, scratch_space
+from roadworthy.toolkit.joins import lookup
+from roadworthy.toolkit.scratch import checkpoint, scratch_space
 
 
 def distances(starts: DataFrame, links: DataFrame) -> DataFrame:

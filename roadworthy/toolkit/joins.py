@@ -34,15 +34,15 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def fits_broadcast(keys: DataFrame) -> bool:
-    """Whether a list of keys is small, or is measured to take at most ``MAX_BROADCAST_BYTES``.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether flat rows are small, or are measured to take at most ``MAX_BROADCAST_BYTES``.
 
     Sending that much to every executor pays when it spares a fact table a shuffle.
     """
-    if is_small(keys):
+    if is_small(rows):
         return True
-    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + BROADCAST_BYTES_PER_ROW
-    return keys.agg(total(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES
+    row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + BROADCAST_BYTES_PER_ROW
+    return rows.agg(total(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_it_fits(keys: DataFrame) -> DataFrame:
@@ -50,14 +50,25 @@ def broadcast_if_it_fits(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if fits_broadcast(keys) else keys
 
 
-def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a join on these keys, drop the rows that cannot match, if that needs no shuffle."""
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+
+
+def lookup(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", measure: bool = False
+) -> DataFrame:
     """Join every fact to its row of ``table``, as an inner or a left join.
 
-    A small table is broadcast by Spark. Otherwise both sides are shuffled, with the facts of
-    each hot key cut into slices and the key's row of ``table`` copied to every slice. The result
-    is that of a plain join either way.
+    A small table is broadcast. Otherwise both sides are shuffled, with the facts of each hot key
+    cut into slices and the key's row of ``table`` copied to every slice. The result is that of a
+    plain join either way.
+
+    Set ``measure`` for a table that is cheap to read, to go by its real size and not the estimate.
     """
     keys = list(on)
+    if measure and fits_broadcast(table):
+        return facts.join(F.broadcast(table), keys, how)
     fingerprint = F.xxhash64(*keys)
     hot = {} if is_small(table) or is_small(facts) else _slices_of_hot_keys(facts, fingerprint)
     if not hot:
@@ -72,12 +83,14 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
 
 
 def _slices_of_hot_keys(facts: DataFrame, fingerprint: Column) -> dict[int, int]:
-    """Estimate how many slices the largest keys need. All other keys are joined unsliced."""
+    """Estimate how many slices the largest keys need.
+
+    The estimate affects only how evenly the join is spread. Other keys are joined unsliced.
+    """
     per_slice = ROWS_PER_SLICE * ESTIMATE_FRACTION
     largest = (
-        facts.select(fingerprint.alias("key"))
-        .sample(ESTIMATE_FRACTION, seed=0)
-        .groupBy("key")
+        facts.sample(ESTIMATE_FRACTION, seed=0)
+        .groupBy(fingerprint)
         .count()
         .where(F.col("count") > 2 * per_slice)
         .orderBy(F.desc("count"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadworthy.functions.shapes import constant_array, named
-from roadworthy.sources.scratch import checkpoint
+from roadworthy.toolkit.scratch import checkpoint
 
 BLOCK = "_block"
 SLOT = "_slot"

@@ -14,7 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadworthy.sources import files
+from roadworthy.toolkit import files
 
 SETTING = "spark.checkpoint.dir"
 

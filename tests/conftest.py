@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from roadworthy.operators import joins, vocabulary
 from roadworthy.session import build_session, session_settings
+from roadworthy.toolkit import joins, vocabulary
 from tests import fleets
 
 
@@ -49,6 +49,12 @@ def at_scale(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def nothing_fits(at_scale, monkeypatch):
+    """On top of ``at_scale``, no table is found small enough to broadcast when it is measured."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+
+
 @pytest.fixture(scope="session")
 def fleet_dir() -> str:
     """A small, realistic fleet."""

@@ -20,6 +20,10 @@ def test_ingest_then_report_validate_and_query(spark, tmp_path, capsys):
     assert "Excellent" in capsys.readouterr().out
 
     assert cli.main(["validate", store, str(tmp_path / "checks")]) == 0
+    assert cli.main(["query", "channel_outages", store]) == 0
+    assert "cam_front" in capsys.readouterr().out
+    assert cli.main(["sql", store, "SELECT name FROM scenes"]) == 0
+    assert "corrected" in capsys.readouterr().out
     assert cli.main(["query", "dropped_frame_gaps", store, "--out", str(tmp_path / "gaps")]) == 0
     assert spark.read.parquet(str(tmp_path / "gaps")).first().missing_frames == 1
 

@@ -120,6 +120,23 @@ def test_messy_fleet_at_scale(spark, messy_dir, at_scale, job):
     assert_matches_sql(job(spark, messy_dir), SQL_OF[job], messy_dir)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        runs.incremental_rescore,
+        runs.score_history,
+        runs.delivery_change_log,
+        exports.ingest_rejects,
+        loads.upsert_annotations,
+        audits.misfiled_captures,
+        extensions.rarity_weighted_diversity,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_messy_fleet_without_broadcasts(spark, messy_dir, nothing_fits, job):
+    assert_matches_sql(job(spark, messy_dir), SQL_OF[job], messy_dir)
+
+
 @every_job
 def test_empty_tables(spark, empty_dir, job):
     assert_matches_sql(job(spark, empty_dir), SQL_OF[job], empty_dir)

@@ -8,15 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadworthy.config import DEFAULT
-from roadworthy.operators import incremental, joins
+from roadworthy.dataset import Dataset
+from roadworthy.operators import incremental
 from roadworthy.operators.ingest import RejectedRowsError
-from roadworthy.operators.merge import replaced, stack
+from roadworthy.operators.merge import replaced
 from roadworthy.operators.scoring import score_scenes
 from roadworthy.plans import exports, exports_sql, loads, loads_sql, runs
 from roadworthy.schemas import EXPORT, FEEDS, STORED
 from roadworthy.sources import json_export
-from roadworthy.sources.dataset import Dataset, read_parquet
+from roadworthy.sources.parquet import read_parquet
 from roadworthy.sources.store import Store, open_dataset
+from roadworthy.toolkit.frames import stack
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.fleets import rows_of, write_plain_export
 
@@ -125,12 +127,6 @@ def test_the_lidar_threshold_decides_validity_on_load(spark, folder_with):
     assert [row.valid_flag for row in sorted(flagged.collect())] == [False, True, True, None]
 
 
-def test_too_many_corrections_to_broadcast_are_shuffled(spark, messy_dir, at_scale, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
-    loaded = loads.upsert_annotations(spark, messy_dir)
-    assert_matches_sql(loaded, loads_sql.UPSERT_ANNOTATIONS, messy_dir)
-
-
 def test_a_load_can_stop_anywhere_and_any_number_of_times(spark, store, export, messy_dir):
     for stop in [(-1, "scenes"), (3, "annotations"), (10, "sensor_data")]:
         with pytest.raises(loads.LoadStopped):

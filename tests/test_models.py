@@ -9,7 +9,7 @@ from roadworthy.config import DEFAULT
 from roadworthy.models import anomalies, clusters, ghost_rate, weights
 from roadworthy.plans import analysis, analysis_sql, audits, scores_sql
 from roadworthy.schemas import DOUBLE, SCORE_TABLE, schema_of
-from roadworthy.sources.dataset import small_table
+from roadworthy.toolkit.frames import small_table
 from tests.compare import assert_same_rows, sql_rows
 from tests.fleets import rows_of
 

@@ -8,12 +8,12 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
-from roadworthy.operators import ordering
-from roadworthy.operators.joins import lookup
 from roadworthy.plans import analysis, audits, extensions, reporting, scores, validation
 from roadworthy.schemas import INT, STRING, schema_of
 from roadworthy.session import session_settings
-from roadworthy.sources.dataset import small_table
+from roadworthy.toolkit import ordering
+from roadworthy.toolkit.frames import small_table
+from roadworthy.toolkit.joins import lookup
 from tests.compare import assert_same_rows
 
 

@@ -11,7 +11,8 @@ from roadworthy.operators import reports, scoring
 from roadworthy.plans import analysis, reporting, reporting_sql, scores, validation, validation_sql
 from roadworthy.schemas import DOUBLE, schema_of
 from roadworthy.session import session_settings
-from roadworthy.sources.dataset import small_table, table_path
+from roadworthy.sources.parquet import table_path
+from roadworthy.toolkit.frames import small_table
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.fleets import EPOCH, SECOND, rows_of
 

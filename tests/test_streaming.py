@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from roadworthy.plans.exports_sql import INGEST_REJECTS
-from roadworthy.sources.dataset import read_parquet
+from roadworthy.sources.parquet import read_parquet
 from roadworthy.sources.store import Store
 from roadworthy.sources.table import Table
 from roadworthy.streaming import replay, replay_sql
@@ -69,6 +69,13 @@ def test_disorder_repeats_and_a_crash_do_not_matter(spark, messy_dir, tmp_path,
         assert_matches_sql(store.quarantine.listing(), INGEST_REJECTS, messy_dir)
 
 
+def test_deliveries_in_reverse_without_broadcasts(spark, messy_dir, tmp_path, nothing_fits):
+    export = read_parquet(spark, messy_dir)
+    waves = replay.delivery_waves(export, SyncAlerts.feeds)[::-1]
+    alerts = replay.replay(SyncAlerts(spark, str(tmp_path), export), export, waves)
+    assert_matches_sql(alerts, replay_sql.SYNC_ALERTS, messy_dir)
+
+
 def test_a_crash_between_two_tables_is_made_good(spark, messy_dir, tmp_path, monkeypatch):
     def fail(*args):
         raise OSError("disk full")

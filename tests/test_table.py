@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from roadworthy.schemas import INT, STRING, schema_of
 from roadworthy.sources import table as table_module
-from roadworthy.sources.dataset import small_table
-from roadworthy.sources.scratch import scratch_space, shared_folder
 from roadworthy.sources.table import Table
+from roadworthy.toolkit.frames import small_table
+from roadworthy.toolkit.scratch import scratch_space, shared_folder
 from tests.compare import assert_same_rows
 
 SCHEMA = schema_of(token=STRING, value=INT)
@@ -78,7 +78,7 @@ def test_a_reader_is_not_disturbed_by_later_writes(table, rows):
 
 
 def test_patches_do_not_pile_up(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PATCHES", 2)
+    monkeypatch.setattr(table_module, "MIN_PATCHES", 2)
     for step in range(4):
         table.patch(f"step-{step}", upsert=rows(("x", step)), remove=rows(("y", 0)))
     kinds = [version.kind for version in table.versions()]
@@ -86,6 +86,14 @@ def test_patches_do_not_pile_up(table, rows, monkeypatch):
     assert_same_rows(table.read(), [("x", 3)])
 
 
+def test_small_patches_do_not_rewrite_a_large_table(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "MIN_PATCHES", 1)
+    table.replace(spark.range(20_000).selectExpr("md5(string(id)) AS token", "1 AS value"))
+    for step in range(3):
+        table.patch(upsert=rows(("x", step)))
+    assert [version.kind for version in table.versions()[2:]] == ["patch"] * 3
+
+
 def test_scratch_space_removes_its_own_folder_only(spark, rows):
     with scratch_space(spark) as outer:
         kept = outer.stage(rows(("x", 1)))
