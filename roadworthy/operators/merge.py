@@ -1,10 +1,11 @@
-"""Merging accepted feed rows into stored ones: the newest version of a token wins."""
+"""Merging rows that arrive into rows that are kept. Of a token's versions, the newest wins."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadworthy.schemas import LOAD_ORDER
@@ -92,3 +93,16 @@ def replaced(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     """The stored rows that an upsert of the accepted rows replaces."""
     tokens = broadcast_if_it_fits(accepted.select("token").distinct())
     return stored.join(tokens, "token", "left_semi")
+
+
+def fold_into(
+    totals: DataFrame, arrived: DataFrame, key: Sequence[str], **folds: Callable[[str], Column]
+) -> DataFrame:
+    """The new totals of the keys that rows arrived for. ``folds`` has each column's aggregate."""
+    return (
+        stack([arrived.withColumn("_touched", F.lit(True)), totals])
+        .groupBy(*key)
+        .agg(*(fold(name).alias(name) for name, fold in {**folds, "_touched": F.bool_or}.items()))
+        .where("_touched")
+        .drop("_touched")
+    )

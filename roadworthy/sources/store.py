@@ -43,6 +43,8 @@ class Store:
             raise FileExistsError(f"cannot start a store in {path}: the folder is not empty")
         if not any(files.exists(spark, table_path(folder, name)) for name in STORED):
             raise FileNotFoundError(f"{folder} holds none of the stored tables")
+        if any(files.exists(spark, f"{folder}/{name}") for name in STORED):
+            raise ValueError(f"{folder} has been loaded into, so its plain tables are out of date")
         files.write_note(spark, f"{path}/{_ORIGIN_NOTE}", files.absolute(spark, folder))
         return cls(spark, path)
 

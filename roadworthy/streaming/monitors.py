@@ -1,4 +1,4 @@
-"""Streams that watch the uploads themselves. Streaming state weeds out the repeats."""
+"""Streams that watch the uploads themselves. Corrections add to them and withdraw nothing."""
 
 from __future__ import annotations
 
@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from roadworthy.dataset import Dataset
 from roadworthy.functions.timing import US_PER_MINUTE
 from roadworthy.operators.ingest import keyframes, with_sensor
+from roadworthy.operators.merge import fold_into
 from roadworthy.operators.timeline import merge_stretches
 from roadworthy.schemas import BIGINT, LOAD_ORDER, STRING, schema_of
 from roadworthy.sources.table import Table
 from roadworthy.streaming.job import StreamJob
+from roadworthy.streaming.repeats import SEEN_ROWS, first_sightings, tick_off
 from roadworthy.toolkit.frames import stack
-from roadworthy.toolkit.joins import lookup
+from roadworthy.toolkit.joins import lookup, prefilter
 from roadworthy.toolkit.scratch import Scratch
 
 WINDOWS = schema_of(
@@ -29,12 +31,8 @@ WINDOWS = schema_of(
 STRETCHES = schema_of(
     scene_token=STRING, start_timestamp=BIGINT, end_timestamp=BIGINT, frame_count=BIGINT
 )
-EARLY_CAPTURES = schema_of(
-    sample_token=STRING,
-    status=STRING,
-    first_capture_delivery=BIGINT,
-    sample_delivery=BIGINT,
-    capture_rows=BIGINT,
+ARRIVALS = schema_of(
+    sample_token=STRING, first_capture_delivery=BIGINT, sample_delivery=BIGINT, capture_rows=BIGINT
 )
 
 
@@ -50,40 +48,36 @@ class ChannelActivity(StreamJob):
         return self.table("channel_activity", WINDOWS, "window_start", "channel")
 
     def stream(self, feeds: Dataset) -> DataFrame:
-        return (
-            feeds.raw_sample_data.where(F.col("timestamp").isNotNull())
-            .select(*LOAD_ORDER, "calibrated_sensor_token", "timestamp", "is_key_frame")
-            .dropDuplicates(list(LOAD_ORDER))
-            .drop(*LOAD_ORDER)
-        )
+        timed = feeds.raw_sample_data.where(F.col("timestamp").isNotNull())
+        return timed.select(*LOAD_ORDER, "calibrated_sensor_token", "timestamp", "is_key_frame")
 
     def absorb(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
         time = F.col("timestamp")
+        minute = (time - F.pmod(time, F.lit(US_PER_MINUTE))).alias("window_start")
+        batch = scratch.stage(batch)
+        seen = self.table("channel_activity_seen", SEEN_ROWS, "delivery", "word")
         arrived = (
-            with_sensor(scratch.stage(batch), self.static)
+            with_sensor(tick_off(batch, seen, label), self.static)
             .where(~F.col("unknown_sensor"))
             .select(
-                (time - F.pmod(time, F.lit(US_PER_MINUTE))).alias("window_start"),
+                minute,
                 "channel",
                 F.lit(1).alias("captures"),
                 F.col("is_key_frame").eqNullSafe(True).cast("int").alias("keyframes"),
                 time.alias("first_timestamp"),
                 time.alias("last_timestamp"),
-                F.lit(True).alias("is_new"),
             )
         )
-        updated = (
-            stack([arrived, self.windows.read(before=label)])
-            .groupBy("window_start", "channel")
-            .agg(
-                F.sum("captures").alias("captures"),
-                F.sum("keyframes").alias("keyframes"),
-                F.min("first_timestamp").alias("first_timestamp"),
-                F.max("last_timestamp").alias("last_timestamp"),
-                F.bool_or("is_new").alias("is_new"),
-            )
+        updated = fold_into(
+            prefilter(self.windows.read(before=label), batch.select(minute).distinct()),
+            arrived,
+            ["window_start", "channel"],
+            captures=F.sum,
+            keyframes=F.sum,
+            first_timestamp=F.min,
+            last_timestamp=F.max,
         )
-        self.windows.patch(label, upsert=updated.where("is_new"))
+        self.windows.patch(label, upsert=updated)
 
     def result(self) -> DataFrame:
         return self.windows.read()
@@ -104,13 +98,13 @@ class RecordingSessions(StreamJob):
         return self.table("recording_sessions", STRETCHES, "scene_token", "start_timestamp")
 
     def stream(self, feeds: Dataset) -> DataFrame:
-        return feeds.raw_sample.select("scene_token", "timestamp").dropna().dropDuplicates()
+        return first_sightings(feeds.raw_sample.select("scene_token", "timestamp").dropna())
 
     def absorb(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
-        batch = scratch.stage(batch)
-        frames = batch.select("scene_token", "timestamp", "timestamp", F.lit(1))
-        scenes = batch.select("scene_token").distinct()
-        known = lookup(self.stretches.read(before=label), scenes, ["scene_token"])
+        moments = scratch.stage(batch)
+        frames = moments.select("scene_token", "timestamp", "timestamp", F.lit(1))
+        scenes = moments.select("scene_token").distinct()
+        known = lookup(self.stretches.read(before=label), scenes, ["scene_token"], measure=True)
         merged = merge_stretches(stack([known, frames.toDF(*STRETCHES.names)]), self.config)
         self.stretches.patch(label, remove=known, insert=merged)
 
@@ -119,51 +113,50 @@ class RecordingSessions(StreamJob):
 
 
 class EarlyCaptures(StreamJob):
-    """Track keyframes that were delivered before their sample: ``waiting``, then ``resolved``."""
+    """Track keyframes that were delivered before their sample: ``waiting``, then ``resolved``.
+
+    The two feeds meet in an aggregate. A stream-stream join would keep all captures of a replayed
+    sample under a single key.
+    """
 
     name = "early-captures"
     feeds = ("raw_sample", "raw_sample_data")
 
     @cached_property
-    def early(self) -> Table:
-        """One row per sample that its captures came ahead of."""
-        return self.table("early_captures", EARLY_CAPTURES, "sample_token")
+    def arrivals(self) -> Table:
+        """Per sample that is not stored yet: when it and its captures were first delivered."""
+        return self.table("arrivals", ARRIVALS, "sample_token")
 
     def stream(self, feeds: Dataset) -> DataFrame:
-        # Both feeds meet in one aggregate. A stream-stream join would keep all captures of a
-        # replayed sample under a single key.
-        captures = (
-            keyframes(feeds.raw_sample_data)
-            .select("sample_token", *LOAD_ORDER)
-            .dropDuplicates(list(LOAD_ORDER))
-            .select("sample_token", F.col("delivery").alias("capture_delivery"))
-        )
-        samples = feeds.raw_sample.select("token", "delivery").toDF("sample_token", "delivery")
-        return (
-            stack([captures, samples])
-            .where(F.col("sample_token").isNotNull())
-            .groupBy("sample_token")
-            .agg(
-                F.min("capture_delivery").alias("first_capture_delivery"),
-                F.min("delivery").alias("sample_delivery"),
-                F.count("capture_delivery").alias("capture_rows"),
-            )
+        captures = keyframes(feeds.raw_sample_data).select("sample_token", *LOAD_ORDER)
+        samples = feeds.raw_sample.select(
+            F.col("token").alias("sample_token"), F.col("delivery").alias("sample_delivery")
         )
+        return stack([captures, samples]).dropna(subset="sample_token")
 
     def absorb(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
         batch = scratch.stage(batch)
-        sample_delivery = F.col("sample_delivery")
-        status = F.when(sample_delivery.isNull(), "waiting").when(
-            sample_delivery > F.col("first_capture_delivery"), "resolved"
+        is_sample = F.col("sample_delivery").isNotNull()
+        seen = self.table("arrivals_seen", SEEN_ROWS, "delivery", "word")
+        captures = tick_off(batch.where(~is_sample), seen, label).withColumns(
+            {"first_capture_delivery": F.col("delivery"), "capture_rows": F.lit(1)}
         )
-        stored = self.static.samples.select(F.col("token").alias("sample_token"))
-        early = (
-            batch.withColumn("status", status)
-            .where((F.col("capture_rows") > 0) & F.col("status").isNotNull())
-            .join(stored, "sample_token", "left_anti")
+        updated = fold_into(
+            prefilter(self.arrivals.read(before=label), batch.select("sample_token").distinct()),
+            stack([captures, batch.where(is_sample)]),
+            ["sample_token"],
+            first_capture_delivery=F.min,
+            sample_delivery=F.min,
+            capture_rows=F.sum,
         )
-        outdated = self.early.read(before=label).join(batch, "sample_token", "left_semi")
-        self.early.patch(label, remove=outdated, insert=early)
+        stored = self.static.samples.select(F.col("token").alias("sample_token"))
+        self.arrivals.patch(label, upsert=updated.join(stored, "sample_token", "left_anti"))
 
     def result(self) -> DataFrame:
-        return self.early.read()
+        sample, captures = F.col("sample_delivery"), F.col("first_capture_delivery")
+        status = F.when(sample.isNull(), "waiting").when(sample > captures, "resolved")
+        return (
+            self.arrivals.read()
+            .select("sample_token", status.alias("status"), captures, sample, "capture_rows")
+            .dropna(subset=["status", "capture_rows"])
+        )
