@@ -1,6 +1,6 @@
 """Turning the feeds of an export into rows of the stored tables.
 
-Every feed row is judged alone. It is accepted, or rejected with a reason, or, if it is a
+Every feed row is checked alone. It is accepted, or rejected with a reason, or, if it is a
 capture between keyframes, skipped. A row that names an unknown sample or scene is accepted,
 because that sample or scene may come with a later delivery.
 """
@@ -103,7 +103,7 @@ def _first_reason(*flags: str) -> Column:
 def screen(
     table: str, rows: DataFrame, lookups: Dataset, config: ScoringConfig = DEFAULT
 ) -> Screened:
-    """Flatten and judge feed rows that are bound for a stored table."""
+    """Flatten and check feed rows that are bound for a stored table."""
     if table == "sensor_data":
         rows = with_sensor(keyframes(rows), lookups)
         reason = _first_reason("unknown_calibration", "unknown_sensor")
@@ -118,7 +118,7 @@ def screen(
 
 
 def screen_feed(table: str, export: Dataset, config: ScoringConfig = DEFAULT) -> Screened:
-    """Flatten and judge an export's whole feed for a stored table."""
+    """Flatten and check an export's whole feed for a stored table."""
     return screen(table, export[FEED_OF[table]], export, config)
 
 

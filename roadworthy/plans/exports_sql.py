@@ -2,7 +2,7 @@
 
 from roadworthy.schemas import EXPORT, STRING
 
-JUDGED_CAPTURES = """
+SCREENED_CAPTURES = """
 SELECT d.*, s.channel, s.modality,
        CASE WHEN d.token IS NULL THEN 'null_token'
             WHEN c.token IS NULL THEN 'unknown_calibration'
@@ -13,7 +13,7 @@ LEFT JOIN raw_sensor s ON s.token = c.sensor_token
 WHERE d.is_key_frame
 """
 
-JUDGED_ANNOTATIONS = """
+SCREENED_ANNOTATIONS = """
 SELECT a.*, c.name AS category_name, a.num_lidar_pts > 0 OR a.num_radar_pts > 0 AS valid_flag,
        CASE WHEN a.token IS NULL THEN 'null_token'
             WHEN i.token IS NULL THEN 'unknown_instance'
@@ -31,13 +31,13 @@ FLATTEN_SAMPLES = "SELECT * FROM raw_sample WHERE token IS NOT NULL"
 FLATTEN_SENSOR_DATA = f"""
 SELECT token, sample_token, channel, modality, timestamp, is_key_frame, ego_pose_token, filename,
        delivery, row_no
-FROM ({JUDGED_CAPTURES}) WHERE reason IS NULL
+FROM ({SCREENED_CAPTURES}) WHERE reason IS NULL
 """
 
 FLATTEN_ANNOTATIONS = f"""
 SELECT token, sample_token, instance_token, category_name, num_lidar_pts, num_radar_pts,
        valid_flag, visibility_token, delivery, row_no
-FROM ({JUDGED_ANNOTATIONS}) WHERE reason IS NULL
+FROM ({SCREENED_ANNOTATIONS}) WHERE reason IS NULL
 """
 
 KEYFRAME_FILTER = "SELECT * FROM raw_sample_data WHERE is_key_frame"
@@ -55,10 +55,10 @@ UNION ALL
 SELECT 'raw_sample', delivery, row_no, token, 'null_token' FROM raw_sample WHERE token IS NULL
 UNION ALL
 SELECT 'raw_sample_data', delivery, row_no, token, reason
-FROM ({JUDGED_CAPTURES}) WHERE reason IS NOT NULL
+FROM ({SCREENED_CAPTURES}) WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'raw_sample_annotation', delivery, row_no, token, reason
-FROM ({JUDGED_ANNOTATIONS}) WHERE reason IS NOT NULL
+FROM ({SCREENED_ANNOTATIONS}) WHERE reason IS NOT NULL
 """
 
 FIELD_PROFILES = " UNION ALL ".join(

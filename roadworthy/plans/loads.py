@@ -7,7 +7,7 @@ Loading an export twice therefore leaves the tables as loading it once does.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +33,9 @@ class LoadStopped(Exception):
 
 
 def stage_feeds(
-    export: Dataset, scratch: Scratch, config: ScoringConfig, tables: Iterable[str] = tuple(STORED)
+    export: Dataset, scratch: Scratch, config: ScoringConfig, tables: Sequence[str] = tuple(STORED)
 ) -> list[Screened]:
-    """Parse, flatten and judge the feeds once, for the several steps that read them."""
+    """Parse, flatten and check the feeds once, for the several steps that read them."""
 
     def stage(table: str) -> Screened:
         return Screened(table, scratch.stage(ingest.screen_feed(table, export, config).rows))
@@ -62,7 +62,7 @@ def load_export(
     export: Dataset,
     config: ScoringConfig = DEFAULT,
     strict: bool = False,
-    tables: Iterable[str] = tuple(STORED),
+    tables: Sequence[str] = tuple(STORED),
 ) -> None:
     """Load all deliveries at once, creating tables that are absent.
 
@@ -93,13 +93,15 @@ def load_deliveries(
     tables = {table: store.table(table) for table in STORED}
     labels = {number: f"{name}-delivery-{number}" for number in history.list_deliveries(export)}
     pending = [n for n, label in labels.items() if not all(t.has(label) for t in tables.values())]
+    if not pending:
+        return
 
     with scratch_space(store.spark) as scratch:
 
         def prepare(table: str) -> Screened:
             rows = export[FEED_OF[table]].where(F.col("delivery").isin(pending))
-            judged = ingest.screen(table, rows, export, config).rows
-            feed = Screened(table, scratch.stage(judged, "delivery"))
+            checked = ingest.screen(table, rows, export, config).rows
+            feed = Screened(table, scratch.stage(checked, "delivery"))
             store.quarantine.add(feed.feed, feed.rejected)
             return feed
 
@@ -157,7 +159,7 @@ def scan_table(
     spark: SparkSession,
     data_dir: str,
     table: str = "samples",
-    columns: Iterable[str] = ("token", "scene_token"),
+    columns: Sequence[str] = ("token", "scene_token"),
 ) -> DataFrame:
     """Read chosen columns of a stored table; by default, which scene each sample belongs to."""
     return open_dataset(spark, data_dir)[table].select(*columns)

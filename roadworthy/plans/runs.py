@@ -66,8 +66,7 @@ def load_and_rescore(store: Store, export: Dataset, config: ScoringConfig = DEFA
     before, scores = store.read(), store.scores()
 
     def catch_up() -> None:
-        label = store.state_label(config)
-        if scores.latest_label() != label:
+        if scores.latest_label() != store.state_label(config):
             scores.replace(score_scenes(before, config))
 
     with scratch_space(store.spark) as scratch:

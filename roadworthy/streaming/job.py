@@ -41,6 +41,7 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     feeds: ClassVar[tuple[str, ...]]
+    stateful: ClassVar[bool] = False
 
     def __init__(
         self, spark: SparkSession, folder: str, static: Dataset, config: ScoringConfig = DEFAULT
@@ -55,7 +56,7 @@ class StreamJob(ABC):
     def absorb(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
         """Bring the tables up to date with one batch of ``stream``.
 
-        A stateful batch must be computed whole and only once, so such jobs stage it first.
+        Every action on the batch computes it again, so jobs stage it before reading it twice.
         """
 
     @abstractmethod
@@ -73,7 +74,7 @@ class StreamJob(ABC):
 
         With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped. Without,
         it ends when it has read what has landed. ``state_partitions`` counts only at the first
-        start and defaults to the session's shuffle partitions.
+        start of a stateful job, and defaults to the session's shuffle partitions.
         """
 
         def read_feed(feed: str) -> DataFrame:
@@ -82,11 +83,8 @@ class StreamJob(ABC):
                 reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
             return reader.parquet(f"{landing}/{feed}")
 
-        settings = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
-        if state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with session_settings(self.spark, settings):
+        with session_settings(self.spark, self._state_settings(state_partitions)):
             return (
                 self.stream(Dataset(read_feed))
                 .writeStream.outputMode("update")
@@ -96,6 +94,14 @@ class StreamJob(ABC):
                 .start()
             )
 
+    def _state_settings(self, partitions: int | None) -> dict[str, str]:
+        if not self.stateful:
+            return {}
+        settings = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        return settings
+
     def _absorb_labelled(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_space(self.spark) as scratch:
             self.absorb(batch, f"{self.name}-{batch_id}", scratch)

@@ -91,6 +91,7 @@ class RecordingSessions(StreamJob):
 
     name = "recording-sessions"
     feeds = ("raw_sample",)
+    stateful = True
 
     @cached_property
     def stretches(self) -> Table:

@@ -23,9 +23,12 @@ from roadworthy.streaming.corrections import AnnotationValidity, SyncAlerts
 from roadworthy.streaming.ingestion import ReadinessScores, SensorIngest
 from roadworthy.streaming.job import StreamJob
 from roadworthy.streaming.monitors import ChannelActivity, EarlyCaptures, RecordingSessions
+from roadworthy.toolkit.joins import estimated_bytes
 from roadworthy.toolkit.scratch import new_folder, scratch_space
 
 WAVES = 3
+# Every state partition is saved in every batch, so a small export should not get many.
+BYTES_PER_STATE_PARTITION = 32 * 1024 * 1024
 
 
 def delivery_waves(export: Dataset, feeds: Sequence[str], count: int = WAVES) -> list[Column]:
@@ -41,6 +44,9 @@ def delivery_waves(export: Dataset, feeds: Sequence[str], count: int = WAVES) ->
 def replay(job: StreamJob, export: Dataset, waves: Sequence[Column] | None = None) -> DataFrame:
     """Put an export through a job and return its result. Each wave lands the rows that match it."""
     spark = job.spark
+    size = sum(estimated_bytes(export[feed]) for feed in job.feeds)
+    wanted = max(spark.sparkContext.defaultParallelism, size // BYTES_PER_STATE_PARTITION)
+    partitions = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     with scratch_space(spark) as landing:
 
@@ -49,8 +55,7 @@ def replay(job: StreamJob, export: Dataset, waves: Sequence[Column] | None = Non
 
         for wave in waves or delivery_waves(export, job.feeds):
             concurrently(spark, partial(land, wave), job.feeds)
-            cores = spark.sparkContext.defaultParallelism
-            job.start(landing.path, state_partitions=cores).awaitTermination()
+            job.start(landing.path, state_partitions=partitions).awaitTermination()
     return job.result()
 
 

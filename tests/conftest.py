@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from roadworthy.session import build_session, session_settings
-from roadworthy.toolkit import joins, vocabulary
+from roadworthy.session import build_session
 from tests import fleets
+from tests.running import large_scale_paths
 
 
 @pytest.fixture(scope="session")
@@ -30,31 +30,11 @@ def spark():
 
 
 @pytest.fixture
-def at_scale(spark, monkeypatch):
-    """Send tiny tables down the paths that huge ones take.
-
-    Nothing is broadcast unasked, sorts yield many blocks, common keys are salted and most names
-    get no bit.
-    """
-    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 5)
-    monkeypatch.setattr(joins, "ESTIMATE_FRACTION", 1.0)
-    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 3)
-    monkeypatch.setattr(vocabulary, "MAX_NAMES", 3)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "5",
-    }
-    with session_settings(spark, settings):
+def at_scale(spark):
+    with large_scale_paths(spark):
         yield
 
 
-@pytest.fixture
-def nothing_fits(at_scale, monkeypatch):
-    """On top of ``at_scale``, no table is found small enough to broadcast when it is measured."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-
-
 @pytest.fixture(scope="session")
 def fleet_dir() -> str:
     """A small, realistic fleet."""

@@ -24,7 +24,9 @@ from roadworthy.plans import (
     validation,
     validation_sql,
 )
+from roadworthy.toolkit.scratch import checkpoint
 from tests.compare import assert_matches_sql
+from tests.running import large_scale_paths, run_side_by_side
 
 SQL_OF = {
     runs.ingest_and_score: runs_sql.INGEST_AND_SCORE,
@@ -107,36 +109,63 @@ SQL_OF = {
     extensions.extended_readiness_score: extensions_sql.EXTENDED_READINESS_SCORE,
 }
 
-every_job = pytest.mark.parametrize("job", SQL_OF, ids=lambda job: job.__name__)
+# The jobs that broadcast a table after measuring it, and so need a way round if it is too large.
+MEASURING_JOBS = [
+    runs.incremental_rescore,
+    runs.score_history,
+    runs.delivery_change_log,
+    exports.ingest_rejects,
+    loads.upsert_annotations,
+    audits.misfiled_captures,
+    extensions.rarity_weighted_diversity,
+]
 
 
-@every_job
-def test_realistic_fleet(spark, fleet_dir, job):
-    assert_matches_sql(job(spark, fleet_dir), SQL_OF[job], fleet_dir)
+def for_each_of(jobs):
+    return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
 
 
-@every_job
-def test_messy_fleet_at_scale(spark, messy_dir, at_scale, job):
-    assert_matches_sql(job(spark, messy_dir), SQL_OF[job], messy_dir)
+def results_for(request, spark, data_dir):
+    return run_side_by_side(request, lambda job: checkpoint(job(spark, data_dir)))
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        runs.incremental_rescore,
-        runs.score_history,
-        runs.delivery_change_log,
-        exports.ingest_rejects,
-        loads.upsert_annotations,
-        audits.misfiled_captures,
-        extensions.rarity_weighted_diversity,
-    ],
-    ids=lambda job: job.__name__,
-)
-def test_messy_fleet_without_broadcasts(spark, messy_dir, nothing_fits, job):
-    assert_matches_sql(job(spark, messy_dir), SQL_OF[job], messy_dir)
+@pytest.fixture(scope="module")
+def on_realistic_fleet(request, spark, fleet_dir):
+    return results_for(request, spark, fleet_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return results_for(request, spark, empty_dir)
+
+
+@pytest.fixture(scope="module")
+def on_messy_fleet(request, spark, messy_dir):
+    with large_scale_paths(spark):
+        return results_for(request, spark, messy_dir)
+
+
+@pytest.fixture(scope="module")
+def without_broadcasts(request, spark, messy_dir):
+    with large_scale_paths(spark, nothing_fits=True):
+        return results_for(request, spark, messy_dir)
+
+
+@for_each_of(SQL_OF)
+def test_realistic_fleet(on_realistic_fleet, fleet_dir, job):
+    assert_matches_sql(on_realistic_fleet[job].result(), SQL_OF[job], fleet_dir)
+
+
+@for_each_of(SQL_OF)
+def test_empty_tables(on_empty_tables, empty_dir, job):
+    assert_matches_sql(on_empty_tables[job].result(), SQL_OF[job], empty_dir)
+
+
+@for_each_of(SQL_OF)
+def test_messy_fleet_at_scale(on_messy_fleet, messy_dir, job):
+    assert_matches_sql(on_messy_fleet[job].result(), SQL_OF[job], messy_dir)
 
 
-@every_job
-def test_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), SQL_OF[job], empty_dir)
+@for_each_of(MEASURING_JOBS)
+def test_messy_fleet_without_broadcasts(without_broadcasts, messy_dir, job):
+    assert_matches_sql(without_broadcasts[job].result(), SQL_OF[job], messy_dir)

@@ -106,7 +106,7 @@ def test_a_second_load_inserts_nothing(spark, store, messy_dir):
 def test_rejected_rows_are_quarantined_whole(store, export, messy_dir):
     loads.load_export(store, export, tables=["sensor_data"])
     whole = f"""
-        SELECT * EXCLUDE (channel, modality) FROM ({exports_sql.JUDGED_CAPTURES})
+        SELECT * EXCLUDE (channel, modality) FROM ({exports_sql.SCREENED_CAPTURES})
         WHERE reason IS NOT NULL
     """
     assert_matches_sql(store.quarantine.read("raw_sample_data"), whole, messy_dir)

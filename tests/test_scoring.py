@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadworthy.config import DEFAULT, ScoringConfig
+from roadworthy.dataset import Dataset
 from roadworthy.functions.numbers import round_score
 from roadworthy.operators import reports, scoring
 from roadworthy.plans import analysis, reporting, reporting_sql, scores, validation, validation_sql
 from roadworthy.schemas import DOUBLE, schema_of
 from roadworthy.session import session_settings
-from roadworthy.sources.parquet import table_path
+from roadworthy.sources.parquet import read_parquet, table_path
 from roadworthy.toolkit.frames import small_table
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.fleets import EPOCH, SECOND, rows_of
@@ -178,3 +179,16 @@ def test_recording_days_are_utc_days_in_any_session(spark, folder_with):
         ("2025-03-02", 1, 1),
         ("2025-03-03", 1, 2),
     ]
+
+
+def test_order_partitioning_and_radar_timing_leave_the_scores_alone(spark, messy_dir):
+    data = read_parquet(spark, messy_dir)
+    late_radar = F.col("timestamp") + F.when(F.col("modality") == "radar", SECOND).otherwise(0)
+    disturbed = Dataset.of(
+        scenes=data.scenes.repartition(2),
+        samples=data.samples.orderBy(F.desc("token")),
+        sensor_data=data.sensor_data.withColumn("timestamp", late_radar).repartition(7),
+        annotations=data.annotations.coalesce(1),
+    )
+    expected = sorted(scoring.score_scenes(data).collect())
+    assert sorted(scoring.score_scenes(disturbed).collect()) == expected

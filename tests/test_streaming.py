@@ -12,8 +12,10 @@ from roadworthy.streaming import replay, replay_sql
 from roadworthy.streaming.corrections import AnnotationValidity, SyncAlerts
 from roadworthy.streaming.ingestion import ReadinessScores, SensorIngest
 from roadworthy.streaming.monitors import ChannelActivity, EarlyCaptures, RecordingSessions
+from roadworthy.toolkit.scratch import new_folder
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.fleets import SENSORS, rows_of
+from tests.running import large_scale_paths, run_side_by_side
 
 STREAMS = {
     SensorIngest: (replay.stream_sensor_ingest, replay_sql.SENSOR_INGEST),
@@ -25,7 +27,7 @@ STREAMS = {
     EarlyCaptures: (replay.stream_early_captures, replay_sql.EARLY_CAPTURES),
 }
 
-every_stream = pytest.mark.parametrize("kind", STREAMS, ids=lambda kind: kind.name)
+every_stream = pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.name)
 
 
 def land(job, export, landing, condition):
@@ -33,47 +35,66 @@ def land(job, export, landing, condition):
         export[feed].where(condition).write.parquet(f"{landing}/{feed}", mode="append")
 
 
-@every_stream
-def test_realistic_fleet(spark, fleet_dir, kind):
-    backfill, sql = STREAMS[kind]
-    assert_matches_sql(backfill(spark, fleet_dir), sql, fleet_dir)
+@pytest.fixture(scope="module")
+def on_realistic_fleet(request, spark, fleet_dir):
+    return run_side_by_side(request, lambda job: STREAMS[job][0](spark, fleet_dir))
 
 
-@every_stream
-def test_empty_feeds(spark, worked_dir, kind):
-    backfill, sql = STREAMS[kind]
-    assert_matches_sql(backfill(spark, worked_dir), sql, worked_dir)
+@pytest.fixture(scope="module")
+def on_empty_feeds(request, spark, worked_dir):
+    return run_side_by_side(request, lambda job: STREAMS[job][0](spark, worked_dir))
+
+
+@pytest.fixture(scope="module")
+def after_mishaps(request, spark, messy_dir):
+    """Each job after rows came in no order, a quarter of them twice, and a batch was retried."""
+    export, lot = read_parquet(spark, messy_dir), F.pmod(F.hash("row_no"), F.lit(4))
+
+    def run(kind):
+        class Crashing(kind):
+            def absorb(self, *batch):
+                super().absorb(*batch)
+                raise OSError("power cut before the progress was saved")
+
+        landing = new_folder(spark, "landing")
+        job = kind(spark, Store.copy_of(spark, messy_dir).path, export)
+        land(job, export, landing, lot <= 1)
+        job.start(landing).awaitTermination()
+        land(job, export, landing, lot >= 1)
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            Crashing(spark, job.folder, export).start(landing).awaitTermination()
+        job.start(landing).awaitTermination()
+        return job
+
+    with large_scale_paths(spark):
+        return run_side_by_side(request, run)
 
 
 @every_stream
-def test_disorder_repeats_and_a_crash_do_not_matter(spark, messy_dir, tmp_path, at_scale, kind):
-    class Crashing(kind):
-        def absorb(self, *batch):
-            super().absorb(*batch)
-            raise OSError("power cut before the progress was saved")
+def test_realistic_fleet(on_realistic_fleet, fleet_dir, job):
+    assert_matches_sql(on_realistic_fleet[job].result(), STREAMS[job][1], fleet_dir)
 
-    export, landing = read_parquet(spark, messy_dir), str(tmp_path / "landing")
-    store = Store.copy_of(spark, messy_dir, str(tmp_path / "job"))
-    job = kind(spark, store.path, export)
-    lot = F.pmod(F.hash("row_no"), F.lit(4))
 
-    land(job, export, landing, lot <= 1)
-    job.start(landing).awaitTermination()
-    land(job, export, landing, lot >= 1)
-    with pytest.raises(StreamingQueryException, match="power cut"):
-        Crashing(spark, store.path, export).start(landing).awaitTermination()
-    job.start(landing).awaitTermination()
+@every_stream
+def test_empty_feeds(on_empty_feeds, worked_dir, job):
+    assert_matches_sql(on_empty_feeds[job].result(), STREAMS[job][1], worked_dir)
+
 
-    assert_matches_sql(job.result(), STREAMS[kind][1], messy_dir)
-    if kind is ReadinessScores:
-        assert_matches_sql(store.quarantine.listing(), INGEST_REJECTS, messy_dir)
+@every_stream
+def test_disorder_repeats_and_a_crash_do_not_matter(spark, after_mishaps, messy_dir, at_scale, job):
+    finished = after_mishaps[job].result()
+    assert_matches_sql(finished.result(), STREAMS[job][1], messy_dir)
+    if job is ReadinessScores:
+        quarantine = Store(spark, finished.folder).quarantine
+        assert_matches_sql(quarantine.listing(), INGEST_REJECTS, messy_dir)
 
 
-def test_deliveries_in_reverse_without_broadcasts(spark, messy_dir, tmp_path, nothing_fits):
+def test_deliveries_in_reverse_without_broadcasts(spark, messy_dir, tmp_path):
     export = read_parquet(spark, messy_dir)
     waves = replay.delivery_waves(export, SyncAlerts.feeds)[::-1]
-    alerts = replay.replay(SyncAlerts(spark, str(tmp_path), export), export, waves)
-    assert_matches_sql(alerts, replay_sql.SYNC_ALERTS, messy_dir)
+    with large_scale_paths(spark, nothing_fits=True):
+        alerts = replay.replay(SyncAlerts(spark, str(tmp_path), export), export, waves)
+        assert_matches_sql(alerts, replay_sql.SYNC_ALERTS, messy_dir)
 
 
 def test_a_crash_between_two_tables_is_made_good(spark, messy_dir, tmp_path, monkeypatch):
