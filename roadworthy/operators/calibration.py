@@ -223,7 +223,17 @@ def _power_sums(histogram: DataFrame) -> tuple[int, int, int]:
     high = F.call_function("div", F.col("span"), F.lit(base))
     low = (F.col("span") % base).cast("long")
     weight = F.col("count").cast("decimal(38)")
-    terms = (weight, weight * high, weight * low)
-    terms += (weight * high * high, weight * high * low, weight * low * low)
-    count, h, lo, hh, hl, ll = map(int, histogram.agg(*map(total, terms)).first())
-    return count, h * base + lo, hh * base**2 + 2 * hl * base + ll
+    terms = {
+        "spans": weight,
+        "high": weight * high,
+        "low": weight * low,
+        "high_high": weight * high * high,
+        "high_low": weight * high * low,
+        "low_low": weight * low * low,
+    }
+    sums = dict(zip(terms, map(int, histogram.agg(*map(total, terms.values())).first())))
+    return (
+        sums["spans"],
+        sums["high"] * base + sums["low"],
+        sums["high_high"] * base**2 + 2 * sums["high_low"] * base + sums["low_low"],
+    )

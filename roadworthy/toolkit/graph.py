@@ -43,34 +43,41 @@ def distances(starts: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """The ``component`` of each ``node`` but its component's least, which gives it its name.
+    """Label each ``node`` with the least node of its ``component``. That one itself gets no row.
 
     ``edges`` has two columns of nodes. The method is that of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (2014): large-star and small-star steps rewire the edges
     until each component is a star around its least node.
     """
-    high, low, least = F.col("high"), F.col("low"), F.col("least")
-
-    def with_least_neighbour(pairs: DataFrame, of: str) -> DataFrame:
-        neighbours = pairs.groupBy(high.alias(of)).agg(F.min(low).alias("least"))
-        return lookup(pairs, neighbours, [of], "left")
-
-    def distinct(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy(high, low).agg(F.bool_or("moved").alias("moved"))
-
     ends = edges.columns
-    pairs = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     with scratch_space(edges.sparkSession) as scratch:
-        pairs = scratch.stage(pairs.where(high != low).distinct())
+        edges = scratch.stage(edges.where("high != low").distinct())
         while True:
-            large_star = with_least_neighbour(pairs, of="low").select(
-                high, F.coalesce(least, low).alias("low"), least.isNotNull().alias("moved")
-            )
-            small_star = with_least_neighbour(large_star, of="high").select(
-                F.when(low == least, high).otherwise(low).alias("high"),
-                least.alias("low"),
-                (F.col("moved") | (low != least)).alias("moved"),
-            )
-            pairs = scratch.stage(distinct(small_star))
-            if pairs.where("moved").isEmpty():
-                return checkpoint(pairs.select(high.alias("node"), low.alias("component")))
+            rewired = _small_star(_large_star(edges))
+            distinct = rewired.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+            edges = scratch.stage(distinct)
+            if edges.where("moved").isEmpty():
+                return checkpoint(edges.select("high", "low").toDF("node", "component"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Move each edge's low end on to that end's least neighbour, if it has a lower one."""
+    return _with_least_neighbour(edges, of="low").select(
+        "high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved")
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Attach each node, and all its lower neighbours, to the least of those."""
+    stays = F.col("low") == F.col("least")
+    return _with_least_neighbour(edges, of="high").select(
+        F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
+        F.col("least").alias("low"),
+        (F.col("moved") | ~stays).alias("moved"),
+    )
+
+
+def _with_least_neighbour(edges: DataFrame, of: str) -> DataFrame:
+    neighbours = edges.groupBy(F.col("high").alias(of)).agg(F.min("low").alias("least"))
+    return lookup(edges, neighbours, [of], "left")

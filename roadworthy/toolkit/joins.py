@@ -10,12 +10,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadworthy.functions.numbers import total
 
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+MAX_BROADCAST_HEAP_SHARE = 1 / 32
 # What a row of a broadcast hash table costs on top of its values.
 BROADCAST_BYTES_PER_ROW = 64
 
@@ -34,15 +35,27 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def broadcast_limit(spark: SparkSession) -> float:
+    """The most bytes that a measured broadcast may take; negative if the session forbids any."""
+    if spark._jconf.autoBroadcastJoinThreshold() < 0:
+        return -1
+    context = spark._jsc.sc()
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    if not context.isLocal():
+        heap = min(heap, context.executorMemory() * 1024 * 1024)
+    return min(MAX_BROADCAST_BYTES, heap * MAX_BROADCAST_HEAP_SHARE)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether flat rows are small, or are measured to take at most ``MAX_BROADCAST_BYTES``.
+    """Whether flat rows are small, or are measured to lie within the ``broadcast_limit``.
 
     Sending that much to every executor pays when it spares a fact table a shuffle.
     """
     if is_small(rows):
         return True
+    limit = broadcast_limit(rows.sparkSession)
     row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + BROADCAST_BYTES_PER_ROW
-    return rows.agg(total(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES
+    return limit >= 0 and rows.agg(total(row_bytes)).first()[0] <= limit
 
 
 def broadcast_if_it_fits(keys: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def large_scale_paths(spark: SparkSession, nothing_fits: bool = False) -> Iterat
     get no bit. With ``nothing_fits``, no measured table is small enough to broadcast either.
     """
     settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1" if nothing_fits else "0",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "5",
     }
@@ -30,8 +30,6 @@ def large_scale_paths(spark: SparkSession, nothing_fits: bool = False) -> Iterat
         patch.setattr(joins, "ESTIMATE_FRACTION", 1.0)
         patch.setattr(joins, "MAX_SALTED_KEYS", 3)
         patch.setattr(vocabulary, "MAX_NAMES", 3)
-        if nothing_fits:
-            patch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
         yield
 
 

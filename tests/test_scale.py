@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadworthy.plans import analysis, audits, extensions, reporting, scores, validation
 from roadworthy.schemas import INT, STRING, schema_of
 from roadworthy.session import session_settings
-from roadworthy.toolkit import ordering
+from roadworthy.toolkit import joins, ordering
 from roadworthy.toolkit.frames import small_table
 from roadworthy.toolkit.joins import lookup
 from tests.compare import assert_same_rows
@@ -44,6 +44,13 @@ def test_a_small_lookup_table_costs_no_shuffle(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize(("rows", "broadcast"), [(100, True), (1_000, False)])
+def test_a_measured_table_is_broadcast_if_it_fits(spark, at_scale, monkeypatch, rows, broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    plan = plan_of(lookup(spark.range(5_000), spark.range(rows), ["id"], measure=True))
+    assert ("BroadcastHashJoin" in plan) == broadcast
+
+
 def test_a_hot_group_is_cut_into_blocks(spark, at_scale):
     rows = spark.range(5_000).withColumn("scene", F.least("id", F.lit(500)))
     assert largest_share(ordering.in_blocks(rows, ["scene", "id"]), ordering.BLOCK) < 0.3
