@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roadworthy.functions.shapes import named
 from roadworthy.toolkit.joins import lookup
+from roadworthy.toolkit.scratch import checkpoint
 from roadworthy.toolkit.vocabulary import Vocabulary
 
 
@@ -125,4 +126,4 @@ def _names_without_bit(
     per: list[str],
 ) -> DataFrame:
     rare = facts.where(vocabulary.has_no_bit()).select(*sample_key, vocabulary.column).distinct()
-    return lookup(rare, samples, sample_key).select(*per, vocabulary.column).distinct()
+    return lookup(checkpoint(rare), samples, sample_key).select(*per, vocabulary.column).distinct()

@@ -50,8 +50,11 @@ def ingest(
     store = Store(spark, store_dir)
     export = with_load_order(read_export(spark, export_root, version, layout))
     load_export(store, export, config, strict)
-    store.keep_catalogues(export)
-    ranking = reports.ranked(score_scenes(store.read(), config), *SCORES)
+    ranking, _ = together(
+        spark,
+        lambda: reports.ranked(score_scenes(store.read(), config), *SCORES),
+        lambda: store.keep_catalogues(export),
+    )
     overview = reports.dataset_overview(ranking, config).first()
     log.info("scored %d scenes; mean DRS %s", overview.scene_count, overview.mean_drs)
     return IngestResult(ranking, overview.scene_count, overview.mean_drs)

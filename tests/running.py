@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from roadworthy.session import session_settings
+from roadworthy.sources import table
 from roadworthy.toolkit import joins, vocabulary
 
 
@@ -17,8 +18,8 @@ from roadworthy.toolkit import joins, vocabulary
 def large_scale_paths(spark: SparkSession, nothing_fits: bool = False) -> Iterator[None]:
     """Send tiny tables down the paths that huge ones take.
 
-    Nothing is broadcast unmeasured, sorts yield many blocks, common keys are salted and most names
-    get no bit. With ``nothing_fits``, no measured table is small enough to broadcast either.
+    Nothing is broadcast unmeasured, sorts yield many blocks, common keys are salted, most names
+    get no bit and patched tables are rewritten. With ``nothing_fits``, measuring doesn't help.
     """
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1" if nothing_fits else "0",
@@ -29,6 +30,7 @@ def large_scale_paths(spark: SparkSession, nothing_fits: bool = False) -> Iterat
         patch.setattr(joins, "ROWS_PER_SLICE", 5)
         patch.setattr(joins, "ESTIMATE_FRACTION", 1.0)
         patch.setattr(joins, "MAX_SALTED_KEYS", 3)
+        patch.setattr(table, "MIN_PATCHES", 1)
         patch.setattr(vocabulary, "MAX_NAMES", 3)
         yield
 

@@ -5,6 +5,11 @@ import json
 import pytest
 
 from roadworthy import cli
+from roadworthy.plans.runs_sql import FIRST_LOAD_AND_SCORE
+from roadworthy.schemas import FEEDS
+from roadworthy.sources.parquet import read_parquet
+from roadworthy.sources.store import Store
+from tests.compare import assert_matches_sql
 from tests.fleets import write_plain_export
 
 
@@ -28,6 +33,29 @@ def test_ingest_then_report_validate_and_query(spark, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "gaps")).first().missing_frames == 1
 
 
+def test_load_then_compact_and_rescore(spark, tmp_path, capsys):
+    write_plain_export(tmp_path / "v1")
+    store = str(tmp_path / "store")
+    for _ in range(2):
+        assert cli.main(["load", str(tmp_path), "v1", store]) == 0
+    assert cli.main(["compact", store]) == 0
+    assert capsys.readouterr().out.count("patch-v1-delivery-0") == 4
+
+    write_plain_export(tmp_path / "v2")
+    (tmp_path / "v2" / "scene.json").write_text('[{"token": "A", "nbr_samples": 1}]')
+    assert cli.main(["rescore", str(tmp_path), "v2", store]) == 0
+    assert "|A|changed|59.6|47.1|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_stream_into_a_new_store(spark, messy_dir, tmp_path):
+    export, store = read_parquet(spark, messy_dir), str(tmp_path / "store")
+    landing = str(tmp_path / "landing")
+    for feed in FEEDS:
+        export[feed].write.parquet(f"{landing}/{feed}")
+    assert cli.main(["stream", "readiness-scores", landing, messy_dir, store]) == 0
+    assert_matches_sql(Store(spark, store).scores().read(), FIRST_LOAD_AND_SCORE, messy_dir)
+
+
 def test_a_missing_export_is_an_error_message(spark, tmp_path, capsys):
     assert cli.main(["ingest", str(tmp_path), "v9", str(tmp_path / "store")]) == 1
     assert "the export lacks" in capsys.readouterr().err

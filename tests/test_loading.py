@@ -177,3 +177,12 @@ def test_a_mistyped_store_is_not_taken_for_an_empty_one(spark, store, messy_dir,
         Store.copy_of(spark, str(tmp_path / "stroe"))
     with pytest.raises(FileExistsError):
         Store.copy_of(spark, messy_dir, store.path)
+
+
+def test_a_plain_folder_can_be_loaded_into_but_is_then_no_original(spark, folder_with):
+    header = {"token": "A", "name": "new", "delivery": 1, "row_no": 1}
+    folder = folder_with(scenes=rows_of("token name", ("A", "old")), raw_scene=[header])
+    loads.load_export(Store(spark, folder), read_parquet(spark, folder), tables=["scenes"])
+    assert open_dataset(spark, folder).scenes.first().name == "new"
+    with pytest.raises(ValueError, match="out of date"):
+        Store.copy_of(spark, folder)
