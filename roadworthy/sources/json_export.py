@@ -13,7 +13,6 @@ layouts:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,8 @@ from roadworthy.sources.parquet import table_path
 from roadworthy.toolkit import files
 
 LAYOUTS = ("array", "lines")
-ROWS_PER_ARRAY = 50_000
+# An array is parsed whole, so a file is closed once it has reached this size.
+CHARACTERS_PER_ARRAY = 16_000_000
 
 
 def _path(root: str, version: str, table: str) -> str:
@@ -85,7 +85,7 @@ def write_export(export: Dataset, root: str, version: str, layout: str = "lines"
         if layout == "lines":
             export[table].write.json(_path(root, version, table))
         else:
-            _write_arrays(export[table], _path(root, version, table), ROWS_PER_ARRAY)
+            _write_arrays(export[table], _path(root, version, table), CHARACTERS_PER_ARRAY)
 
     concurrently(export.raw_scene.sparkSession, write, EXPORT)
 
@@ -98,16 +98,22 @@ def export_as_json(
     write_export(whole, root, version, layout)
 
 
-def _write_arrays(rows: DataFrame, path: str, rows_per_array: int) -> None:
+def _write_arrays(rows: DataFrame, path: str, characters_per_array: int) -> None:
     """Spark writes only JSON lines, so each task brackets its own, one array per file."""
 
+    def array_of(objects: list[str]) -> pa.RecordBatch:
+        return pa.record_batch({"value": ["[\n" + ",\n".join(objects) + "\n]"]})
+
     def bracket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        objects = (text for batch in batches for text in batch[0].to_pylist())
-        part = list(islice(objects, rows_per_array))
-        while True:
-            yield pa.record_batch({"value": ["[\n" + ",\n".join(part) + "\n]"]})
-            if not (part := list(islice(objects, rows_per_array))):
-                return
+        objects, size = [], 0
+        for batch in batches:
+            for text in batch[0].to_pylist():
+                if size >= characters_per_array:
+                    yield array_of(objects)
+                    objects, size = [], 0
+                objects.append(text)
+                size += len(text)
+        yield array_of(objects)
 
     arrays = rows.select(F.to_json(F.struct("*"))).mapInArrow(bracket, "value string")
     arrays.write.option("maxRecordsPerFile", 1).text(path)

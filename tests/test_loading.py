@@ -51,14 +51,16 @@ def deliveries_of(export, condition):
 
 @pytest.mark.parametrize("layout", json_export.LAYOUTS)
 def test_json_round_trip_with_detected_layout(spark, export, tmp_path, layout, monkeypatch):
-    monkeypatch.setattr(json_export, "ROWS_PER_ARRAY", 40)
+    monkeypatch.setattr(json_export, "CHARACTERS_PER_ARRAY", 5_000)
     json_export.write_export(export, str(tmp_path), "v1", layout)
     read_back = json_export.read_export(spark, str(tmp_path), "v1")
     for name in EXPORT:
         assert_same_rows(read_back[name], export[name].collect())
     if layout == "array":
         arrays = [json.loads(part.read_text()) for part in tmp_path.glob("v1/*/part-*")]
-        assert max(map(len, arrays)) == 40
+        assert all(isinstance(array, list) for array in arrays)
+        sizes = [len(part.read_text()) for part in tmp_path.glob("v1/sample_data.json/part-*")]
+        assert 5_000 <= max(sizes) < 5_500
 
 
 def test_an_export_without_load_order_is_loaded_in_file_order(spark, tmp_path):
