@@ -54,8 +54,9 @@ def with_computed(
 
     def compute(batch: pa.Array) -> pa.Array:
         parts = [pa.array([], struct)]
-        for texts in _pieces(batch, piece_bytes):
-            columns = [pa.array(values, field.type) for values, field in zip(kernel(texts), struct)]
+        for piece in pieces(batch, piece_bytes):
+            results = kernel(batch[piece].to_pylist())
+            columns = [pa.array(values, field.type) for values, field in zip(results, struct)]
             parts.append(pa.StructArray.from_arrays(columns, fields=list(struct)))
         return pa.concat_arrays(parts)
 
@@ -63,10 +64,11 @@ def with_computed(
     return with_fields(rows, F.arrow_udf(compute, result).asNondeterministic()(utf8(text)))
 
 
-def _pieces(texts: pa.Array, piece_bytes: int) -> Iterator[list[bytes]]:
+def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[slice]:
+    """Divide texts into runs of at most ``piece_bytes``, or of one longer text."""
     bounds = bounds_of(pc.binary_length(texts).to_numpy())
     start = 0
     while start < len(texts):
         end = max(start + 1, np.searchsorted(bounds, bounds[start] + piece_bytes, "right") - 1)
-        yield texts[start:end].to_pylist()
+        yield slice(start, end)
         start = end

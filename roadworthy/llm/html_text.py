@@ -50,6 +50,8 @@ _MARKUP = re.compile(
       | <[!?][^>]*(?:>|\Z)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
+# Eight digits are already beyond Unicode, and Python refuses to read thousands.
+_SPARE_DIGITS = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 
@@ -142,7 +144,7 @@ class _Stripper:
 
     def _add_text(self, text: str) -> None:
         if text and not self._open[-1].furniture:
-            self._parts.append(unescape(text))
+            self._parts.append(unescape(_SPARE_DIGITS.sub(r"&#\1", text)))
             if not self._open[-1].link:
                 self._length += sum(map(len, self._parts[-1].split()))
 
