@@ -3,19 +3,28 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadworthy.functions.shapes import constant_array
+from roadworthy.llm import stages
 from roadworthy.llm.decontamination import find_overlaps, is_contaminated, words_hit
+from roadworthy.llm.domains import with_posteriors
+from roadworthy.llm.embedding_dedup import near_duplicate_vectors
 from roadworthy.llm.html_text import extract_main_text
 from roadworthy.llm.licenses import BASE_NOTICES, scan_licenses
+from roadworthy.llm.mixing import fit_mixture, with_rates
 from roadworthy.llm.simhash import near_duplicate_groups
 from roadworthy.llm.tables import read_table
 from roadworthy.llm.token_counts import count_tokens, read_pieces
+from roadworthy.llm.toxicity import DEFAULT_THRESHOLD
+from roadworthy.llm.training import is_held_out
 from roadworthy.llm.url_filter import judge_urls
 from roadworthy.toolkit.frames import small_table
+from roadworthy.toolkit.scratch import checkpoint
 
 # Verdict, host and path of each URL rule.
 URL_RULES = [
@@ -28,6 +37,11 @@ URL_RULES = [
 TOKENIZER_FILE = "piece_bpe_32k.model"
 
 
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links to others of its label at a cosine of 0.98 or more, and its group."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats 13 words of a benchmark item, and of which items."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
@@ -61,6 +75,24 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, judged at the common threshold and at that of its language."""
+    judged = stages.judge_toxicity(spark, read_table(spark, folder, "documents"), folder)
+    report = _prediction_report(stages.TOXICITY_FOLD, DEFAULT_THRESHOLD)
+    return judged.select(*report, "threshold", "flagged")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good, and whether that is enough to keep it."""
+    judged = stages.judge_quality(spark, read_table(spark, folder, "documents"), folder)
+    return judged.select(*_prediction_report(stages.QUALITY_FOLD, stages.MIN_QUALITY))
+
+
+def _prediction_report(fold: tuple[int, int], threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return ["doc_id", is_held_out("doc_id", *fold).alias("held_out"), "score", predicted]
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint of 4-word shingles, and its group within 4 bits."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
@@ -80,6 +112,22 @@ def token_counts(spark: SparkSession, folder: str, model_file: str | None = None
     return counted.select("doc_id", "source", "n_pre_tokens", "n_tokens", "log_probability")
 
 
+def mixing_rates(
+    spark: SparkSession,
+    folder: str,
+    domain: str = "lang",
+    weights: Mapping[str, float] = stages.LANGUAGE_WEIGHTS,
+) -> DataFrame:
+    """Each document's membership of the domains, and its rate and copies in their mix."""
+    classifier = stages.learn_domains(spark, folder, domain, weights)
+    classified = with_posteriors(read_table(spark, folder, "documents"), classifier)
+    classified = checkpoint(classified.select("doc_id", "source", "n_words", "posteriors"))
+    names = constant_array(weights, "string")
+    return with_rates(classified, fit_mixture(classified, weights)).withColumn(
+        "posteriors", F.map_from_arrays(names, F.slice("posteriors", 1, len(weights)))
+    )
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page."""
     extracted = extract_main_text(read_table(spark, folder, "pages"))
