@@ -108,12 +108,18 @@ class ByteNetwork:
 
     @classmethod
     def fit(cls, sample: Sample, settings: TrainingSettings) -> ByteNetwork:
-        """Minimise the cross-entropy on a sample."""
-        network = cls.untrained(settings.seed)
+        """Minimise the cross-entropy on a sample.
+
+        Short texts excite few filters, just as monotonous ones do, and samples hold few of them.
+        So every step also shows excerpts of some good texts, which teaches that brevity is no fault.
+        """
+        network, random = cls.untrained(settings.seed), np.random.default_rng(settings.seed)
         optimiser = Adam(network.weights)
         for rows, learning_rate in sample.batches(settings):
-            texts = [sample.texts[row] for row in rows]
-            optimiser.step(network.gradients(texts, sample.labels[rows]), learning_rate)
+            texts, labels = [sample.texts[row] for row in rows], sample.labels[rows]
+            excerpts = [_excerpt(texts[good], random) for good in np.flatnonzero(labels)[::4]]
+            gradients = network.gradients(texts + excerpts, np.append(labels, [1] * len(excerpts)))
+            optimiser.step(gradients, learning_rate)
         network.weights["output_bias"] += sample.prior_log_odds
         return network
 
@@ -174,6 +180,12 @@ class ByteNetwork:
         return features, hidden, pooled, sigmoid(log_odds)
 
 
+def _excerpt(text: bytes, random: np.random.Generator) -> bytes:
+    """A random stretch of at most a chunk, more often short than long."""
+    start = random.integers(len(text) + 1)
+    return text[start : start + int(CHUNK * random.random() ** 2)]
+
+
 def _peaks_and_places(responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximum over the first axis and where it lies; much faster than ``argmax`` there."""
     peaks = responses.max(axis=0)
