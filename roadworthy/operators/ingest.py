@@ -7,7 +7,7 @@ because that sample or scene may come with a later delivery.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,7 @@ from roadworthy.functions.hits import is_confirmed, is_ghost
 from roadworthy.functions.numbers import total
 from roadworthy.schemas import FEEDS, FEED_OF, LOAD_ORDER, STORED
 from roadworthy.toolkit.frames import stack
-from roadworthy.toolkit.joins import lookup
+from roadworthy.toolkit.joins import fits_broadcast, lookup
 
 LOAD_COUNTS = (
     "rows_before",
@@ -84,14 +84,17 @@ def with_sensor(captures: DataFrame, lookups: Dataset) -> DataFrame:
 def with_category(annotations: DataFrame, lookups: Dataset) -> DataFrame:
     """Add ``category_name``, and flags for an ``unknown_instance`` or category."""
     objects = _follow(annotations, "instance_token", lookups.raw_instance, "unknown_instance")
-    categories = lookups.raw_category.withColumnRenamed("name", "category_name")
-    return _follow(objects, "category_token", categories, "unknown_category")
+    classed = _follow(objects, "category_token", lookups.raw_category, "unknown_category")
+    return classed.withColumnRenamed("name", "category_name")
 
 
 def _follow(rows: DataFrame, link: str, table: DataFrame, miss: str) -> DataFrame:
     """Add the columns of the row whose token ``link`` names, and set ``miss`` if there is none."""
     targets = table.withColumnRenamed("token", link).withColumn(miss, F.lit(False))
-    return lookup(rows, targets, [link], "left", measure=True).fillna({miss: True})
+    # The table itself is measured, so that a stream does it once and not in every batch.
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(targets), link, "left").fillna({miss: True})
+    return lookup(rows, targets, [link], "left").fillna({miss: True})
 
 
 def _first_reason(*flags: str) -> Column:
@@ -132,32 +135,37 @@ def require_clean(feeds: Iterable[Screened]) -> None:
 
 
 def account_for_load(
-    export: Dataset, feeds: Iterable[Screened], before: Dataset, after: Dataset
+    export: Dataset,
+    feeds: Iterable[Screened],
+    tokens_sent: Mapping[str, int],
+    before: Dataset,
+    after: Dataset,
 ) -> DataFrame:
     """Per table: what became of every raw row, and the table's size before and after.
 
-    Each figure is counted at its own source, so they can be checked against each other.
+    ``tokens_sent`` is what each merge counted. Those that did not make the table grow replaced a
+    row, so no token has to be joined again.
     """
-    return stack(
-        _account(each, export[each.feed], before[each.table], after[each.table]) for each in feeds
-    )
+    one = F.lit(1)
 
+    def account(feed: Screened) -> DataFrame:
+        is_capture = feed.table == "sensor_data"
+        skipped = (~F.col("is_key_frame").eqNullSafe(True)).cast("int") if is_capture else F.lit(0)
+        marks = [
+            before[feed.table].select(one.alias("rows_before")),
+            export[feed.feed].select(one.alias("raw_rows"), skipped.alias("skipped_rows")),
+            feed.rejected.select(one.alias("rejected_rows")),
+            after[feed.table].select(one.alias("rows_after")),
+        ]
+        inserted = F.col("rows_after") - F.col("rows_before")
+        return (
+            stack(marks)
+            .agg(*(total(name).alias(name) for mark in marks for name in mark.columns))
+            .withColumns({"inserted": inserted, "replaced": tokens_sent[feed.table] - inserted})
+            .select(F.lit(feed.table).alias("table_name"), *LOAD_COUNTS)
+        )
 
-def _account(feed: Screened, raw: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    one = F.lit(1)
-    skipped = ~F.col("is_key_frame").eqNullSafe(True) if feed.table == "sensor_data" else F.lit(0)
-    stored = before.select("token", one.alias("replaced"))
-    tokens = feed.accepted.select("token").distinct().join(stored, "token", "left")
-    marks = [
-        before.select(one.alias("rows_before")),
-        raw.select(one.alias("raw_rows"), skipped.cast("int").alias("skipped_rows")),
-        feed.rejected.select(one.alias("rejected_rows")),
-        tokens.select(F.col("replaced").isNull().cast("int").alias("inserted"), "replaced"),
-        after.select(one.alias("rows_after")),
-    ]
-    return stack(marks).agg(
-        F.lit(feed.table).alias("table_name"), *(total(name).alias(name) for name in LOAD_COUNTS)
-    )
+    return stack(map(account, feeds))
 
 
 def control_totals(tables: Dataset) -> DataFrame:

@@ -5,29 +5,40 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadworthy.schemas import LOAD_ORDER
+from roadworthy.functions.shapes import as_rows
+from roadworthy.schemas import LOAD_ORDER, parent_keys
 from roadworthy.toolkit.frames import stack
 from roadworthy.toolkit.joins import (
-    broadcast_if_it_fits,
+    broadcast_bytes,
+    broadcast_limit,
     estimated_bytes,
     fits_broadcast,
     is_small,
+    matching,
     prefilter,
 )
-from roadworthy.toolkit.scratch import checkpoint
+from roadworthy.toolkit.scratch import Scratch, checkpoint
 
+# Whether the contested tokens of a huge load can fit a broadcast is tried on one in so many.
+TRIAL_SHARE = 1_000
 
-def newest(rows: DataFrame) -> DataFrame:
-    """Keep, per token, the row that is last in load order.
+
+def _version(rows: DataFrame) -> Column:
+    """A row without its token, as a struct that sorts by load order."""
+    values = [name for name in rows.columns if name not in ("token", *LOAD_ORDER)]
+    return F.struct(*LOAD_ORDER, *values)
+
+
+def newest(rows: DataFrame, *per: str) -> DataFrame:
+    """Keep, per token and further columns, the row that is last in load order.
 
     This is an aggregate, so a token that was re-sent endlessly is reduced before the shuffle.
     """
-    values = [name for name in rows.columns if name not in ("token", *LOAD_ORDER)]
-    last = F.max(F.struct(*LOAD_ORDER, *values)).alias("_last")
-    return rows.groupBy("token").agg(last).select("token", "_last.*").select(*rows.columns)
+    last = F.max(_version(rows)).alias("_last")
+    return rows.groupBy("token", *per).agg(last).select("token", "_last.*").select(*rows.columns)
 
 
 class Overlap(NamedTuple):
@@ -37,11 +48,13 @@ class Overlap(NamedTuple):
         fresh: Rows whose token is neither stored nor sent a second time.
         contested: All other rows.
         tokens: Distinct accepted tokens, among them all that occur more than once.
+        fits: Whether those tokens fit in a broadcast.
     """
 
     fresh: DataFrame
     contested: DataFrame
     tokens: DataFrame
+    fits: bool
 
 
 def find_overlap(stored: DataFrame, accepted: DataFrame) -> Overlap:
@@ -51,48 +64,103 @@ def find_overlap(stored: DataFrame, accepted: DataFrame) -> Overlap:
     without a shuffle, which also keeps the records of a sample next to each other. If they do not
     fit, or the batch is small anyway, no row is set apart as fresh.
     """
-    none = accepted.where(F.lit(False))
     held, sent = stored.select("token"), accepted.select("token")
-    if is_small(accepted):
-        return Overlap(none, accepted, sent.distinct())
+    undivided = Overlap(accepted.where(F.lit(False)), accepted, sent.distinct(), is_small(accepted))
+    if undivided.fits or not _contested_may_fit(held, sent):
+        return undivided
 
     if estimated_bytes(held) > 10 * estimated_bytes(sent):
         held = prefilter(held, sent)
-    repeated = held.union(sent).groupBy("token").count().where(F.col("count") > 1)
-    tokens = checkpoint(repeated.select("token"))
+    tokens = checkpoint(_repeated(held.union(sent)))
     if not fits_broadcast(tokens):
-        return Overlap(none, accepted, tokens)
+        return undivided._replace(tokens=tokens)
     tokens = F.broadcast(tokens)
     fresh, contested = (accepted.join(tokens, "token", how) for how in ("left_anti", "left_semi"))
-    return Overlap(fresh, contested, tokens)
+    return Overlap(fresh, contested, tokens, True)
+
+
+def _repeated(tokens: DataFrame) -> DataFrame:
+    return tokens.groupBy("token").count().where(F.col("count") > 1).select("token")
+
+
+def _contested_may_fit(held: DataFrame, sent: DataFrame) -> bool:
+    """A cheap guess, which spares a hopeless load the shuffle of all tokens."""
+    limit = broadcast_limit(sent.sparkSession)
+    if limit < 0 or estimated_bytes(sent) <= limit:
+        return limit >= 0
+    trial = held.union(sent).where(F.xxhash64("token") % TRIAL_SHARE == 0)
+    return broadcast_bytes(_repeated(trial)) * TRIAL_SHARE <= limit
 
 
 def upsert(stored: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The stored rows after the newest accepted row of each token replaced or joined them."""
+    """All rows after the newest accepted one of each token has replaced or joined the stored ones.
+
+    Both sides carry their load order, and ``was_sent`` is added to tell where a row came from. The
+    stored rows are not shuffled if the contested tokens fit a broadcast, and otherwise once.
+    """
     overlap = find_overlap(stored, accepted)
-    kept = stored.join(overlap.tokens, "token", "left_anti")
-    return stack([kept, overlap.fresh, newest(overlap.contested)]).select(*stored.columns)
+    stored = stored.withColumn("was_sent", F.lit(False))
+    if overlap.fits:
+        sent = stack([overlap.fresh, newest(overlap.contested)]).withColumn("was_sent", F.lit(True))
+        return stack([stored.join(overlap.tokens, "token", "left_anti"), sent])
+    return (
+        stack([stored, accepted.withColumn("was_sent", F.lit(True))])
+        .groupBy("token")
+        .agg(F.max(F.struct("was_sent", _version(accepted).alias("row"))).alias("last"))
+        .select("token", "last.row.*", "last.was_sent")
+        .select(*stored.columns)
+        .sortWithinPartitions(*parent_keys(stored.columns), "token")
+    )
 
 
-def advances(current: DataFrame, overlap: Overlap) -> DataFrame:
-    """The newest contested row of each token, unless ``current`` has one that is as new.
+def changes(
+    stored: DataFrame, accepted: DataFrame, scratch: Scratch, only_newer: bool = False
+) -> DataFrame:
+    """The rows that an upsert adds, and those that are ``withdrawn`` for them.
 
-    Both sides carry their load order; a current row without one is older than any other.
+    The stored table is scanned once, for the rows whose tokens were sent; all else works on what
+    arrived. With ``only_newer``, a row must be later in load order than the one that it replaces,
+    and a stored row without a load order is the oldest.
     """
-    order = F.struct(*LOAD_ORDER)
-    held = (
-        current.where(F.col("delivery").isNotNull())
-        .join(overlap.tokens, "token", "left_semi")
-        .select(F.col("token").alias("_held_token"), order.alias("_held_order"))
+    held = _held(stored, accepted, scratch)
+    overlap = find_overlap(held, accepted)
+    version, old, new = _version(accepted), F.col("old"), F.col("new")
+    old_order, new_order = (F.array(*(row[name] for name in LOAD_ORDER)) for row in (old, new))
+    rivals = [held.withColumn("old", version), overlap.contested.withColumn("new", version)]
+    exchanged = (
+        stack(rivals)
+        .groupBy("token")
+        .agg(F.max(old).alias("old"), F.max(new).alias("new"))
+        .where(new_order > old_order if only_newer else ~new.eqNullSafe(old))
+        .select("token", as_rows([dict(row=new, withdrawn=False), dict(row=old, withdrawn=True)]))
+        .dropna(subset="row")
+        .select("token", "row.*", "withdrawn")
+    )
+    return stack([overlap.fresh.withColumn("withdrawn", F.lit(False)), exchanged])
+
+
+def by_delivery(stored: DataFrame, accepted: DataFrame, scratch: Scratch) -> DataFrame:
+    """The newest row of each token in each delivery, and whether it ``replaces`` an earlier one."""
+    held = _held(stored.select("token"), accepted, scratch)
+    overlap = find_overlap(held, accepted)
+    earlier = Window.partitionBy("token").orderBy(F.asc_nulls_first("delivery"))
+    contested = (
+        stack([held, newest(overlap.contested, "delivery")])
+        .withColumn("replaces", F.row_number().over(earlier) > 1)
+        .dropna(subset="delivery")
     )
-    stale = (F.col("token") == F.col("_held_token")) & (order <= F.col("_held_order"))
-    return newest(overlap.contested).join(held, stale, "left_anti")
+    return stack([overlap.fresh.withColumn("replaces", F.lit(False)), contested])
 
 
 def replaced(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     """The stored rows that an upsert of the accepted rows replaces."""
-    tokens = broadcast_if_it_fits(accepted.select("token").distinct())
-    return stored.join(tokens, "token", "left_semi")
+    return matching(stored, accepted.select("token"))
+
+
+def _held(stored: DataFrame, accepted: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``replaced`` rows, staged if ``find_overlap`` is going to read them as well."""
+    held = replaced(stored, accepted)
+    return held if is_small(accepted) else scratch.stage(held)
 
 
 def fold_into(

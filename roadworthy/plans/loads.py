@@ -9,24 +9,31 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
+from hashlib import sha256
+from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadworthy.config import DEFAULT, ScoringConfig
 from roadworthy.dataset import Dataset
-from roadworthy.operators import history, ingest
+from roadworthy.operators import history, ingest, merge
 from roadworthy.operators.ingest import Screened
-from roadworthy.operators.merge import newest, upsert
-from roadworthy.schemas import FEED_OF, STORED
+from roadworthy.schemas import STORED
 from roadworthy.session import concurrently, together
 from roadworthy.sources.parquet import read_parquet
 from roadworthy.sources.store import Store, open_dataset
+from roadworthy.sources.table import REWRITE_SHARE, Table
 from roadworthy.toolkit.frames import stack
-from roadworthy.toolkit.scratch import Scratch, checkpoint, scratch_space
+from roadworthy.toolkit.joins import estimated_bytes
+from roadworthy.toolkit.scratch import Scratch, checkpoint, new_folder, scratch_space
 
 log = logging.getLogger(__name__)
 
+# Loading delivery by delivery takes a write for each, so it refuses more than this.
+MAX_DELIVERIES = 10_000
+
 
 class LoadStopped(Exception):
     """A load was told to stop. Running it again completes it."""
@@ -43,18 +50,32 @@ def stage_feeds(
     return concurrently(scratch.spark, stage, tables)
 
 
-def apply_feeds(store: Store, feeds: list[Screened]) -> None:
-    """Quarantine the rejected rows, and rewrite each table with the accepted ones merged in."""
+def apply_feeds(
+    store: Store, feeds: list[Screened], scratch: Scratch, patch_label: str | None = None
+) -> dict[str, int]:
+    """Quarantine the rejected rows, merge the others in, and count each table's distinct tokens.
 
-    def set_aside(feed: Screened) -> None:
-        store.quarantine.add(feed.feed, feed.rejected)
+    A table that gets no row is not written. One that gets few beside its size is patched, as all
+    are if a ``patch_label`` is given. Any other is rewritten.
+    """
 
-    def merge(feed: Screened) -> None:
+    def merge_in(feed: Screened) -> int:
         table = store.table(feed.table)
-        table.create()
-        table.replace(upsert(table.read(), feed.accepted))
-
-    together(store.spark, *(partial(step, feed) for feed in feeds for step in (merge, set_aside)))
+        if feed.accepted.isEmpty():
+            table.create()
+            return 0
+        stored = table.read()
+        if patch_label or estimated_bytes(feed.rows) < REWRITE_SHARE * estimated_bytes(stored):
+            table.exchange(patch_label, merge.changes(stored, feed.accepted, scratch))
+            table.settle()
+            return feed.accepted.select("token").distinct().count()
+        sent = Observation()
+        table.replace(merge.upsert(stored, feed.accepted).observe(sent, F.count_if("was_sent")))
+        return sum(sent.get.values())
+
+    merges = [partial(merge_in, feed) for feed in feeds]
+    rejections = [partial(store.quarantine.add, feed.feed, feed.rejected) for feed in feeds]
+    return dict(zip((feed.table for feed in feeds), together(store.spark, *merges, *rejections)))
 
 
 def load_export(
@@ -71,7 +92,23 @@ def load_export(
     if strict:
         ingest.require_clean(ingest.screen_feed(table, export, config) for table in tables)
     with scratch_space(store.spark) as scratch:
-        apply_feeds(store, stage_feeds(export, scratch, config, tables))
+        apply_feeds(store, stage_feeds(export, scratch, config, tables), scratch)
+
+
+class Deliveries(NamedTuple):
+    """The deliveries that a run loaded, and those that it skipped as being loaded already."""
+
+    loaded: list[int]
+    skipped: list[int]
+
+
+class _Backlog(NamedTuple):
+    """One table's labels of all deliveries, those still ``pending``, and their rows."""
+
+    table: Table
+    labels: dict[int, str]
+    pending: list[int]
+    rows: DataFrame | None
 
 
 def load_deliveries(
@@ -80,46 +117,72 @@ def load_deliveries(
     name: str,
     config: ScoringConfig = DEFAULT,
     should_stop: Callable[[int, str], bool] = lambda delivery, table: False,
-) -> None:
+) -> Deliveries:
     """Load delivery after delivery, writing only the changes, and skip what is loaded already.
 
-    Progress is recorded in the same write as the rows, under the ``name`` of this export. A run
-    that dies at any point is completed by running it again under that name.
+    Progress is recorded in the same write as the rows, under the ``name`` of this export and a
+    fingerprint of its content so far. A run that dies at any point is completed by running it
+    again. If the export has changed, or another load came between, all of it is loaded anew.
 
     ``should_stop`` is asked before each delivery of each table, for instance to keep to a
     maintenance window. If it agrees, the writes under way finish and ``LoadStopped`` is raised.
     """
-    store.create()
-    tables = {table: store.table(table) for table in STORED}
-    labels = {number: f"{name}-delivery-{number}" for number in history.list_deliveries(export)}
-    pending = [n for n, label in labels.items() if not all(t.has(label) for t in tables.values())]
-    if not pending:
-        return
-
+    # A table takes each label only once, but content that it once had may have to be loaded again.
+    run = uuid4().hex[:8]
     with scratch_space(store.spark) as scratch:
 
-        def prepare(table: str) -> Screened:
-            rows = export[FEED_OF[table]].where(F.col("delivery").isin(pending))
-            checked = ingest.screen(table, rows, export, config).rows
-            feed = Screened(table, scratch.stage(checked, "delivery"))
-            store.quarantine.add(feed.feed, feed.rejected)
-            return feed
-
-        def write(delivery: int, feed: Screened) -> None:
-            if should_stop(delivery, feed.table):
-                raise LoadStopped(f"stopped before delivery {delivery} of {feed.table}")
-            rows = feed.accepted.where(F.col("delivery") == delivery)
-            tables[feed.table].patch(labels[delivery], upsert=newest(rows))
+        def plan(feed: Screened) -> _Backlog:
+            table, labels = store.table(feed.table), _delivery_labels(feed.accepted, name)
+            progress = {label: done for done, label in enumerate(labels.values(), start=1)}
+            reached = (table.latest_label() or "").rpartition(".")[0]
+            pending = list(labels)[progress.get(reached, 0) :]
+            if not pending:
+                return _Backlog(table, labels, pending, None)
+            rows = feed.accepted.where(F.col("delivery") >= pending[0])
+            rows = scratch.stage(merge.by_delivery(table.read(), rows, scratch), "delivery")
+            return _Backlog(table, labels, pending, rows)
+
+        def write(delivery: int, table_name: str) -> None:
+            if should_stop(delivery, table_name):
+                raise LoadStopped(f"stopped before delivery {delivery} of {table_name}")
+            table, labels, pending, rows = backlogs[table_name]
+            if delivery in pending:
+                rows = rows.where(F.col("delivery") == delivery)
+                corrections, additions = rows.where("replaces"), rows.where("NOT replaces")
+                table.patch(f"{labels[delivery]}.{run}", upsert=corrections, insert=additions)
 
-        feeds = concurrently(store.spark, prepare, STORED)
-        for delivery in pending:
-            concurrently(store.spark, partial(write, delivery), feeds)
+        feeds = stage_feeds(export, scratch, config)
+        store.create()
+        plans = [partial(plan, feed) for feed in feeds]
+        rejections = [partial(store.quarantine.add, feed.feed, feed.rejected) for feed in feeds]
+        backlogs = dict(zip(STORED, together(store.spark, *plans, *rejections)))
+        loaded = sorted({number for backlog in backlogs.values() for number in backlog.pending})
+        for delivery in loaded:
+            concurrently(store.spark, partial(write, delivery), STORED)
+
+    concurrently(store.spark, lambda backlog: backlog.table.settle(), backlogs.values())
+    offered = {number for backlog in backlogs.values() for number in backlog.labels}
+    return Deliveries(loaded, sorted(offered.difference(loaded)))
+
+
+def _delivery_labels(accepted: DataFrame, name: str) -> dict[int, str]:
+    """For the ascending deliveries, labels that change with any row up to and including each."""
+    digest = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28)")
+    contents = accepted.groupBy("delivery").agg(F.count("*"), F.sum(digest))
+    contents = contents.orderBy("delivery").take(MAX_DELIVERIES + 1)
+    if len(contents) > MAX_DELIVERIES:
+        raise ValueError(f"more than {MAX_DELIVERIES} deliveries; load them all at once instead")
+    labels, so_far = {}, sha256()
+    for delivery, *content in contents:
+        so_far.update(repr(content).encode())
+        labels[delivery] = f"{name}-delivery-{delivery}-{so_far.hexdigest()[:16]}"
+    return labels
 
 
 def _upsert(spark: SparkSession, data_dir: str, table: str, config: ScoringConfig) -> DataFrame:
     store = Store.copy_of(spark, data_dir)
     load_export(store, read_parquet(spark, data_dir), config, tables=[table])
-    return store.table(table).read()
+    return store.rows(table)
 
 
 def upsert_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,9 +207,15 @@ def upsert_annotations(
     return _upsert(spark, data_dir, "annotations", config)
 
 
-def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create whichever stored tables are absent, and count the rows that each table has kept."""
-    store = Store.copy_of(spark, data_dir)
+def create_tables(spark: SparkSession, data_dir: str, in_place: bool = False) -> DataFrame:
+    """Create whichever stored tables are absent, and count the rows that each table has kept.
+
+    The folder may have none of them, or not exist. Unless ``in_place``, a copy is completed.
+    """
+    store = Store(spark, data_dir)
+    if not in_place:
+        copy = new_folder(spark, "store")
+        store = Store.copy_of(spark, data_dir, copy) if store.exists() else Store(spark, copy)
     store.create()
     tables = store.read()
     return stack(
@@ -188,8 +257,8 @@ def load_store(
     before = store.read()
     with scratch_space(spark) as scratch:
         feeds = stage_feeds(export, scratch, config)
-        apply_feeds(store, feeds)
-        return checkpoint(ingest.account_for_load(export, feeds, before, store.read()))
+        tokens_sent = apply_feeds(store, feeds, scratch)
+        return checkpoint(ingest.account_for_load(export, feeds, tokens_sent, before, store.read()))
 
 
 def resume_interrupted_load(
@@ -201,7 +270,7 @@ def resume_interrupted_load(
     """
     export = read_parquet(spark, data_dir)
     location = Store.copy_of(spark, data_dir).path
-    stop_at = (max(history.list_deliveries(export), default=None), "sensor_data")
+    stop_at = (history.deliveries_in(export).agg(F.max("delivery")).first()[0], "sensor_data")
     try:
         load_deliveries(Store(spark, location), export, "drill", config, lambda *at: at == stop_at)
     except LoadStopped as stop:

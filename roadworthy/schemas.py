@@ -115,3 +115,8 @@ FEED_OF = {
 
 # Scene headers may also report how a model trial on the scene went. Loads do not store that.
 TRIAL_REPORTS = schema_of(schema_of(token=STRING, outcome=DOUBLE), LOAD_ORDER_SCHEMA)
+
+
+def parent_keys(columns: list[str]) -> list[str]:
+    """The columns by which a stored table's rows belong together."""
+    return [name for name in ("scene_token", "sample_token") if name in columns]

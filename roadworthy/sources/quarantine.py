@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roadworthy.schemas import FEEDS, LOAD_ORDER, STRING, schema_of
 from roadworthy.sources.table import Table
 from roadworthy.toolkit.frames import stack
+from roadworthy.toolkit.joins import prefilter
 
 
 class Quarantine:
@@ -26,7 +27,7 @@ class Quarantine:
         """Keep rejected rows of a feed, except those that an earlier load has put here."""
         table = self._tables[feed]
         if table.exists():
-            known = table.read().distinct()
+            known = prefilter(table.read(), rejected.select(*LOAD_ORDER)).distinct()
             same = [rejected[name].eqNullSafe(known[name]) for name in known.columns]
             rejected = rejected.join(known, same, "left_anti")
         table.patch(insert=rejected)

@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadworthy.config import ScoringConfig
 from roadworthy.dataset import Dataset
-from roadworthy.schemas import CATALOGUES, LOAD_ORDER_SCHEMA, SCORE_TABLE, STORED, TABLES, schema_of
+from roadworthy.schemas import (
+    CATALOGUES,
+    LOAD_ORDER_SCHEMA,
+    SCORE_TABLE,
+    STORED,
+    TABLES,
+    parent_keys,
+    schema_of,
+)
 from roadworthy.session import concurrently
 from roadworthy.sources.parquet import table_path
 from roadworthy.sources.quarantine import Quarantine
@@ -38,9 +48,7 @@ class Store:
         The copy shares the original's files until a table is rewritten, so making it costs
         nothing, and the original is never changed. Without ``path`` it goes to the shared folder.
         """
-        path = path or new_folder(spark, "store")
-        if files.list_names(spark, path):
-            raise FileExistsError(f"cannot start a store in {path}: the folder is not empty")
+        path = _vacant(spark, path)
         if not any(files.exists(spark, table_path(folder, name)) for name in STORED):
             raise FileNotFoundError(f"{folder} holds none of the stored tables")
         if any(files.exists(spark, f"{folder}/{name}") for name in STORED):
@@ -48,17 +56,38 @@ class Store:
         files.write_note(spark, f"{path}/{_ORIGIN_NOTE}", files.absolute(spark, folder))
         return cls(spark, path)
 
-    def table(self, name: str, with_load_order: bool = False) -> Table:
-        """A table by name.
+    @classmethod
+    def holding(cls, tables: Dataset, path: str | None = None) -> Store:
+        """Write four tables as a new store. Without ``path`` it goes to the shared folder."""
+        spark = tables.scenes.sparkSession
+        store = cls(spark, _vacant(spark, path))
+        unordered = {field.name: F.lit(None).cast(field.dataType) for field in LOAD_ORDER_SCHEMA}
+
+        def write(name: str) -> None:
+            store.table(name).replace(tables[name].withColumns(unordered))
+
+        concurrently(spark, write, STORED)
+        return store
+
+    def exists(self) -> bool:
+        """Whether any of the four tables has been created."""
+        return any(self.table(name).exists() for name in STORED)
 
-        Streams, whose rows can arrive in any order, also keep each row's load order. It is null
-        for rows that a batch load wrote.
+    def table(self, name: str) -> Table:
+        """A table by name, for writing.
+
+        The stored tables keep each row's load order, whoever writes it, so that a stream can tell
+        a late old version apart. It is null for the rows that the store started with.
         """
-        schema = schema_of(TABLES[name], LOAD_ORDER_SCHEMA) if with_load_order else TABLES[name]
+        schema = schema_of(TABLES[name], LOAD_ORDER_SCHEMA) if name in STORED else TABLES[name]
         original = table_path(self._origin, name)
         base = original if files.exists(self.spark, original) else None
         return Table(self.spark, f"{self.path}/{name}", schema, base=base)
 
+    def rows(self, name: str) -> DataFrame:
+        """A table's rows as they are now, in its declared columns."""
+        return self.table(name).read().select(*TABLES[name].names)
+
     def scores(self) -> Table:
         """The score table that incremental loads and streams keep up to date."""
         return Table(self.spark, f"{self.path}/scores", SCORE_TABLE, key=["scene_token"])
@@ -68,24 +97,21 @@ class Store:
 
         Scores written under it can later be recognised as current or as out of date.
         """
-        latest = (self.table(name).versions(before)[-1:] for name in STORED)
-        writes = [[version.number for version in last] for last in latest]
+        latest = (self.table(name).last_change(before) for name in STORED)
+        writes = [last.number if last else 0 for last in latest]
         return f"state-{sha256(repr((writes, config)).encode()).hexdigest()[:16]}"
 
     def create(self) -> None:
         """Create the tables that are absent. Existing ones keep their rows."""
         concurrently(self.spark, lambda name: self.table(name).create(), STORED)
 
-    def keep_catalogues(self, export: Dataset) -> None:
+    def keep_catalogues(self, export: Dataset, names: Sequence[str] = CATALOGUES) -> None:
         """Remember an export's sensors and categories, against which some audits check names."""
-        concurrently(
-            self.spark, lambda name: self.table(name).patch(upsert=export[name]), CATALOGUES
-        )
+        concurrently(self.spark, lambda name: self.table(name).patch(upsert=export[name]), names)
 
     def read(self) -> Dataset:
         """The four tables as they are now. Later writes don't show in them."""
-        tables = concurrently(self.spark, lambda name: self.table(name).read(), STORED)
-        return Dataset.of(**dict(zip(STORED, tables)))
+        return Dataset.of(**dict(zip(STORED, concurrently(self.spark, self.rows, STORED))))
 
     def compact(self) -> list[str]:
         """Rewrite the tables with related rows side by side, and list the folders now unused.
@@ -95,22 +121,27 @@ class Store:
         """
 
         def rewrite(name: str) -> list[str]:
-            table = self.table(name, with_load_order=True)
-            parents = [key for key in ("scene_token", "sample_token") if key in table.schema.names]
-            table.replace(table.read().orderBy(*parents, "token"))
+            table = self.table(name)
+            table.rewrite(*parent_keys(table.schema.names), "token")
             return table.superseded()
 
         return [path for paths in concurrently(self.spark, rewrite, STORED) for path in paths]
 
 
+def _vacant(spark: SparkSession, path: str | None) -> str:
+    path = path or new_folder(spark, "store")
+    if files.list_names(spark, path):
+        raise FileExistsError(f"cannot start a store in {path}: the folder is not empty")
+    return path
+
+
 def open_dataset(spark: SparkSession, folder: str) -> Dataset:
     """Open a folder for reading: a store, plain ``<table>.parquet`` entries, or both."""
     store = Store(spark, folder)
 
     def open_table(name: str) -> DataFrame:
-        table = store.table(name)
-        if not table.exists():
+        if not store.table(name).exists():
             raise FileNotFoundError(f"there is no table {name} in {folder}")
-        return table.read()
+        return store.rows(name)
 
     return Dataset(open_table)

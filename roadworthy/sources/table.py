@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from roadworthy.schemas import INT, STRING, schema_of
 from roadworthy.toolkit import files
 from roadworthy.toolkit.frames import small_table, stack
-from roadworthy.toolkit.joins import broadcast_if_it_fits, estimated_bytes
+from roadworthy.toolkit.joins import broadcast_if_it_fits, estimated_bytes, fits_broadcast
 
 # Patches slow reading down, so a table is rewritten once they amount to a share of its size. That
 # keeps the cost of rewriting in proportion to what arrives, however large the table is.
@@ -44,9 +44,14 @@ class Version(NamedTuple):
     label: str | None
     path: str
 
+    @property
+    def is_rewrite(self) -> bool:
+        """Whether the write only laid out anew the rows that were there."""
+        return self.kind == "full" and (self.label or "").startswith("rewrite-")
+
 
 class Changes(NamedTuple):
-    """The rows that a patch brought in, and the rows that it removed or replaced."""
+    """The rows that an exchange brought in, and the rows that they replaced."""
 
     added: DataFrame
     withdrawn: DataFrame
@@ -96,9 +101,14 @@ class Table:
         """Whether a write with this label was completed."""
         return any(version.label == label for version in self.versions())
 
+    def last_change(self, before: str | None = None) -> Version | None:
+        """The last of the ``versions`` that is no mere rewrite, if there is one."""
+        return next((last for last in reversed(self.versions(before)) if not last.is_rewrite), None)
+
     def latest_label(self) -> str | None:
-        """The label of the last completed write, if there is one and it has one."""
-        return next((version.label for version in reversed(self.versions())), None)
+        """The label of the ``last_change``, if there is one and it has one."""
+        last = self.last_change()
+        return last.label if last else None
 
     def read(self, before: str | None = None) -> DataFrame:
         """The rows now, or just before the write labelled ``before``. Later writes don't show."""
@@ -108,19 +118,18 @@ class Table:
 
         rows = self._scan(full + patches, self._patch_schema).where(_is_row())
         if self.key and (upper_layers := (full + patches)[1:]):
-            ousting = self._ousting(upper_layers)
+            ousting = broadcast_if_it_fits(self._ousting(upper_layers))
+            same_key = [rows[name].eqNullSafe(ousting[name]) for name in self.key]
             is_later = ousting["_version"] > F.coalesce(rows["_version"], F.lit(0))
-            rows = rows.join(ousting, [*self._same_key(rows, ousting), is_later], "left_anti")
+            rows = rows.join(ousting, [*same_key, is_later], "left_anti")
         return rows.select(*self.schema.names)
 
     def changes(self, label: str) -> Changes:
-        """What the patch with this label did to the table."""
+        """What the ``exchange`` with this label did, if there was one. Only its patch is read."""
         patch = [version.path for version in self.versions() if version.label == label]
-        before, ousting = self.read(before=label), self._ousting(patch)
-        return Changes(
-            self._scan(patch, self._patch_schema).where(_is_row()).select(*self.schema.names),
-            before.join(ousting, self._same_key(before, ousting), "left_semi"),
-        )
+        rows = self._scan(patch, self._patch_schema)
+        added, withdrawn = rows.where(_is_row()), rows.where(~_is_row())
+        return Changes(added.select(*self.schema.names), withdrawn.select(*self.schema.names))
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
@@ -143,8 +152,6 @@ class Table:
 
         Rows whose key is known to be free belong in ``insert``, which costs readers nothing.
         """
-        if self._is_due_for_rewrite():
-            self.replace(self.read())
         actions = {"remove": remove, "upsert": upsert, "insert": insert}
         parts = [
             rows.select(*(self.key if action == "remove" else self.schema.names))
@@ -152,7 +159,23 @@ class Table:
             for action, rows in actions.items()
             if rows is not None
         ]
-        self._write(stack(parts), "patch", label)
+        self._write_patch(stack(parts), label)
+
+    def exchange(self, label: str | None, rows: DataFrame) -> None:
+        """Take out the rows that are marked ``withdrawn``, keeping them whole, and add the rest."""
+        action = F.when(F.col("withdrawn"), "remove").otherwise("insert")
+        self._write_patch(rows.select(*self.schema.names, action.alias("_action")), label)
+
+    def rewrite(self, *order: str) -> None:
+        """Fold the patches into one full version, optionally sorted. No row changes."""
+        rows = self.read().orderBy(*order) if order else self.read()
+        self.replace(rows, f"rewrite-{self._next_number()}")
+
+    def settle(self) -> None:
+        """Rewrite the table if so many rows were replaced that every read would shuffle it."""
+        full, patches = self._layers(self.versions())
+        if (upper_layers := (full + patches)[1:]) and not fits_broadcast(self._ousting(upper_layers)):
+            self.rewrite()
 
     def superseded(self) -> list[str]:
         """The folders that ``read`` no longer needs. Removing them is left to the operator."""
@@ -169,16 +192,18 @@ class Table:
     def _ousting(self, patches: list[str]) -> DataFrame:
         """The keys whose earlier rows the patches remove or replace, each with its ``_version``."""
         changes = self._scan(patches, self._patch_schema).where(F.col("_action") != "insert")
-        return broadcast_if_it_fits(changes.select(*self.key, "_version"))
+        return changes.select(*self.key, "_version")
 
-    def _same_key(self, left: DataFrame, right: DataFrame) -> list[Column]:
-        return [left[name].eqNullSafe(right[name]) for name in self.key]
+    def _write_patch(self, rows: DataFrame, label: str | None) -> None:
+        if self._is_due_for_rewrite():
+            self.rewrite()
+        self._write(rows, "patch", label)
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
         """Write the next version, unless the label shows that this work is done already."""
         if label is not None and self.has(label):
             return
-        number = max((attempt.number for attempt in self._attempts()), default=0) + 1
+        number = self._next_number()
         name = f"{number:08d}-{kind}" if label is None else f"{number:08d}-{kind}-{label}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, '.', '_' and '-': {label!r}")
@@ -187,6 +212,9 @@ class Table:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{name}")
 
+    def _next_number(self) -> int:
+        return max((attempt.number for attempt in self._attempts()), default=0) + 1
+
     def _attempts(self) -> list[Version]:
         names = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path))
         return [Version(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in names if m]

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +21,15 @@ MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 MAX_BROADCAST_HEAP_SHARE = 1 / 32
 # What a row of a broadcast hash table costs on top of its values.
 BROADCAST_BYTES_PER_ROW = 64
+BLOOM_BITS_PER_KEY = 3
 
 ROWS_PER_SLICE = 250_000
 ESTIMATE_FRACTION = 0.001
 MAX_SALTED_KEYS = 1_000
 
+# A DataFrame's files are fixed when it is opened, so each is measured only once.
+_measured_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size estimate, which costs no job."""
@@ -54,8 +60,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     if is_small(rows):
         return True
     limit = broadcast_limit(rows.sparkSession)
-    row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + BROADCAST_BYTES_PER_ROW
-    return limit >= 0 and rows.agg(total(row_bytes)).first()[0] <= limit
+    return limit >= 0 and broadcast_bytes(rows) <= limit
+
+
+def broadcast_bytes(rows: DataFrame) -> int:
+    """What flat rows would take up as a broadcast."""
+    if rows not in _measured_bytes:
+        row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + BROADCAST_BYTES_PER_ROW
+        _measured_bytes[rows] = rows.agg(total(row_bytes)).first()[0]
+    return _measured_bytes[rows]
 
 
 def broadcast_if_it_fits(keys: DataFrame) -> DataFrame:
@@ -64,8 +77,30 @@ def broadcast_if_it_fits(keys: DataFrame) -> DataFrame:
 
 
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Ahead of a join on these keys, drop the rows that cannot match, if that needs no shuffle."""
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+    """Ahead of a join on these keys, drop rows that cannot match, without shuffling any.
+
+    Keys that don't fit a broadcast are hashed into a Bloom filter that does, held as a table of
+    64-bit words. It is sharp for some ten times as many keys and grows vaguer beyond.
+    """
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    words = int(broadcast_limit(rows.sparkSession) // BROADCAST_BYTES_PER_ROW)
+    if words < 1:
+        return rows
+    digest = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(digest, 6 * BLOOM_BITS_PER_KEY), F.lit(words))
+    places = (F.shiftright(digest, 6 * n).bitwiseAND(63) for n in range(BLOOM_BITS_PER_KEY))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places)
+    bits = reduce(lambda left, right: left.bitwiseOR(right), ones)
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows with one of the keys. Only those that pass the ``prefilter`` may move."""
+    likely = prefilter(rows, keys)
+    return likely if fits_broadcast(keys) else likely.join(keys.distinct(), keys.columns, "left_semi")
 
 
 def lookup(

@@ -35,16 +35,22 @@ def at_scale(spark):
         yield
 
 
+def sample_data(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def fleet_dir() -> str:
     """A small, realistic fleet."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_fleet_dir() -> str:
     """A fleet with enough scenes for statistics."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return sample_data("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -38,11 +38,20 @@ def test_patches_insert_replace_and_remove_by_key(table, rows):
     gone = rows(("x", 0), ("z", 0))
     table.patch("second", remove=gone, upsert=rows((None, 5)), insert=rows(("z", 6)))
     assert_same_rows(table.read(), [("y", None), ("z", 6), (None, 5)])
-    assert_same_rows(table.changes("second").added, [(None, 5), ("z", 6)])
-    assert_same_rows(table.changes("second").withdrawn, [("x", 1), ("z", 3), (None, 4)])
     assert_same_rows(table.read(before="second"), [("x", 1), ("y", None), ("z", 3), (None, 4)])
 
 
+def test_an_exchange_tells_what_it_did_without_reading_the_table(table, rows):
+    brought, taken = rows(("x", 5), ("z", 6)), rows(("x", 1))
+    table.exchange("swap", brought.union(taken).withColumn("withdrawn", F.col("value") == 1))
+    table.rewrite()
+    assert_same_rows(table.read(), [("x", 5), ("y", 2), ("z", 6)])
+    for part, expected in zip(table.changes("swap"), (brought, taken)):
+        assert_same_rows(part, expected.collect())
+        assert all("patch-swap" in file for file in part.inputFiles())
+    assert table.latest_label() == "swap"
+
+
 def test_a_label_is_written_only_once(table, rows):
     table.patch("batch-0", upsert=rows(("x", 10)))
     table.patch("batch-0", upsert=rows(("x", 20)))
