@@ -12,22 +12,33 @@ layouts:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from roadworthy.dataset import Dataset
-from roadworthy.schemas import EXPORT, FEEDS
+from roadworthy.schemas import BIGINT, BOOLEAN, EXPORT, FEEDS, STRING, schema_of
 from roadworthy.session import concurrently
 from roadworthy.sources.parquet import table_path
 from roadworthy.toolkit import files
+from roadworthy.toolkit.frames import small_table
+from roadworthy.toolkit.joins import lookup
 
 LAYOUTS = ("array", "lines")
 # An array is parsed whole, so a file is closed once it has reached this size.
 CHARACTERS_PER_ARRAY = 16_000_000
 
+# A made-up row number is the number of a block of a file, then the row's place in that block.
+_BLOCKS, _PLACES = 2**31, 2**32
+_SCHEME = r"^[^/]*/+"
+
 
 def _path(root: str, version: str, table: str) -> str:
     return f"{root}/{version}/{table.removeprefix('raw_')}.json"
@@ -38,11 +49,21 @@ def _check_layout(layout: str) -> None:
         raise ValueError(f"layout must be one of {LAYOUTS}, got {layout!r}")
 
 
-def read_export(spark: SparkSession, root: str, version: str, layout: str | None = None) -> Dataset:
+def read_export(
+    spark: SparkSession,
+    root: str,
+    version: str,
+    layout: str | None = None,
+    delivery: int | None = None,
+) -> Dataset:
     """Open the eight tables of an export with their declared schemas.
 
-    Undeclared fields are ignored and absent ones read as null. A missing table fails at once,
-    and malformed JSON fails the job that reads it. Without ``layout``, each table's is detected.
+    Undeclared fields are ignored and absent ones read as null. A missing table fails at once.
+    Malformed JSON fails the job that reads it, and so does any file that is not wholly in the
+    ``layout``, which is by default that of one of the table's files.
+
+    With a ``delivery``, feed rows that have no load order get that and a row number which rises
+    with the file's name and the place in the file. That way the last row of a token wins.
     """
     if layout is not None:
         _check_layout(layout)
@@ -53,30 +74,70 @@ def read_export(spark: SparkSession, root: str, version: str, layout: str | None
 
     def open_table(table: str) -> DataFrame:
         arrays = (layout or _detect_layout(spark, paths[table])) == "array"
-        return spark.read.json(paths[table], EXPORT[table], multiLine=arrays, mode="FAILFAST")
+        rows = _parse(spark.read.text(paths[table], wholetext=arrays), EXPORT[table], arrays)
+        if delivery is not None and table in FEEDS:
+            rows = _with_row_numbers(rows).fillna({"delivery": delivery})
+        return rows.select(*EXPORT[table].names)
 
     return Dataset(open_table)
 
 
+def _parse(texts: DataFrame, schema: StructType, arrays: bool) -> DataFrame:
+    """The objects in whole files or in lines, each with its ``_file``, ``_block`` and ``_place``.
+
+    Spark's parser stops after one value and ignores the rest. So each text is put in an object
+    whose last field can only be reached by way of all of it, under names that no text can guess.
+    """
+    content, end = f"rows_{uuid4().hex[:8]}", f"end_{uuid4().hex[:8]}"
+    opening, closing = ("", "") if arrays else ("[", "]")
+    text = F.ltrim("value", F.lit("\ufeff"))
+    wrapped = F.concat(F.lit(f'{{"{content}":{opening}'), text, F.lit(f'{closing},"{end}":true}}'))
+    shape = schema_of(**{content: ArrayType(schema), end: BOOLEAN})
+    parsed = texts.where(F.col("value").rlike(r"\S")).select(
+        F.from_json(wrapped, shape, {"mode": "FAILFAST"}).alias("parsed"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        (F.monotonically_increasing_id() % _PLACES).alias("line"),
+    )
+
+    objects = F.col("parsed")[content]
+    is_whole = F.col("parsed")[end] & F.forall(objects, lambda row: row.isNotNull())
+    if not arrays:
+        is_whole &= F.size(objects) == 1
+    rule = "one array of objects" if arrays else "one object per line"
+    failure = F.raise_error(F.format_string(f"MALFORMED_RECORD: %s must hold {rule}", "_file"))
+    place = F.col("pos" if arrays else "line").alias("_place")
+    return parsed.select("*", F.posexplode(F.when(is_whole, objects).otherwise(failure))).select(
+        "col.*", "_file", "_block", place
+    )
+
+
+def _with_row_numbers(rows: DataFrame) -> DataFrame:
+    """Fill ``row_no`` in the order of files, blocks and places, however tasks share them out."""
+    spark = rows.sparkSession
+    names = sorted(re.sub(_SCHEME, "", path) for path in rows.inputFiles())
+    blocks_per_file = _BLOCKS // max(len(names), 1)
+    firsts = [(name, number * blocks_per_file) for number, name in enumerate(names)]
+    firsts = small_table(spark, firsts, schema_of(_file=STRING, _first_block=BIGINT))
+
+    # Spark cuts no file into blocks smaller than this.
+    least_block = min(spark._jconf.filesMaxPartitionBytes(), spark._jconf.filesOpenCostInBytes())
+    block = F.floor(F.col("_block") / max(least_block, 1))
+    number = F.when(block < blocks_per_file, (block + F.col("_first_block")) * _PLACES)
+    failure = F.raise_error(F.format_string("cannot number the rows of %s", "_file"))
+    rows = rows.withColumn("_file", F.regexp_replace("_file", _SCHEME, ""))
+    return lookup(rows, firsts, ["_file"], "left", measure=True).withColumn(
+        "row_no", F.coalesce("row_no", number + F.col("_place"), failure)
+    )
+
+
 def _detect_layout(spark: SparkSession, path: str) -> str:
-    """Look at what a file has before its first object. Guessing wrong would lose rows."""
+    """Look at what one file has before its first object."""
     pieces = spark.read.text(path, lineSep="{")
     opening = pieces.where(F.col("_metadata.file_block_start") == 0).first()
     return "array" if opening and "[" in opening.value else "lines"
 
 
-def with_load_order(export: Dataset, delivery: int = 0) -> Dataset:
-    """Give feed rows that have no load order one: ``delivery`` and their place in the file.
-
-    That way the last row of a token wins. Between the parts of a folder the order is arbitrary.
-    """
-    order = {
-        "delivery": F.coalesce("delivery", F.lit(delivery)),
-        "row_no": F.coalesce("row_no", F.monotonically_increasing_id()),
-    }
-    return Dataset(lambda name: export[name].withColumns(order) if name in FEEDS else export[name])
-
-
 def write_export(export: Dataset, root: str, version: str, layout: str = "lines") -> None:
     """Write eight tables as a new version of an export. Nothing is overwritten."""
     _check_layout(layout)
@@ -101,18 +162,21 @@ def export_as_json(
 def _write_arrays(rows: DataFrame, path: str, characters_per_array: int) -> None:
     """Spark writes only JSON lines, so each task brackets its own, one array per file."""
 
-    def array_of(objects: list[str]) -> pa.RecordBatch:
-        return pa.record_batch({"value": ["[\n" + ",\n".join(objects) + "\n]"]})
+    def array_of(objects: pa.Array) -> pa.RecordBatch:
+        body = pc.binary_join(pa.ListArray.from_arrays([0, len(objects)], objects), ",\n")
+        return pa.record_batch({"value": pc.binary_join_element_wise("[", body, "]", "\n")})
 
     def bracket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        objects, size = [], 0
+        objects = pa.array([], pa.string())
         for batch in batches:
-            for text in batch[0].to_pylist():
-                if size >= characters_per_array:
-                    yield array_of(objects)
-                    objects, size = [], 0
-                objects.append(text)
-                size += len(text)
+            objects = pa.concat_arrays([objects, batch[0].cast(pa.string())])
+            while True:
+                sizes = np.cumsum(pc.binary_length(objects))
+                enough = np.searchsorted(sizes, characters_per_array) + 1
+                if enough >= len(objects):
+                    break
+                yield array_of(objects[:enough])
+                objects = objects[enough:]
         yield array_of(objects)
 
     arrays = rows.select(F.to_json(F.struct("*"))).mapInArrow(bracket, "value string")

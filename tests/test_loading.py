@@ -1,7 +1,9 @@
 """Reading exports and loading them: what is kept, what is set aside, and recovery."""
 
 import json
+import shutil
 from dataclasses import replace
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -13,14 +15,17 @@ from roadworthy.operators import incremental
 from roadworthy.operators.ingest import RejectedRowsError
 from roadworthy.operators.merge import replaced
 from roadworthy.operators.scoring import score_scenes
-from roadworthy.plans import exports, exports_sql, loads, loads_sql, runs
+from roadworthy.plans import exports, exports_sql, loads, loads_sql, runs, runs_sql
 from roadworthy.schemas import EXPORT, FEEDS, STORED
+from roadworthy.session import session_settings
 from roadworthy.sources import json_export
 from roadworthy.sources.parquet import read_parquet
 from roadworthy.sources.store import Store, open_dataset
 from roadworthy.toolkit.frames import stack
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.fleets import rows_of, write_plain_export
+from tests.fleets import messy_fleet, rows_of, write_plain_export
+from tests.plans import plan_tree, recorded_plans, routes_from, shuffles
+from tests.running import large_scale_paths
 
 LOADED_SQL = {
     "scenes": loads_sql.UPSERT_SCENES,
@@ -78,18 +83,61 @@ def test_a_missing_table_is_named(spark, tmp_path):
         json_export.read_export(spark, str(tmp_path), "v1")
 
 
-# Both files are corrupted on purpose: one is cut short, and one has text for a number.
+# These files are corrupted on purpose: cut short, wrongly typed, or with more after a whole value.
 @pytest.mark.parametrize(
-    "text", ['[{"token": "a1"}, {"tok', '{"token": "a1", "timestamp": "noon"}']
+    ("text", "layout"),
+    [
+        ('[{"token": "a1"}, {"tok', None),
+        ('{"token": "a1", "timestamp": "noon"}', None),
+        ('[{"token":"a"}] ,{"token":"b"}, oops {{{', None),
+        ('[{"token":"a"}]\n[{"token":"b"}]', None),
+        ('[{"token":"a"}]} [{"token":"b"}]', None),
+        ('[{"token":"a"}, null]', None),
+        ('{"token":"a"}\n{"token":"b"}{"token":"c"}', None),
+        ('{"token":"a"},{"token":"b"}', None),
+        ('{"token":"a"},null', None),
+        ('{"token":"d"} junk', None),
+        ('{"token":"a"}\n{"token":"b"}', "array"),
+    ],
 )
-def test_malformed_json_stops_the_run_before_the_store_is_touched(spark, tmp_path, text):
+def test_malformed_json_stops_the_run_before_the_store_is_touched(spark, tmp_path, text, layout):
     write_plain_export(tmp_path / "v1")
     (tmp_path / "v1" / "sample.json").write_text(text)
-    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
-        runs.ingest(spark, str(tmp_path), "v1", str(tmp_path / "store"))
+    export = json_export.read_export(spark, str(tmp_path), "v1", layout, delivery=0)
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        export.raw_sample.count()
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        runs.ingest(spark, str(tmp_path), "v1", str(tmp_path / "store"), layout=layout)
     assert not (tmp_path / "store").exists()
 
 
+def export_with_scene_parts(spark, root, *parts):
+    write_plain_export(root / "v1", without="scene")
+    (root / "v1" / "scene.json").mkdir()
+    for number, text in enumerate(parts):
+        (root / "v1" / "scene.json" / f"part {number}é.json").write_text(text)
+    return json_export.read_export(spark, str(root), "v1", delivery=0)
+
+
+@pytest.mark.parametrize("lines", [1, 30])
+def test_a_folder_of_mixed_layouts_is_refused(spark, tmp_path, lines):
+    parts = '[{"token": "a"}, {"token": "b"}]', '{"token": "c"}\n' * lines
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        export_with_scene_parts(spark, tmp_path, *parts).raw_scene.count()
+
+
+@pytest.mark.parametrize("layout", json_export.LAYOUTS)
+def test_rows_are_numbered_by_file_name_and_place_whatever_the_sizes(spark, tmp_path, layout):
+    parts = [[{"token": f"{n:03}"} for n in range(*ends)] for ends in [(0, 2), (2, 300), (300, 340)]]
+    as_text = json.dumps if layout == "array" else lambda part: "\r\n\n".join(map(json.dumps, part))
+    tiny = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "100"}
+    with session_settings(spark, tiny):
+        export = export_with_scene_parts(spark, tmp_path, *(f"\ufeff{as_text(p)}" for p in parts))
+        rows = sorted(export.raw_scene.select("row_no", "token").collect())
+    assert [int(row.token) for row in rows] == list(range(len({row.row_no for row in rows})))
+    assert len(rows) == 340
+
+
 def test_loading_twice_equals_loading_once_and_spares_the_original(store, export, messy_dir):
     original = sorted(Path(messy_dir).rglob("*"))
     for _ in range(2):
@@ -136,7 +184,7 @@ def test_a_load_can_stop_anywhere_and_any_number_of_times(spark, store, export,
                 Store(spark, store.path), export, "v1", should_stop=lambda *at: at == stop
             )
         delivery, name = stop
-        assert not store.table(name).has(f"v1-delivery-{delivery}")
+        assert not any(f"v1-delivery-{delivery}-" in v.path for v in store.table(name).versions())
         assert export[name].join(store.table(name).read(), "token", "left_anti").isEmpty()
     loads.load_deliveries(Store(spark, store.path), export, "v1")
     assert_fully_loaded(store, messy_dir)
@@ -144,6 +192,81 @@ def test_a_load_can_stop_anywhere_and_any_number_of_times(spark, store, export,
     assert [len(store.table(name).versions()) for name in STORED] == [4, 4, 4, 4]
 
 
+def test_an_export_is_skipped_only_while_the_store_holds_just_that(spark, folder_with, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+
+    def load(*headers):
+        folder = folder_with(raw_scene=rows_of("delivery row_no token name", *headers))
+        deliveries = loads.load_deliveries(store, read_parquet(spark, folder), "v1")
+        return deliveries, dict(store.rows("scenes").select("token", "name").collect())
+
+    first = [(1, 1, "A", "draft"), (1, 2, "B", "typo"), (2, 1, "A", "final")]
+    assert load(*first) == (([1, 2], []), {"A": "final", "B": "typo"})
+    written = store.table("scenes").versions()
+    assert load(*first[::-1])[0] == ([], [1, 2]) and store.table("scenes").versions() == written
+    assert load(first[0], (1, 2, "B", "mended"), first[2])[1] == {"A": "final", "B": "mended"}
+    assert load(*first) == (([1, 2], []), {"A": "final", "B": "typo"})
+    assert load(*first, (3, 1, "B", "new")) == (([3], [1, 2]), {"A": "final", "B": "new"})
+
+
+def test_an_empty_export_writes_no_table(store, export):
+    nothing = deliveries_of(export, F.lit(False))
+    loads.load_export(store, nothing)
+    loads.load_deliveries(store, nothing, "v1")
+    runs.load_and_rescore(store, nothing)
+    assert [store.table(name).versions() for name in STORED] == [[]] * 4
+
+
+def test_a_small_export_is_written_as_a_patch(spark, fleet_dir, folder_with):
+    store = Store.copy_of(spark, fleet_dir)
+    size, token = store.rows("samples").count(), store.rows("samples").first().token
+    sent = rows_of("delivery row_no token", (1, 1, token), (1, 2, "new"), (1, 3, "new"))
+    with pytest.MonkeyPatch.context() as patch:
+        # Beside so small a table, even two rows would otherwise not count as few.
+        patch.setattr(loads, "REWRITE_SHARE", 1)
+        counts = loads.load_store(spark, folder_with(raw_sample=sent), store_dir=store.path)
+    assert counts.where("table_name = 'samples'").first()[1:] == (size, 3, 0, 0, 1, 1, size + 1)
+    (version,) = store.table("samples").versions()
+    assert version.kind == "patch" and spark.read.parquet(version.path).count() == 3
+
+
+def test_without_broadcasts_a_load_shuffles_the_stored_table_once(spark, store, export):
+    with large_scale_paths(spark, nothing_fits=True), recorded_plans(spark) as plans:
+        loads.load_export(store, export, tables=["sensor_data"])
+    assert [shuffles(route) for route in routes_from(plans, "/sensor_data.parquet")] == [1]
+
+
+def test_a_resumed_load_is_read_without_a_shuffle(spark, store, export, messy_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with pytest.raises(loads.LoadStopped):
+            loads.load_deliveries(store, export, "v1", should_stop=lambda number, _: number == 10)
+        loads.load_deliveries(store, export, "v1")
+        assert not any("Exchange" in plan_tree(store.rows(name)) for name in STORED)
+    assert_fully_loaded(store, messy_dir)
+
+
+def test_the_history_of_hundreds_of_deliveries_equals_scoring_after_each(spark, folder_with):
+    fleet = messy_fleet(seed=7)
+    for feed in FEEDS:
+        order = ({"delivery": place * 37 % 211, "row_no": place} for place in count())
+        fleet[feed] = [row | place for row, place in zip(fleet[feed], order)]
+    folder = folder_with(**fleet)
+    history = runs.score_history(spark, folder)
+    assert history.count() > 200
+    assert_matches_sql(history, runs_sql.SCORE_HISTORY, folder)
+
+
+@pytest.mark.parametrize("present", [[], ["samples"]])
+@pytest.mark.parametrize("in_place", [False, True])
+def test_absent_tables_are_created(spark, worked_dir, tmp_path, present, in_place):
+    for name in present:
+        shutil.copytree(f"{worked_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    counts = loads.create_tables(spark, str(tmp_path), in_place)
+    assert_same_rows(counts, [(name, 10 if name in present else 0) for name in STORED])
+    created = [name for name in STORED if Store(spark, str(tmp_path)).table(name).exists()]
+    assert created == (list(STORED) if in_place else present)
+
+
 def test_compaction_keeps_the_rows_and_frees_the_earlier_versions(store, export, messy_dir):
     loads.load_deliveries(store, export, "v1")
     earlier = [version.path for name in STORED for version in store.table(name).versions()]
