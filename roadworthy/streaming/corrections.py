@@ -21,7 +21,7 @@ from roadworthy.schemas import BIGINT, DOUBLE, LOAD_ORDER_SCHEMA, STORED, STRING
 from roadworthy.sources.table import Table
 from roadworthy.streaming.job import StreamJob
 from roadworthy.toolkit.frames import stack
-from roadworthy.toolkit.joins import lookup
+from roadworthy.toolkit.joins import matching, prefilter
 from roadworthy.toolkit.scratch import Scratch
 
 ALERTS = schema_of(
@@ -66,8 +66,9 @@ class SyncAlerts(StreamJob):
 
         records = of_modalities(self.captures.read(), self.config.sync_modalities)
         records = records.where(F.col("timestamp").isNotNull())
-        raised = self._alerts_for(lookup(records, touched, ["sample_token"], measure=True))
-        outdated = self.alerts.read(before=label).join(touched, "sample_token", "left_semi")
+        # A sample passes the prefilter with all its records, so it may be judged before the join.
+        raised = matching(self._alerts_for(prefilter(records, touched)), touched)
+        outdated = matching(self.alerts.read(before=label), touched)
         self.alerts.patch(label, remove=outdated, insert=raised)
 
     def _alerts_for(self, records: DataFrame) -> DataFrame:

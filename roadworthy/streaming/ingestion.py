@@ -30,7 +30,10 @@ class SensorIngest(StreamJob):
     @cached_property
     def target(self) -> Table:
         """The sensor records, each with the load order that tells a late old version apart."""
-        return Store(self.spark, self.folder).table("sensor_data", with_load_order=True)
+        return Store(self.spark, self.folder).table("sensor_data")
+
+    def prepare(self) -> None:
+        Store(self.spark, self.folder).keep_catalogues(self.static, ["raw_sensor"])
 
     def stream(self, feeds: Dataset) -> DataFrame:
         return keyframes(feeds.raw_sample_data)
@@ -53,13 +56,16 @@ class ReadinessScores(StreamJob):
         """The store, which also holds the score table."""
         return Store(self.spark, self.folder)
 
+    def prepare(self) -> None:
+        self.store.keep_catalogues(self.static)
+
     def stream(self, feeds: Dataset) -> DataFrame:
         # One query for all feeds, so that they share their batches and their saved progress.
         return stack(feeds[feed].withColumn("feed", F.lit(feed)) for feed in self.feeds)
 
     def absorb(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
         def load(name: str) -> DataFrame:
-            table = self.store.table(name, with_load_order=True)
+            table = self.store.table(name)
             feed = FEED_OF[name]
             rows = batch.where(F.col("feed") == feed).select(*FEEDS[feed].names)
             self.advance(table, screen(name, rows, self.static, self.config), label, scratch)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from roadworthy.config import DEFAULT, ScoringConfig
 from roadworthy.dataset import Dataset
 from roadworthy.operators.ingest import Screened
-from roadworthy.operators.merge import advances, find_overlap
+from roadworthy.operators.merge import changes
 from roadworthy.schemas import FEEDS
 from roadworthy.session import session_settings, together
 from roadworthy.sources.quarantine import Quarantine
@@ -63,6 +63,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has written so far."""
 
+    def prepare(self) -> None:
+        """Do what is needed once at each start, before any batch."""
+
     def start(
         self,
         landing: str,
@@ -83,6 +86,7 @@ class StreamJob(ABC):
                 reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
             return reader.parquet(f"{landing}/{feed}")
 
+        self.prepare()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         with session_settings(self.spark, self._state_settings(state_partitions)):
             return (
@@ -116,8 +120,9 @@ class StreamJob(ABC):
         quarantine = Quarantine(self.spark, f"{self.folder}/quarantine")
 
         def write_newer_rows() -> None:
-            current = table.read(before=label)
-            overlap = find_overlap(current, feed.accepted.select(*table.schema.names))
-            table.patch(label, upsert=advances(current, overlap), insert=overlap.fresh)
+            if not table.has(label):
+                accepted = feed.accepted.select(*table.schema.names)
+                table.exchange(label, changes(table.read(), accepted, scratch, only_newer=True))
+            table.settle()
 
         together(self.spark, write_newer_rows, lambda: quarantine.add(feed.feed, feed.rejected))

@@ -99,7 +99,8 @@ class RecordingSessions(StreamJob):
         return self.table("recording_sessions", STRETCHES, "scene_token", "start_timestamp")
 
     def stream(self, feeds: Dataset) -> DataFrame:
-        return first_sightings(feeds.raw_sample.select("scene_token", "timestamp").dropna())
+        moment = ["scene_token", "timestamp"]
+        return first_sightings(feeds.raw_sample.dropna(subset=moment), *moment)
 
     def absorb(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
         moments = scratch.stage(batch)

@@ -6,27 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadworthy.operators.merge import fold_into
-from roadworthy.schemas import BIGINT, schema_of
+from roadworthy.schemas import BIGINT, LOAD_ORDER, schema_of
 from roadworthy.sources.table import Table
 from roadworthy.toolkit.joins import broadcast_if_it_fits, prefilter
 
 # Which row numbers of a delivery have been seen, 64 to a row.
 SEEN_ROWS = schema_of(delivery=BIGINT, word=BIGINT, bits=BIGINT)
 
+# Over how many tasks the copies of one row may be spread.
+SLICES = 64
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it.
 
-    ``dropDuplicates`` would send all copies of a row to one task; an aggregate merges them before
-    the shuffle. The time stands for the batch: Spark fixes it per batch and keeps it for a retry.
+def first_sightings(stream: DataFrame, *columns: str) -> DataFrame:
+    """Each distinct value of a feed's ``columns`` once, in the batch that first brings it.
+
+    One deduplication would send all copies of a value to one task. So they are first thinned out
+    in slices, by load order, which leaves at most one copy from each.
     """
-    return (
-        stream.withColumn("_batch", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    sliced = stream.select(*columns, F.pmod(F.hash(*LOAD_ORDER), F.lit(SLICES)))
+    return sliced.dropDuplicates().select(*columns).dropDuplicates()
 
 
 def tick_off(batch: DataFrame, seen: Table, label: str) -> DataFrame:

@@ -6,7 +6,6 @@ progress, catches up and stops, just as it would when a scheduler runs it now an
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadworthy.config import DEFAULT, ScoringConfig
 from roadworthy.dataset import Dataset
-from roadworthy.operators.history import list_deliveries
+from roadworthy.operators.history import deliveries_in
 from roadworthy.session import concurrently
 from roadworthy.sources.parquet import read_parquet
 from roadworthy.sources.store import Store
@@ -33,12 +32,10 @@ BYTES_PER_STATE_PARTITION = 32 * 1024 * 1024
 
 def delivery_waves(export: Dataset, feeds: Sequence[str], count: int = WAVES) -> list[Column]:
     """Conditions that divide all feed rows into at most ``count`` runs of whole deliveries."""
-    deliveries = list_deliveries(export, feeds)
-    size = math.ceil(len(deliveries) / count)
-    if not size:
-        return [F.lit(True)]
-    runs = (deliveries[first : first + size] for first in range(0, len(deliveries), size))
-    return [F.col("delivery").between(run[0], run[-1]) for run in runs]
+    shares = [wave / count for wave in range(1, count)]
+    cuts = sorted({*deliveries_in(export, feeds).approxQuantile("delivery", shares, 0.001)})
+    wave = sum(((F.col("delivery") > cut).cast("int") for cut in cuts), F.lit(0))
+    return [wave == number for number in range(len(cuts) + 1)]
 
 
 def replay(job: StreamJob, export: Dataset, waves: Sequence[Column] | None = None) -> DataFrame:

@@ -4,7 +4,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from roadworthy.dataset import Dataset
+from roadworthy.plans import loads
 from roadworthy.plans.exports_sql import INGEST_REJECTS
+from roadworthy.sources import table
 from roadworthy.sources.parquet import read_parquet
 from roadworthy.sources.store import Store
 from roadworthy.sources.table import Table
@@ -12,9 +15,11 @@ from roadworthy.streaming import replay, replay_sql
 from roadworthy.streaming.corrections import AnnotationValidity, SyncAlerts
 from roadworthy.streaming.ingestion import ReadinessScores, SensorIngest
 from roadworthy.streaming.monitors import ChannelActivity, EarlyCaptures, RecordingSessions
-from roadworthy.toolkit.scratch import new_folder
+from roadworthy.toolkit import joins
+from roadworthy.toolkit.scratch import new_folder, scratch_space
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.fleets import SENSORS, rows_of
+from tests.plans import recorded_plans, routes_from
 from tests.running import large_scale_paths, run_side_by_side
 
 STREAMS = {
@@ -138,6 +143,55 @@ def test_a_correction_withdraws_an_alert(spark, folder_with, tmp_path):
     assert_same_rows(withdrawn, [])
 
 
+@pytest.mark.parametrize("loader", ["at once", "by delivery", "by delivery, with rewrites"])
+def test_a_batch_load_does_not_let_an_old_version_back_in(
+    spark, folder_with, tmp_path, monkeypatch, loader
+):
+    data_dir = folder_with(
+        raw_sensor=SENSORS,
+        raw_calibrated_sensor=rows_of("token sensor_token", ("roof", "s0")),
+        raw_sample_data=rows_of(
+            "delivery row_no token calibrated_sensor_token timestamp is_key_frame",
+            (1, 1, "t", "roof", 111, True),
+            (3, 1, "unrelated", "roof", 333, True),
+            (5, 1, "t", "roof", 555, True),
+        ),
+    )
+    results = results_by_delivery(spark, SensorIngest, data_dir, tmp_path, [5, 1])
+    next(results)
+
+    whole, store = read_parquet(spark, data_dir), Store(spark, str(tmp_path / "job"))
+    export = Dataset(lambda name: whole[name].where("token != 't'"))
+    if "rewrites" in loader:
+        monkeypatch.setattr(table, "MIN_PATCHES", 1)
+    if loader == "at once":
+        loads.load_export(store, export)
+    else:
+        loads.load_deliveries(store, export, "v1")
+    assert any(v.is_rewrite for v in store.table("sensor_data").versions()) == ("rewrites" in loader)
+
+    final = next(results).select("token", "timestamp", "delivery")
+    assert_same_rows(final, [("t", 555, 5), ("unrelated", 333, 3)])
+    assert store.rows("raw_sensor").count() == len(SENSORS)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 2**12], ids=["tokens fit", "tokens don't fit"])
+def test_a_batch_scans_the_target_once_and_filters_it_before_any_shuffle(
+    spark, messy_dir, at_scale, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    export = read_parquet(spark, messy_dir)
+    job = SensorIngest(spark, Store.copy_of(spark, messy_dir).path, export)
+    renamed = F.when(F.hash("token") % 20 == 0, F.col("token")).otherwise(F.md5("token"))
+    batch = export.raw_sample_data.withColumn("token", renamed)
+    with scratch_space(spark) as scratch, recorded_plans(spark) as plans:
+        job.absorb(batch, "batch-0", scratch)
+        assert job.target.changes("batch-0").withdrawn.count() > 0
+    (route,) = routes_from(plans, "/sensor_data.parquet")
+    first = next(node for node in route if "Join" in node or "Exchange" in node)
+    assert "BroadcastHashJoin" in first and ("_bits" in first) == (broadcast_bytes < 2**20)
+
+
 def test_a_late_frame_joins_two_stretches(spark, folder_with, tmp_path):
     frames = [(1, 0), (1, 750_000), (2, 400_000)]
     data_dir = folder_with(
