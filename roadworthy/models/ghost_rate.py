@@ -11,24 +11,26 @@ import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadworthy.functions.hits import is_ghost
+from roadworthy.functions.numbers import total
 from roadworthy.functions.shapes import as_rows
 from roadworthy.operators.rollup import roll_up, summed
-from roadworthy.schemas import DOUBLE, STRING, schema_of
-from roadworthy.toolkit.frames import small_table
 from roadworthy.toolkit.joins import lookup
-from roadworthy.toolkit.scratch import checkpoint
+from roadworthy.toolkit.scratch import checkpoint, scratch_space
 
 FEATURES = ("category_name", "visibility_token")
-PROBABILITIES = schema_of(category_name=STRING, visibility_token=STRING, probability=DOUBLE)
 
-# Up to this many cells are fitted in one process. More are left to Spark's own optimiser.
-MAX_LOCAL_CELLS = 2_000
-# About ten steps reach the optimum. On huge counts, rounding can keep later ones from vanishing.
-MAX_NEWTON_STEPS = 100
+MAX_ITERATIONS = 1_000
+# By what share the ghosts predicted for any feature value may miss those at the optimum.
+TOLERANCE = 1e-3
+
+
+class NotConvergedError(RuntimeError):
+    """The optimiser stopped short of the optimum."""
 
 
 def expected_ghosts(samples: DataFrame, annotations: DataFrame) -> DataFrame:
@@ -55,51 +57,19 @@ def expected_ghosts(samples: DataFrame, annotations: DataFrame) -> DataFrame:
 
 
 def ghost_probabilities(labelled: DataFrame) -> DataFrame:
-    """Fit the model to rows with the features and ``ghost``, and predict for each cell."""
-    cells = labelled.groupBy(*FEATURES).agg(
-        F.count("*").alias("annotations"), F.count_if("ghost").alias("ghosts")
-    )
-    found = cells.take(MAX_LOCAL_CELLS + 1)
-    if len(found) > MAX_LOCAL_CELLS:
-        return _fit_on_cluster(checkpoint(cells))
-    rows = [(*(cell[name] for name in FEATURES), p) for cell, p in zip(found, _fit_locally(found))]
-    return small_table(labelled.sparkSession, rows, PROBABILITIES)
-
-
-def _fit_locally(cells: list[Row]) -> np.ndarray:
-    """Newton's method, halving any step that would raise the loss."""
-    sizes = np.array([cell.annotations for cell in cells], dtype=float)
-    ghosts = np.array([cell.ghosts for cell in cells], dtype=float)
-    if ghosts.sum() in (0, sizes.sum()):
-        return ghosts / sizes
-
-    levels = dict.fromkeys((name, cell[name]) for name in FEATURES for cell in cells)
-    design = np.array([[1.0, *(cell[name] == value for name, value in levels)] for cell in cells])
-    penalised = np.array([0.0] + [1.0] * len(levels))
-
-    def loss(coefficients: np.ndarray) -> float:
-        odds = design @ coefficients
-        return sizes @ np.logaddexp(0, odds) - ghosts @ odds + penalised @ coefficients**2 / 2
-
-    coefficients = np.zeros(len(penalised))
-    for _ in range(MAX_NEWTON_STEPS):
-        probabilities = np.exp(-np.logaddexp(0, -design @ coefficients))
-        gradient = design.T @ (sizes * probabilities - ghosts) + penalised * coefficients
-        curvature = design.T * (sizes * probabilities * (1 - probabilities)) @ design
-        step = np.linalg.solve(curvature + np.diag(penalised), gradient)
-        # The allowance covers rounding in a loss that is summed over billions of annotations.
-        while loss(coefficients - step) > loss(coefficients) * (1 + 1e-12):
-            step /= 2
-        if np.abs(design @ step).max() < 1e-7:
-            break
-        coefficients -= step
-    return probabilities
-
-
-def _fit_on_cluster(cells: DataFrame) -> DataFrame:
-    """The same model in Spark ML, with each cell as two weighted rows."""
+    """Fit the model to rows with the features and ``ghost``, and predict for each cell.
+
+    Raises ``NotConvergedError`` if the fit is not the optimum.
+    """
+    counts = F.count("*").alias("annotations"), F.count_if("ghost").alias("ghosts")
+    with scratch_space(labelled.sparkSession) as scratch:
+        return checkpoint(_fit(scratch.stage(labelled.groupBy(*FEATURES).agg(*counts))))
+
+
+def _fit(cells: DataFrame) -> DataFrame:
+    """Fit the model in Spark ML, with each cell as two weighted rows."""
     size, ghosts = F.col("annotations"), F.col("ghosts")
-    all_annotations, all_ghosts = cells.agg(F.sum(size), F.sum(ghosts)).first()
+    all_annotations, all_ghosts = cells.agg(total(size), total(ghosts)).first()
     if all_ghosts in (0, all_annotations):
         return cells.select(*FEATURES, (ghosts / size).alias("probability"))
 
@@ -113,9 +83,20 @@ def _fit_on_cluster(cells: DataFrame) -> DataFrame:
         weightCol="weight",
         regParam=1 / all_annotations,
         standardization=False,
-        maxIter=1_000,
+        maxIter=MAX_ITERATIONS,
         tol=1e-12,
     )
     model = regression.fit(cells.select("features", outcomes).where(F.col("weight") > 0))
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(cells).select(*FEATURES, probability.alias("probability"))
+    cells = model.transform(cells).withColumn("probability", vector_to_array("probability")[1])
+    _require_optimum(cells, model.coefficients.toArray())
+    return cells.select(*FEATURES, "probability")
+
+
+def _require_optimum(cells: DataFrame, coefficients: np.ndarray) -> None:
+    """At the optimum, each feature value's ghosts exceed the predicted ones by its coefficient."""
+    weights = F.col("annotations") * F.col("probability"), F.col("ghosts").cast("double")
+    sums = cells.agg(*(Summarizer.sum(F.col("features"), weight) for weight in weights)).first()
+    predicted, found = (vector.toArray() for vector in sums)
+    miss = np.max(np.abs(predicted + coefficients - found) / (predicted + 1))
+    if miss > TOLERANCE:
+        raise NotConvergedError(f"the ghost model is {miss:.2%} away from its optimum")

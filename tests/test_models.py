@@ -3,6 +3,7 @@
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from roadworthy.config import DEFAULT
@@ -107,9 +108,7 @@ def test_one_band_is_split_into_as_many_clusters_as_its_patterns_allow(spark, pa
     assert len({(row.drs_score, row.cluster_id) for row in rows}) == patterns
 
 
-@pytest.mark.parametrize("local_cells", [ghost_rate.MAX_LOCAL_CELLS, 2])
-def test_expected_ghosts_agree_with_gradient_descent(spark, messy_dir, monkeypatch, local_cells):
-    monkeypatch.setattr(ghost_rate, "MAX_LOCAL_CELLS", local_cells)
+def test_expected_ghosts_agree_with_gradient_descent(spark, messy_dir):
     rows = sql_rows(
         """
         SELECT category_name, visibility_token, scene_token, num_lidar_pts = 0 AND num_radar_pts = 0
@@ -135,6 +134,36 @@ def test_expected_ghosts_agree_with_gradient_descent(spark, messy_dir, monkeypat
         assert found == pytest.approx((own.sum(), ghost[own].sum(), predicted[own].sum()), rel=1e-4)
 
 
+@pytest.fixture
+def many_cells(spark):
+    """Labels in 2,400 cells of very different sizes, with ghosts that depend on both features."""
+    return spark.range(60_000, numPartitions=2).selectExpr(
+        "string(if(id < 20000, id % 60, id % 3)) AS category_name",
+        "string(id div 60 % 40) AS visibility_token",
+        "pmod(xxhash64(id), 200) < int(category_name) + int(visibility_token) AS ghost",
+    )
+
+
+def test_thousands_of_cells_reach_the_optimum_of_newtons_method(many_cells):
+    cells = many_cells.toPandas().groupby(list(ghost_rate.FEATURES)).ghost.agg(["size", "sum"])
+    design = pd.get_dummies(cells.index.to_frame()).assign(intercept=1).to_numpy(float)
+    sizes, ghosts = cells.to_numpy().T
+    penalty, coefficients = np.diag([1.0] * 100 + [0.0]), np.zeros(101)
+    for _ in range(15):
+        predicted = 1 / (1 + np.exp(-design @ coefficients))
+        gradient = design.T @ (sizes * predicted - ghosts) + penalty @ coefficients
+        curvature = design.T * (sizes * predicted * (1 - predicted)) @ design + penalty
+        coefficients -= np.linalg.solve(curvature, gradient)
+    fitted = [row.probability for row in sorted(ghost_rate.ghost_probabilities(many_cells).collect())]
+    assert len(fitted) == 2_400 and fitted == pytest.approx(predicted, rel=1e-3)
+
+
+def test_a_fit_that_stops_short_is_refused(many_cells, monkeypatch):
+    monkeypatch.setattr(ghost_rate, "MAX_ITERATIONS", 1)
+    with pytest.raises(ghost_rate.NotConvergedError):
+        ghost_rate.ghost_probabilities(many_cells)
+
+
 @pytest.mark.parametrize(("hits", "ghosts"), [(0, 2), (4, 0)])
 def test_unanimous_labels_are_their_own_probability(spark, folder_with, hits, ghosts):
     data_dir = folder_with(
