@@ -15,6 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadworthy.config import BANDS
+from roadworthy.functions.numbers import total
+from roadworthy.functions.shapes import named
 
 
 def _capped_percentage(part: Column, whole: Column) -> Column:
@@ -60,7 +62,11 @@ def readiness_band(score: Column, cutoffs: Sequence[float]) -> Column:
     return F.coalesce(*reached, F.lit(BANDS[-1]))
 
 
-def band_counts(score: Column, cutoffs: Sequence[float]) -> list[Column]:
-    """Aggregates: the number of non-null scores in each band, named like ``needs_repair``."""
+def band_counts(score: Column, cutoffs: Sequence[float], times: Column | int = 1) -> list[Column]:
+    """Aggregates: the number of non-null scores in each band, named like ``needs_repair``.
+
+    A row may stand for a score that occurs several ``times``.
+    """
     band = F.when(score.isNotNull(), readiness_band(score, cutoffs))
-    return [F.count_if(band == name).alias(name.lower().replace(" ", "_")) for name in BANDS]
+    counts = {name.lower().replace(" ", "_"): total(F.when(band == name, times)) for name in BANDS}
+    return named(counts)

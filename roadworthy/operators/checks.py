@@ -31,9 +31,9 @@ def attach_scene(facts: DataFrame, samples: DataFrame) -> DataFrame:
     return joined.select(*facts.columns, "scene_token")
 
 
-def declared_counts(scenes: DataFrame, *extra: str) -> DataFrame:
+def declared_counts(scenes: DataFrame) -> DataFrame:
     """Every scene header's ``scene_token`` and ``nbr_samples``."""
-    return scenes.select(F.col("token").alias("scene_token"), "nbr_samples", *extra)
+    return scenes.select(F.col("token").alias("scene_token"), "nbr_samples")
 
 
 def scene_samples(scenes: DataFrame, samples: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def median_offset_sync(
     minus the lower half.
     """
     offset, every_row = F.col("offset"), F.lit(True)
-    # The input partition breaks ties, so that the sort can part a mass of equal offsets.
+    # The input partition breaks ties, so that blocks can part a mass of equal offsets.
     offsets = _camera_offsets(samples, sensor_data).select(
         *CAMERA, offset, F.spark_partition_id().alias("tie_break")
     )

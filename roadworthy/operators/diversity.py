@@ -22,6 +22,12 @@ def rarity_weighted_diversity(
     A category that makes up 1/k of all annotations weighs ln(1 + k). Names that ``categories``
     does not list are ignored, since a misspelling would otherwise be the rarest of all.
     """
+    present = distinct_names(annotations, "category_name", placed_samples(samples), "scene_token")
+    return weigh_by_rarity(present, annotations, categories)
+
+
+def weigh_by_rarity(present: DataFrame, annotations: DataFrame, categories: DataFrame) -> DataFrame:
+    """``rarity_weighted_diversity`` from the distinct pairs of a scene and a category name."""
     frequencies = checkpoint(
         annotations.groupBy("category_name")
         .agg(F.count("*").alias("uses"))
@@ -31,7 +37,6 @@ def rarity_weighted_diversity(
     weight = F.ln(1 + F.lit(all_uses) / F.col("uses"))
     (all_weights,) = frequencies.agg(total(weight)).first()
 
-    present = distinct_names(annotations, "category_name", placed_samples(samples), "scene_token")
     # The two sums run in different orders, so a scene with every category could exceed 100.
     score = F.least(F.zeroifnull(F.try_divide(100 * F.sum(weight), F.lit(all_weights))), F.lit(100))
     rarest = F.min(F.when(F.col("uses").isNotNull(), F.struct("uses", "category_name")))

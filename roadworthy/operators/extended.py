@@ -13,11 +13,14 @@ from roadworthy.config import DEFAULT, DIMENSIONS, ScoringConfig, check_weights
 from roadworthy.dataset import Dataset
 from roadworthy.functions.numbers import round_score
 from roadworthy.functions.scores import readiness_band, timing_score, weighted_sum
+from roadworthy.functions.shapes import named
 from roadworthy.operators.clocks import median_offset_sync
-from roadworthy.operators.diversity import rarity_weighted_diversity
-from roadworthy.operators.radar import radar_quality
-from roadworthy.operators.scoring import measure_scenes
+from roadworthy.operators.diversity import weigh_by_rarity
+from roadworthy.operators.radar import radar_facts, with_echoes
+from roadworthy.operators.rollup import names_without_bit, placed_samples
+from roadworthy.operators.scoring import measure_scenes, scoring_facts
 from roadworthy.session import together
+from roadworthy.toolkit.scratch import checkpoint
 
 EXTENDED_DIMENSIONS = (
     "d1_sensor_coverage",
@@ -35,17 +38,35 @@ EXTENDED_WEIGHTS = (0.2, 0.2, 0.2, 0.2, 0.1, 0.1)
 RADAR_WEIGHTS = (0.5, 0.3, 0.2)
 
 
-def _radar_dimension(tables: Dataset, config: ScoringConfig) -> DataFrame:
+def _with_radar_dimension(measured: DataFrame, config: ScoringConfig) -> DataFrame:
     parts = {
         "coverage": F.col("radar_coverage"),
         "punctuality": timing_score(F.col("mean_abs_offset_ms"), config.sync_threshold_ms),
         "confirmation": F.coalesce(F.col("radar_confirmed_ratio") * 100, F.lit(0.0)),
     }
-    return (
-        radar_quality(tables.samples, tables.sensor_data, tables.annotations)
-        .withColumns(parts)
-        .select("scene_token", weighted_sum(list(parts), RADAR_WEIGHTS).alias("d6_radar"))
-    )
+    return measured.withColumns(parts).withColumn("d6_radar", weighted_sum([*parts], RADAR_WEIGHTS))
+
+
+def _measure(tables: Dataset, categories: DataFrame, config: ScoringConfig) -> DataFrame:
+    """The default dimensions, with radar and rarity taken from the same pass over the facts."""
+    captures, labels = scoring_facts(tables, config)
+    channels, names = captures.distinct["channels_present"], labels.distinct["distinct_categories"]
+    name_set = F.struct(*named(names.merged()))
+    facts = [
+        captures,
+        with_echoes(labels).also(per_scene={"name_set": name_set}),
+        radar_facts(tables.samples, tables.sensor_data, channels),
+    ]
+    measured = checkpoint(_with_radar_dimension(measure_scenes(tables, config, facts), config))
+
+    present = measured.select("scene_token", "name_set.*")
+    present = present.select("scene_token", F.explode(names.members()).alias(names.column))
+    if not names.complete:
+        samples = placed_samples(tables.samples)
+        present = present.union(names_without_bit(labels.rows, names, samples, "scene_token"))
+    rarity = weigh_by_rarity(present, tables.annotations, categories)
+    rarity = rarity.withColumnRenamed("rarity_score", "d5_rarity")
+    return measured.join(rarity, "scene_token", "left")
 
 
 def extended_scores(
@@ -59,21 +80,12 @@ def extended_scores(
     As in the default score, what cannot be measured scores 0 and rounding comes last.
     """
     check_weights(weights, len(EXTENDED_DIMENSIONS))
-    samples = tables.samples
-    default, timing, rarity, radar = together(
-        samples.sparkSession,
-        lambda: measure_scenes(tables, config),
-        lambda: median_offset_sync(samples, tables.sensor_data, config),
-        lambda: rarity_weighted_diversity(samples, tables.annotations, categories),
-        lambda: _radar_dimension(tables, config),
-    )
-    dimensions = (
-        default.select("scene_token", *DIMENSIONS)
-        .join(timing, "scene_token", "left")
-        .join(rarity.withColumnRenamed("rarity_score", "d5_rarity"), "scene_token", "left")
-        .join(radar, "scene_token", "left")
-        .fillna(0.0, EXTENDED_DIMENSIONS)
+    measured, timing = together(
+        tables.samples.sparkSession,
+        lambda: _measure(tables, categories, config),
+        lambda: median_offset_sync(tables.samples, tables.sensor_data, config),
     )
+    dimensions = measured.join(timing, "scene_token", "left").fillna(0.0, EXTENDED_DIMENSIONS)
     extended = F.col("extended_score")
     return dimensions.select(
         "scene_token",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadworthy.functions.hits import annotation_counts, ghost_ratio, is_confirmed, is_ghost
 from roadworthy.functions.shapes import named
 from roadworthy.operators.rollup import timed_samples
-from roadworthy.toolkit.joins import lookup
+from roadworthy.toolkit.joins import lookup, prefilter
 from roadworthy.toolkit.ordering import count_before, with_running
 
 # The levels of the breakdown, in the order of their grouping ids.
@@ -43,6 +43,7 @@ def ghost_tracks(samples: DataFrame, annotations: DataFrame) -> DataFrame:
         is_ghost().alias("ghost"),
         is_confirmed().eqNullSafe(True).alias("confirmed"),
     )
+    labels = prefilter(labels, labels.where(ghost).select("instance_token").distinct())
     timed = lookup(labels, timed_samples(samples), ["sample_token"]).drop("sample_token")
     # The ghosts of one run have the same number of other annotations before them.
     runs = (

@@ -7,7 +7,7 @@ over a token's editions are therefore short, however often the token was re-sent
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,24 +15,25 @@ from pyspark.sql import functions as F
 from roadworthy.config import DEFAULT, ScoringConfig
 from roadworthy.dataset import Dataset
 from roadworthy.functions.hits import ANNOTATION_COUNTS, annotation_counts
-from roadworthy.functions.numbers import mean_score
+from roadworthy.functions.numbers import tenths, total
 from roadworthy.functions.scores import band_counts
-from roadworthy.functions.shapes import constant_array, named
-from roadworthy.functions.timing import elapsed, has_modality
+from roadworthy.functions.shapes import as_rows, named
+from roadworthy.functions.timing import US_PER_MS, elapsed, has_modality
 from roadworthy.operators.merge import Overlap, find_overlap
-from roadworthy.operators.rollup import Facts, summed
-from roadworthy.operators.scoring import capture_facts, combine, measure_scenes
-from roadworthy.schemas import BIGINT, FEEDS, LOAD_ORDER, STORED, schema_of
+from roadworthy.operators.scoring import combine, with_dimensions
+from roadworthy.schemas import FEEDS, LOAD_ORDER, STORED
 from roadworthy.session import concurrently, together
-from roadworthy.toolkit.frames import small_table, stack
+from roadworthy.toolkit.frames import stack
+from roadworthy.toolkit.joins import lookup
+from roadworthy.toolkit.ordering import with_position
+from roadworthy.toolkit.periods import PERIOD, overlay
 from roadworthy.toolkit.scratch import Scratch, checkpoint, scratch_space
 from roadworthy.toolkit.vocabulary import Vocabulary
 
 
-def list_deliveries(export: Dataset, feeds: Sequence[str] = tuple(FEEDS)) -> list[int]:
-    """The delivery numbers that occur in an export's feeds, ascending."""
-    numbers = stack(export[feed].select("delivery") for feed in feeds).distinct()
-    return sorted(row.delivery for row in numbers.collect())
+def deliveries_in(export: Dataset, feeds: Sequence[str] = tuple(FEEDS)) -> DataFrame:
+    """Each ``delivery`` that occurs in an export's feeds, once."""
+    return stack(export[feed].select("delivery") for feed in feeds).distinct()
 
 
 def _editions(stored: DataFrame, overlap: Overlap) -> DataFrame:
@@ -74,67 +75,121 @@ def change_log(stored: Dataset, accepted: Dataset) -> DataFrame:
 
 
 def score_history(
-    stored: Dataset, accepted: Dataset, deliveries: Sequence[int], config: ScoringConfig = DEFAULT
+    stored: Dataset, accepted: Dataset, deliveries: DataFrame, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
-    """Summarise the scores as they stood after each of the ascending ``deliveries``.
+    """Summarise the scores as they stood after each of the ``deliveries``.
 
-    All states of the store are scored side by side in one plan, with ``delivery`` as a further key.
+    Every row holds for a period of deliveries. A sample is totalled, and a scene is scored, only
+    where one of its periods begins or ends, so the work follows the changes. Only the number of
+    scenes with each score is ever listed for every delivery.
     """
-    spark = stored.samples.sparkSession
-    every_delivery = small_table(spark, zip(deliveries), schema_of(delivery=BIGINT))
-    score = F.col("drs_score")
-    with scratch_space(spark) as scratch:
-        states = _StoreStates(stored, accepted, deliveries, scratch)
-        scenes, samples, *facts = together(
-            spark,
-            lambda: states.rows("scenes", "nbr_samples"),
-            lambda: states.rows("samples", "scene_token", "timestamp"),
-            lambda: states.captures(config),
-            states.labels,
-        )
-        tables = Dataset.of(scenes=scenes, samples=samples)
-        scores = combine(measure_scenes(tables, config, facts, by=["delivery"]), config)
+    deliveries = with_position(deliveries, ["delivery"])
+    first, count = deliveries.agg(F.min("delivery"), F.count("*")).first()
+    score, scenes = F.col("drs_score"), F.col("scenes")
+    with scratch_space(deliveries.sparkSession) as scratch:
+        measured = _StoreStates(stored, accepted, first or 0, scratch).measure_scenes(config)
+        scored = combine(with_dimensions(measured, config), config)
         return checkpoint(
-            stack([scores.select("delivery", score), every_delivery])
-            .groupBy("delivery")
+            stack([_scenes_per_score(scored, deliveries, count), deliveries])
+            .groupBy("position")
             .agg(
-                F.count(score).alias("scene_count"),
-                mean_score(score).alias("mean_drs"),
+                F.max("delivery").alias("delivery"),
+                total(scenes).alias("scene_count"),
+                F.try_divide(F.sum(tenths(score) * scenes) / 10, F.sum(scenes)).alias("mean_drs"),
                 F.min(score).alias("min_drs"),
                 F.max(score).alias("max_drs"),
-                *band_counts(score, config.band_cutoffs),
+                *band_counts(score, config.band_cutoffs, scenes),
             )
+            .drop("position")
         )
 
 
+def _scenes_per_score(scored: DataFrame, deliveries: DataFrame, count: int) -> DataFrame:
+    """How many ``scenes`` have each ``drs_score`` at each ``position`` in the deliveries."""
+    steps = [{"delivery": F.col("since"), "step": 1}, {"delivery": F.col("until"), "step": -1}]
+    so_far = Window.partitionBy("drs_score").orderBy("position")
+    last = F.lead("position", default=count + 1).over(so_far) - 1
+    return (
+        scored.select("drs_score", as_rows(steps))
+        .groupBy("drs_score", "delivery")
+        .agg(F.sum("step").alias("step"))
+        .join(deliveries, "delivery")
+        .withColumns({"scenes": F.sum("step").over(so_far), "last": last})
+        .where(F.col("scenes") > 0)
+        .select("drs_score", "scenes", F.explode(F.sequence("position", "last")).alias("position"))
+    )
+
+
 @dataclass(frozen=True)
 class _StoreStates:
-    """The store after every delivery: each row repeated for each ``delivery`` it was current in.
-
-    Facts are first reduced per sample and period, so only those totals are repeated.
-    """
+    """The store from the ``first`` delivery on, as rows with the periods in which they held."""
 
     stored: Dataset
     accepted: Dataset
-    deliveries: Sequence[int]
+    first: int
     scratch: Scratch
 
-    def rows(self, table: str, *columns: str) -> DataFrame:
-        return self._per_delivery(self._periods(*self._inputs(table, columns)))
-
-    def captures(self, config: ScoringConfig) -> Facts:
+    def measure_scenes(self, config: ScoringConfig) -> DataFrame:
+        """What the dimensions are made from, per scene and period in which none of it changes."""
         time = F.when(has_modality(config.sync_modalities), F.col("timestamp"))
-        totals = {"records": F.count("*"), "first": F.min(time), "last": F.max(time)}
-        rows, channels = self._totals("sensor_data", "channel", ("modality", "timestamp"), totals)
-        merged = {"records": F.sum("records"), "span": elapsed(F.min("first"), F.max("last"))}
-        facts = replace(capture_facts(rows, config), per_sample=merged)
-        return facts.also(per_sample=channels.merged(), distinct={"channels_present": channels})
-
-    def labels(self) -> Facts:
+        timing = {"sensor_records": F.count("*"), "first": F.min(time), "last": F.max(time)}
         hits = ("num_lidar_pts", "num_radar_pts", "valid_flag")
-        rows, names = self._totals("annotations", "category_name", hits, annotation_counts())
-        facts = summed(rows, {name: F.sum(name) for name in ANNOTATION_COUNTS})
-        return facts.also(per_sample=names.merged(), distinct={"distinct_categories": names})
+        headers, samples, (captures, channels), (labels, categories) = together(
+            self.scratch.spark,
+            lambda: self._rows("scenes", "scene_token", "nbr_samples"),
+            lambda: self._rows("samples", "sample_token", "scene_token", "timestamp"),
+            lambda: self._totals("sensor_data", "channel", ("modality", "timestamp"), timing),
+            lambda: self._totals("annotations", "category_name", hits, annotation_counts()),
+        )
+        sums = {name: F.sum(name) for name in ("sensor_records", *ANNOTATION_COUNTS)}
+        sums |= channels.merged() | categories.merged()
+
+        of_sample = {name: F.max(name) for name in ("scene_token", "timestamp")}
+        of_sample["span"] = elapsed(F.min("first"), F.max("last"))
+        # Samples that changed at the same deliveries are merged before their scene is overlaid.
+        cohorts = (
+            overlay(stack([samples, captures, labels]), ["sample_token"], sums | of_sample)
+            .dropna(subset="scene_token")
+            .groupBy("scene_token", *PERIOD)
+            .agg(
+                *named(sums),
+                F.sum("span").alias("spans"),
+                F.count("span").alias("checked"),
+                F.min("timestamp").alias("started"),
+                F.max("timestamp").alias("ended"),
+            )
+        )
+        parts = [headers, self.scratch.stage(cohorts)]
+        of_scene = {
+            "nbr_samples": F.max("nbr_samples"),
+            "duration_us": elapsed(F.min("started"), F.max("ended")),
+            "mean_sync_delta_ms": F.try_divide(F.sum("spans") / US_PER_MS, F.sum("checked")),
+        }
+        sizes = {"channels_present": channels.size(), "distinct_categories": categories.size()}
+        for size, facts, names in zip(list(sizes), (captures, labels), (channels, categories)):
+            if not names.complete:
+                parts.append(self._rare_names(facts, names, samples).withColumn(size, F.lit(1)))
+                of_scene[size] = total(size)
+                sizes[size] += F.col(size)
+        return overlay(stack(parts), ["scene_token"], sums | of_scene).withColumns(sizes)
+
+    def _rare_names(self, facts: DataFrame, names: Vocabulary, samples: DataFrame) -> DataFrame:
+        """The periods in which a scene had a name without a bit. Those of a name don't overlap."""
+        rare = facts.dropna(subset=names.column).select("sample_token", names.column, *PERIOD)
+        places = samples.withColumnsRenamed({"since": "placed_since", "until": "placed_until"})
+        since, until = F.greatest("since", "placed_since"), F.least("until", "placed_until")
+        key = ["scene_token", names.column]
+        shared = (
+            lookup(rare, places.dropna(subset="scene_token"), ["sample_token"])
+            .where(until.isNull() | (since < until))
+            .select(*key, since.alias("since"), until.alias("until"))
+        )
+        periods = overlay(self.scratch.stage(shared.distinct()), key, {"periods": F.count("*")})
+        return self.scratch.stage(periods.select("scene_token", *PERIOD))
+
+    def _rows(self, table: str, token_as: str, *columns: str) -> DataFrame:
+        periods = self._periods(*self._inputs(table, columns))
+        return self.scratch.stage(periods.withColumnRenamed("token", token_as))
 
     def _totals(
         self, table: str, name: str, columns: Sequence[str], totals: Mapping[str, Column]
@@ -145,31 +200,20 @@ class _StoreStates:
         name_without_bit = F.when(vocabulary.has_no_bit(), F.col(name)).alias(name)
         reduced = (
             self._periods(*inputs)
-            .groupBy("sample_token", "since", "until", name_without_bit)
+            .groupBy("sample_token", *PERIOD, name_without_bit)
             .agg(*named(totals), *named(vocabulary.gathered()))
         )
-        return self._per_delivery(reduced), vocabulary
+        return self.scratch.stage(reduced), vocabulary
 
     def _inputs(self, table: str, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         accepted = self.accepted[table].select("token", *columns, *LOAD_ORDER)
         return self.stored[table].select("token", *columns), self.scratch.stage(accepted)
 
     def _periods(self, stored: DataFrame, accepted: DataFrame) -> DataFrame:
-        """Every edition, current ``since`` one place in the deliveries ``until`` before another."""
-        since = F.coalesce(F.array_position(self._numbers(), F.col("delivery")), F.lit(1))
-        end = len(self.deliveries) + 1
+        """Every edition of a row, with the period of deliveries in which it was current."""
+        since = F.coalesce("delivery", F.lit(self.first))
         overlap = find_overlap(stored, accepted)
         lasting = stack([stored.join(overlap.tokens, "token", "left_anti"), overlap.fresh])
-        passing = _editions(stored, overlap).select(
-            "token", "row.*", "delivery", F.lead(since).over(_in_delivery_order()).alias("until")
-        )
-        return stack([lasting, passing]).select(
-            *stored.columns, since.alias("since"), F.coalesce("until", F.lit(end)).alias("until")
-        )
-
-    def _per_delivery(self, periods: DataFrame) -> DataFrame:
-        current = F.slice(self._numbers(), F.col("since"), F.col("until") - F.col("since"))
-        return periods.withColumn("delivery", F.explode(current))
-
-    def _numbers(self) -> Column:
-        return constant_array(self.deliveries, "bigint")
+        until = F.lead("delivery").over(_in_delivery_order()).alias("until")
+        passing = _editions(stored, overlap).select("token", "row.*", "delivery", until)
+        return stack([lasting, passing]).select(*stored.columns, since.alias("since"), "until")

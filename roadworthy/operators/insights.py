@@ -43,7 +43,7 @@ def reweighted_scores(
     ranked = with_running(
         dimensions.select("scene_token", alternatives),
         ["profile"],
-        [F.desc("drs_score"), "scene_token"],
+        [-F.col("drs_score"), "scene_token"],
         ahead=count_before(F.lit(True)),
     )
     ahead = F.col("ahead")

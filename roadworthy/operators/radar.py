@@ -15,20 +15,20 @@ from roadworthy.toolkit.vocabulary import Vocabulary
 EXPECTED_RADARS = 5
 
 
-def radar_quality(
+def radar_facts(
     samples: DataFrame,
     sensor_data: DataFrame,
-    annotations: DataFrame,
+    channels: Vocabulary | None = None,
     expected_radars: int = EXPECTED_RADARS,
-) -> DataFrame:
-    """Per scene: how many radars fired per sample, how punctually, and what they confirmed."""
+) -> Facts:
+    """A scene's ``radar_coverage`` and ``mean_abs_offset_ms``. Known ``channels`` save a scan."""
     records = of_modalities(sensor_data, ["radar"]).select("sample_token", "channel", "timestamp")
-    channels = Vocabulary.of(records, "channel").count_distinct()
+    channels = channels or Vocabulary.of(records, "channel")
     offset = F.abs(elapsed(F.col("sample_time"), F.col("timestamp")))
-    captures = Facts(
+    return Facts(
         lookup(records, placed_samples(samples).drop("scene_token"), ["sample_token"]),
         per_sample={
-            "radars": F.least(channels, F.lit(expected_radars)),
+            "radars": F.least(channels.count_distinct(), F.lit(expected_radars)),
             "offsets": F.sum(offset),
             "timed": F.count(offset),
         },
@@ -37,16 +37,30 @@ def radar_quality(
             "mean_abs_offset_ms": F.try_divide(F.sum("offsets") / US_PER_MS, F.sum("timed")),
         },
     )
+
+
+def with_echoes(labels: Facts) -> Facts:
+    """Facts of annotations, with ``radar_confirmed_ratio`` and ``radar_only_annotations``."""
     echoed = F.col("num_radar_pts") > 0
-    counts = {
-        "labelled": F.count("*"),
-        "echoed": F.count_if(echoed),
-        "echoed_only": F.count_if(echoed & (F.col("num_lidar_pts") == 0)),
-    }
-    return roll_up(samples, captures, summed(annotations, counts)).select(
-        "scene_token",
-        "radar_coverage",
-        "mean_abs_offset_ms",
-        (F.col("echoed") / F.col("labelled")).alias("radar_confirmed_ratio"),
-        F.coalesce("echoed_only", F.lit(0)).alias("radar_only_annotations"),
+    return labels.also(
+        per_sample={
+            "labelled": F.count("*"),
+            "echoed": F.count_if(echoed),
+            "echoed_only": F.count_if(echoed & (F.col("num_lidar_pts") == 0)),
+        },
+        per_scene={
+            "radar_confirmed_ratio": F.sum("echoed") / F.sum("labelled"),
+            "radar_only_annotations": total("echoed_only"),
+        },
     )
+
+
+def radar_quality(
+    samples: DataFrame,
+    sensor_data: DataFrame,
+    annotations: DataFrame,
+    expected_radars: int = EXPECTED_RADARS,
+) -> DataFrame:
+    """Per scene: how many radars fired per sample, how punctually, and what they confirmed."""
+    captures = radar_facts(samples, sensor_data, expected_radars=expected_radars)
+    return roll_up(samples, captures, with_echoes(summed(annotations, {})))

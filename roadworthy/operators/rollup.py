@@ -51,13 +51,12 @@ def summed(rows: DataFrame, counts: Mapping[str, Column]) -> Facts:
     return Facts(rows, counts, {name: F.sum(name) for name in counts})
 
 
-def placed_samples(samples: DataFrame, *extra: str) -> DataFrame:
+def placed_samples(samples: DataFrame) -> DataFrame:
     """The samples that name a scene, as ``sample_token``, ``scene_token`` and ``sample_time``."""
     return samples.where(F.col("scene_token").isNotNull()).select(
         F.col("token").alias("sample_token"),
         "scene_token",
         F.col("timestamp").alias("sample_time"),
-        *extra,
     )
 
 
@@ -66,33 +65,29 @@ def timed_samples(samples: DataFrame) -> DataFrame:
     return placed_samples(samples).where(F.col("sample_time").isNotNull())
 
 
-def roll_up(
-    samples: DataFrame, *facts: Facts, by: Sequence[str] = (), **of_samples: Column
-) -> DataFrame:
+def roll_up(samples: DataFrame, *facts: Facts, **of_samples: Column) -> DataFrame:
     """One row per scene that has a sample, with the measures of all ``facts``.
 
-    ``of_samples`` are further aggregates over the scene's ``placed_samples``. ``by`` names
-    columns that all tables share and that keep several editions of the data apart.
+    ``of_samples`` are further aggregates over the scene's ``placed_samples``.
     """
-    sample_key, scene_key = ["sample_token", *by], ["scene_token", *by]
-    placed = placed_samples(samples, *by)
+    placed = placed_samples(samples)
 
     joined, per_scene = placed, dict(of_samples)
     for fact in facts:
-        reduced = fact.rows.groupBy(*sample_key).agg(*named(fact.per_sample))
-        joined = joined.join(reduced, sample_key, "left")
+        reduced = fact.rows.groupBy("sample_token").agg(*named(fact.per_sample))
+        joined = joined.join(reduced, "sample_token", "left")
         per_scene.update(fact.per_scene)
         for vocabulary in fact.distinct.values():
             per_scene.update(vocabulary.merged())
-    scenes = joined.groupBy(*scene_key).agg(*named(per_scene))
+    scenes = joined.groupBy("scene_token").agg(*named(per_scene))
 
     for fact in facts:
         for name, vocabulary in fact.distinct.items():
             size = vocabulary.size()
             if not vocabulary.complete:
-                rare = _names_without_bit(fact.rows, vocabulary, placed, sample_key, scene_key)
-                rare = rare.groupBy(*scene_key).agg(F.count("*").alias("_rare"))
-                scenes = scenes.join(rare, scene_key, "left")
+                rare = names_without_bit(fact.rows, vocabulary, placed, "scene_token")
+                rare = rare.groupBy("scene_token").agg(F.count("*").alias("_rare"))
+                scenes = scenes.join(rare, "scene_token", "left")
                 size += F.coalesce("_rare", F.lit(0))
             scenes = scenes.withColumn(name, size).drop("_rare", *vocabulary.words)
     return scenes
@@ -115,15 +110,13 @@ def distinct_names(facts: DataFrame, column: str, samples: DataFrame, per: str)
     )
     if vocabulary.complete:
         return pairs
-    return pairs.union(_names_without_bit(facts, vocabulary, samples, ["sample_token"], [per]))
+    return pairs.union(names_without_bit(facts, vocabulary, samples, per))
 
 
-def _names_without_bit(
-    facts: DataFrame,
-    vocabulary: Vocabulary,
-    samples: DataFrame,
-    sample_key: list[str],
-    per: list[str],
+def names_without_bit(
+    facts: DataFrame, vocabulary: Vocabulary, samples: DataFrame, per: str
 ) -> DataFrame:
-    rare = facts.where(vocabulary.has_no_bit()).select(*sample_key, vocabulary.column).distinct()
-    return lookup(checkpoint(rare), samples, sample_key).select(*per, vocabulary.column).distinct()
+    """The pairs of ``distinct_names`` for the names that the vocabulary leaves out."""
+    rare = facts.where(vocabulary.has_no_bit()).select("sample_token", vocabulary.column).distinct()
+    placed = lookup(checkpoint(rare), samples, ["sample_token"])
+    return placed.select(per, vocabulary.column).distinct()

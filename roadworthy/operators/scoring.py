@@ -159,26 +159,27 @@ def scoring_facts(tables: Dataset, config: ScoringConfig) -> list[Facts]:
 
 
 def measure_scenes(
-    tables: Dataset,
-    config: ScoringConfig = DEFAULT,
-    facts: Sequence[Facts] | None = None,
-    by: Sequence[str] = (),
+    tables: Dataset, config: ScoringConfig = DEFAULT, facts: Sequence[Facts] | None = None
 ) -> DataFrame:
     """The five unrounded dimensions, and what lies behind them, per scene with a sensor record.
 
-    ``facts`` can extend the ``scoring_facts`` to measure more in the same scan. ``by`` is that of
-    ``roll_up``.
+    ``facts`` can extend the ``scoring_facts`` to measure more in the same scan.
     """
     measured = roll_up(
         tables.samples,
         *(facts or scoring_facts(tables, config)),
-        by=by,
         started=F.min("sample_time"),
-        expected_samples=span(F.col("sample_time")) / US_PER_SECOND * config.capture_hz,
+        duration_us=span(F.col("sample_time")),
     )
+    declared = checks.declared_counts(tables.scenes)
+    return with_dimensions(measured.join(declared, "scene_token", "left"), config)
+
+
+def with_dimensions(measured: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
+    """Keep the measured scenes that have a sensor record, and add their unrounded dimensions."""
     return (
         measured.where(F.col("sensor_records") > 0)
-        .join(checks.declared_counts(tables.scenes, *by), ["scene_token", *by], "left")
+        .withColumn("expected_samples", F.col("duration_us") / US_PER_SECOND * config.capture_hz)
         .select(
             "*",
             _coverage(config),

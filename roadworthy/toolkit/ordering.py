@@ -1,24 +1,31 @@
 """Ranks and running totals that never put a whole table or a whole group in one task.
 
 A plain window sends all rows of a group to one task, which fails on a scene that holds a third
-of the data. Here rows are sorted by a range shuffle, which cuts them into blocks of similar size
-wherever the groups begin and end. Windows then run within a block, and the few groups that
-cross a block's edge are corrected from per-block totals.
+of the data. Here the order is cut into blocks of similar size, wherever the groups begin and
+end. Windows then run within a block, and the few groups that cross a block's edge are corrected
+from per-block totals.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from roadworthy.functions.shapes import constant_array, named
+from roadworthy.toolkit import joins
 from roadworthy.toolkit.scratch import checkpoint
 
 BLOCK = "_block"
 SLOT = "_slot"
+PLACE = "_place"
+
+# The edges of blocks are chosen from a sample of this many rows per block.
+SAMPLED_PER_BLOCK = 20
 
 
 def in_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -46,17 +53,17 @@ def with_position(
     return blocks.select((F.col(SLOT) + shift).alias(name), *rows.columns)
 
 
-def _earlier(window: WindowSpec, order: str) -> WindowSpec:
-    return window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+def _earlier(window: WindowSpec, *order: Column | str) -> WindowSpec:
+    return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _later(window: WindowSpec, order: str) -> WindowSpec:
+def _later(window: WindowSpec, *order: Column | str) -> WindowSpec:
     # Spark recomputes a frame that ends at the last row for every row, so look back instead.
-    return window.orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    return window.orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _whole(window: WindowSpec, order: str) -> WindowSpec:
-    return window.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _whole(window: WindowSpec, *order: Column | str) -> WindowSpec:
+    return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def _plus(left: Column, right: Column) -> Column:
@@ -72,7 +79,7 @@ class Running:
 
     value: Column
     aggregate: Callable[[Column], Column]
-    frame: Callable[[WindowSpec, str], WindowSpec]
+    frame: Callable[..., WindowSpec]
     combine: Callable[[Column, Column], Column]
 
 
@@ -101,11 +108,41 @@ def min_after(value: Column) -> Running:
     return Running(value, F.min, _later, F.least)
 
 
+def with_block(rows: DataFrame) -> DataFrame:
+    """Add the ``BLOCK`` of the order by ``PLACE`` that each row falls in, without moving any.
+
+    The rows are read twice, for their number and for a sample. The edges become part of the plan,
+    so unlike those of a range shuffle they are the same wherever the result is used.
+    """
+    size = rows.count()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = SAMPLED_PER_BLOCK * min(4 * partitions, math.ceil(size / joins.ROWS_PER_SLICE))
+    if wanted <= SAMPLED_PER_BLOCK:
+        return rows.withColumn(BLOCK, F.lit(0))
+    sample = rows.select(PLACE).sample(min(wanted / size, 1.0), seed=0).orderBy(PLACE)
+    places = [place for (place,) in sample.select(F.to_json(PLACE)).take(2 * wanted)]
+    step = max(len(places) * SAMPLED_PER_BLOCK // wanted, 1)
+    places = places[step::step]
+    edges = F.from_json(F.lit(f"[{','.join(places)}]"), ArrayType(rows.schema[PLACE].dataType))
+
+    # A binary search, one projection per step.
+    rows = rows.withColumn(BLOCK, F.lit(0))
+    for power in reversed(range(len(places).bit_length())):
+        further = F.col(BLOCK) + 2**power
+        is_beyond = F.get(edges, further - 1) <= F.col(PLACE)
+        rows = rows.withColumn(BLOCK, F.when(is_beyond, further).otherwise(F.col(BLOCK)))
+    return rows
+
+
 def with_running(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **columns: Running
 ) -> DataFrame:
-    """Add running aggregates over each group's rows in ``order``. Group keys must not be null."""
-    blocks = in_blocks(rows, [*group, *order])
+    """Add running aggregates over each group's rows in ascending ``order``, shuffling them once.
+
+    Group keys must not be null. Rows that tie in the order stay in one block.
+    """
+    # The checkpoint lets the sample and the totals read the rows without computing them again.
+    blocks = with_block(checkpoint(rows).withColumn(PLACE, F.struct(*group, *order)))
     part = [BLOCK, *group]
     of_group, of_part = Window.partitionBy(*group), Window.partitionBy(*part)
 
@@ -113,7 +150,7 @@ def with_running(
     for name, running in columns.items():
         totals[name] = running.aggregate(running.value)
         across[name] = running.aggregate(F.col(name)).over(running.frame(of_group, BLOCK))
-        within = running.aggregate(running.value).over(running.frame(of_part, SLOT))
+        within = running.aggregate(running.value).over(running.frame(of_part, *order))
         results[name] = running.combine(F.col("_across")[name], within)
 
     # Only a block's first and last group can go on in another block: two rows per block at most.

@@ -8,13 +8,15 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
-from roadworthy.plans import analysis, audits, extensions, reporting, scores, validation
+from roadworthy.plans import analysis, audits, extensions, reporting, runs, scores, validation
 from roadworthy.schemas import INT, STRING, schema_of
 from roadworthy.session import session_settings
 from roadworthy.toolkit import joins, ordering
 from roadworthy.toolkit.frames import small_table
 from roadworthy.toolkit.joins import lookup
+from roadworthy.toolkit.periods import overlay
 from tests.compare import assert_same_rows
+from tests.plans import plan_tree, recorded_plans, routes_from
 
 
 def plan_of(rows) -> str:
@@ -51,6 +53,33 @@ def test_a_measured_table_is_broadcast_if_it_fits(spark, at_scale, monkeypatch,
     assert ("BroadcastHashJoin" in plan) == broadcast
 
 
+def test_keys_that_fit_no_broadcast_still_spare_most_rows_the_shuffle(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    rows, keys = spark.range(100_000), spark.range(0, 100_000, 100)
+    likely = joins.prefilter(rows, keys)
+    assert not joins.fits_broadcast(keys) and "SortMergeJoin" not in plan_of(likely)
+    assert 1_000 < likely.count() < 5_000
+    assert_same_rows(joins.matching(rows, keys), keys.collect())
+
+
+def test_ranking_shuffles_the_rows_once_and_splits_a_hot_group(spark, at_scale):
+    rows = spark.range(5_000).withColumn("scene", F.least("id", F.lit(500)))
+    with recorded_plans(spark) as plans:
+        ranked = ordering.with_running(rows, ["scene"], ["id"], n=ordering.count_before(F.lit(True)))
+    lines = "\n".join([*plans, plan_tree(ranked)]).splitlines()
+    moved = [below for line, below in zip(lines, lines[1:]) if " Exchange " in line]
+    assert sum("Aggregate" not in below for below in moved) == 1
+    assert largest_share(ranked.where("n >= 0"), F.spark_partition_id()) < 0.5
+
+
+def test_an_overlay_repeats_a_row_only_for_the_changes_of_its_key(spark):
+    periods = [("still", 0, None, 1), *((f"key {n}", n, None, 1) for n in range(300))]
+    periods += [("busy", 0, None, 1), ("busy", 10, 20, 2), ("busy", 15, 15, 4), ("gone", 3, 7, 8)]
+    rows = small_table(spark, periods, schema_of(key=STRING, since=INT, until=INT, value=INT))
+    expected = [*periods[:301], ("busy", 0, 10, 1), ("busy", 10, 20, 3), ("busy", 20, None, 1)]
+    assert_same_rows(overlay(rows, ["key"], {"value": F.sum("value")}), [*expected, periods[-1]])
+
+
 def test_a_hot_group_is_cut_into_blocks(spark, at_scale):
     rows = spark.range(5_000).withColumn("scene", F.least("id", F.lit(500)))
     assert largest_share(ordering.in_blocks(rows, ["scene", "id"]), ordering.BLOCK) < 0.3
@@ -111,6 +140,23 @@ def test_scoring_joins_each_table_once_and_reads_no_idle_column(spark, fleet_dir
     assert plan.count("hashpartitioning") == 5
 
 
+def plans_of(job, spark, data_dir) -> list[str]:
+    with recorded_plans(spark) as plans:
+        plans.append(plan_tree(job(spark, data_dir)))
+    return plans
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [(scores.readiness_score, [2, 2]), (extensions.extended_readiness_score, [5, 3])],
+    ids=["default", "extended"],
+)
+def test_scans_of_the_facts_including_the_eager_one_for_their_names(spark, fleet_dir, job, scans):
+    plans = plans_of(job, spark, fleet_dir)
+    facts = ("/sensor_data.parquet", "/annotations.parquet")
+    assert [len(routes_from(plans, table)) for table in facts] == scans
+
+
 def test_the_modality_filter_reaches_the_scan(spark, fleet_dir):
     plan = plan_of(validation.check_timestamp_alignment(spark, fleet_dir))
     assert re.search(r"PushedFilters: .*In\(modality, \[camera,lidar\]\)", plan)
@@ -126,9 +172,15 @@ def test_the_modality_filter_reaches_the_scan(spark, fleet_dir):
         audits.misfiled_captures,
         audits.ghost_tracks,
         extensions.extended_readiness_score,
+        runs.score_history,
     ],
     ids=lambda job: job.__name__,
 )
 def test_no_single_task_cross_join_or_python_in_the_plan(spark, fleet_dir, job):
-    plan = plan_of(job(spark, fleet_dir))
-    assert not re.search("SinglePartition|CartesianProduct|NestedLoop|EvalPython|InPandas", plan)
+    plans = plans_of(job, spark, fleet_dir)
+    assert routes_from(plans, "/samples.parquet")
+    plan = "\n".join(plans)
+    assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas|InArrow", plan)
+    # Only the one row that each task makes of a global aggregate may go to a single task.
+    for below in re.findall("SinglePartition.*\n(.*)", plan):
+        assert re.search(r"Aggregate\(keys?=\[\], functions=\[partial_", below)
