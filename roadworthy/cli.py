@@ -19,6 +19,7 @@ from roadworthy.operators.reports import leaderboard, ranked_scores
 from roadworthy.plans import (
     analysis,
     audits,
+    curation,
     extensions,
     loads,
     reporting,
@@ -29,7 +30,8 @@ from roadworthy.plans import (
 )
 from roadworthy.schemas import STORED
 from roadworthy.session import build_session
-from roadworthy.sources.json_export import LAYOUTS, read_export, with_load_order
+from roadworthy.sources.json_export import LAYOUTS, read_export
+from roadworthy.sources.published import locations
 from roadworthy.sources.store import Store, open_dataset
 from roadworthy.streaming.corrections import AnnotationValidity, SyncAlerts
 from roadworthy.streaming.ingestion import ReadinessScores, SensorIngest
@@ -76,13 +78,23 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> Dataset:
-    return with_load_order(read_export(spark, args.export_root, args.version, args.layout))
+    return read_export(spark, args.export_root, args.version, args.layout, delivery=0)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     store, export = Store(spark, args.store), _export(spark, args)
-    loads.load_deliveries(store, export, args.version, args.config)
+    deliveries = loads.load_deliveries(store, export, args.version, args.config)
     store.keep_catalogues(export)
+    print(f"Deliveries loaded: {deliveries.loaded}; loaded before and skipped: {deliveries.skipped}")
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    places = args.export_root, args.version, args.store, args.out
+    _print_locations(runs.refresh(spark, *places, args.config, args.layout))
+
+
+def _create(spark: SparkSession, args: argparse.Namespace) -> None:
+    loads.create_tables(spark, args.store, in_place=True).show()
 
 
 def _rescore(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -98,10 +110,29 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     cards = reporting.dashboard_report(spark, args.store, args.config, args.out)
     leaderboard(cards).show(args.show)
+    _print_locations(locations(spark, args.out))
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     validation.validate_store(spark, args.store, args.config, args.out).show(args.show)
+    _print_locations(locations(spark, args.out))
+
+
+def _print_locations(paths: dict[str, str]) -> None:
+    print(*(f"{name}: {path}" for name, path in paths.items()), sep="\n")
+
+
+def _scene(spark: SparkSession, args: argparse.Namespace) -> None:
+    reporting.scene_drilldown(spark, args.store, args.config, args.names).show(args.show)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    manifest = curation.publish_ready_scenes(spark, args.store, args.config, args.to, args.min_score)
+    manifest.groupBy("status").count().show()
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    curation.repair_and_rescore(spark, args.store, args.config, args.to).show(args.show)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -142,20 +173,28 @@ def build_parser() -> argparse.ArgumentParser:
     ingest.add_argument("--strict", action="store_true", help="stop if any row is rejected")
     load = command("load", _load, "load an export delivery by delivery; run again to resume")
     rescore = command("rescore", _rescore, "load an export and list the scores that it moved")
-    for sub in (ingest, load, rescore):
+    refresh = command("refresh", _refresh, "load an export, then publish checks and reports")
+    for sub in (ingest, load, rescore, refresh):
         sub.add_argument("export_root")
         sub.add_argument("version")
         sub.add_argument("store")
         sub.add_argument("--layout", choices=LAYOUTS, help="detected if not given")
 
+    create = command("create", _create, "create whichever of a store's tables are absent")
     compact = command("compact", _compact, "rewrite a store for fast reading")
-    compact.add_argument("store")
-
-    report = command("report", _report, "write the four dashboard tables")
-    validate = command("validate", _validate, "run the three checks and keep their results")
-    for sub in (report, validate):
+    report = command("report", _report, "publish the four dashboard tables")
+    validate = command("validate", _validate, "run the three checks and publish their results")
+    scene = command("scene", _scene, "explain the scores of some scenes, scoring no others")
+    publish = command("publish", _publish, "copy the scenes that are ready to a new store")
+    repair = command("repair", _repair, "write a repaired copy of a store and compare the scores")
+    for sub in (create, compact, report, validate, scene, publish, repair):
         sub.add_argument("store")
-        sub.add_argument("out", help="a new folder for the tables")
+    for sub in (refresh, report, validate):
+        sub.add_argument("out", help="the folder of the tables; earlier ones are replaced")
+    for sub in (publish, repair):
+        sub.add_argument("to", help="an empty folder for the new store")
+    scene.add_argument("names", nargs="+", metavar="name")
+    publish.add_argument("--min-score", type=float, help="by default where the band Good begins")
 
     query = command("query", _query, "run any one check, report or audit")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
@@ -182,7 +221,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (FileNotFoundError, RejectedRowsError) as error:
+    except (FileNotFoundError, FileExistsError, RejectedRowsError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -1,7 +1,9 @@
-"""Rescoring only the scenes that a load touched."""
+"""Scoring only some scenes: those that a load touched, or those that someone asks for."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from roadworthy.operators.rollup import placed_samples
 from roadworthy.operators.scoring import score_scenes
 from roadworthy.toolkit.frames import stack
 from roadworthy.toolkit.joins import lookup, prefilter
-from roadworthy.toolkit.scratch import Scratch
+from roadworthy.toolkit.scratch import Scratch, checkpoint
 
 FACT_TABLES = ("sensor_data", "annotations")
 
@@ -37,11 +39,24 @@ def rescore(
     tables: Dataset, scenes: DataFrame, scratch: Scratch, config: ScoringConfig = DEFAULT
 ) -> DataFrame:
     """The score table for the given distinct ``scene_token`` values only."""
+    return score_scenes(_narrowed(tables, tables.scenes, scenes, scratch.stage), config)
+
+
+def scenes_named(tables: Dataset, names: Sequence[str]) -> Dataset:
+    """What scoring needs of the tables for the scenes of these exact names, and for no others."""
+    headers = tables.scenes.where(F.col("name").isin(list(names)))
+    scenes = headers.select(F.col("token").alias("scene_token"))
+    return _narrowed(tables, headers, scenes, checkpoint)
+
+
+def _narrowed(
+    tables: Dataset, headers: DataFrame, scenes: DataFrame, keep: Callable[[DataFrame], DataFrame]
+) -> Dataset:
     samples = tables.samples.select("token", "scene_token", "timestamp")
-    samples = scratch.stage(lookup(samples, scenes, ["scene_token"]))
+    samples = keep(lookup(samples, scenes, ["scene_token"], measure=True))
     wanted = samples.select(F.col("token").alias("sample_token"))
     facts = {name: prefilter(tables[name], wanted) for name in FACT_TABLES}
-    return score_scenes(Dataset.of(scenes=tables.scenes, samples=samples, **facts), config)
+    return Dataset.of(scenes=headers, samples=samples, **facts)
 
 
 def score_changes(old: DataFrame, new: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:

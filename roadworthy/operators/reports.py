@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadworthy.config import DEFAULT, DIMENSIONS, DIMENSION_LABELS, SCORES, ScoringConfig
@@ -78,15 +80,47 @@ def scene_detail(cards: DataFrame, name: str | None = None) -> DataFrame:
     """The scorecard of one scene name, or of every name. Of namesakes, the best one answers."""
     wanted = F.col("scene_name").isNotNull() if name is None else F.col("scene_name") == name
     card = F.struct("scene_token", "description", *SCORES, "readiness_band")
-    best = F.min_by(card, F.struct(-F.col("drs_score"), "scene_token"))
     return (
         cards.where(wanted)
         .groupBy("scene_name")
-        .agg(best.alias("best"), F.count("*").alias("scenes_with_name"))
+        .agg(_best(card), F.count("*").alias("scenes_with_name"))
         .select("scene_name", "best.*", "scenes_with_name")
     )
 
 
+def scene_drilldown(cards: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
+    """For the best scene of each name: per score, what was observed and what it is compared with.
+
+    ``cards`` must still have the measures of ``measure_scenes``.
+    """
+    valid, labelled, ghosts = (F.zeroifnull(f"{n}_annotations") for n in ("valid", "total", "ghost"))
+    figures = [
+        (F.col("channels_present"), config.expected_channels, None),
+        (F.col("nbr_samples"), F.col("expected_samples"), None),
+        (F.col("mean_sync_delta_ms"), config.sync_threshold_ms, None),
+        (valid, labelled, ghosts),
+        (F.col("distinct_categories"), config.total_categories, None),
+    ]
+    bars = as_rows(
+        {
+            "ordinal": ordinal,
+            "dimension": DIMENSION_LABELS[name],
+            "score": F.col(name),
+            "observed": observed.cast("double"),
+            "compared_with": F.lit(standard).cast("double"),
+            "ghost_annotations": F.lit(ghost_count).cast("long"),
+        }
+        for ordinal, name, (observed, standard, ghost_count) in zip(count(1), DIMENSIONS, figures)
+    )
+    chosen = cards.groupBy("scene_name").agg(_best(F.struct(*cards.columns))).select("best.*")
+    return chosen.select("scene_token", "scene_name", bars, "drs_score", "readiness_band")
+
+
+def _best(card: Column) -> Column:
+    """Aggregate: the card of the scene with the highest score, then the least token."""
+    return F.min_by(card, F.struct(-F.col("drs_score"), "scene_token")).alias("best")
+
+
 def dataset_overview(scores: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
     """One row: how many scenes there are, how ready they are and whether they are all alike."""
     score = F.col("drs_score")

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.config import DEFAULT, ScoringConfig
 from roadworthy.operators import reports
-from roadworthy.operators.scoring import score_scenes
+from roadworthy.operators.incremental import scenes_named
+from roadworthy.operators.scoring import combine, measure_scenes, score_scenes
 from roadworthy.plans.scores import readiness_score
-from roadworthy.sources.parquet import write_parquet
+from roadworthy.sources.published import publish
 from roadworthy.sources.store import open_dataset
-from roadworthy.toolkit.scratch import new_folder
+
+WATCHED_SCENES = ("test-track", "clip-0000006", "clip-0000041")
 
 
-def _scorecards(spark: SparkSession, data_dir: str, config: ScoringConfig) -> DataFrame:
+def _scorecards(
+    spark: SparkSession, data_dir: str, config: ScoringConfig, name: str | None = None
+) -> DataFrame:
     data = open_dataset(spark, data_dir)
+    data = data if name is None else scenes_named(data, [name])
     return reports.scorecard(score_scenes(data, config), data.scenes, config)
 
 
@@ -24,7 +31,7 @@ def dashboard_report(
     config: ScoringConfig = DEFAULT,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """The reporting run: write the four dashboard tables and return the ranked scorecards.
+    """The reporting run: publish the four dashboard tables and return the ranked scorecards.
 
     The store is scored and sorted once, so all five outputs agree.
     """
@@ -35,7 +42,7 @@ def dashboard_report(
         "dataset_overview": reports.dataset_overview(cards, config),
         "annotation_quality": reports.annotation_quality(cards),
     }
-    write_parquet(spark, out_dir or new_folder(spark, "dashboard"), tables)
+    publish(spark, out_dir, tables)
     return cards
 
 
@@ -52,15 +59,27 @@ def leaderboard(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFA
 def scene_detail(
     spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT, name: str | None = None
 ) -> DataFrame:
-    """The scores behind every scene name, or behind one."""
-    return reports.scene_detail(_scorecards(spark, data_dir, config), name)
+    """The scores behind every scene name, or behind one, for which no other scene is scored."""
+    return reports.scene_detail(_scorecards(spark, data_dir, config, name), name)
 
 
 def subscore_breakdown(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT, name: str | None = None
+) -> DataFrame:
+    """Five labelled rows that show why a scene scored as it did, for all or those of a ``name``."""
+    return reports.subscore_breakdown(_scorecards(spark, data_dir, config, name))
+
+
+def scene_drilldown(
+    spark: SparkSession,
+    data_dir: str,
+    config: ScoringConfig = DEFAULT,
+    names: Sequence[str] = WATCHED_SCENES,
 ) -> DataFrame:
-    """Five labelled rows per scene that show why it scored as it did."""
-    return reports.subscore_breakdown(_scorecards(spark, data_dir, config))
+    """Score only the scenes of these names, and trace each score to the figures behind it."""
+    data = scenes_named(open_dataset(spark, data_dir), names)
+    cards = reports.scorecard(combine(measure_scenes(data, config), config), data.scenes, config)
+    return reports.scene_drilldown(cards, config)
 
 
 def annotation_quality(

@@ -1,6 +1,7 @@
 """What the jobs in ``reporting`` return, in DuckDB SQL."""
 
 from roadworthy.config import DIMENSIONS
+from roadworthy.plans import scores_sql, validation_sql
 from roadworthy.plans.scores_sql import BAND, READINESS_SCORE
 
 FIVE_SCORES = ", ".join(DIMENSIONS)
@@ -71,3 +72,20 @@ SELECT dimension, min(score) AS min_score, max(score) AS max_score,
        scenes_out_of_bounds = 0 AS within_bounds
 FROM ({SCORES_BY_DIMENSION}) GROUP BY dimension
 """
+
+SCENE_DRILLDOWN = f"""
+SELECT b.*,
+       [channels_present, actual_samples, mean_sync_delta_ms, coalesce(valid_annotations, 0),
+        coalesce(distinct_categories, 0)][ordinal] AS observed,
+       [12, expected_samples, 60, coalesce(total_annotations, 0), 23][ordinal] AS compared_with,
+       CASE ordinal WHEN 4 THEN coalesce(v.ghost_annotations, 0) END AS ghost_annotations,
+       drs_score, readiness_band
+FROM ({SUBSCORE_BREAKDOWN}) b
+JOIN ({SCENE_DETAIL}) USING (scene_token)
+JOIN ({scores_sql.SENSOR_COVERAGE}) USING (scene_token)
+LEFT JOIN ({validation_sql.CHECK_FRAME_COMPLETENESS}) USING (scene_token)
+LEFT JOIN ({scores_sql.TIMESTAMP_ALIGNMENT}) USING (scene_token)
+LEFT JOIN ({validation_sql.CHECK_ANNOTATION_VALIDITY}) v USING (scene_token)
+LEFT JOIN ({scores_sql.SCENE_DIVERSITY}) USING (scene_token)
+WHERE b.scene_name IN ('test-track', 'clip-0000006', 'clip-0000041')
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +12,14 @@ from roadworthy.config import DEFAULT, SCORES, ScoringConfig
 from roadworthy.dataset import Dataset
 from roadworthy.operators import history, incremental, reports
 from roadworthy.operators.ingest import screen_feed
-from roadworthy.operators.merge import replaced
 from roadworthy.operators.scoring import score_scenes
 from roadworthy.plans.loads import apply_feeds, load_export, stage_feeds
+from roadworthy.plans.reporting import dashboard_report
+from roadworthy.plans.validation import validate_store
 from roadworthy.session import together
-from roadworthy.sources.json_export import export_as_json, read_export, with_load_order
+from roadworthy.sources.json_export import export_as_json, read_export
 from roadworthy.sources.parquet import read_parquet
+from roadworthy.sources.published import locations
 from roadworthy.sources.store import Store
 from roadworthy.toolkit.frames import stack
 from roadworthy.toolkit.scratch import new_folder, scratch_space
@@ -48,7 +51,7 @@ def ingest(
     ``strict``, in which case they stop it before anything is written.
     """
     store = Store(spark, store_dir)
-    export = with_load_order(read_export(spark, export_root, version, layout))
+    export = read_export(spark, export_root, version, layout, delivery=0)
     load_export(store, export, config, strict)
     ranking, _ = together(
         spark,
@@ -60,10 +63,35 @@ def ingest(
     return IngestResult(ranking, overview.scene_count, overview.mean_drs)
 
 
+def refresh(
+    spark: SparkSession,
+    export_root: str,
+    version: str,
+    store_dir: str,
+    out_dir: str,
+    config: ScoringConfig = DEFAULT,
+    layout: str | None = None,
+) -> dict[str, str]:
+    """The recurring run: load a JSON export, then publish the store's checks and reports.
+
+    The export is loaded even if its version was before. Returns where each table was written.
+    """
+    store = Store(spark, store_dir)
+    export = read_export(spark, export_root, version, layout, delivery=0)
+    load_export(store, export, config)
+    together(
+        spark,
+        lambda: validate_store(spark, store_dir, config, out_dir),
+        lambda: dashboard_report(spark, store_dir, config, out_dir),
+        lambda: store.keep_catalogues(export),
+    )
+    return locations(spark, out_dir)
+
+
 def load_and_rescore(store: Store, export: Dataset, config: ScoringConfig = DEFAULT) -> DataFrame:
     """Load an export, refresh the scores of the scenes it touched, and return what moved.
 
-    If the store's score table is absent or out of date, it is first computed in full.
+    Only changes are written. If the score table is absent or out of date, it is first made anew.
     """
     store.create()
     before, scores = store.read(), store.scores()
@@ -74,13 +102,10 @@ def load_and_rescore(store: Store, export: Dataset, config: ScoringConfig = DEFA
 
     with scratch_space(store.spark) as scratch:
         _, feeds = together(store.spark, catch_up, lambda: stage_feeds(export, scratch, config))
-        sent = {feed.table: feed.accepted for feed in feeds}
-        changed = Dataset(lambda name: stack([sent[name], replaced(before[name], sent[name])]))
-        _, touched = together(
-            store.spark,
-            lambda: apply_feeds(store, feeds),
-            lambda: scratch.stage(incremental.touched_scenes(changed, before.samples)),
-        )
+        label = f"rescore-{uuid4().hex}"
+        apply_feeds(store, feeds, scratch, label)
+        changed = Dataset(lambda name: stack(store.table(name).changes(label)))
+        touched = scratch.stage(incremental.touched_scenes(changed, before.samples))
         old = scores.read()
         rescored = incremental.rescore(store.read(), touched, scratch, config)
         scores.patch(store.state_label(config), remove=touched, insert=rescored)
@@ -102,7 +127,6 @@ def first_load_and_score(
 ) -> DataFrame:
     """Create an empty store, load the export into it and score its scenes."""
     store = Store(spark, new_folder(spark, "store"))
-    store.create()
     load_export(store, read_parquet(spark, data_dir), config)
     return score_scenes(store.read(), config)
 
@@ -129,5 +153,4 @@ def delivery_change_log(
 def score_history(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT) -> DataFrame:
     """How the store's readiness develops from one delivery to the next."""
     data = read_parquet(spark, data_dir)
-    deliveries = history.list_deliveries(data)
-    return history.score_history(data, _accepted(data, config), deliveries, config)
+    return history.score_history(data, _accepted(data, config), history.deliveries_in(data), config)

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.config import DEFAULT, ScoringConfig
 from roadworthy.operators import checks
-from roadworthy.sources.parquet import write_parquet
+from roadworthy.sources.published import publish
 from roadworthy.sources.store import open_dataset
-from roadworthy.toolkit.scratch import new_folder
 
 
 def validate_store(
@@ -19,14 +18,14 @@ def validate_store(
     config: ScoringConfig = DEFAULT,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Run the three checks, write their results to ``out_dir`` and summarise them per scene."""
+    """Run the three checks, publish their results in ``out_dir`` and summarise them per scene."""
     data = open_dataset(spark, data_dir)
     results = {
         "check_frame_completeness": checks.frame_completeness(data.scenes, data.samples, config),
         "check_timestamp_alignment": checks.timestamp_alignment(data.sensor_data, config),
         "check_annotation_validity": checks.annotation_validity(data.samples, data.annotations),
     }
-    written = write_parquet(spark, out_dir or new_folder(spark, "checks"), results)
+    written = publish(spark, out_dir, results)
     return checks.summarise_checks(data.scenes, data.samples, *(written[name] for name in results))
 
 

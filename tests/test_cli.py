@@ -47,6 +47,25 @@ def test_load_then_compact_and_rescore(spark, tmp_path, capsys):
     assert "|A|changed|59.6|47.1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_create_refresh_twice_then_explain_publish_and_repair(spark, tmp_path, capsys):
+    write_plain_export(tmp_path / "v1")
+    store, out = str(tmp_path / "store"), str(tmp_path / "out")
+    assert cli.main(["create", store]) == 0
+    for name in ("before", "after"):
+        (tmp_path / "v1" / "scene.json").write_text(json.dumps([{"token": "A", "name": name}]))
+        assert cli.main(["refresh", str(tmp_path), "v1", store, out]) == 0
+        paths = dict(line.split(": ") for line in capsys.readouterr().out.splitlines()[-7:])
+        assert [row.scene_name for row in spark.read.parquet(paths["leaderboard"]).collect()] == [name]
+
+    assert cli.main(["scene", store, "after"]) == 0
+    assert "|TimestampAlignment|50.0|30.0|60.0|" in capsys.readouterr().out.replace(" ", "")
+    assert cli.main(["repair", store, str(tmp_path / "mended")]) == 0
+    assert "|true|34.6|59.6|" in capsys.readouterr().out.replace(" ", "")
+    ready = str(tmp_path / "ready")
+    assert cli.main(["publish", str(tmp_path / "mended"), ready, "--min-score", "59.6"]) == 0
+    assert Store(spark, ready).rows("sensor_data").count() == 2
+
+
 def test_stream_into_a_new_store(spark, messy_dir, tmp_path):
     export, store = read_parquet(spark, messy_dir), str(tmp_path / "store")
     landing = str(tmp_path / "landing")

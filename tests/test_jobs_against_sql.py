@@ -7,6 +7,8 @@ from roadworthy.plans import (
     analysis_sql,
     audits,
     audits_sql,
+    curation,
+    curation_sql,
     exports,
     exports_sql,
     extensions,
@@ -34,6 +36,8 @@ SQL_OF = {
     runs.incremental_rescore: runs_sql.INCREMENTAL_RESCORE,
     runs.score_history: runs_sql.SCORE_HISTORY,
     runs.delivery_change_log: runs_sql.DELIVERY_CHANGE_LOG,
+    curation.publish_ready_scenes: curation_sql.PUBLISH_READY_SCENES,
+    curation.repair_and_rescore: curation_sql.REPAIR_AND_RESCORE,
     exports.read_metadata: exports_sql.READ_METADATA,
     exports.flatten_scenes: exports_sql.FLATTEN_SCENES,
     exports.flatten_samples: exports_sql.FLATTEN_SAMPLES,
@@ -72,6 +76,7 @@ SQL_OF = {
     reporting.ranked_scores: reporting_sql.RANKED_SCORES,
     reporting.leaderboard: reporting_sql.LEADERBOARD,
     reporting.scene_detail: reporting_sql.SCENE_DETAIL,
+    reporting.scene_drilldown: reporting_sql.SCENE_DRILLDOWN,
     reporting.subscore_breakdown: reporting_sql.SUBSCORE_BREAKDOWN,
     reporting.annotation_quality: reporting_sql.ANNOTATION_QUALITY,
     reporting.dataset_overview: reporting_sql.DATASET_OVERVIEW,
@@ -116,6 +121,8 @@ MEASURING_JOBS = [
     runs.delivery_change_log,
     exports.ingest_rejects,
     loads.upsert_annotations,
+    loads.load_store,
+    curation.publish_ready_scenes,
     audits.misfiled_captures,
     extensions.rarity_weighted_diversity,
 ]

@@ -9,10 +9,13 @@ from roadworthy.config import DEFAULT, ScoringConfig
 from roadworthy.dataset import Dataset
 from roadworthy.functions.numbers import round_score
 from roadworthy.operators import reports, scoring
+from roadworthy.operators.incremental import scenes_named
 from roadworthy.plans import analysis, reporting, reporting_sql, scores, validation, validation_sql
 from roadworthy.schemas import DOUBLE, schema_of
 from roadworthy.session import session_settings
-from roadworthy.sources.parquet import read_parquet, table_path
+from roadworthy.sources.parquet import read_parquet
+from roadworthy.sources.published import read_published
+from roadworthy.sources.store import open_dataset
 from roadworthy.toolkit.frames import small_table
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.fleets import EPOCH, SECOND, rows_of
@@ -137,7 +140,8 @@ def test_rankings_come_in_order(spark, messy_dir, at_scale):
     assert rows == sorted(rows, key=lambda row: (-row.drs_score, row.scene_token))
 
 
-def test_the_reporting_run_writes_the_four_tables(spark, messy_dir, tmp_path):
+def test_the_reporting_run_replaces_the_four_tables(spark, worked_dir, messy_dir, tmp_path):
+    reporting.dashboard_report(spark, worked_dir, out_dir=str(tmp_path))
     reporting.dashboard_report(spark, messy_dir, out_dir=str(tmp_path))
     for name, sql in {
         "leaderboard": reporting_sql.LEADERBOARD,
@@ -145,7 +149,7 @@ def test_the_reporting_run_writes_the_four_tables(spark, messy_dir, tmp_path):
         "dataset_overview": reporting_sql.DATASET_OVERVIEW,
         "annotation_quality": reporting_sql.ANNOTATION_QUALITY,
     }.items():
-        assert_matches_sql(spark.read.parquet(table_path(str(tmp_path), name)), sql, messy_dir)
+        assert_matches_sql(read_published(spark, str(tmp_path))[name], sql, messy_dir)
 
 
 def test_validation_keeps_the_results_of_the_three_checks(spark, messy_dir, tmp_path):
@@ -155,7 +159,20 @@ def test_validation_keeps_the_results_of_the_three_checks(spark, messy_dir, tmp_
         "check_timestamp_alignment": validation_sql.CHECK_TIMESTAMP_ALIGNMENT,
         "check_annotation_validity": validation_sql.CHECK_ANNOTATION_VALIDITY,
     }.items():
-        assert_matches_sql(spark.read.parquet(table_path(str(tmp_path), name)), sql, messy_dir)
+        assert_matches_sql(read_published(spark, str(tmp_path))[name], sql, messy_dir)
+
+
+def test_results_that_were_given_no_place_say_where_they_are(spark, worked_dir, caplog):
+    validation.validate_store(spark, worked_dir)
+    folder = caplog.messages[-1].split()[-1]
+    assert read_published(spark, folder)["check_frame_completeness"].count() == 5
+
+
+def test_one_name_is_looked_up_without_the_facts_of_other_scenes(spark, worked_dir):
+    narrowed = scenes_named(open_dataset(spark, worked_dir), ["tunnel"])
+    assert [narrowed[name].count() for name in ("samples", "sensor_data")] == [2, 1]
+    bars = reporting.subscore_breakdown(spark, worked_dir, name="tunnel").collect()
+    assert [bar.score for bar in sorted(bars)] == [8.3, 100, 0, 0, 0]
 
 
 def test_weight_profiles_can_be_chosen(spark, worked_dir):
