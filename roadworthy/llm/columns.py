@@ -41,6 +41,11 @@ def utf8(text: str) -> Column:
     return F.coalesce(F.col(text), F.lit("")).cast("binary")
 
 
+def chance(*values: Column | str) -> Column:
+    """A number from 0 to just below 1 that looks random but depends only on the values."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / 2**53
+
+
 def with_computed(
     rows: DataFrame, text: str, schema: str, kernel: Kernel, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:

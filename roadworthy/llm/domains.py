@@ -62,10 +62,9 @@ def train_domains(
                 totals += np.bincount(cells, minlength=len(totals))
         yield pa.record_batch({"cell": np.flatnonzero(totals), "words": totals[totals > 0]})
 
-    place = F.array_position(constant_array(domains, "string"), F.col(domain).cast("string"))
     cells = (
         labelled.where(F.col(domain).isNotNull())
-        .select(F.pmod(place - 1, F.lit(classes)).alias("class"), utf8(text).alias("text"))
+        .select(class_of(domain, domains).alias("class"), utf8(text).alias("text"))
         .mapInArrow(count, "cell long, words long")
         .groupBy("cell")
         .agg(F.sum("words").alias("words"))
@@ -89,6 +88,12 @@ def with_posteriors(docs: DataFrame, classifier: DomainClassifier, text: str = "
     return with_computed(docs, text, "n_words long, posteriors array<double>", classify)
 
 
+def class_of(column: str, names: Sequence[str]) -> Column:
+    """Where a value stands among ``names``, from 0. Null and all other values come after them."""
+    place = F.array_position(constant_array(names, "string"), F.col(column).cast("string"))
+    return F.pmod(F.zeroifnull(place) - 1, F.lit(len(names) + 1))
+
+
 def _bucketed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The number of words in each text, and the bucket of every word."""
     words = Words.of(texts)

@@ -1,8 +1,9 @@
 """Mixing a corpus to target weights when documents belong to domains only in part.
 
 A document that is used at rate ``r`` adds ``r * tokens * posterior`` to each domain's expected
-tokens. Projected gradient descent on the squared miss of the targets fits one rate per document,
-starting from 1. Each step is one aggregation over the documents; only its sums are collected.
+tokens, and ``r * tokens`` to those of its source. Projected gradient descent on the squared miss
+of all targets fits one rate per document, starting from 1. Each step is one aggregation over the
+documents, of which only the sums are collected, so a dominant source is no hot key.
 """
 
 from __future__ import annotations
@@ -16,77 +17,91 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadworthy.functions.shapes import constant_array
+from roadworthy.llm.arrays import bounds_of
+from roadworthy.llm.columns import chance
+from roadworthy.llm.domains import class_of
 
 log = logging.getLogger(__name__)
 
 # Differences between domains that are fainter than this are not steered by.
 MIN_CONTRAST = 1e-6
+MAX_SOURCES = 64
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """The steps of a fit, with each class's ``targets`` and ``expected`` tokens.
+    """A fitted ``rate``, and the ``targets`` and ``expected`` tokens of domains, then of sources.
 
-    Rates are not stored. A document's rate follows from its posteriors by retracing the steps, so
-    a fit never rewrites a table, and applying it needs no join.
+    Rates are not stored. A document's rate follows from its posteriors and source by retracing the
+    ``steps`` of the fit, so that never rewrites a table, and applying it needs no join.
     """
 
-    steps: list[list[float]]
-    max_rate: float
+    rate: Column
+    steps: int
     targets: np.ndarray
     expected: np.ndarray
 
-    def rate(self) -> Column:
-        """The rate of a row with ``posteriors``."""
-        return _rate_after(self.steps, self.max_rate)
+
+def tempered_weights(
+    docs: DataFrame, power: float = 0.5, source: str = "source", tokens: str = "n_words"
+) -> dict[str, float]:
+    """Weights that even out the ``MAX_SOURCES`` largest sources: a power of their tokens."""
+    sizes = docs.groupBy(F.col(source).cast("string")).agg(F.sum(tokens)).toDF("source", "size")
+    largest = sizes.dropna().orderBy(F.desc("size"), "source").take(MAX_SOURCES)
+    return {name: size**power for name, size in largest}
 
 
 def fit_mixture(
     docs: DataFrame,
     weights: Mapping[str, float],
+    source_weights: Mapping[str, float] | None = None,
+    source: str = "source",
     tokens: str = "n_words",
     total_tokens: float | None = None,
     max_rate: float = 4.0,
     tolerance: float = 1e-4,
     max_steps: int = 50,
 ) -> Mixture:
-    """Fit rates from 0 to ``max_rate`` under which the domains' tokens stand as their ``weights``.
+    """Fit rates from 0 to ``max_rate`` under which tokens are shared out as the weights say.
 
-    ``docs`` has ``posteriors`` for these domains in order, then for all others. It is read once
-    per step, so leave out the texts and checkpoint it. The mix has ``total_tokens``, by default
-    as many as the corpus. The other domains keep their share, and the weight of a domain without
-    tokens goes to the remaining named ones.
+    ``docs`` has ``posteriors`` for the domains of ``weights`` in order, then for all others. It is
+    read once per step, so leave out the texts and checkpoint it. The mix has ``total_tokens``, by
+    default as many as the corpus. Domains and sources without a weight, and null sources, keep
+    their joint share. The weight of one without tokens goes to the remaining named ones.
 
     The fit ends when no target is missed, or no total moves, by ``tolerance`` of the mix. Targets
     out of reach are approached as far as the bounds allow, with a warning. Rows with null tokens
     or posteriors count for nothing, and without any tokens all rates stay 1.
     """
-    if any(weight < 0 for weight in weights.values()):
-        raise ValueError(f"weights must not be negative: {dict(weights)}")
-    classes = range(len(weights) + 1)
-    parts = docs.select(F.col(tokens).alias("tokens"), "posteriors").dropna()
+    facets = [weights, source_weights] if source_weights else [weights]
+    if any(weight < 0 for facet in facets for weight in facet.values()):
+        raise ValueError(f"weights must not be negative: {facets}")
+    shares = F.concat("posteriors", *(_one_hot(source, list(facet)) for facet in facets[1:]))
+    bounds = bounds_of([len(facet) + 1 for facet in facets])
+    parts = docs.select(F.col(tokens).alias("tokens"), shares.alias("shares")).dropna()
 
     def totals(rate: Column) -> list[Column]:
-        return [F.sum(rate * F.col("tokens") * F.col("posteriors")[number]) for number in classes]
+        return [F.sum(rate * F.col("tokens") * F.col("shares")[at]) for at in range(bounds[-1])]
 
-    overlap = np.zeros((len(classes), len(classes)))
-    by_class = parts.select("*", F.posexplode("posteriors").alias("class", "share"))
-    for number, *row in by_class.groupBy("class").agg(*totals(F.col("share"))).collect():
+    overlap = np.zeros((bounds[-1], bounds[-1]))
+    members = parts.select("*", F.posexplode("shares").alias("class", "share")).where("share > 0")
+    for number, *row in members.groupBy("class").agg(*totals(F.col("share"))).collect():
         overlap[number] = row
-    expected = overlap.sum(axis=0)
-    targets = _targets(expected, np.array([*weights.values(), 0.0]), total_tokens)
-    # Weighing the misses by the inverse overlap of the domains makes 1 the ideal step size.
+    expected = overlap[: bounds[1]].sum(axis=0)
+    natural = np.split(expected, bounds[1:-1])
+    targets = np.concatenate([_targets(*pair, total_tokens) for pair in zip(natural, facets)])
+    # Weighing the misses by the inverse overlap of the classes makes 1 the ideal step size.
     whitening = np.linalg.pinv(overlap + MIN_CONTRAST * np.diag(expected), hermitian=True)
 
-    steps, slack, moved = [], tolerance * max(targets.sum(), 1), np.inf
+    steps, slack, moved = [], tolerance * max(targets[: bounds[1]].sum(), 1), np.inf
     while min(np.abs(expected - targets).max(), moved) > slack and len(steps) < max_steps:
         steps.append((whitening @ (expected - targets)).round(9).tolist())
-        rated = parts.withColumn("rate", _rate_after(steps, max_rate))
+        rated = parts.withColumn("rate", _rate_after(steps, F.col("shares"), max_rate))
         before, expected = expected, np.array(rated.agg(*totals(F.col("rate"))).first())
         moved = np.abs(expected - before).max()
     if np.abs(expected - targets).max() > 10 * slack:
         log.warning("the mix has %s tokens instead of %s", expected.round(), targets.round())
-    return Mixture(steps, max_rate, targets, expected)
+    return Mixture(_rate_after(steps, shares, max_rate), len(steps), targets, expected)
 
 
 def with_rates(
@@ -97,9 +112,8 @@ def with_rates(
     Rounding is decided by a hash of the id, so a retried task decides alike, and so do rows that
     share an id or have none. Null posteriors give the rate 1.
     """
-    chance = F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 11) / 2**53
-    rated = docs.withColumn("rate", mixture.rate())
-    return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    copies = F.floor(F.col("rate") + chance(doc_id, F.lit(seed))).cast("int")
+    return docs.withColumn("rate", mixture.rate).withColumn("copies", copies)
 
 
 def repeat_copies(docs: DataFrame) -> DataFrame:
@@ -108,17 +122,23 @@ def repeat_copies(docs: DataFrame) -> DataFrame:
     return wanted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 
 
-def _targets(natural: np.ndarray, weights: np.ndarray, total_tokens: float | None) -> np.ndarray:
-    """The tokens that each class should have. The last class is that of all other domains."""
-    weights, targets = weights * (natural > 0), natural.copy()
+def _one_hot(column: str, names: list[str]) -> Column:
+    classes = F.sequence(F.lit(0), F.lit(len(names)))
+    own = F.array_repeat(class_of(column, names), len(names) + 1)
+    return F.zip_with(classes, own, lambda left, right: (left == right).cast("double"))
+
+
+def _targets(natural: np.ndarray, named: Mapping[str, float], total: float | None) -> np.ndarray:
+    """The tokens that each class should have. The last class is that of all unnamed ones."""
+    weights, targets = np.array([*named.values(), 0.0]) * (natural > 0), natural.copy()
     if weights.any():
         targets[:-1] = weights[:-1] / weights.sum() * natural[:-1].sum()
-    return targets if total_tokens is None else targets * total_tokens / max(natural.sum(), 1)
+    return targets if total is None else targets * total / max(natural.sum(), 1)
 
 
-def _rate_after(steps: list[list[float]], max_rate: float) -> Column:
+def _rate_after(steps: list[list[float]], shares: Column, max_rate: float) -> Column:
     def descend(rate: Column, step: Column) -> Column:
-        terms = F.zip_with("posteriors", step, lambda share, miss: share * miss)
+        terms = F.zip_with(shares, step, lambda share, miss: share * miss)
         gradient = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
         return F.least(F.greatest(F.coalesce(rate - gradient, rate), F.lit(0.0)), F.lit(max_rate))
 

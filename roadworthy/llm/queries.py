@@ -16,7 +16,7 @@ from roadworthy.llm.domains import with_posteriors
 from roadworthy.llm.embedding_dedup import near_duplicate_vectors
 from roadworthy.llm.html_text import extract_main_text
 from roadworthy.llm.licenses import BASE_NOTICES, scan_licenses
-from roadworthy.llm.mixing import fit_mixture, with_rates
+from roadworthy.llm.mixing import fit_mixture, tempered_weights, with_rates
 from roadworthy.llm.simhash import near_duplicate_groups
 from roadworthy.llm.tables import read_table
 from roadworthy.llm.token_counts import count_tokens, read_pieces
@@ -118,12 +118,16 @@ def mixing_rates(
     domain: str = "lang",
     weights: Mapping[str, float] = stages.LANGUAGE_WEIGHTS,
 ) -> DataFrame:
-    """Each document's membership of the domains, and its rate and copies in their mix."""
+    """Each document's membership of the domains, and its rate and copies in the mix.
+
+    Domains get the given ``weights``, and sources the square roots of their sizes.
+    """
     classifier = stages.learn_domains(spark, folder, domain, weights)
     classified = with_posteriors(read_table(spark, folder, "documents"), classifier)
     classified = checkpoint(classified.select("doc_id", "source", "n_words", "posteriors"))
     names = constant_array(weights, "string")
-    return with_rates(classified, fit_mixture(classified, weights)).withColumn(
+    mixture = fit_mixture(classified, weights, tempered_weights(classified))
+    return with_rates(classified, mixture).withColumn(
         "posteriors", F.map_from_arrays(names, F.slice("posteriors", 1, len(weights)))
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from roadworthy.llm.decontamination import find_overlaps, is_contaminated
 from roadworthy.llm.domains import DomainClassifier, train_domains, with_posteriors
-from roadworthy.llm.mixing import fit_mixture, repeat_copies, with_rates
+from roadworthy.llm.mixing import fit_mixture, repeat_copies, tempered_weights, with_rates
 from roadworthy.llm.quality import score_quality, train_quality
 from roadworthy.llm.simhash import drop_near_duplicates
 from roadworthy.llm.tables import read_table
@@ -85,7 +85,7 @@ def mix_to_weights(
     domain: str = "lang",
     weights: Mapping[str, float] = LANGUAGE_WEIGHTS,
 ) -> DataFrame:
-    """Thin out and repeat documents until the domains have their weights.
+    """Thin out and repeat documents until domains have their weights and sources are more even.
 
     Each row gets its document's ``rate`` and the number of its ``copy``, in place of any columns
     of those names.
@@ -93,7 +93,8 @@ def mix_to_weights(
     classifier = learn_domains(spark, folder, domain, weights)
     classified = with_posteriors(_wrapped(docs), classifier)
     with scratch_space(spark) as scratch:
-        mixture = fit_mixture(scratch.stage(classified.select("n_words", "posteriors")), weights)
+        members = scratch.stage(classified.select("source", "n_words", "posteriors"))
+        mixture = fit_mixture(members, weights, tempered_weights(members))
     mixed = repeat_copies(with_rates(classified, mixture))
     row = F.col("row").withField("rate", F.col("rate")).withField("copy", F.col("copy"))
     return mixed.select(row.alias("row")).select("row.*")
@@ -101,7 +102,7 @@ def mix_to_weights(
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What operators read, beside the whole ``row``, which their results then cannot clash with."""
-    return docs.select("doc_id", "text", "lang", F.struct("*").alias("row"))
+    return docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("row"))
 
 
 def _passing(docs: DataFrame, sift: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadworthy.llm.domains import train_domains, with_posteriors
-from roadworthy.llm.mixing import fit_mixture, repeat_copies, with_rates
+from roadworthy.llm.mixing import fit_mixture, repeat_copies, tempered_weights, with_rates
 from roadworthy.toolkit.scratch import checkpoint
 from tests.llm.corpora import prose
 
@@ -42,7 +42,7 @@ def test_reachable_targets_are_met_in_expectation_and_by_the_copies(soft):
     rated = with_rates(docs, mixture)
     rates, copies = np.array(rated.orderBy("doc_id").select("rate", "copies").collect()).T
     targets = [120_000, 160_000, 120_000, 0]
-    assert rates.min() == 0 and len(mixture.steps) > 1
+    assert rates.min() == 0 and mixture.steps > 1
     assert rates * tokens @ posteriors == pytest.approx(targets, abs=400)
     assert copies * tokens @ posteriors == pytest.approx(targets, rel=0.05)
     assert np.abs(copies - rates).max() < 1
@@ -52,12 +52,28 @@ def test_reachable_targets_are_met_in_expectation_and_by_the_copies(soft):
 def test_without_active_bounds_the_rates_are_those_nearest_to_one(soft):
     docs, tokens, posteriors = soft
     mixture = fit_mixture(docs, {"a": 0.55, "b": 0.25, "c": 0.2})
-    rates = np.array(docs.orderBy("doc_id").select(mixture.rate()).collect()).ravel()
+    rates = np.array(docs.orderBy("doc_id").select(mixture.rate).collect()).ravel()
     miss = mixture.targets - tokens @ posteriors
     least_change = np.linalg.lstsq(posteriors.T * np.sqrt(tokens), miss)[0]
     assert (rates - 1) * np.sqrt(tokens) == pytest.approx(least_change, abs=1e-3)
 
 
+def test_sources_and_domains_meet_their_weights_together(soft):
+    docs, tokens, posteriors = soft
+    names = ["hot"] * 7 + ["small", "unnamed", None]
+    docs = docs.withColumn("source", F.lit(names)[F.col("doc_id") % 10])
+    sources = np.maximum(np.arange(len(tokens)) % 10 - 6, 0)
+    sizes = np.bincount(sources, tokens)
+    assert tempered_weights(docs) == pytest.approx(dict(zip(names[6:9], np.sqrt(sizes))))
+
+    mixture = fit_mixture(docs, {"a": 2, "b": 1, "c": 1}, {"hot": 3, "small": 1})
+    used = np.array(docs.orderBy("doc_id").select(mixture.rate).collect()).ravel() * tokens
+    assert used @ posteriors / tokens.sum() == pytest.approx([0.5, 0.25, 0.25, 0], abs=1e-3)
+    named, others = sizes[:2].sum(), sizes[2:].sum()
+    by_source = np.bincount(np.minimum(sources, 2), used)
+    assert by_source == pytest.approx([0.75 * named, 0.25 * named, others], rel=0.005)
+
+
 def test_targets_out_of_reach_are_approached_with_a_warning(spark, caplog):
     rows = [(1, 990, [1.0, 0.0, 0.0]), (2, 10, [0.0, 1.0, 0.0])]
     mixture = fit_mixture(spark.createDataFrame(rows, SCHEMA), {"a": 1, "b": 1})

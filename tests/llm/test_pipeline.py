@@ -51,7 +51,7 @@ def test_stages_take_odd_rows_clashing_columns_and_empty_tables(spark, folder, n
     clashing = ["score", "flagged", "threshold", "row", "spans", "n_words", "posteriors", "copies"]
     docs = spark.createDataFrame(
         [*rows, (3, None, None), (4, "", "en")], "doc_id long, text string, lang string"
-    ).withColumns(dict.fromkeys([*clashing, "rate", "copy"], F.lit("mine")))
+    ).withColumns(dict.fromkeys([*clashing, "source", "rate", "copy"], F.lit("mine")))
 
     result = stage(spark, docs, folder)
     kept = result.collect()

@@ -49,9 +49,11 @@ def test_classifiers_are_right_on_held_out_labels(spark, larger_fleet_dir, query
 
 def test_the_mix_has_the_target_weights_by_the_true_languages(spark, corpus_dir):
     rated = queries.mixing_rates(spark, corpus_dir).toPandas()
-    rated = rated.merge(pd.read_parquet(f"{corpus_dir}/documents.parquet"), on="doc_id")
-    shares = (rated.rate * rated.n_words).groupby(rated.lang).sum() / rated.n_words.sum()
-    assert shares.to_dict() == pytest.approx(LANGUAGE_WEIGHTS, abs=0.01)
+    rated = rated.merge(pd.read_parquet(f"{corpus_dir}/documents.parquet"))
+    shares = rated.rate * rated.n_words / rated.n_words.sum()
+    assert shares.groupby(rated.lang).sum().to_dict() == pytest.approx(LANGUAGE_WEIGHTS, abs=0.01)
+    roots = rated.groupby("source").n_words.sum() ** 0.5
+    assert [*shares.groupby(rated.source).sum()] == pytest.approx([*roots / roots.sum()], abs=1e-3)
 
 
 def test_page_texts_are_the_blocks_of_the_article(spark, corpus_dir):
