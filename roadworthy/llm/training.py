@@ -1,4 +1,4 @@
-"""What the two convolutional classifiers share: labels, a bounded sample, and the optimiser."""
+"""What the trained models share: labels, bounded samples, and the optimiser."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadworthy.llm.columns import utf8
+from roadworthy.llm.columns import chance, utf8
 from roadworthy.toolkit.frames import stack
 from roadworthy.toolkit.scratch import scratch_space
 
@@ -80,29 +80,34 @@ def clear_labels(labels: DataFrame, label: str, doc_id: str) -> DataFrame:
     )
 
 
+def at_most(rows: DataFrame, wanted: int, size: int, key: str) -> DataFrame:
+    """The ``wanted`` rows, of ``size`` in all, whose distinct keys have the least hashes.
+
+    Rows are thinned out first, or every task would send that many to be merged.
+    """
+    return rows.where(chance(key) * size < 2 * wanted + 20).orderBy(chance(key)).limit(wanted)
+
+
 def draw_sample(
     docs: DataFrame, known: DataFrame, settings: TrainingSettings, doc_id: str, text: str
 ) -> Sample:
     """Sample the documents that have ``clear_labels``. Hashes decide, not the order of the rows."""
     docs = docs.select(F.col(doc_id).alias("id"), utf8(text).alias("text"))
-
-    def first_of_each_label(rows: DataFrame, order: Column) -> DataFrame:
-        return stack(
-            rows.where(F.col("label") == label).orderBy(order).limit(settings.max_rows // 2)
-            for label in (0, 1)
-        )
-
     with scratch_space(docs.sparkSession) as scratch:
-        known = scratch.stage(known.join(docs, "id", "left_semi"))
+        known = scratch.stage(known.join(docs.select("id").distinct(), "id", "left_semi"))
         population = Counter(dict(known.groupBy("label").count().collect()))
-        chosen = docs.join(F.broadcast(first_of_each_label(known, F.xxhash64("id"))), "id")
-        chosen = scratch.stage(chosen.withColumn("digest", F.xxhash64("text")))
+        ids = stack(
+            at_most(known.where(F.col("label") == n), settings.max_rows // 2, population[n], "id")
+            for n in (0, 1)
+        )
+        chosen = docs.join(F.broadcast(ids), "id").withColumn("digest", F.xxhash64("text"))
+        chosen = scratch.stage(chosen)
 
-        sizes = chosen.select("label", "digest", F.length("text").alias("bytes")).distinct()
-        sizes = sizes.where(F.col("bytes") <= settings.max_bytes // 2)
         so_far = F.sum("bytes").over(Window.partitionBy("label").orderBy("digest"))
-        affordable = first_of_each_label(sizes, F.col("digest")).withColumn("bytes", so_far)
-        affordable = affordable.where(F.col("bytes") <= settings.max_bytes // 2)
+        fits = F.col("bytes") <= settings.max_bytes // 2
+        sizes = chosen.select("label", "digest", F.length("text").alias("bytes")).distinct()
+        sizes = sizes.where(fits).orderBy("digest").limit(settings.max_rows)
+        affordable = sizes.withColumn("bytes", so_far).where(fits)
         table = (
             chosen.join(F.broadcast(affordable), ["label", "digest"], "left_semi")
             .select("digest", "label", "text")
