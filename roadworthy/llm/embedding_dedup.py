@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from roadworthy.llm.arrays import blocks, bounds_of
 from roadworthy.llm.groups import stars, with_component_id, with_group
 from roadworthy.llm.product_quantizer import SLACK, SUBSPACE_WIDTH, ProductQuantizer, as_points
+from roadworthy.llm.training import at_most
 from roadworthy.toolkit.frames import stack
 from roadworthy.toolkit.joins import lookup
 from roadworthy.toolkit.scratch import Scratch, checkpoint, scratch_space
@@ -128,8 +129,8 @@ def _search(
 
 
 def _fit(nodes: DataFrame, width: int, lists: int, index: IndexSettings) -> ProductQuantizer:
-    vectors = nodes.where(F.col("width") == width).select("vector")
-    sample = vectors.orderBy(F.xxhash64("vector")).limit(index.sample_components // width or 1)
+    vectors = nodes.where(F.col("width") == width).select("node", "vector")
+    sample = at_most(vectors, index.sample_components // width or 1, vectors.count(), "node")
     points = as_points(_matrix(sample.toArrow()["vector"]), width + -width % SUBSPACE_WIDTH)
     return ProductQuantizer.fit(points, min(lists, len(points)))
 
