@@ -85,7 +85,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     store, export = Store(spark, args.store), _export(spark, args)
     deliveries = loads.load_deliveries(store, export, args.version, args.config)
     store.keep_catalogues(export)
-    print(f"Deliveries loaded: {deliveries.loaded}; loaded before and skipped: {deliveries.skipped}")
+    print(f"Deliveries loaded: {deliveries.loaded}; skipped as unchanged: {deliveries.skipped}")
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,8 +127,8 @@ def _scene(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    manifest = curation.publish_ready_scenes(spark, args.store, args.config, args.to, args.min_score)
-    manifest.groupBy("status").count().show()
+    scenes = curation.publish_ready_scenes(spark, args.store, args.config, args.to, args.min_score)
+    scenes.groupBy("status").count().show()
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadworthy.config import DEFAULT, DIMENSIONS, DIMENSION_LABELS, SCORES, ScoringConfig
+from roadworthy.functions.hits import ANNOTATION_COUNTS
 from roadworthy.functions.numbers import mean_score, round_score
 from roadworthy.functions.scores import readiness_band
 from roadworthy.functions.shapes import as_rows
@@ -93,7 +94,7 @@ def scene_drilldown(cards: DataFrame, config: ScoringConfig = DEFAULT) -> DataFr
 
     ``cards`` must still have the measures of ``measure_scenes``.
     """
-    valid, labelled, ghosts = (F.zeroifnull(f"{n}_annotations") for n in ("valid", "total", "ghost"))
+    labelled, valid, ghosts = map(F.zeroifnull, ANNOTATION_COUNTS)
     figures = [
         (F.col("channels_present"), config.expected_channels, None),
         (F.col("nbr_samples"), F.col("expected_samples"), None),

@@ -174,7 +174,8 @@ class Table:
     def settle(self) -> None:
         """Rewrite the table if so many rows were replaced that every read would shuffle it."""
         full, patches = self._layers(self.versions())
-        if (upper_layers := (full + patches)[1:]) and not fits_broadcast(self._ousting(upper_layers)):
+        upper_layers = (full + patches)[1:]
+        if upper_layers and not fits_broadcast(self._ousting(upper_layers)):
             self.rewrite()
 
     def superseded(self) -> list[str]:

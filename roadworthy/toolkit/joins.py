@@ -87,7 +87,7 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     words = int(broadcast_limit(rows.sparkSession) // BROADCAST_BYTES_PER_ROW)
     if words < 1:
         return rows
-    digest = F.xxhash64(*keys.columns)
+    digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys.columns))
     word = F.pmod(F.shiftright(digest, 6 * BLOOM_BITS_PER_KEY), F.lit(words))
     places = (F.shiftright(digest, 6 * n).bitwiseAND(63) for n in range(BLOOM_BITS_PER_KEY))
     ones = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places)
@@ -100,7 +100,9 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Exactly the rows with one of the keys. Only those that pass the ``prefilter`` may move."""
     likely = prefilter(rows, keys)
-    return likely if fits_broadcast(keys) else likely.join(keys.distinct(), keys.columns, "left_semi")
+    if fits_broadcast(keys):
+        return likely
+    return likely.join(keys.distinct(), keys.columns, "left_semi")
 
 
 def lookup(

@@ -26,6 +26,7 @@ PLACE = "_place"
 
 # The edges of blocks are chosen from a sample of this many rows per block.
 SAMPLED_PER_BLOCK = 20
+MAX_BLOCKS = 4_096
 
 
 def in_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -116,12 +117,13 @@ def with_block(rows: DataFrame) -> DataFrame:
     """
     size = rows.count()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = SAMPLED_PER_BLOCK * min(4 * partitions, math.ceil(size / joins.ROWS_PER_SLICE))
-    if wanted <= SAMPLED_PER_BLOCK:
+    blocks = min(math.ceil(size / joins.ROWS_PER_SLICE), 4 * partitions, MAX_BLOCKS)
+    if blocks <= 1:
         return rows.withColumn(BLOCK, F.lit(0))
+    wanted = SAMPLED_PER_BLOCK * blocks
     sample = rows.select(PLACE).sample(min(wanted / size, 1.0), seed=0).orderBy(PLACE)
     places = [place for (place,) in sample.select(F.to_json(PLACE)).take(2 * wanted)]
-    step = max(len(places) * SAMPLED_PER_BLOCK // wanted, 1)
+    step = max(len(places) // blocks, 1)
     places = places[step::step]
     edges = F.from_json(F.lit(f"[{','.join(places)}]"), ArrayType(rows.schema[PLACE].dataType))
 

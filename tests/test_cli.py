@@ -55,7 +55,7 @@ def test_create_refresh_twice_then_explain_publish_and_repair(spark, tmp_path, c
         (tmp_path / "v1" / "scene.json").write_text(json.dumps([{"token": "A", "name": name}]))
         assert cli.main(["refresh", str(tmp_path), "v1", store, out]) == 0
         paths = dict(line.split(": ") for line in capsys.readouterr().out.splitlines()[-7:])
-        assert [row.scene_name for row in spark.read.parquet(paths["leaderboard"]).collect()] == [name]
+        assert spark.read.parquet(paths["leaderboard"]).select("scene_name").collect() == [(name,)]
 
     assert cli.main(["scene", store, "after"]) == 0
     assert "|TimestampAlignment|50.0|30.0|60.0|" in capsys.readouterr().out.replace(" ", "")

@@ -128,7 +128,8 @@ def test_a_folder_of_mixed_layouts_is_refused(spark, tmp_path, lines):
 
 @pytest.mark.parametrize("layout", json_export.LAYOUTS)
 def test_rows_are_numbered_by_file_name_and_place_whatever_the_sizes(spark, tmp_path, layout):
-    parts = [[{"token": f"{n:03}"} for n in range(*ends)] for ends in [(0, 2), (2, 300), (300, 340)]]
+    spans = range(2), range(2, 300), range(300, 340)
+    parts = [[{"token": f"{number:03}"} for number in span] for span in spans]
     as_text = json.dumps if layout == "array" else lambda part: "\r\n\n".join(map(json.dumps, part))
     tiny = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "100"}
     with session_settings(spark, tiny):

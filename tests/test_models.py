@@ -154,7 +154,7 @@ def test_thousands_of_cells_reach_the_optimum_of_newtons_method(many_cells):
         gradient = design.T @ (sizes * predicted - ghosts) + penalty @ coefficients
         curvature = design.T * (sizes * predicted * (1 - predicted)) @ design + penalty
         coefficients -= np.linalg.solve(curvature, gradient)
-    fitted = [row.probability for row in sorted(ghost_rate.ghost_probabilities(many_cells).collect())]
+    fitted = [row[2] for row in sorted(ghost_rate.ghost_probabilities(many_cells).collect())]
     assert len(fitted) == 2_400 and fitted == pytest.approx(predicted, rel=1e-3)
 
 

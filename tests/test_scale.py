@@ -64,8 +64,9 @@ def test_keys_that_fit_no_broadcast_still_spare_most_rows_the_shuffle(spark, at_
 
 def test_ranking_shuffles_the_rows_once_and_splits_a_hot_group(spark, at_scale):
     rows = spark.range(5_000).withColumn("scene", F.least("id", F.lit(500)))
+    rank = ordering.count_before(F.lit(True))
     with recorded_plans(spark) as plans:
-        ranked = ordering.with_running(rows, ["scene"], ["id"], n=ordering.count_before(F.lit(True)))
+        ranked = ordering.with_running(rows, ["scene"], ["id"], n=rank)
     lines = "\n".join([*plans, plan_tree(ranked)]).splitlines()
     moved = [below for line, below in zip(lines, lines[1:]) if " Exchange " in line]
     assert sum("Aggregate" not in below for below in moved) == 1

@@ -168,7 +168,8 @@ def test_a_batch_load_does_not_let_an_old_version_back_in(
         loads.load_export(store, export)
     else:
         loads.load_deliveries(store, export, "v1")
-    assert any(v.is_rewrite for v in store.table("sensor_data").versions()) == ("rewrites" in loader)
+    versions = store.table("sensor_data").versions()
+    assert any(version.is_rewrite for version in versions) == ("rewrites" in loader)
 
     final = next(results).select("token", "timestamp", "delivery")
     assert_same_rows(final, [("t", 555, 5), ("unrelated", 333, 3)])
