@@ -12,6 +12,7 @@ from roadworthy.functions.shapes import as_rows
 from roadworthy.schemas import LOAD_ORDER, parent_keys
 from roadworthy.toolkit.frames import stack
 from roadworthy.toolkit.joins import (
+    BROADCAST_BYTES_PER_ROW,
     broadcast_bytes,
     broadcast_limit,
     estimated_bytes,
@@ -89,7 +90,7 @@ def _contested_may_fit(held: DataFrame, sent: DataFrame) -> bool:
     if limit < 0 or estimated_bytes(sent) <= limit:
         return limit >= 0
     trial = held.union(sent).where(F.xxhash64("token") % TRIAL_SHARE == 0)
-    return broadcast_bytes(_repeated(trial)) * TRIAL_SHARE <= limit
+    return (broadcast_bytes(_repeated(trial)) + BROADCAST_BYTES_PER_ROW) * TRIAL_SHARE <= limit
 
 
 def upsert(stored: DataFrame, accepted: DataFrame) -> DataFrame:

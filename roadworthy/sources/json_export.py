@@ -37,6 +37,8 @@ CHARACTERS_PER_ARRAY = 16_000_000
 
 # A made-up row number is the number of a block of a file, then the row's place in that block.
 _BLOCKS, _PLACES = 2**31, 2**32
+
+_STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
 _SCHEME = r"^[^/]*/+"
 
 
@@ -94,7 +96,7 @@ def _parse(texts: DataFrame, schema: StructType, arrays: bool) -> DataFrame:
     wrapped = F.concat(F.lit(f'{{"{content}":{opening}'), text, F.lit(f'{closing},"{end}":true}}'))
     shape = schema_of(**{content: ArrayType(schema), end: BOOLEAN})
     parsed = texts.where(F.col("value").rlike(r"\S")).select(
-        F.from_json(wrapped, shape, {"mode": "FAILFAST"}).alias("parsed"),
+        F.from_json(wrapped, shape, _STRICT).alias("parsed"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         (F.monotonically_increasing_id() % _PLACES).alias("line"),
