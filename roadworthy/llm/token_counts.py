@@ -31,6 +31,8 @@ SCORE_UNIT = 2.0**-20
 COUNTS = "n_pre_tokens long, n_tokens long, log_probability double"
 
 _DEAD, _START = 0, 1
+# Below a level with this few pre-tokens, array operations would cost more than they save.
+_FEW_PRE_TOKENS = 16
 
 
 @dataclass(frozen=True)
@@ -60,6 +62,11 @@ class UnigramModel:
         edges = sorted(targets)
         return cls(np.array(edges), np.array([targets[edge] for edge in edges]), np.array(scores))
 
+    def steps(self) -> dict[int, tuple[int, float]]:
+        """For each edge, the state that it leads to and that state's score."""
+        targets = zip(self.targets.tolist(), self.scores[self.targets].tolist())
+        return dict(zip(self.edges.tolist(), targets))
+
     def advance(self, states: np.ndarray, next_bytes: np.ndarray) -> np.ndarray:
         """Move each row of states on by that row's byte."""
         live = states != _DEAD
@@ -98,6 +105,7 @@ def count_tokens(
 
     A null or empty text counts 0. Texts and pre-tokens of any length are counted whole, and
     repeated rows one by one. ``shard_bytes`` of text share a trie; it doesn't affect the result.
+    An empty table stays empty. Columns named like the results are replaced, and others kept.
     """
     return with_computed(docs, text, COUNTS, partial(_count, UnigramModel.of(pieces)), shard_bytes)
 
@@ -128,7 +136,7 @@ def _terminal_values(model: UnigramModel, pre_tokens: pa.Array) -> tuple[np.ndar
     live, cursors = np.arange(len(pre_tokens)), bounds[:-1]
     nodes = np.zeros(len(live), np.int64)
     states, scores, counts = np.array([[_START]]), np.zeros((1, 1)), np.zeros((1, 1), np.int32)
-    while len(live):
+    while len(live) > _FEW_PRE_TOKENS:
         edges, nodes = np.unique(nodes * 256 + data[cursors], return_inverse=True)
         parents = edges >> 8
         states = model.advance(states[parents], edges & 255)
@@ -145,4 +153,22 @@ def _terminal_values(model: UnigramModel, pre_tokens: pa.Array) -> tuple[np.ndar
         final_counts[live], final_scores[live] = fewest[nodes, 0], best[nodes, 0]
         goes_on = cursors + 1 < bounds[live + 1]
         live, nodes, cursors = live[goes_on], nodes[goes_on], cursors[goes_on] + 1
+
+    steps = model.steps()
+    for number, node, cursor in zip(live, nodes, cursors):
+        open_pieces = zip(states[node].tolist(), scores[node].tolist(), counts[node].tolist())
+        rest = data[cursor : bounds[number + 1]].tobytes()
+        final_scores[number], final_counts[number] = _follow(steps, list(open_pieces), rest)
     return final_counts, final_scores
+
+
+def _follow(steps: dict, open_pieces: list[tuple], rest: bytes) -> tuple[float, int]:
+    """Go on down a single branch of the trie, byte by byte, to its final score and count."""
+    for byte in rest:
+        moved, best = [], (math.inf, 0)
+        for state, score, count in open_pieces:
+            if step := steps.get(state * 256 + byte):
+                moved.append((step[0], score, count))
+                best = min(best, (-score - step[1], count + 1))
+        open_pieces = [(_START, -best[0], best[1]), *moved]
+    return open_pieces[0][1:]

@@ -25,11 +25,11 @@ def best_segmentation(text):
     return -best[-1][1], best[-1][0]
 
 
-@pytest.mark.parametrize("shard_bytes", [50, 2**20])
+@pytest.mark.parametrize("shard_bytes", [50, 1000, 2**20])
 def test_counts_equal_viterbi_over_whole_texts(documents, shard_bytes):
     rng = random.Random(5)
     texts = ["".join(rng.choices("aabbb  é\n😀\x00", k=rng.randrange(40))) for _ in range(200)]
-    texts += [None, "", " ", "a ", " a", "ab" * 2_000, "ab aba " * 20_000] * 2
+    texts += [None, "", " ", "a ", " a", "ab" * 100_000, "ab aba " * 20_000] * 2
     counted = count_tokens(documents(texts), PIECES, shard_bytes=shard_bytes).collect()
     assert len(counted) == len(texts)
     for row in counted:
