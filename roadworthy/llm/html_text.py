@@ -75,6 +75,7 @@ def extract_main_text(
 
     Null or empty HTML gives an empty text. Unclosed elements end with their parent, and stray
     end tags are ignored. Pages of any length are read whole, and repeated rows one by one.
+    An empty table stays empty. Columns named like the results are replaced, and others kept.
     """
 
     def extract(batch: list[bytes]) -> list[list[str]]:
@@ -166,7 +167,9 @@ class _Stripper:
 
     def _enter(self, name: str, attributes: str) -> None:
         parent = self._open[-1]
-        furniture = parent.furniture or _is_furniture(name, attributes)
+        # Some sites wrap all their content in a form, or name the body after its sidebar.
+        is_page = name in ("html", "body", "main")
+        furniture = not is_page and (parent.furniture or _is_furniture(name, attributes))
         link, article = parent.link or name == "a", parent.article or name in ARTICLES
         self._open.append(_Element(name, furniture, link, article))
         self._open_counts[name] += 1
@@ -187,14 +190,12 @@ class _Stripper:
 def _is_furniture(name: str, attributes: str) -> bool:
     if name in FURNITURE:
         return True
-    if name in ("html", "body", "main"):
-        return False
     for attribute, value in _ATTRIBUTE.findall(attributes.lower()):
         if attribute == "hidden":
             return True
         if attribute in ("class", "id", "role"):
             for label in value.strip("\"'").split():
-                words = re.split(r"[^a-z]+", label)
-                if words[0] not in DESCRIBING_WORDS and not FURNITURE_WORDS.isdisjoint(words):
+                words = set(re.split(r"[^a-z]+", label))
+                if FURNITURE_WORDS & words and not DESCRIBING_WORDS & words:
                     return True
     return False

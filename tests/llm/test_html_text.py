@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadworthy.llm.html_text import extract_main_text, main_text
 
 # The pages here are made up for the tests, some with markup that is broken on purpose.
-LONG = "This sentence is long enough to be the paragraph of an article, and it goes on for a while yet."
+LONG = " ".join(["Two sentences like this one make the paragraph of an article."] * 2)
 
 
 def test_the_distribution_alone_finds_the_article_in_unmarked_layout():
@@ -45,6 +45,7 @@ def test_furniture_is_left_out_however_long_and_wherever_it_stands():
         ("text<script>never closed", "text"),
         ("text<a href='never closed", "text"),
         ("<nav>only a menu</nav>", ""),
+        ("<form>no<main><div class='text-with-sidebar'>wrapped</main>no</form>", "wrapped"),
     ],
 )
 def test_markup_and_references(page, text):
@@ -54,8 +55,8 @@ def test_markup_and_references(page, text):
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from([*"<>/='\"& \n;#", "p", "a", "nav", "<!--", "script", "&#xD800;"])))
 def test_any_soup_gives_trimmed_lines(parts):
-    text = main_text("".join(parts))
-    assert all(line and line == " ".join(line.split()) for line in text.encode().decode().splitlines())
+    lines = main_text("".join(parts)).encode().decode().splitlines()
+    assert all(line and line == " ".join(line.split()) for line in lines)
 
 
 @pytest.mark.parametrize("part", ["<div>", "</div>", "<a b='", "<a b=", "<!--", "<", "&", "<b><p>"])
@@ -71,5 +72,6 @@ def test_odd_rows_empty_tables_and_clashing_columns(spark):
     rows = [(None,), ("",), ("<p>é😀",), ("<p>é😀",), (f"<p>{LONG}" * 20_000,)]
     pages = spark.createDataFrame(rows, "html string").withColumn("text", F.lit(1))
     extracted = extract_main_text(pages.withColumn("n_chars", F.lit("?")))
-    assert [row.n_chars for row in extracted.collect()] == [0, 0, 2, 2, 20_000 * (len(LONG) + 1) - 1]
+    longest = 20_000 * (len(LONG) + 1) - 1
+    assert [row.n_chars for row in extracted.collect()] == [0, 0, 2, 2, longest]
     assert extract_main_text(pages.limit(0)).count() == 0
