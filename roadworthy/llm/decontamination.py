@@ -54,6 +54,8 @@ def find_overlaps(
     A null or empty text has no words and no spans, and such an item matches nothing. An item
     without an id gives spans but is not listed. Repeated documents are judged one by one, and
     items that share an id count once. A text longer than ``shard_bytes`` is a shard of its own.
+    An empty benchmark gives no spans, and an empty corpus no rows. Columns named like the results
+    are replaced, and others kept.
     """
     earlier = unused_name(docs, "earlier")
     found = None

@@ -127,8 +127,15 @@ def mixing_rates(
     classified = checkpoint(classified.select("doc_id", "source", "n_words", "posteriors"))
     names = constant_array(weights, "string")
     mixture = fit_mixture(classified, weights, tempered_weights(classified))
-    return with_rates(classified, mixture).withColumn(
-        "posteriors", F.map_from_arrays(names, F.slice("posteriors", 1, len(weights)))
+    likeliest = F.array_position("posteriors", F.array_max("posteriors"))
+    return with_rates(classified, mixture).select(
+        "doc_id",
+        "source",
+        "n_words",
+        F.get(names, (likeliest - 1).cast("int")).alias("domain"),
+        F.map_from_arrays(names, F.slice("posteriors", 1, len(weights))).alias("posteriors"),
+        "rate",
+        "copies",
     )
 
 

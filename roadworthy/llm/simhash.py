@@ -52,7 +52,7 @@ def near_duplicate_groups(
 
     Null, empty and blank texts have fingerprint zero and link like any other. A tied bit is 0.
     Texts of any length are hashed whole. Repeated rows each get a row. A row without an id still
-    links, and its component is null only if no member has an id.
+    links, and its component is null only if no member has an id. An empty table gives no rows.
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     with scratch_space(docs.sparkSession) as scratch:
@@ -73,7 +73,7 @@ def drop_near_duplicates(
     """Keep exactly one row, with all its columns, of each of the ``near_duplicate_groups``.
 
     It is the row with the least id. Null ids come last, and rows that share an id are told apart
-    by a hash of their texts. Of rows equal in both, any one stays.
+    by a hash of their texts. Of rows equal in both, any one stays. An empty table stays empty.
     """
     key = unused_name(docs, "row_key")
     keyed = docs.withColumn(key, F.concat_ws(":", F.col(doc_id), F.xxhash64(text)))

@@ -21,7 +21,7 @@ from roadworthy.llm.simhash import drop_near_duplicates
 from roadworthy.llm.tables import read_table
 from roadworthy.llm.toxicity import calibrate_thresholds, flag_toxic, train_toxicity
 from roadworthy.llm.training import is_held_out
-from roadworthy.toolkit.joins import broadcast_if_it_fits
+from roadworthy.toolkit.joins import matching
 from roadworthy.toolkit.scratch import scratch_space
 
 # The number of folds of each label, and the fold that is never learnt from.
@@ -50,8 +50,8 @@ def learn_domains(
     spark: SparkSession, folder: str, domain: str, weights: Mapping[str, float]
 ) -> DomainClassifier:
     """Learn the ``domain`` column from the texts of the folder's labelled documents."""
-    ids = broadcast_if_it_fits(read_table(spark, folder, "labels").select("doc_id"))
-    labelled = read_table(spark, folder, "documents").join(ids, "doc_id", "left_semi")
+    ids = read_table(spark, folder, "labels").select("doc_id")
+    labelled = matching(read_table(spark, folder, "documents"), ids)
     return train_domains(labelled, list(weights), domain)
 
 

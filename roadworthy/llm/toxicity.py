@@ -42,7 +42,7 @@ def score_toxicity(docs: DataFrame, network: WordNetwork, text: str = "text") ->
     """Add the ``score``: the probability, from its text alone, that a document is toxic.
 
     A null text is scored as an empty one. Every word of a text counts, however long it is, and
-    equal texts get equal scores.
+    equal texts get equal scores. An empty table stays empty, and an earlier ``score`` is replaced.
     """
     return with_computed(docs, text, "score double", lambda texts: [network.predict(texts)])
 
@@ -109,6 +109,7 @@ def flag_toxic(
     """Add the ``score``, the language's ``threshold``, and whether the document is ``flagged``.
 
     A score equal to the threshold is flagged. A null or uncalibrated language has the ``default``.
+    Columns named like the results are replaced, and others kept.
     """
     key, found = unused_name(docs, "language"), unused_name(docs, "calibrated")
     keyed = docs.withColumn(key, F.col(lang))

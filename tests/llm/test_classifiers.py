@@ -108,8 +108,8 @@ def test_odd_rows_get_scores_that_do_not_depend_on_their_neighbours(
 
 
 def test_the_sample_is_bounded_and_independent_of_partitioning(spark):
-    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lpad("id", 10, "x").alias("text"))
-    known = docs.select(F.col("doc_id").alias("id"), (F.col("doc_id") < 30).cast("int").alias("label"))
+    docs = spark.range(2000).selectExpr("id AS doc_id", "lpad(id, 10, 'x') AS text")
+    known = spark.range(2000).selectExpr("id", "int(id < 30) AS label")
     by_rows, by_bytes = replace(QUICK, max_rows=100), replace(QUICK, max_bytes=400)
     sample = draw_sample(docs, known, by_rows, "doc_id", "text")
     assert (Counter(sample.labels), sample.population) == ({0: 50, 1: 30}, {0: 1970, 1: 30})
@@ -131,7 +131,7 @@ def test_each_language_gets_the_best_threshold_nearest_to_the_default(spark):
     scores = {"shy": (0.02, 0.155), "loud": (0.605, 1.0), "clear": (0.0, 0.9), None: (0.6, 0.9)}
     rows = [(lang, pair[label], label) for lang, pair in scores.items() for label in (0, 1)] * 20
     rows += [("rare", 0.6, 0), ("rare", 0.9, 1), ("loud", 0.1, 1)]
-    thresholds = best_thresholds(spark.createDataFrame(rows, "lang string, score double, label int"))
+    thresholds = best_thresholds(spark.createDataFrame(rows, ["lang", "score", "label"]))
     assert dict(thresholds.collect()) == {"shy": 0.15, "loud": 0.61, "clear": 0.3}
 
 

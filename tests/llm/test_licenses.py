@@ -63,7 +63,7 @@ def test_the_policy_judges_notices_and_expressions(documents):
         f"é /* {TAG} GPL-3.0-only OR MIT */": (["gpl-3.0-only", "mit"], True),
         f"{TAG} GPL-3.0-only AND (MIT OR ISC)": (["gpl-3.0-only", "isc", "mit"], False),
         f"{TAG} GPL-2.0 WITH Classpath-exception-2.0": (["gpl-2.0"], True),
-        f"{TAG} BSD-3-Clause\nand more text {TAG} Apache-2.0": (["bsd-3-clause", "apache-2.0"], True),
+        f"{TAG} BSD-3-Clause\nand then {TAG} Apache-2.0": (["bsd-3-clause", "apache-2.0"], True),
         f"{TAG} (MIT": (["unreadable-tag"], False),
         "": ([], None),
         None: ([], None),

@@ -33,7 +33,7 @@ def test_posteriors_are_sure_of_pure_texts_and_split_for_mixed_ones(spark, docum
     found = with_posteriors(docs, classifier).collect()
     assert [row.n_words for row in found] == [100_000, 3, 6, 0, 0]
     expected = [[1, 0, 0, 0], [0, 0, 0, 1], [0.5, 0.5, 0, 0], *[[1 / 3, 1 / 3, 0, 1 / 3]] * 2]
-    assert np.array([row.posteriors for row in found]) == pytest.approx(np.array(expected), abs=0.05)
+    assert np.abs(np.array([row.posteriors for row in found]) - expected).max() < 0.05
 
 
 def test_reachable_targets_are_met_in_expectation_and_by_the_copies(soft):

@@ -29,7 +29,7 @@ def test_queries_match_their_sql(spark, corpus_dir, query, sql):
             connection.execute(f"CREATE VIEW {name} AS FROM '{corpus_dir}/{name}.parquet'")
         expected = connection.sql(sql)
         actual = query(spark, corpus_dir).select(*expected.columns)
-        assert [kind for _, kind in actual.dtypes] == [SPARK_TYPE_OF[str(t)] for t in expected.types]
+        assert [*dict(actual.dtypes).values()] == [SPARK_TYPE_OF[str(t)] for t in expected.types]
         assert_same_rows(actual, expected.fetchall())
 
 
@@ -37,7 +37,7 @@ def test_queries_match_their_sql(spark, corpus_dir, query, sql):
     ("query", "label", "folds", "fold"),
     [(queries.quality_scores, "quality", 5, 0), (queries.toxicity_scores, "toxic", 4, 2)],
 )
-def test_classifiers_are_right_on_held_out_labels(spark, larger_fleet_dir, query, label, folds, fold):
+def test_accuracy_on_held_out_labels(spark, larger_fleet_dir, query, label, folds, fold):
     scored = query(spark, larger_fleet_dir).toPandas()
     assert len(scored) == len(pd.read_parquet(f"{larger_fleet_dir}/documents.parquet"))
     assert list(scored.held_out) == [zlib.crc32(b"%d" % n) % folds == fold for n in scored.doc_id]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadworthy.llm.hamming import hamming_links
 from roadworthy.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
+from tests.compare import assert_same_rows
 from tests.llm.corpora import least_reachable, prose
 
 
@@ -21,8 +22,8 @@ def groups_by_brute_force(values, max_distance):
 
 
 def test_fingerprints_are_the_majority_of_the_hashes_that_spark_computes(spark):
-    texts = ["", " \t", "One", "a b c d e", "A\x0bb\x0cÉ\xa0x\x1cy\r\nd  e f", "la " * 70_000 + "end"]
-    for text in texts:
+    texts = ["", " \t", "One", "a b c d e", "A\x0bb\x0cÉ\xa0x\x1cy\r\nd  e f"]
+    for text in [*texts, "la " * 70_000 + "end"]:
         words = re.findall(r"[^\x20\x09-\x0D]+", text.encode().lower().decode())
         shingles = [" ".join(words[at : at + 4]) for at in range(max(len(words) - 3, bool(words)))]
         table = spark.createDataFrame([(shingles,)], "shingles array<string>").coalesce(1)
@@ -31,7 +32,9 @@ def test_fingerprints_are_the_majority_of_the_hashes_that_spark_computes(spark):
         assert fingerprint(text.encode()) % 2**64 == sum(1 << bit for bit in bits)
 
 
-@pytest.mark.parametrize(("max_distance", "per_cell"), [(4, 10**6), (4, 3000), (3, 10**4), (1, 500)])
+@pytest.mark.parametrize(
+    ("max_distance", "per_cell"), [(4, 10**6), (4, 3000), (3, 10**4), (1, 500), (0, 500)]
+)
 def test_ball_hashing_connects_what_all_pairs_would(spark, max_distance, per_cell):
     rng = random.Random(6)
     values = [0, 2**63, 2**64 - 1] + [rng.getrandbits(64) for _ in range(40)]
@@ -59,13 +62,14 @@ def test_groups_of_documents_equal_brute_force(documents, at_scale):
 
 
 def test_one_row_of_each_group_stays_even_with_null_and_repeated_ids(spark):
-    rows = [(5, "a"), (2, "A"), (2, "A"), (None, "a"), (2, "b"), (None, "c"), (None, "c"), (7, None)]
+    rows = [(5, "a"), (2, "A"), (2, "A"), (None, "a"), (2, "b"), (None, "c"), (None, "c")]
+    rows += [(7, None), (8, "")]
     clashing = dict.fromkeys(["row_key", "id", "node", "group", "count"], F.lit("mine"))
-    docs = spark.createDataFrame([*rows, (8, "")], "doc_id long, text string").withColumns(clashing)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns(clashing)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(2, "A"), (2, "b"), (7, None), (None, "c")]
-    assert sorted(map(tuple, kept.collect()), key=repr) == [(*row, *["mine"] * 5) for row in expected]
+    assert_same_rows(kept, [(*row, *["mine"] * 5) for row in expected])
     labels = [(row.doc_id, row.component_id) for row in near_duplicate_groups(docs).collect()]
     expected = [(2, 2)] * 3 + [(5, 2), (7, 7), (8, 7), (None, 2)] + [(None, None)] * 2
     assert sorted(labels, key=repr) == expected

@@ -35,7 +35,7 @@ def test_verdicts_equal_trying_every_rule(spark, max_cascade_bytes):
     places = [place() for _ in range(500)]
     pages = spark.createDataFrame([(f"http://{h.upper()}{p}?q=/x",) for h, p in places], ["url"])
     rule_table = spark.createDataFrame(rules, RULES).coalesce(1)
-    judged = judge_urls(pages.coalesce(2), rule_table, max_cascade_bytes=max_cascade_bytes).collect()
+    judged = judge_urls(pages, rule_table, max_cascade_bytes=max_cascade_bytes).collect()
     assert [(row.host, row.path) for row in judged] == places
     for row in judged:
         fitting = [

@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 from roadworthy.llm.columns import pieces, with_computed
 from roadworthy.llm.words import Words, hashes
 from tests.llm.corpora import words_of
+from tests.plans import plan_tree
 
 
 @settings(deadline=None, database=None)
@@ -16,7 +17,8 @@ def test_words_are_those_of_the_regular_expression(texts):
 
 
 def test_forms_of_a_word_share_only_the_bucket_of_their_stem():
-    walked, walking, reordered = hashes(Words.of([b"walked walking klawed"]).values, 2**20, [None, 4])
+    words = Words.of([b"walked walking klawed"]).values
+    walked, walking, reordered = hashes(words, 2**20, [None, 4])
     assert walked[1] == walking[1]
     assert len({walked[0], walking[0], *reordered, walked[1]}) == 5
 
@@ -31,6 +33,6 @@ def test_a_filter_on_the_result_runs_the_kernel_once_and_unused_columns_stay_unr
 ):
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
     sized = with_computed(docs, "text", "a int, b int", lambda texts: [list(map(len, texts))] * 2)
-    plan = sized.where("a > 0").select("doc_id", "b")._jdf.queryExecution().executedPlan().toString()
+    plan = plan_tree(sized.where("a > 0").select("doc_id", "b"))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
