@@ -7,10 +7,11 @@ free. Annotations that agree in both features form a cell, and the cells' counts
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from roadworthy.functions.hits import is_ghost
 from roadworthy.functions.numbers import total
 from roadworthy.functions.shapes import as_rows
 from roadworthy.operators.rollup import roll_up, summed
+from roadworthy.schemas import DOUBLE, STRING, schema_of
+from roadworthy.toolkit.frames import small_table
 from roadworthy.toolkit.joins import lookup
 from roadworthy.toolkit.scratch import checkpoint, scratch_space
 
@@ -76,7 +79,8 @@ def _fit(cells: DataFrame) -> DataFrame:
     levels = (F.to_json(F.create_map(F.lit(name), name)) for name in FEATURES)
     cells = cells.withColumn("levels", F.array(*levels))
     indicators = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=2**31 - 1)
-    cells = indicators.fit(cells).transform(cells)
+    indicators = indicators.fit(cells)
+    cells = indicators.transform(cells)
     outcomes = as_rows([{"label": 1.0, "weight": ghosts}, {"label": 0.0, "weight": size - ghosts}])
     # Spark ML averages the loss, so the penalty is divided by the number of annotations too.
     regression = LogisticRegression(
@@ -87,11 +91,23 @@ def _fit(cells: DataFrame) -> DataFrame:
         tol=1e-12,
     )
     model = regression.fit(cells.select("features", outcomes).where(F.col("weight") > 0))
-    cells = model.transform(cells).withColumn("probability", vector_to_array("probability")[1])
-    _require_optimum(cells, model.coefficients.toArray())
+    coefficients = model.coefficients.toArray()
+    cells = _predicted(cells, zip(indicators.vocabulary, coefficients), model.intercept)
+    _require_optimum(cells, coefficients)
     return cells.select(*FEATURES, "probability")
 
 
+def _predicted(cells: DataFrame, coefficients: Iterable[tuple], intercept: float) -> DataFrame:
+    """Add the ``probability``. Spark ML's own prediction fails in a session with observations."""
+    schema = schema_of(level=STRING, coefficient=DOUBLE)
+    by_level = small_table(cells.sparkSession, coefficients, schema)
+    cells = cells.withColumn("odds", F.lit(intercept))
+    for feature in range(len(FEATURES)):
+        cells = lookup(cells.withColumn("level", F.col("levels")[feature]), by_level, ["level"])
+        cells = cells.withColumn("odds", F.col("odds") + F.col("coefficient")).drop("coefficient")
+    return cells.withColumn("probability", 1 / (1 + F.exp(-F.col("odds"))))
+
+
 def _require_optimum(cells: DataFrame, coefficients: np.ndarray) -> None:
     """At the optimum, each feature value's ghosts exceed the predicted ones by its coefficient."""
     weights = F.col("annotations") * F.col("probability"), F.col("ghosts").cast("double")

@@ -7,7 +7,7 @@ because that sample or scene may come with a later delivery.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -135,16 +135,11 @@ def require_clean(feeds: Iterable[Screened]) -> None:
 
 
 def account_for_load(
-    export: Dataset,
-    feeds: Iterable[Screened],
-    tokens_sent: Mapping[str, int],
-    before: Dataset,
-    after: Dataset,
+    export: Dataset, feeds: Iterable[Screened], before: Dataset, after: Dataset
 ) -> DataFrame:
     """Per table: what became of every raw row, and the table's size before and after.
 
-    ``tokens_sent`` is what each merge counted. Those that did not make the table grow replaced a
-    row, so no token has to be joined again.
+    A sent token that did not make the table grow replaced a row, so no stored token is read.
     """
     one = F.lit(1)
 
@@ -155,13 +150,14 @@ def account_for_load(
             before[feed.table].select(one.alias("rows_before")),
             export[feed.feed].select(one.alias("raw_rows"), skipped.alias("skipped_rows")),
             feed.rejected.select(one.alias("rejected_rows")),
+            feed.accepted.select("token").distinct().select(one.alias("sent")),
             after[feed.table].select(one.alias("rows_after")),
         ]
         inserted = F.col("rows_after") - F.col("rows_before")
         return (
             stack(marks)
             .agg(*(total(name).alias(name) for mark in marks for name in mark.columns))
-            .withColumns({"inserted": inserted, "replaced": tokens_sent[feed.table] - inserted})
+            .withColumns({"inserted": inserted, "replaced": F.col("sent") - inserted})
             .select(F.lit(feed.table).alias("table_name"), *LOAD_COUNTS)
         )
 

@@ -96,19 +96,18 @@ def _contested_may_fit(held: DataFrame, sent: DataFrame) -> bool:
 def upsert(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     """All rows after the newest accepted one of each token has replaced or joined the stored ones.
 
-    Both sides carry their load order, and ``was_sent`` is added to tell where a row came from. The
-    stored rows are not shuffled if the contested tokens fit a broadcast, and otherwise once.
+    Both sides carry their load order. The stored rows are not shuffled if the contested tokens fit
+    a broadcast, and otherwise once.
     """
     overlap = find_overlap(stored, accepted)
-    stored = stored.withColumn("was_sent", F.lit(False))
     if overlap.fits:
-        sent = stack([overlap.fresh, newest(overlap.contested)]).withColumn("was_sent", F.lit(True))
-        return stack([stored.join(overlap.tokens, "token", "left_anti"), sent])
+        kept = stored.join(overlap.tokens, "token", "left_anti")
+        return stack([kept, overlap.fresh, newest(overlap.contested)])
     return (
-        stack([stored, accepted.withColumn("was_sent", F.lit(True))])
+        stack([stored.withColumn("sent", F.lit(False)), accepted.withColumn("sent", F.lit(True))])
         .groupBy("token")
-        .agg(F.max(F.struct("was_sent", _version(accepted).alias("row"))).alias("last"))
-        .select("token", "last.row.*", "last.was_sent")
+        .agg(F.max(F.struct("sent", _version(accepted).alias("row"))).alias("last"))
+        .select("token", "last.row.*")
         .select(*stored.columns)
         .sortWithinPartitions(*parent_keys(stored.columns), "token")
     )

@@ -13,7 +13,7 @@ from hashlib import sha256
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadworthy.config import DEFAULT, ScoringConfig
@@ -52,30 +52,32 @@ def stage_feeds(
 
 def apply_feeds(
     store: Store, feeds: list[Screened], scratch: Scratch, patch_label: str | None = None
-) -> dict[str, int]:
-    """Quarantine the rejected rows, merge the others in, and count each table's distinct tokens.
+) -> None:
+    """Quarantine the rejected rows, and merge the accepted ones into their tables.
 
     A table that gets no row is not written. One that gets few beside its size is patched, as all
     are if a ``patch_label`` is given. Any other is rewritten.
     """
 
-    def merge_in(feed: Screened) -> int:
+    def merge_in(feed: Screened) -> None:
         table = store.table(feed.table)
+        stored = table.read()
         if feed.accepted.isEmpty():
             table.create()
-            return 0
-        stored = table.read()
-        if patch_label or estimated_bytes(feed.rows) < REWRITE_SHARE * estimated_bytes(stored):
+        elif patch_label or estimated_bytes(feed.rows) < REWRITE_SHARE * estimated_bytes(stored):
             table.exchange(patch_label, merge.changes(stored, feed.accepted, scratch))
             table.settle()
-            return feed.accepted.select("token").distinct().count()
-        sent = Observation()
-        table.replace(merge.upsert(stored, feed.accepted).observe(sent, F.count_if("was_sent")))
-        return sum(sent.get.values())
+        else:
+            table.replace(merge.upsert(stored, feed.accepted))
+
+    _beside_quarantining(store, merge_in, feeds)
+
 
-    merges = [partial(merge_in, feed) for feed in feeds]
-    rejections = [partial(store.quarantine.add, feed.feed, feed.rejected) for feed in feeds]
-    return dict(zip((feed.table for feed in feeds), together(store.spark, *merges, *rejections)))
+def _beside_quarantining(store: Store, step: Callable, feeds: list[Screened]) -> list:
+    """The results of a step for each feed, run while the rejected rows are set aside."""
+    rejections = (partial(store.quarantine.add, feed.feed, feed.rejected) for feed in feeds)
+    steps = [partial(step, feed) for feed in feeds]
+    return together(store.spark, *steps, *rejections)[: len(steps)]
 
 
 def load_export(
@@ -153,9 +155,7 @@ def load_deliveries(
 
         feeds = stage_feeds(export, scratch, config)
         store.create()
-        plans = [partial(plan, feed) for feed in feeds]
-        rejections = [partial(store.quarantine.add, feed.feed, feed.rejected) for feed in feeds]
-        backlogs = dict(zip(STORED, together(store.spark, *plans, *rejections)))
+        backlogs = dict(zip(STORED, _beside_quarantining(store, plan, feeds)))
         loaded = sorted({number for backlog in backlogs.values() for number in backlog.pending})
         for delivery in loaded:
             concurrently(store.spark, partial(write, delivery), STORED)
@@ -257,8 +257,8 @@ def load_store(
     before = store.read()
     with scratch_space(spark) as scratch:
         feeds = stage_feeds(export, scratch, config)
-        tokens_sent = apply_feeds(store, feeds, scratch)
-        return checkpoint(ingest.account_for_load(export, feeds, tokens_sent, before, store.read()))
+        apply_feeds(store, feeds, scratch)
+        return checkpoint(ingest.account_for_load(export, feeds, before, store.read()))
 
 
 def resume_interrupted_load(

@@ -5,6 +5,8 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from roadworthy.config import DEFAULT
 from roadworthy.models import anomalies, clusters, ghost_rate, weights
@@ -109,6 +111,8 @@ def test_one_band_is_split_into_as_many_clusters_as_its_patterns_allow(spark, pa
 
 
 def test_expected_ghosts_agree_with_gradient_descent(spark, messy_dir):
+    # From its first observation on, a session can no longer be sent to executors inside a model.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     rows = sql_rows(
         """
         SELECT category_name, visibility_token, scene_token, num_lidar_pts = 0 AND num_radar_pts = 0
