@@ -24,6 +24,7 @@ from roadworthy.llm.training import (
     Weights,
     clear_labels,
     draw_sample,
+    labels_of,
     sigmoid,
 )
 
@@ -111,14 +112,13 @@ class ByteNetwork:
         """Minimise the cross-entropy on a sample.
 
         Short texts excite few filters, just as monotonous ones do, and samples hold few of them.
-        So every step also shows excerpts of some good texts, which teaches that brevity is no fault.
+        So every step also shows excerpts of some good texts, to teach that brevity is no fault.
         """
         network, random = cls.untrained(settings.seed), np.random.default_rng(settings.seed)
         optimiser = Adam(network.weights)
-        for rows, learning_rate in sample.batches(settings):
-            texts, labels = [sample.texts[row] for row in rows], sample.labels[rows]
-            excerpts = [_excerpt(texts[good], random) for good in np.flatnonzero(labels)[::4]]
-            gradients = network.gradients(texts + excerpts, np.append(labels, [1] * len(excerpts)))
+        for (bad, good), learning_rate in sample.batches(settings):
+            good += [_excerpt(text, random) for text in good[::4]]
+            gradients = network.gradients(bad + good, labels_of(bad, good))
             optimiser.step(gradients, learning_rate)
         network.weights["output_bias"] += sample.prior_log_odds
         return network

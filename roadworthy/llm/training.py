@@ -42,26 +42,28 @@ class Sample:
     labels: np.ndarray
     population: Counter[int]
 
-    @property
-    def has_both_labels(self) -> bool:
-        """Whether there is anything to tell apart."""
-        return len(set(self.labels)) == 2
-
     @property
     def prior_log_odds(self) -> float:
         """The log-odds of label 1 among all labelled rows, by Laplace's rule."""
         return math.log((self.population[1] + 1) / (self.population[0] + 1))
 
-    def batches(self, settings: TrainingSettings) -> Iterator[tuple[np.ndarray, float]]:
-        """The rows of each training step, half of either label, and its falling learning rate.
+    def batches(self, settings: TrainingSettings) -> Iterator[tuple[list[list[bytes]], float]]:
+        """For each training step, as many texts of label 0 as of 1, and a falling learning rate.
 
-        A network trained on these has even odds built in; add ``prior_log_odds`` to its output.
+        There are no steps unless both labels occur. A network trained on these has even odds built
+        in; add ``prior_log_odds`` to its output.
         """
         random = np.random.default_rng(settings.seed)
         pools = [np.flatnonzero(self.labels == label) for label in (0, 1)]
-        for step in range(settings.steps if self.has_both_labels else 0):
-            rows = np.concatenate([random.choice(pool, settings.batch_size // 2) for pool in pools])
-            yield rows, settings.learning_rate * min(1.0, 2 * (1 - step / settings.steps))
+        for step in range(settings.steps if all(map(len, pools)) else 0):
+            drawn = (random.choice(pool, settings.batch_size // 2) for pool in pools)
+            rate = settings.learning_rate * min(1.0, 2 * (1 - step / settings.steps))
+            yield [[self.texts[row] for row in rows] for rows in drawn], rate
+
+
+def labels_of(negatives: list[bytes], positives: list[bytes]) -> np.ndarray:
+    """The labels of two lists of texts, laid end to end."""
+    return np.repeat([0, 1], [len(negatives), len(positives)])
 
 
 def is_held_out(doc_id: str, folds: int, fold: int) -> Column:
@@ -108,14 +110,9 @@ def draw_sample(
         sizes = chosen.select("label", "digest", F.length("text").alias("bytes")).distinct()
         sizes = sizes.where(fits).orderBy("digest").limit(settings.max_rows)
         affordable = sizes.withColumn("bytes", so_far).where(fits)
-        table = (
-            chosen.join(F.broadcast(affordable), ["label", "digest"], "left_semi")
-            .select("digest", "label", "text")
-            .distinct()
-            .toArrow()
-            .sort_by([("digest", "ascending"), ("label", "ascending")])
-        )
-    return Sample(table["text"].to_pylist(), table["label"].to_numpy(), population)
+        chosen = chosen.join(F.broadcast(affordable), ["label", "digest"], "left_semi")
+        rows = sorted(chosen.select("digest", "label", "text").distinct().collect())
+    return Sample([bytes(row.text) for row in rows], np.array([r.label for r in rows]), population)
 
 
 class Adam:

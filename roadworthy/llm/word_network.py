@@ -18,7 +18,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from roadworthy.llm.arrays import blocks
-from roadworthy.llm.training import Adam, Sample, TrainingSettings, Weights, sigmoid
+from roadworthy.llm.training import Adam, Sample, TrainingSettings, Weights, labels_of, sigmoid
 from roadworthy.llm.words import Words, distinct, hashes
 
 BUCKETS, LEARNED = 1 << 19, 4
@@ -54,11 +54,6 @@ class HashedTexts:
         starts = words.bounds[:-1] + _SPAN * np.arange(len(texts))
         return cls(rows, [windows[at : at + count + 1] for at, count in zip(starts, words.counts)])
 
-    def single(self, number: int) -> HashedTexts:
-        """One of the texts, with only its own words."""
-        used, windows = np.unique(self.windows[number], return_inverse=True)
-        return HashedTexts(self.rows[used], [windows.astype(np.min_scalar_type(len(used)))])
-
 
 @dataclass(frozen=True)
 class WordNetwork:
@@ -71,23 +66,23 @@ class WordNetwork:
     @classmethod
     def fit(cls, sample: Sample, settings: TrainingSettings) -> WordNetwork:
         """Minimise the cross-entropy on a sample."""
-        parts = map(HashedTexts.of, blocks(sample.texts, 256))
-        texts = [part.single(number) for part in parts for number in range(len(part.windows))]
         uses = np.zeros((2, BUCKETS), np.float32)
-        for text, label in zip(texts, sample.labels):
-            uses[label, text.rows[1:]] += 1
+        for texts, labels in zip(*(blocks(part, 64) for part in (sample.texts, sample.labels))):
+            hashed = HashedTexts.of(texts)
+            for windows, label in zip(hashed.windows, labels):
+                uses[label, hashed.rows[windows[:-1, 0]]] += 1
 
         table, weights = _untrained(settings.seed)
         # A training text sees the evidence of all other texts, just as a new text will.
-        views = [cls(_evidence(uses - own[:, None]), table, weights) for own in np.eye(2)]
+        own_uses = np.eye(2, dtype=np.float32)[:, :, None]
+        views = [cls(_evidence(uses - own), table, weights) for own in own_uses]
         optimiser = Adam(weights)
-        for batch, learning_rate in sample.batches(settings):
-            labels = sample.labels[batch]
-            rows = [views[label].strongest(texts[number]) for number, label in zip(batch, labels)]
-            vectors = np.concatenate([views[label].embed(own) for own, label in zip(rows, labels)])
-            gradients, d_rows = views[0].gradients(vectors, labels)
+        for by_label, learning_rate in sample.batches(settings):
+            rows = [view.strongest(HashedTexts.of(texts)) for view, texts in zip(views, by_label)]
+            vectors = np.concatenate([view.embed(own) for view, own in zip(views, rows)])
+            gradients, d_rows = views[0].gradients(vectors, labels_of(*by_label))
             for name in ("filters", "output"):
-                weights[name] *= 1 - learning_rate * min(DECAY_TEXTS / len(texts), MAX_DECAY)
+                weights[name] *= 1 - learning_rate * min(DECAY_TEXTS / len(sample.texts), MAX_DECAY)
             optimiser.step(gradients, learning_rate)
             np.subtract.at(table, np.concatenate(rows), TABLE_RATE * learning_rate * d_rows)
         weights["output_bias"] += sample.prior_log_odds
