@@ -37,6 +37,8 @@ TRAINING = TrainingSettings(max_rows=6_000, max_bytes=16 * 2**20, steps=500, lea
 
 # So many chunks are convolved at once that their responses stay in the processor's cache.
 _CHUNKS_AT_ONCE = 16
+# An excerpt of a bad text needs about this many bytes to be recognisably bad.
+_SHORTEST_FAULT = 24
 
 
 def train_quality(
@@ -112,12 +114,13 @@ class ByteNetwork:
         """Minimise the cross-entropy on a sample.
 
         Short texts excite few filters, just as monotonous ones do, and samples hold few of them.
-        So every step also shows excerpts of some good texts, to teach that brevity is no fault.
+        So every step also shows a few excerpts, to teach that brevity is neither fault nor merit.
         """
         network, random = cls.untrained(settings.seed), np.random.default_rng(settings.seed)
         optimiser = Adam(network.weights)
         for (bad, good), learning_rate in sample.batches(settings):
-            good += [_excerpt(text, random) for text in good[::4]]
+            good += [_excerpt(text, 0, random) for text in good[::4]]
+            bad += [_excerpt(text, _SHORTEST_FAULT, random) for text in bad[::8]]
             gradients = network.gradients(bad + good, labels_of(bad, good))
             optimiser.step(gradients, learning_rate)
         network.weights["output_bias"] += sample.prior_log_odds
@@ -180,10 +183,11 @@ class ByteNetwork:
         return features, hidden, pooled, sigmoid(log_odds)
 
 
-def _excerpt(text: bytes, random: np.random.Generator) -> bytes:
+def _excerpt(text: bytes, shortest: int, random: np.random.Generator) -> bytes:
     """A random stretch of at most a chunk, more often short than long."""
-    start = random.integers(len(text) + 1)
-    return text[start : start + int(CHUNK * random.random() ** 2)]
+    length = shortest + int((CHUNK - shortest) * random.random() ** 2)
+    start = random.integers(max(len(text) - length, 0) + 1)
+    return text[start : start + length]
 
 
 def _peaks_and_places(responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
