@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from roadworthy.llm.arrays import bounds_of
 
 PIECE_BYTES = 1024 * 1024
+BATCH_BYTES = 6_000_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Takes UTF-8 texts and returns result columns, each with one value per text.
 Kernel = Callable[[list[bytes]], Iterable[Sequence]]
@@ -46,6 +48,16 @@ def chance(*values: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / 2**53
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, let it hand Python only ``BATCH_BYTES`` at a time.
+
+    Each task holds several copies of a batch outside the heap, and Spark's default is ten times
+    as large. The setting has to stay, because plans are run after they have been returned.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def with_computed(
     rows: DataFrame, text: str, schema: str, kernel: Kernel, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
@@ -54,6 +66,7 @@ def with_computed(
     Only the text crosses to Python and nothing is shuffled. The kernel gets at most
     ``piece_bytes`` at a time, or one longer text alone, which bounds its memory.
     """
+    use_small_batches(rows.sparkSession)
     result = StructType.fromDDL(schema)
     struct = to_arrow_type(result)
 

@@ -7,11 +7,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadworthy.functions.shapes import constant_array
-from roadworthy.llm.columns import pieces, utf8, with_computed
+from roadworthy.llm.columns import pieces, use_small_batches, utf8, with_computed
 from roadworthy.llm.words import Words, distinct, hashes
 
 BUCKETS = 1 << 14
@@ -52,6 +52,7 @@ def train_domains(
     if len(domains) > MAX_DOMAINS:
         raise ValueError(f"there may be {MAX_DOMAINS} domains, not {len(domains)}")
     classes = len(domains) + 1
+    use_small_batches(labelled.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(classes * BUCKETS, np.int64)
