@@ -70,31 +70,25 @@ def best_thresholds(
     Of equally good thresholds, the one nearest to ``default`` is taken. A language gets no row
     if it is null or has fewer than ``min_examples`` of either label.
     """
-    toxic, clean = (F.count_if(F.col("label") == label) for label in (1, 0))
-    histograms = (
+    step, kinds = F.col("step"), {"toxic": 1, "clean": 0}
+    histogram = F.map_from_entries(F.collect_list(F.struct(step, F.struct(*kinds))))
+    candidates = (
         scored.dropna(subset="lang")
         .groupBy("lang", F.floor(F.col("score") * THRESHOLD_STEPS).alias("step"))
-        .agg(F.struct(toxic.alias("toxic"), clean.alias("clean")).alias("counts"))
+        .agg(*(F.count_if(F.col("label") == label).alias(kind) for kind, label in kinds.items()))
         .groupBy("lang")
-        .agg(F.map_from_entries(F.collect_list(F.struct("step", "counts"))).alias("histogram"))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(THRESHOLD_STEPS))))
+        .agg(histogram.alias("histogram"), *(F.sum(kind).alias(f"all_{kind}") for kind in kinds))
+        .where(F.least("all_toxic", "all_clean") >= min_examples)
+        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(THRESHOLD_STEPS))))
     )
-    language = Window.partitionBy("lang")
-    (all_toxic, all_clean), (caught, wronged) = (
-        [F.sum(F.col("histogram")[F.col("step")][kind]).over(rows) for kind in ("toxic", "clean")]
-        for rows in (language, language.orderBy(F.desc("step")))
-    )
-    threshold = F.col("step") / THRESHOLD_STEPS
-    f1 = F.try_divide(2 * caught, caught + wronged + all_toxic)
+    from_the_top = Window.partitionBy("lang").orderBy(F.desc("step"))
+    caught, wronged = (F.sum(F.col("histogram")[step][kind]).over(from_the_top) for kind in kinds)
+    threshold = step / THRESHOLD_STEPS
+    merit = F.struct("f1", -F.abs(threshold - default), threshold)
     return (
-        histograms.select(
-            "lang",
-            F.struct(f1, -F.abs(threshold - default), threshold.alias("threshold")).alias("choice"),
-            F.least(all_toxic, all_clean).alias("examples"),
-        )
-        .where((F.col("examples") >= min_examples) & (F.col("choice.threshold") > 0))
+        candidates.withColumn("f1", F.try_divide(2 * caught, caught + wronged + F.col("all_toxic")))
         .groupBy("lang")
-        .agg(F.max("choice")["threshold"].alias("threshold"))
+        .agg(F.max_by(threshold, merit).alias("threshold"))
     )
 
 
