@@ -31,6 +31,8 @@ from roadworthy.llm.groups import stars
 
 BITS = 64
 VARIANTS_PER_CELL = 1_000_000
+# Fingerprints are tiny and their bundles many, so they are dealt out before they are multiplied.
+BUNDLES_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -66,10 +68,12 @@ def hamming_links(
     ``fingerprints`` has one column of distinct longs and is read twice. Every link is verified.
     Cells are made as fine as ``variants_per_cell`` asks, which doesn't affect what is connected.
     """
-    radius = math.ceil(max_distance / 2)
-    variants = fingerprints.count() * sum(math.comb(BITS, count) for count in range(radius + 1))
+    radius, size = math.ceil(max_distance / 2), fingerprints.count()
+    variants = size * sum(math.comb(BITS, count) for count in range(radius + 1))
     cell_bits = max(1, (variants // variants_per_cell).bit_length())
     ball = _Ball.of(radius, cell_bits)
+    partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(size * len(ball.moves) // BUNDLES_PER_TASK + 1, partitions)
 
     def collide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _cells(batches):
@@ -83,6 +87,7 @@ def hamming_links(
     moves = F.posexplode(constant_array(ball.moves, "bigint")).alias("bundle", "move")
     return (
         fingerprints.toDF("fingerprint")
+        .repartition(tasks, "fingerprint")
         .withColumn("home", _folded(F.col("fingerprint"), cell_bits))
         .select("*", moves)
         .select(F.col("home").bitwiseXOR(F.col("move")).alias("cell"), "fingerprint", "bundle")
