@@ -4,8 +4,10 @@ Every distinct vector is a member of one inverted list and a query in the few li
 probes. Table-lookup distances to the members' codes make a shortlist, and exact cosines decide.
 Probes and shortlist follow from the triangle inequality, so they lose no link.
 
-A crowded list is cut into tiles of bounded size. A tile emits a link count and a hub for each of
-its vectors, never its pairs.
+The members nearest to a list's centroid, its *core*, are certain to link with each other and are
+merely counted, so a tight crowd of near copies costs no more than its size. The rest of a crowded
+list is cut into tiles of bounded size. A tile emits a link count and a hub for each of its
+vectors, never its pairs.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from roadworthy.toolkit.frames import stack
 from roadworthy.toolkit.joins import lookup
 from roadworthy.toolkit.scratch import Scratch, checkpoint, scratch_space
 
+MIN_TILE_ROWS = 128
+
 _LIST = ["label", "width", "list"]
 _TILE = [*_LIST, "member_block", "query_block"]
 _LINKED = "node long, hub long, n_links long"
@@ -39,7 +43,7 @@ class IndexSettings:
 
     The quantiser is fitted to a sample of at most ``sample_components`` numbers. It has ``lists``
     inverted lists, by default the square root of the largest label's size. A tile has about
-    ``tile_rows`` members and as many queries at most.
+    ``tile_rows`` members and as many queries at most, or fewer if a task's fair share is less.
     """
 
     sample_components: int = 1_000_000
@@ -93,7 +97,7 @@ def _has_direction(vector: str) -> Column:
 def _search(
     nodes: DataFrame, min_cosine: float, index: IndexSettings, scratch: Scratch
 ) -> DataFrame:
-    """For each tile, its linked nodes with their hubs and the rows that they link to in it."""
+    """For each tile and core: its linked nodes, their hubs and the rows they link to in it."""
     largest = nodes.groupBy("label", "width").count().orderBy(F.desc("count"), "width").first()
     if largest is None:
         return nodes.sparkSession.createDataFrame([], _LINKED)
@@ -101,31 +105,55 @@ def _search(
     radius = math.sqrt(max(2 - 2 * min_cosine, 0))
     indexed = scratch.stage(_encoded(nodes, quantizer, radius))
 
-    members = indexed.withColumnRenamed("home", "list")
+    def link(tile: pa.Table) -> pa.Table:
+        is_member = tile["code"].is_valid()
+        sides = tile.filter(is_member), tile.filter(pc.invert(is_member))
+        return _link_tile(*sides, quantizer, radius, min_cosine)
+
+    tiles = _in_tiles(indexed, index.tile_rows, scratch).groupBy(*_TILE)
+    return tiles.applyInArrow(link, _LINKED).union(_link_cores(indexed, scratch))
+
+
+def _link_cores(indexed: DataFrame, scratch: Scratch) -> DataFrame:
+    members = indexed.where("central").withColumnRenamed("home", "list")
+    totals = F.min("node").alias("hub"), F.sum("copies").alias("rows")
+    cores = scratch.stage(members.groupBy(*_LIST).agg(*totals))
+    others = F.col("rows") - F.col("copies")
+    return lookup(members, cores, _LIST, measure=True).select("node", "hub", others)
+
+
+def _in_tiles(indexed: DataFrame, tile_rows: int, scratch: Scratch) -> DataFrame:
+    """Bring every block of a list's members together with every block of its queries.
+
+    On both sides the blocks of the core come last, and those don't meet each other.
+    """
+    members = indexed.withColumn("list", F.col("home"))
     queries = indexed.withColumn("list", F.explode("probes")).drop("probes", "code", "error")
-    sizes = {"member": F.count_if(F.col("home") == F.col("list")), "query": F.count("*")}
+    partitions = int(indexed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile_rows = min(tile_rows, max(queries.count() // partitions, MIN_TILE_ROWS))
+
+    at_home = F.col("home") == F.col("list")
+    in_core = at_home & F.col("central")
+    kinds = {"member": at_home & ~in_core, "query": ~in_core, "core": in_core}
     crowded = scratch.stage(
         queries.groupBy(*_LIST)
-        .agg(*(F.ceil(n / index.tile_rows).alias(f"{side}_blocks") for side, n in sizes.items()))
-        .where(F.col("query_blocks") > 1)
+        .agg(*(F.ceil(F.count_if(test) / tile_rows).alias(kind) for kind, test in kinds.items()))
+        .where((F.col("query") > 1) | (F.col("core") > 0))
     )
 
-    def in_tiles(rows: DataFrame, side: str, other: str) -> DataFrame:
-        own, others = (F.greatest(f"{name}_blocks", F.lit(1)) for name in (side, other))
+    def dealt(rows: DataFrame, side: str, other: str) -> DataFrame:
+        own, others = (F.greatest(kind, F.lit(1)) for kind in (side, other))
+        lot, core = F.xxhash64("node"), F.zeroifnull("core")
+        block = F.when(in_core, own + F.pmod(lot, core)).otherwise(F.pmod(lot, own))
+        partners = F.when(in_core, others).otherwise(others + core)
         return (
             lookup(rows, crowded, _LIST, "left", measure=True)
-            .withColumn(f"{side}_block", F.pmod(F.xxhash64("node"), own))
-            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), others - 1)))
-            .drop("member_blocks", "query_blocks")
+            .withColumn(f"{side}_block", block)
+            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), partners - 1)))
+            .drop(*kinds, "central")
         )
 
-    def link(tile: pa.Table) -> pa.Table:
-        is_member = tile["code"].is_valid()
-        sides = tile.filter(is_member), tile.filter(pc.invert(is_member))
-        return _link_tile(*sides, quantizer, radius, min_cosine)
-
-    tiles = stack([in_tiles(members, "member", "query"), in_tiles(queries, "query", "member")])
-    return tiles.groupBy(*_TILE).applyInArrow(link, _LINKED)
+    return stack([dealt(members, "member", "query"), dealt(queries, "query", "member")])
 
 
 def _fit(nodes: DataFrame, width: int, lists: int, index: IndexSettings) -> ProductQuantizer:
@@ -136,29 +164,32 @@ def _fit(nodes: DataFrame, width: int, lists: int, index: IndexSettings) -> Prod
 
 
 def _encoded(nodes: DataFrame, quantizer: ProductQuantizer, radius: float) -> DataFrame:
-    """Add each node's ``home`` list, its ``probes``, its ``code`` and that code's ``error``."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add a node's ``home`` list, if it is ``central``, its ``probes``, ``code`` and ``error``."""
+
+    def encode(rows: pa.RecordBatch) -> pa.RecordBatch:
+        vectors = _matrix(rows["vector"])
+        points = as_points(vectors, quantizer.centroids.shape[1])
+        homes, probed = quantizer.assign(points, radius)
+        codes, errors = quantizer.encode(points, homes)
+        uncut = vectors.shape[1] <= points.shape[1]
+        added = {
+            "home": homes,
+            "central": quantizer.is_central(points, homes, radius) & uncut,
+            "probes": _lists(probed.sum(axis=1), probed.nonzero()[1]),
+            "code": _lists([codes.shape[1]] * len(codes), codes.ravel()),
+            "error": errors,
+        }
+        return pa.record_batch(dict(zip(rows.column_names, rows.columns)) | added)
+
+    def by_width(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             widths = batch["width"].to_numpy()
             for width in np.unique(widths):
-                for rows in blocks(batch.filter(widths == width), 1024):
-                    points = as_points(_matrix(rows["vector"]), quantizer.centroids.shape[1])
-                    homes, probed = quantizer.assign(points, radius)
-                    codes, errors = quantizer.encode(points, homes)
-                    yield pa.record_batch(
-                        dict(zip(rows.column_names, rows.columns))
-                        | {
-                            "home": homes,
-                            "probes": _lists(probed.sum(axis=1), probed.nonzero()[1]),
-                            "code": _lists([codes.shape[1]] * len(codes), codes.ravel()),
-                            "error": errors,
-                        }
-                    )
+                yield from map(encode, blocks(batch.filter(widths == width), 1024))
 
     columns = ", ".join(f"{name} {kind}" for name, kind in nodes.dtypes)
-    added = "home long, probes array<long>, code array<byte>, error double"
-    return nodes.mapInArrow(encode, f"{columns}, {added}")
+    added = "home long, central boolean, probes array<long>, code array<byte>, error double"
+    return nodes.mapInArrow(by_width, f"{columns}, {added}")
 
 
 def _link_tile(

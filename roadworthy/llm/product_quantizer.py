@@ -12,7 +12,7 @@ import numpy as np
 
 SUBSPACE_WIDTH = 4
 CODEWORDS = 16
-LLOYD_ROUNDS = 8
+LLOYD_ROUNDS, CROWD_ROUNDS = 8, 3
 # Widens every bound by far more than rounding can move it.
 SLACK = 1e-6
 
@@ -28,7 +28,7 @@ class ProductQuantizer:
     def fit(cls, points: np.ndarray, lists: int, seed: int = 0) -> ProductQuantizer:
         """Learn up to ``lists`` centroids from points that are a whole number of subspaces wide."""
         random = np.random.default_rng(seed)
-        centroids = np.unique(_k_means(points, lists, random), axis=0)
+        centroids = np.unique(_drawn_to_crowds(points, _k_means(points, lists, random)), axis=0)
         residuals = points - centroids[_nearest(points, centroids)]
         codebooks = [_k_means(part, CODEWORDS, random) for part in _subspaces(residuals)]
         return cls(centroids, np.stack(codebooks))
@@ -45,6 +45,10 @@ class ProductQuantizer:
         gaps = np.sqrt(_squared_distances(self.centroids[homes], self.centroids))
         return homes, squared - squared.min(axis=1, keepdims=True) <= radius * gaps + SLACK
 
+    def is_central(self, points: np.ndarray, homes: np.ndarray, radius: float) -> np.ndarray:
+        """Whether points are so near their centroid that any two such are within ``radius``."""
+        return np.linalg.norm(points - self.centroids[homes], axis=1) < radius / 2 - SLACK
+
     def encode(self, points: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The code of each point's residual, and the point's distance from what that code means."""
         parts = _subspaces(points - self.centroids[homes])
@@ -98,8 +102,23 @@ def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.
         if weights.sum() > 0:
             centres[number] = points[random.choice(len(points), p=weights / weights.sum())]
     for _ in range(LLOYD_ROUNDS):
-        nearest = _nearest(points, centres)
-        sizes = np.bincount(nearest, minlength=count)[:, None]
-        sums = np.stack([np.bincount(nearest, column, count) for column in points.T], axis=1)
-        centres = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
+        centres = _means(points, _nearest(points, centres), np.ones(len(points)), centres)
+    return centres
+
+
+def _drawn_to_crowds(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Weigh points by their nearness, which moves a centre into the midst of any crowd it has."""
+    nearest = _nearest(points, centres)
+    for _ in range(CROWD_ROUNDS):
+        nearness = 1 / (((points - centres[nearest]) ** 2).sum(axis=1) + 0.01)
+        centres = _means(points, nearest, nearness, centres)
     return centres
+
+
+def _means(
+    points: np.ndarray, nearest: np.ndarray, weights: np.ndarray, centres: np.ndarray
+) -> np.ndarray:
+    """The weighted mean of each centre's points. A centre without any stays."""
+    sizes = np.bincount(nearest, weights, len(centres))[:, None]
+    sums = [np.bincount(nearest, column * weights, len(centres)) for column in points.T]
+    return np.divide(np.stack(sums, axis=1), sizes, out=centres.copy(), where=sizes > 0)

@@ -1,11 +1,14 @@
 import math
+from itertools import count, repeat
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from roadworthy.llm import embedding_dedup
 from roadworthy.llm.embedding_dedup import IndexSettings, near_duplicate_vectors
 from roadworthy.llm.product_quantizer import ProductQuantizer, unit_length
+from tests.compare import assert_same_rows
 from tests.llm.corpora import least_reachable
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -25,7 +28,8 @@ def vectors_with_neighbours(width, seed=9):
 
 def test_probes_and_shortlist_lose_no_pair_and_spare_most_others():
     points = unit_length(vectors_with_neighbours(64)[:450].astype(float))
-    quantizer = ProductQuantizer.fit(unit_length(np.random.default_rng(0).normal(size=(900, 64))), 40)
+    sample = unit_length(np.random.default_rng(0).normal(size=(900, 64)))
+    quantizer = ProductQuantizer.fit(sample, 40)
     homes, probed = quantizer.assign(points, 0.2)
     near = np.linalg.norm(points[:, None] - points, axis=2) <= 0.2
     assert (near & (homes[:, None] != homes)).any()
@@ -50,27 +54,44 @@ def test_links_and_components_equal_brute_force(spark, at_scale, width, index):
     least = least_reachable(len(vectors), np.argwhere(linked).tolist())
     expected = [(n, linked[n].sum() - 1, least[n], least[n] == n) for n in range(len(vectors))]
 
-    rows = spark.createDataFrame(zip(range(len(vectors)), vectors.tolist(), labels.tolist()), SCHEMA)
+    rows = spark.createDataFrame(zip(count(), vectors.tolist(), labels.tolist()), SCHEMA)
     assert sorted(near_duplicate_vectors(rows, index=index).collect()) == expected
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    compare = embedding_dedup._cosines
+
+    def few_pairs_only(left, right):
+        assert len(left) * len(right) < 50_000
+        return compare(left, right)
+
+    monkeypatch.setattr(embedding_dedup, "_cosines", few_pairs_only)
+    rng = np.random.default_rng(0)
+    vectors = rng.normal(size=(6000, 32))
+    vectors[:2000] = vectors[0] + 0.03 * vectors[2000:4000]
+    rows = spark.createDataFrame(zip(count(), vectors.tolist(), repeat(0)), SCHEMA)
+    expected = [(n, 1999, 0, n == 0) if n < 2000 else (n, 0, n, True) for n in range(6000)]
+    assert_same_rows(near_duplicate_vectors(rows), expected)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(unusable)]
     rows += [(12, [1.0, 0.0], None), (13, [1.0, 0.0], None), (14, [1.0, 0.0], 2)]
     alone = [(number, 0, number, True) for number, *_ in rows]
-    rows += [(20, [1.0, 0.0], 1), (20, [1.0, -0.0], 1), (None, [3e38, 1.0], 1), (21, [1e-40, 0.0], 1)]
+    rows += [(20, [1.0, 0.0], 1), (20, [1.0, -0.0], 1)]
+    rows += [(None, [3e38, 1.0], 1), (21, [1e-40, 0.0], 1)]
     rows += [(30, [0.0] * 4999 + [1.0], 1), (31, [0.0] * 4999 + [2.0], 1), (32, [1.0, 0.0, 0.0], 1)]
     clashing = dict.fromkeys(["id", "node", "vector", "kept", "n_links"], F.lit("mine"))
     found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA).withColumns(clashing))
     linked = [(20, 3, 20, True), (20, 3, 20, True), (21, 3, 20, False), (None, 3, 20, False)]
     longer = [(30, 1, 30, True), (31, 1, 30, False), (32, 0, 32, True)]
-    assert sorted(map(tuple, found.collect()), key=repr) == sorted(alone + linked + longer, key=repr)
+    assert_same_rows(found, alone + linked + longer)
 
 
 def test_a_cosine_equal_to_the_threshold_links(spark):
     rows = spark.createDataFrame([(1, [1.0, 0.0], 0), (2, [3.0, 4.0], 0)], SCHEMA)
-    assert sorted(near_duplicate_vectors(rows, 0.6).collect()) == [(1, 1, 1, True), (2, 1, 1, False)]
+    assert_same_rows(near_duplicate_vectors(rows, 0.6), [(1, 1, 1, True), (2, 1, 1, False)])
 
 
 def test_empty_tables(spark):
