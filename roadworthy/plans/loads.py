@@ -150,8 +150,7 @@ def load_deliveries(
             table, labels, pending, rows = backlogs[table_name]
             if delivery in pending:
                 rows = rows.where(F.col("delivery") == delivery)
-                corrections, additions = rows.where("replaces"), rows.where("NOT replaces")
-                table.patch(f"{labels[delivery]}.{run}", upsert=corrections, insert=additions)
+                table.patch(f"{labels[delivery]}.{run}", upsert=rows, replaces=F.col("replaces"))
 
         feeds = stage_feeds(export, scratch, config)
         store.create()
@@ -167,7 +166,8 @@ def load_deliveries(
 
 def _delivery_labels(accepted: DataFrame, name: str) -> dict[int, str]:
     """For the ascending deliveries, labels that change with any row up to and including each."""
-    digest = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28)")
+    # The hash skips nulls, so it is also told where they are.
+    digest = F.xxhash64(*accepted.columns, *map(F.isnull, accepted.columns)).cast("decimal(28)")
     contents = accepted.groupBy("delivery").agg(F.count("*"), F.sum(digest))
     contents = contents.orderBy("delivery").take(MAX_DELIVERIES + 1)
     if len(contents) > MAX_DELIVERIES:

@@ -12,7 +12,6 @@ layouts:
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from uuid import uuid4
 
@@ -39,7 +38,6 @@ CHARACTERS_PER_ARRAY = 16_000_000
 _BLOCKS, _PLACES = 2**31, 2**32
 
 _STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
-_SCHEME = r"^[^/]*/+"
 
 
 def _path(root: str, version: str, table: str) -> str:
@@ -92,10 +90,10 @@ def _parse(texts: DataFrame, schema: StructType, arrays: bool) -> DataFrame:
     """
     content, end = f"rows_{uuid4().hex[:8]}", f"end_{uuid4().hex[:8]}"
     opening, closing = ("", "") if arrays else ("[", "]")
-    text = F.ltrim("value", F.lit("\ufeff"))
+    text = F.ltrim("value", F.lit("\ufeff \t\r\n"))
     wrapped = F.concat(F.lit(f'{{"{content}":{opening}'), text, F.lit(f'{closing},"{end}":true}}'))
     shape = schema_of(**{content: ArrayType(schema), end: BOOLEAN})
-    parsed = texts.where(F.col("value").rlike(r"\S")).select(
+    parsed = texts.where(text != "").select(
         F.from_json(wrapped, shape, _STRICT).alias("parsed"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -103,10 +101,11 @@ def _parse(texts: DataFrame, schema: StructType, arrays: bool) -> DataFrame:
     )
 
     objects = F.col("parsed")[content]
-    is_whole = F.col("parsed")[end] & F.forall(objects, lambda row: row.isNotNull())
-    if not arrays:
-        is_whole &= F.size(objects) == 1
-    rule = "one array of objects" if arrays else "one object per line"
+    if arrays:
+        rule, holds = "one array of objects", F.forall(objects, lambda row: row.isNotNull())
+    else:
+        rule, holds = "one object per line", (F.size(objects) == 1) & F.isnotnull(F.get(objects, 0))
+    is_whole = F.col("parsed")[end] & holds
     failure = F.raise_error(F.format_string(f"MALFORMED_RECORD: %s must hold {rule}", "_file"))
     place = F.col("pos" if arrays else "line").alias("_place")
     return parsed.select("*", F.posexplode(F.when(is_whole, objects).otherwise(failure))).select(
@@ -117,9 +116,14 @@ def _parse(texts: DataFrame, schema: StructType, arrays: bool) -> DataFrame:
 def _with_row_numbers(rows: DataFrame) -> DataFrame:
     """Fill ``row_no`` in the order of files, blocks and places, however tasks share them out."""
     spark = rows.sparkSession
-    names = sorted(re.sub(_SCHEME, "", path) for path in rows.inputFiles())
-    blocks_per_file = _BLOCKS // max(len(names), 1)
-    firsts = [(name, number * blocks_per_file) for number, name in enumerate(names)]
+    paths = sorted(rows.inputFiles())
+    blocks_per_file = _BLOCKS // max(len(paths), 1)
+    # A path without a host has two spellings.
+    firsts = [
+        (spelling, number * blocks_per_file)
+        for number, path in enumerate(paths)
+        for spelling in {path, path.replace(":///", ":/", 1)}
+    ]
     firsts = small_table(spark, firsts, schema_of(_file=STRING, _first_block=BIGINT))
 
     # Spark cuts no file into blocks smaller than this.
@@ -127,7 +131,6 @@ def _with_row_numbers(rows: DataFrame) -> DataFrame:
     block = F.floor(F.col("_block") / max(least_block, 1))
     number = F.when(block < blocks_per_file, (block + F.col("_first_block")) * _PLACES)
     failure = F.raise_error(F.format_string("cannot number the rows of %s", "_file"))
-    rows = rows.withColumn("_file", F.regexp_replace("_file", _SCHEME, ""))
     return lookup(rows, firsts, ["_file"], "left", measure=True).withColumn(
         "row_no", F.coalesce("row_no", number + F.col("_place"), failure)
     )

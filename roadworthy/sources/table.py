@@ -147,16 +147,21 @@ class Table:
         remove: DataFrame | None = None,
         upsert: DataFrame | None = None,
         insert: DataFrame | None = None,
+        replaces: Column | bool = True,
     ) -> None:
         """Remove keys and add rows, writing only the change. Added rows are unique by key.
 
-        Rows whose key is known to be free belong in ``insert``, which costs readers nothing.
+        Rows whose key is known to be free cost readers nothing. They belong in ``insert``, or are
+        the rows of ``upsert`` for which ``replaces`` is false.
         """
-        actions = {"remove": remove, "upsert": upsert, "insert": insert}
+        actions = [
+            (remove, self.key, F.lit("remove")),
+            (upsert, self.schema.names, F.when(F.lit(replaces), "upsert").otherwise("insert")),
+            (insert, self.schema.names, F.lit("insert")),
+        ]
         parts = [
-            rows.select(*(self.key if action == "remove" else self.schema.names))
-            .withColumn("_action", F.lit(action))
-            for action, rows in actions.items()
+            rows.select(*columns, action.alias("_action"))
+            for rows, columns, action in actions
             if rows is not None
         ]
         self._write_patch(stack(parts), label)

@@ -83,6 +83,11 @@ class Running:
     frame: Callable[..., WindowSpec]
     combine: Callable[[Column, Column], Column]
 
+    def over(self, part: WindowSpec, order: Sequence, across: Column | None = None) -> Column:
+        """The result in a part of a group, given the aggregate ``across`` its parts, if several."""
+        within = self.aggregate(self.value).over(self.frame(part, *order))
+        return self.combine(F.lit(across), within)
+
 
 def count_before(condition: Column) -> Running:
     """The number of earlier rows of the group that meet the condition."""
@@ -109,17 +114,14 @@ def min_after(value: Column) -> Running:
     return Running(value, F.min, _later, F.least)
 
 
-def with_block(rows: DataFrame) -> DataFrame:
-    """Add the ``BLOCK`` of the order by ``PLACE`` that each row falls in, without moving any.
+def _with_block(rows: DataFrame, size: int) -> DataFrame:
+    """Add the ``BLOCK`` of the order by ``PLACE`` that each of ``size`` rows falls in.
 
-    The rows are read twice, for their number and for a sample. The edges become part of the plan,
-    so unlike those of a range shuffle they are the same wherever the result is used.
+    The edges come from a sample and become part of the plan. So no row moves, and unlike those of
+    a range shuffle the edges are the same wherever the result is used.
     """
-    size = rows.count()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = min(math.ceil(size / joins.ROWS_PER_SLICE), 4 * partitions, MAX_BLOCKS)
-    if blocks <= 1:
-        return rows.withColumn(BLOCK, F.lit(0))
     wanted = SAMPLED_PER_BLOCK * blocks
     sample = rows.select(PLACE).sample(min(wanted / size, 1.0), seed=0).orderBy(PLACE)
     places = [place for (place,) in sample.select(F.to_json(PLACE)).take(2 * wanted)]
@@ -144,16 +146,18 @@ def with_running(
     Group keys must not be null. Rows that tie in the order stay in one block.
     """
     # The checkpoint lets the sample and the totals read the rows without computing them again.
-    blocks = with_block(checkpoint(rows).withColumn(PLACE, F.struct(*group, *order)))
-    part = [BLOCK, *group]
-    of_group, of_part = Window.partitionBy(*group), Window.partitionBy(*part)
+    rows = checkpoint(rows)
+    size, of_group = rows.count(), Window.partitionBy(*group)
+    if size <= joins.ROWS_PER_SLICE:
+        return rows.withColumns({name: run.over(of_group, order) for name, run in columns.items()})
 
+    blocks = _with_block(rows.withColumn(PLACE, F.struct(*group, *order)), size)
+    part = [BLOCK, *group]
     totals, across, results = {}, {}, {}
     for name, running in columns.items():
         totals[name] = running.aggregate(running.value)
         across[name] = running.aggregate(F.col(name)).over(running.frame(of_group, BLOCK))
-        within = running.aggregate(running.value).over(running.frame(of_part, *order))
-        results[name] = running.combine(F.col("_across")[name], within)
+        results[name] = running.over(Window.partitionBy(*part), order, F.col("_across")[name])
 
     # Only a block's first and last group can go on in another block: two rows per block at most.
     crossing = (
