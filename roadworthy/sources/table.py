@@ -138,7 +138,8 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._write(rows.select(*self.schema.names), "full", label)
+        quoted = (f"`{name.replace('`', '``')}`" for name in self.schema.names)
+        self._write(rows.select(*quoted), "full", label)
 
     def patch(
         self,

@@ -117,3 +117,10 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_full_write_takes_any_column_names(spark, tmp_path, rows):
+    odd = rows(("x", 1)).toDF("meta.url", "back`tick")
+    table = Table(spark, str(tmp_path), odd.schema)
+    table.replace(odd)
+    assert table.read().collect() == odd.collect() and table.read().columns == odd.columns
