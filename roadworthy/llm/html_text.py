@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import dropwhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -38,13 +39,15 @@ FURNITURE_WORDS = frozenset(
     "complementary consent contentinfo cookie cookies footer header masthead menu nav navbar "
     "navigation newsletter notice popup promo related share sidebar sponsor sponsored".split()
 )
+# Furniture that some sites wrap their whole page in, name its layout after, or never close.
+WRAPPERS = frozenset("form header nav sidebar".split())
 # A class such as "has-sidebar" or "tag-cookies" describes content.
 DESCRIBING_WORDS = frozenset("category has no tag with".split())
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
+    r"""<!(?=--).*?(?:--!?>|\Z)
       | <(?P<raw>script|style|title|noscript|template|textarea|iframe)(?=[\s>])
-        .*?(?:</(?P=raw)\s*>|\Z)
+        .*?(?:</(?P=raw)(?=[\s/>])[^>]*>?|\Z)
       | <(?P<closing>/?)(?P<name>[a-z][^\s/>]*)
         (?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*)(?:>|\Z)
       | <[!?][^>]*(?:>|\Z)""",
@@ -52,6 +55,7 @@ _MARKUP = re.compile(
 )
 # Eight digits are already beyond Unicode, and Python refuses to read thousands.
 _SPARE_DIGITS = re.compile(r"&#0*([0-9]{8})[0-9]*")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 
@@ -73,6 +77,9 @@ def extract_main_text(
     those inside ``article`` or ``main`` elements if there are any. Character references are
     decoded, white space in a block becomes one space, and blocks are joined by line feeds.
 
+    Page furniture and hidden elements count as blank, except for the headline in an article's own
+    header. If that leaves no article and no surge, articles inside ``WRAPPERS`` count after all.
+
     Null or empty HTML gives an empty text. Unclosed elements end with their parent, and stray
     end tags are ignored. Pages of any length are read whole, and repeated rows one by one.
     An empty table stays empty. Columns named like the results are replaced, and others kept.
@@ -88,19 +95,26 @@ def extract_main_text(
 def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     """The main text of one page."""
     lines = _Stripper(window).strip(html)
-    lengths = [line.length for line in lines]
-    sums = [sum(lengths[start : start + window]) for start in range(len(lines))]
+    sums = _window_sums(lines, window)
+    if max(sums, default=0) < surge and not any(line.in_article for line in lines):
+        lines = _Stripper(window, WRAPPERS).strip(html)
+        sums = _window_sums(lines, window)
     threshold = min(surge, max(sums, default=0))
     kept = [
         line
         for rise, dive in _stretches(sums)
         if max(sums[rise:dive]) >= threshold
-        for line in lines[rise:dive]
-        if line.length
+        for line in dropwhile(lambda line: not line.length, lines[rise:dive])
+        if line.text
     ]
     return "\n".join(line.text for line in [line for line in kept if line.in_article] or kept)
 
 
+def _window_sums(lines: list[Line], window: int) -> list[int]:
+    lengths = [line.length for line in lines]
+    return [sum(lengths[start : start + window]) for start in range(len(lines))]
+
+
 def _stretches(sums: list[int]) -> Iterator[tuple[int, int]]:
     """Each point where the sums leave zero, with the point where they dive back to it."""
     rise = None
@@ -113,19 +127,23 @@ def _stretches(sums: list[int]) -> Iterator[tuple[int, int]]:
 
 
 class _Element(NamedTuple):
-    """An open element, with what holds for the text inside it."""
+    """An open element. Its text lies in a ``block`` and in these kinds of ``furniture``."""
 
     name: str = ""
-    furniture: bool = False
+    block: str = ""
+    furniture: frozenset[str] = frozenset()
     link: bool = False
     article: bool = False
 
 
 class _Stripper:
-    """Turns a page into lines. The edge of an article leaves ``gap`` blank ones."""
+    """Turns a page into lines. The edge of an article leaves ``gap`` blank ones.
 
-    def __init__(self, gap: int) -> None:
-        self._gap = gap
+    An article is content even if it lies in the kinds of furniture that ``wrappers`` names.
+    """
+
+    def __init__(self, gap: int, wrappers: frozenset[str] = frozenset()) -> None:
+        self._gap, self._wrappers = gap, wrappers
         self._lines: list[Line] = []
         self._open = [_Element()]
         self._open_counts: Counter[str] = Counter()
@@ -153,11 +171,12 @@ class _Stripper:
         before = self._open[-1]
         if name in TEXT_BLOCKS or name in LAYOUT:
             self._end_line()
-            if before.name == "p" and name != "br":
+            if before.block == "p" and name != "br":
                 self._close("p")
-        if closing or (name in SELF_ENDING and self._open[-1].name == name):
+        innermost = self._open[-1]
+        if closing or (name in SELF_ENDING and name in (innermost.name, innermost.block)):
             self._close(name)
-        if not closing and name not in VOID and not attributes.endswith("/"):
+        if not closing and name not in VOID and not _closes_itself(attributes):
             self._enter(name, attributes)
         after = self._open[-1]
         if before.article != after.article:
@@ -167,11 +186,17 @@ class _Stripper:
 
     def _enter(self, name: str, attributes: str) -> None:
         parent = self._open[-1]
-        # Some sites wrap all their content in a form, or name the body after its sidebar.
+        furniture = parent.furniture
+        if name == "article":
+            furniture -= self._wrappers
+        elif name == "h1" and parent.article:
+            furniture -= {"header"}
         is_page = name in ("html", "body", "main")
-        furniture = not is_page and (parent.furniture or _is_furniture(name, attributes))
+        furniture = frozenset() if is_page else furniture.union(_furniture_of(name, attributes))
+        is_block = name in TEXT_BLOCKS or name in LAYOUT or name in FURNITURE
+        block = name if is_block else parent.block
         link, article = parent.link or name == "a", parent.article or name in ARTICLES
-        self._open.append(_Element(name, furniture, link, article))
+        self._open.append(_Element(name, block, furniture, link, article))
         self._open_counts[name] += 1
 
     def _close(self, name: str) -> None:
@@ -187,15 +212,23 @@ class _Stripper:
         self._parts, self._length = [], 0
 
 
-def _is_furniture(name: str, attributes: str) -> bool:
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is not the end of an unquoted value."""
+    if not attributes.endswith("/"):
+        return False
+    last = attributes.rsplit(maxsplit=1)[-1]
+    return "=" not in last or last[-2] in "\"'"
+
+
+def _furniture_of(name: str, attributes: str) -> Iterator[str]:
+    """The kinds of furniture that an element declares itself to be."""
     if name in FURNITURE:
-        return True
+        yield name
     for attribute, value in _ATTRIBUTE.findall(attributes.lower()):
-        if attribute == "hidden":
-            return True
-        if attribute in ("class", "id", "role"):
+        if attribute == "hidden" or (attribute == "style" and _HIDING_STYLE.search(value)):
+            yield "hidden"
+        elif attribute in ("class", "id", "role"):
             for label in value.strip("\"'").split():
                 words = set(re.split(r"[^a-z]+", label))
-                if FURNITURE_WORDS & words and not DESCRIBING_WORDS & words:
-                    return True
-    return False
+                if not DESCRIBING_WORDS & words:
+                    yield from FURNITURE_WORDS & words

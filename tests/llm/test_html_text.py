@@ -35,6 +35,28 @@ def test_furniture_is_left_out_however_long_and_wherever_it_stands():
     assert main_text(page) == "Hi\nOne\nTwo"
 
 
+def test_a_line_of_links_is_kept_within_a_stretch_but_not_at_its_edges():
+    link = "<p><a href=/more/>Read more</a></p>"
+    page = f"{link}<p>{LONG}</p>{link}<p>{LONG}</p>{link}"
+    assert main_text(page) == f"{LONG}\nRead more\n{LONG}"
+
+
+@pytest.mark.parametrize("header", ["<header>{}</header>", "<div class='entry-header'>{}</div>"])
+def test_of_all_headers_only_the_headline_of_the_article_is_kept(header):
+    site, own = header.format("<h1>Site</h1>"), header.format("<h1>Title</h1><p>Posted today</p>")
+    assert main_text(f"{site}<article>{own}<p>{LONG}</p></article>") == f"Title\n{LONG}"
+
+
+@pytest.mark.parametrize("wrapper", ["<form>", "<nav>", "<div class='layout-sidebar-right'>"])
+def test_an_article_in_a_wrapper_counts_only_if_the_page_has_no_other_content(wrapper):
+    comments = f"<section class=comments><article>{LONG}</article></section>"
+    wrapped = f"{wrapper}Search<article><p>Wrapped. {LONG}</p><nav>Next</nav></article>{comments}"
+    assert main_text(f"<p>Skip to content</p>{wrapped}") == f"Wrapped. {LONG}"
+    assert main_text(f"<p>{LONG}</p>{wrapped}") == LONG
+    assert main_text(f"<article>Brief.</article>{wrapped}") == "Brief."
+    assert main_text(f"{wrapper}{comments}") == ""
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -45,6 +67,10 @@ def test_furniture_is_left_out_however_long_and_wherever_it_stands():
         ("text<script>never closed", "text"),
         ("text<a href='never closed", "text"),
         ("<nav>only a menu</nav>", ""),
+        ("<!-->one<!-- no --!> two<script>no</script\tjunk> three", "one two three"),
+        ("<main><p class=promo><b>no<p>one<ul><li class=ad><i>no<li>two", "one\ntwo"),
+        ("<p>one<button><div>no</div></button><svg hidden/>two", "one\ntwo"),
+        ("<p>shown<span style='color: red; DISPLAY : none'>no</span>", "shown"),
         ("<form>no<main><div class='text-with-sidebar'>wrapped</main>no</form>", "wrapped"),
     ],
 )
@@ -59,7 +85,9 @@ def test_any_soup_gives_trimmed_lines(parts):
     assert all(line and line == " ".join(line.split()) for line in lines)
 
 
-@pytest.mark.parametrize("part", ["<div>", "</div>", "<a b='", "<a b=", "<!--", "<", "&", "<b><p>"])
+@pytest.mark.parametrize(
+    "part", ["<div>", "</div>", "<a b='", "<a b=", "<!--", "<", "&", "<b><p>", "<style </style "]
+)
 def test_hostile_markup_takes_linear_time(part):
     assert main_text(f"<main>kept</main>{part * 100_000}") in ("kept", part * 100_000)
 
