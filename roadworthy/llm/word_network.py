@@ -2,8 +2,9 @@
 
 Hashes of a word and of its first bytes choose a few rows of one table. So there is no vocabulary,
 a collision spoils only part of a word's vector, and an unseen form of a known word resembles it.
-Filters of several widths slide over all words of a text, and the greatest response of each feeds
-a logistic output.
+Filters of several widths slide over all words of a text and are max-pooled. The runner-up of each
+feeds the logistic output too (k-max pooling; Kalchbrenner et al., 2014), which tells a single
+ambiguous word from several.
 
 Max pooling trains only the words that already win, which a few telling words among thousands
 rarely do by chance. So beside the mean of its learned rows, a word's vector has a static part:
@@ -24,6 +25,9 @@ from roadworthy.llm.words import Words, distinct, hashes
 BUCKETS, LEARNED = 1 << 19, 4
 STEMS = (None, None, 4, 6)
 WIDTHS, FILTERS_PER_WIDTH = (1, 2, 3), 8
+PEAKS = 2
+# In training, one text of label 1 in so many keeps only its first peaks.
+LONE_PEAK_EVERY = 4
 EVIDENCE_SCALE, EVIDENCE_SHRINKAGE = 5, 3
 # The table is trained by plain gradient descent, at this multiple of the learning rate.
 TABLE_RATE = 50.0
@@ -33,6 +37,7 @@ DECAY_TEXTS, MAX_DECAY = 600, 2
 _SPAN, _FILTERS = max(WIDTHS), len(WIDTHS) * FILTERS_PER_WIDTH
 # Narrower filters are stored at full span, with zeros beyond their width.
 _REACH = (np.arange(_SPAN) < np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None])[:, :, None]
+_EACH_FILTER = np.arange(_FILTERS)
 _WINDOWS_AT_ONCE = 8192
 
 
@@ -45,14 +50,15 @@ class HashedTexts:
 
     @classmethod
     def of(cls, texts: list[bytes]) -> HashedTexts:
-        """Every word begins a window, and one of nothing but padding ends each text."""
+        """Every word begins a window, and ``PEAKS`` of nothing but padding end each text."""
         words = Words.of(texts)
         vocabulary, numbers = distinct(words.values)
         rows = np.pad(hashes(vocabulary, BUCKETS - 1, STEMS) + 1, [(1, 0), (0, 0)])
-        padded = np.insert(numbers + 1, words.bounds[1:].repeat(_SPAN), 0)
+        gap = _SPAN + PEAKS - 1
+        padded = np.insert(numbers + 1, words.bounds[1:].repeat(gap), 0)
         windows = sliding_window_view(padded, _SPAN)
-        starts = words.bounds[:-1] + _SPAN * np.arange(len(texts))
-        return cls(rows, [windows[at : at + count + 1] for at, count in zip(starts, words.counts)])
+        starts = words.bounds[:-1] + gap * np.arange(len(texts))
+        return cls(rows, [windows[at : at + n + PEAKS] for at, n in zip(starts, words.counts)])
 
 
 @dataclass(frozen=True)
@@ -65,12 +71,16 @@ class WordNetwork:
 
     @classmethod
     def fit(cls, sample: Sample, settings: TrainingSettings) -> WordNetwork:
-        """Minimise the cross-entropy on a sample."""
+        """Minimise the cross-entropy on a sample.
+
+        Texts of label 1 may all have several telling passages, yet one clear passage has to
+        suffice. So some are shown with the peaks of a text of label 0 behind their first.
+        """
         uses = np.zeros((2, BUCKETS), np.float32)
         for texts, labels in zip(*(blocks(part, 64) for part in (sample.texts, sample.labels))):
             hashed = HashedTexts.of(texts)
             for windows, label in zip(hashed.windows, labels):
-                uses[label, hashed.rows[windows[:-1, 0]]] += 1
+                uses[label, hashed.rows[windows[:-PEAKS, 0]]] += 1
 
         table, weights = _untrained(settings.seed)
         # A training text sees the evidence of all other texts, just as a new text will.
@@ -79,8 +89,10 @@ class WordNetwork:
         optimiser = Adam(weights)
         for by_label, learning_rate in sample.batches(settings):
             rows = [view.strongest(HashedTexts.of(texts)) for view, texts in zip(views, by_label)]
-            vectors = np.concatenate([view.embed(own) for view, own in zip(views, rows)])
-            gradients, d_rows = views[0].gradients(vectors, labels_of(*by_label))
+            vectors = [view.embed(own) for view, own in zip(views, rows)]
+            for negative, positive in (rows, vectors):
+                positive[::LONE_PEAK_EVERY, 1:] = negative[::LONE_PEAK_EVERY, :-1]
+            gradients, d_rows = views[0].gradients(np.concatenate(vectors), labels_of(*by_label))
             for name in ("filters", "output"):
                 weights[name] *= 1 - learning_rate * min(DECAY_TEXTS / len(sample.texts), MAX_DECAY)
             optimiser.step(gradients, learning_rate)
@@ -98,38 +110,46 @@ class WordNetwork:
         return np.concatenate([self.evidence.take(rows), learned / len(STEMS)], axis=-1)
 
     def strongest(self, texts: HashedTexts) -> np.ndarray:
-        """Convolve and max-pool: the table rows under each filter's peak in each text."""
+        """Convolve and max-pool: the table rows under each filter's peaks in each text."""
         vectors = self.embed(texts.rows)
         filters = self.weights["filters"].astype(np.float32).reshape(_FILTERS, -1)
 
+        def places(windows: np.ndarray) -> np.ndarray:
+            responses = filters @ vectors.take(windows, axis=0).reshape(len(windows), -1).T
+            found = np.empty((PEAKS, _FILTERS), np.intp)
+            for best in found:
+                responses[_EACH_FILTER, responses.argmax(axis=1, out=best)] = -np.inf
+            return found
+
         def winners(windows: np.ndarray) -> np.ndarray:
             if len(windows) > _WINDOWS_AT_ONCE:
-                windows = np.concatenate(list(map(winners, blocks(windows, _WINDOWS_AT_ONCE))))
-            responses = filters @ vectors.take(windows, axis=0).reshape(len(windows), -1).T
-            return windows[responses.argmax(axis=1)]
+                parts = blocks(windows, _WINDOWS_AT_ONCE)
+                windows = np.concatenate([part[np.unique(places(part))] for part in parts])
+            return windows[places(windows)]
 
         return texts.rows[np.stack(list(map(winners, texts.windows)))]
 
     def classify(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From the vectors under the peaks to each text's features and probability."""
         weights = self.weights
-        peaks = np.einsum("tfwe,fwe->tf", vectors, weights["filters"])
+        peaks = np.einsum("tpfwe,fwe->tpf", vectors, weights["filters"])
         features = np.maximum(peaks + weights["filter_bias"], 0)
-        return features, sigmoid(features @ weights["output"] + weights["output_bias"])
+        log_odds = np.tensordot(features, weights["output"]) + weights["output_bias"]
+        return features, sigmoid(log_odds)
 
     def gradients(self, vectors: np.ndarray, labels: np.ndarray) -> tuple[Weights, np.ndarray]:
         """The mean cross-entropy's gradient for the weights, and for the rows under the peaks."""
         features, probabilities = self.classify(vectors)
         d_output = (probabilities - labels) / len(labels)
-        d_peaks = np.outer(d_output, self.weights["output"]) * (features > 0)
-        d_learned = d_peaks[:, :, None, None] * self.weights["filters"][:, :, -LEARNED:]
+        d_peaks = np.multiply.outer(d_output, self.weights["output"]) * (features > 0)
+        d_learned = d_peaks[..., None, None] * self.weights["filters"][:, :, -LEARNED:]
         gradients = {
-            "filters": np.einsum("tf,tfwe->fwe", d_peaks, vectors) * _REACH,
-            "filter_bias": d_peaks.sum(axis=0),
-            "output": features.T @ d_output,
+            "filters": np.einsum("tpf,tpfwe->fwe", d_peaks, vectors) * _REACH,
+            "filter_bias": d_peaks.sum(axis=(0, 1)),
+            "output": np.tensordot(d_output, features, 1),
             "output_bias": d_output.sum(keepdims=True),
         }
-        return gradients, (d_learned[:, :, :, None] / len(STEMS)).astype(np.float32)
+        return gradients, (d_learned[..., None, :] / len(STEMS)).astype(np.float32)
 
 
 def _untrained(seed: int) -> tuple[np.ndarray, Weights]:
@@ -138,7 +158,7 @@ def _untrained(seed: int) -> tuple[np.ndarray, Weights]:
     return 0.5 * random.standard_normal((BUCKETS, LEARNED), np.float32), {
         "filters": random.normal(0, 0.3, (_FILTERS, _SPAN, len(STEMS) + LEARNED)) * _REACH,
         "filter_bias": np.full(_FILTERS, 0.1),
-        "output": np.zeros(_FILTERS),
+        "output": np.zeros((PEAKS, _FILTERS)),
         "output_bias": np.zeros(1),
     }
 

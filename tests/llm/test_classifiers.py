@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadworthy.llm.quality import ByteNetwork, score_quality, train_quality
 from roadworthy.llm.toxicity import best_thresholds, flag_toxic, score_toxicity, train_toxicity
 from roadworthy.llm.training import Sample, TrainingSettings, clear_labels, draw_sample
-from roadworthy.llm.word_network import LEARNED, HashedTexts, WordNetwork
+from roadworthy.llm.word_network import LEARNED, PEAKS, HashedTexts, WordNetwork
 from tests.llm.corpora import INSULTS, insulting, junk, prose
 
 QUICK = TrainingSettings(max_rows=1000, max_bytes=2**20, steps=150, learning_rate=0.02)
@@ -86,6 +86,28 @@ def test_wider_filters_learn_the_order_of_words():
     assert ((network.predict(new.texts) >= 0.5) == new.labels).mean() > 0.95
 
 
+@pytest.mark.parametrize("words", [0, 1, 50, 8191, 20_000])
+def test_pooling_finds_the_greatest_responses_of_the_whole_text(word_network, words):
+    hashed = HashedTexts.of([prose(random.Random(words), words).encode()])
+    filters = word_network.weights["filters"]
+    everywhere = word_network.embed(hashed.rows[hashed.windows[0]])
+    expected = np.sort(np.einsum("nwe,fwe->nf", everywhere, filters), axis=0)[::-1][:PEAKS]
+    pooled = word_network.embed(word_network.strongest(hashed)[0])
+    assert np.einsum("pfwe,fwe->pf", pooled, filters) == pytest.approx(expected, abs=1e-4)
+
+
+def test_one_ambiguous_word_is_told_from_several():
+    def with_pests(count):
+        return lambda rng, words: " pest ".join(prose(rng, 8) for _ in range(count + 1))
+
+    def clean(rng, words):
+        return with_pests(rng.random() < 0.4)(rng, words)
+
+    network = WordNetwork.fit(sample_of(clean, with_pests(3), each=1500), QUICK)
+    new = sample_of(with_pests(1), with_pests(3), seed=11)
+    assert ((network.predict(new.texts) >= 0.5) == new.labels).mean() > 0.95
+
+
 def test_the_end_of_a_very_long_text_counts(byte_network, word_network):
     rng = random.Random(12)
     text = prose(rng, 100_000)
