@@ -67,7 +67,8 @@ def near_duplicate_vectors(
 
     A row links with nothing if its label is null, or its vector is null, empty, zero, or holds a
     null or non-finite number. Vectors of different lengths don't link. Repeated rows each get a
-    row and link with each other. A row without an id links too, but is never kept.
+    row and link with each other. A row without an id links too, but is never kept. An empty table
+    gives no rows.
     """
     given = rows.select(vec_id, label, vector).toDF("id", "label", "vector")
     usable = F.col("label").isNotNull() & _has_direction("vector")
