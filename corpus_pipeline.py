@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import logging
+import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.llm import stages
 from roadworthy.llm.tables import read_table
+from roadworthy.session import build_session
+from roadworthy.sources.published import locations, publish
 from roadworthy.toolkit.scratch import new_folder
 
-log = logging.getLogger(__name__)
-
 STAGES = [
     ("quality", stages.keep_good_quality),
     ("toxicity", stages.drop_toxic),
@@ -21,17 +22,43 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, out_dir: str | None = None, after: str | None = None
+) -> DataFrame:
     """Put a corpus folder's documents through all stages, and return the mix.
 
-    Each stage's result is written as Parquet under ``out_dir``, by default a new folder in
-    ``spark.checkpoint.dir``, and the next stage reads it from there. Nothing is overwritten.
+    Each stage's result is published as Parquet under ``out_dir``, by default a new folder in
+    ``spark.checkpoint.dir``, and the next stage reads it from there. A further run to the same
+    folder adds new versions and overwrites nothing.
+
+    To complete a run that failed, or to redo only the later stages, name the stage ``after`` which
+    to go on. Its last complete result in ``out_dir`` is then taken as it is.
     """
     out_dir = out_dir or new_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
-    for number, (name, stage) in enumerate(STAGES, start=1):
-        path = f"{out_dir}/{number}-{name}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        log.info("wrote stage %s to %s", name, path)
-        docs = spark.read.parquet(path)
+    tables = {name: f"{number}-{name}" for number, (name, _) in enumerate(STAGES, start=1)}
+    if after is None:
+        docs, done = read_table(spark, sf_dir, "documents"), 0
+    elif path := locations(spark, out_dir).get(tables[after]):
+        docs, done = spark.read.parquet(path), list(tables).index(after) + 1
+    else:
+        raise FileNotFoundError(f"{out_dir} holds no complete result of the stage {after}")
+    for name, stage in STAGES[done:]:
+        docs = publish(spark, out_dir, {tables[name]: stage(spark, docs, sf_dir)})[tables[name]]
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages, and print how many rows each left and where they lie."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder of the corpus's Parquet tables")
+    parser.add_argument("out", help="the folder of the stages' results")
+    parser.add_argument("--after", choices=dict(STAGES), help="go on from this stage's last result")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    run(spark, args.corpus, args.out, args.after)
+    for path in locations(spark, args.out).values():
+        print(f"{spark.read.parquet(path).count()} rows in {path}")
+
+
+if __name__ == "__main__":
+    main()
