@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from roadworthy.llm import stages
 from roadworthy.llm.training import is_held_out
+from roadworthy.sources.published import locations
 from tests.llm.corpora import insulting, junk, prose
 
 ITEM = prose(random.Random(15), 30)
@@ -35,14 +36,41 @@ def folder(tmp_path_factory):
 def test_each_stage_removes_its_own_fault_and_nothing_else(spark, folder, tmp_path):
     mix = corpus_pipeline.run(spark, folder, str(tmp_path))
     before = pd.read_parquet(f"{folder}/documents.parquet")
-    for path, removed in zip(sorted(tmp_path.iterdir()), [JUNK, TOXIC, COPIES, [CONTAMINATED]]):
+    paths = locations(spark, str(tmp_path)).values()
+    assert len(paths) == len(corpus_pipeline.STAGES)
+    for path, removed in zip(paths, [JUNK, TOXIC, COPIES, [CONTAMINATED]]):
         after = pd.read_parquet(path).sort_values("doc_id", ignore_index=True)
-        assert after.equals(before[~before.doc_id.isin(removed)].reset_index(drop=True)), path.name
+        assert after.equals(before[~before.doc_id.isin(removed)].reset_index(drop=True)), path
         before = after
     assert mix.columns == [*before.columns, "rate", "copy"]
     assert sorted(row.doc_id for row in mix.collect()) == [*CLEAN, BARELY_TOUCHED]
 
 
+def test_a_failed_run_can_be_completed_and_a_finished_one_repeated(
+    spark, folder, tmp_path, monkeypatch, capsys
+):
+    def use_stages(**conditions):
+        def keeping(condition):
+            return lambda spark, docs, folder: docs.where(condition)
+
+        filters = [(name, keeping(condition)) for name, condition in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", filters)
+
+    out, failing = str(tmp_path), "isnull(assert_true(doc_id < 0, 'power cut'))"
+    use_stages(few="doc_id < 10", even=failing, last="true")
+    with pytest.raises(Exception, match="power cut"):
+        corpus_pipeline.run(spark, folder, out)
+    with pytest.raises(FileNotFoundError, match="stage even"):
+        corpus_pipeline.run(spark, folder, out, after="even")
+
+    use_stages(few=failing, even="doc_id % 2 = 0", last="true")
+    corpus_pipeline.main([folder, out, "--after", "few"])
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ["10", "5", "5"]
+
+    use_stages(few="doc_id < 4", even="doc_id % 2 = 0", last="true")
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder, out).collect()) == [0, 2]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_clashing_columns_and_empty_tables(spark, folder, name, stage):
     rng = random.Random(17)

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from roadworthy.llm import queries, queries_sql
+from roadworthy.llm.__main__ import main
 from roadworthy.llm.stages import LANGUAGE_WEIGHTS
 from tests.compare import SPARK_TYPE_OF, assert_same_rows
 
@@ -56,6 +57,14 @@ def test_the_mix_has_the_target_weights_by_the_true_languages(spark, corpus_dir)
     assert [*shares.groupby(rated.source).sum()] == pytest.approx([*roots / roots.sum()], abs=1e-3)
 
 
+def test_the_command_line_can_be_rerun_and_says_where_it_wrote(spark, corpus_dir, tmp_path, capsys):
+    for _ in range(2):
+        main(["page_texts", corpus_dir, str(tmp_path)])
+    first, second = capsys.readouterr().out.splitlines()
+    assert first != second
+    assert_same_rows(spark.read.parquet(second), queries.page_texts(spark, corpus_dir).collect())
+
+
 def test_page_texts_are_the_blocks_of_the_article(spark, corpus_dir):
     pages = pd.read_parquet(f"{corpus_dir}/pages.parquet")
     expected = []
