@@ -2,8 +2,9 @@
 
 A document that is used at rate ``r`` adds ``r * tokens * posterior`` to each domain's expected
 tokens, and ``r * tokens`` to those of its source. Projected gradient descent on the squared miss
-of all targets fits one rate per document, starting from 1. Each step is one aggregation over the
-documents, of which only the sums are collected, so a dominant source is no hot key.
+of all targets fits one rate per document, starting from 1. Each source's target, total and
+corrections stay in a table and only sums per domain are collected, so there may be any number of
+sources. Documents are summed before they are grouped, so a dominant source is no hot key.
 """
 
 from __future__ import annotations
@@ -15,46 +16,49 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadworthy.functions.shapes import constant_array
-from roadworthy.llm.arrays import bounds_of
 from roadworthy.llm.columns import chance
-from roadworthy.llm.domains import class_of
+from roadworthy.toolkit.frames import small_table
+from roadworthy.toolkit.joins import lookup
+from roadworthy.toolkit.scratch import Scratch, checkpoint, scratch_space
 
 log = logging.getLogger(__name__)
 
 # Differences between domains that are fainter than this are not steered by.
 MIN_CONTRAST = 1e-6
-MAX_SOURCES = 64
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """A fitted ``rate``, and the ``targets`` and ``expected`` tokens of domains, then of sources.
+    """A fitted ``rate``, and the ``targets`` and ``expected`` tokens of the domains.
 
-    Rates are not stored. A document's rate follows from its posteriors and source by retracing the
-    ``steps`` of the fit, so that never rewrites a table, and applying it needs no join.
+    Rates are not stored. A document's rate follows from its posteriors by retracing the ``steps``
+    of the fit. If sources have weights, it also takes the row of ``sources`` for the document's
+    ``source``, which ``with_rates`` looks up.
     """
 
     rate: Column
     steps: int
     targets: np.ndarray
     expected: np.ndarray
+    source: Column
+    sources: DataFrame | None
 
 
 def tempered_weights(
     docs: DataFrame, power: float = 0.5, source: str = "source", tokens: str = "n_words"
-) -> dict[str, float]:
-    """Weights that even out the ``MAX_SOURCES`` largest sources: a power of their tokens."""
-    sizes = docs.groupBy(F.col(source).cast("string")).agg(F.sum(tokens)).toDF("source", "size")
-    largest = sizes.dropna().orderBy(F.desc("size"), "source").take(MAX_SOURCES)
-    return {name: size**power for name, size in largest}
+) -> DataFrame:
+    """Every ``source`` with a ``weight`` that evens them out: a power of its tokens."""
+    weights = docs.groupBy(F.col(source).cast("string")).agg(F.sum(tokens) ** power)
+    return weights.toDF("source", "weight").dropna()
 
 
 def fit_mixture(
     docs: DataFrame,
     weights: Mapping[str, float],
-    source_weights: Mapping[str, float] | None = None,
+    source_weights: DataFrame | Mapping[str, float] | None = None,
     source: str = "source",
     tokens: str = "n_words",
     total_tokens: float | None = None,
@@ -65,43 +69,62 @@ def fit_mixture(
     """Fit rates from 0 to ``max_rate`` under which tokens are shared out as the weights say.
 
     ``docs`` has ``posteriors`` for the domains of ``weights`` in order, then for all others. It is
-    read once per step, so leave out the texts and checkpoint it. The mix has ``total_tokens``, by
-    default as many as the corpus. Domains and sources without a weight, and null sources, keep
-    their joint share. The weight of one without tokens goes to the remaining named ones.
-
-    The fit ends when no target is missed, or no total moves, by ``tolerance`` of the mix. Targets
-    out of reach are approached as far as the bounds allow, with a warning. Rows with null tokens
-    or posteriors count for nothing, and without any tokens all rates stay 1.
+    read in every step, so leave out the texts and checkpoint it. A table of ``source_weights`` has
+    the columns ``source`` and ``weight``. The mix has ``total_tokens``, by default as many as the
+    corpus. Domains and sources without a weight, and null sources, keep their joint share. The
+    weight of one without tokens goes to the remaining named ones.
+
+    The fit ends when no target is missed by ``tolerance`` of itself, or the squared miss changes
+    by less than that share. Targets out of reach, such as those that contradict each other, are
+    approached by least squares, with a warning. Rows with null tokens or posteriors count for
+    nothing, and without any tokens all rates stay 1.
     """
-    facets = [weights, source_weights] if source_weights else [weights]
-    if any(weight < 0 for facet in facets for weight in facet.values()):
-        raise ValueError(f"weights must not be negative: {facets}")
-    shares = F.concat("posteriors", *(_one_hot(source, list(facet)) for facet in facets[1:]))
-    bounds = bounds_of([len(facet) + 1 for facet in facets])
-    parts = docs.select(F.col(tokens).alias("tokens"), shares.alias("shares")).dropna()
-
-    def totals(rate: Column) -> list[Column]:
-        return [F.sum(rate * F.col("tokens") * F.col("shares")[at]) for at in range(bounds[-1])]
-
-    overlap = np.zeros((bounds[-1], bounds[-1]))
-    members = parts.select("*", F.posexplode("shares").alias("class", "share")).where("share > 0")
-    for number, *row in members.groupBy("class").agg(*totals(F.col("share"))).collect():
-        overlap[number] = row
-    expected = overlap[: bounds[1]].sum(axis=0)
-    natural = np.split(expected, bounds[1:-1])
-    targets = np.concatenate([_targets(*pair, total_tokens) for pair in zip(natural, facets)])
-    # Weighing the misses by the inverse overlap of the classes makes 1 the ideal step size.
-    whitening = np.linalg.pinv(overlap + MIN_CONTRAST * np.diag(expected), hermitian=True)
-
-    steps, slack, moved = [], tolerance * max(targets[: bounds[1]].sum(), 1), np.inf
-    while min(np.abs(expected - targets).max(), moved) > slack and len(steps) < max_steps:
-        steps.append((whitening @ (expected - targets)).round(9).tolist())
-        rated = parts.withColumn("rate", _rate_after(steps, F.col("shares"), max_rate))
-        before, expected = expected, np.array(rated.agg(*totals(F.col("rate"))).first())
-        moved = np.abs(expected - before).max()
-    if np.abs(expected - targets).max() > 10 * slack:
-        log.warning("the mix has %s tokens instead of %s", expected.round(), targets.round())
-    return Mixture(_rate_after(steps, shares, max_rate), len(steps), targets, expected)
+    if any(weight < 0 for weight in weights.values()):
+        raise ValueError(f"weights must not be negative: {weights}")
+    by_source = isinstance(source_weights, DataFrame) or bool(source_weights)
+    key = (F.col(source) if by_source else F.lit(None)).cast("string")
+    parts = docs.select(key.alias("_source"), F.col(tokens).alias("tokens"), "posteriors")
+    parts = parts.dropna(subset=["tokens", "posteriors"])
+    # The sources without a weight are steered together, as one more class after the domains.
+    unnamed = F.col("_target").isNull() if by_source else F.lit(False)
+    shares, classes = F.array_append("posteriors", unnamed.cast("double")), len(weights) + 2
+
+    with scratch_space(docs.sparkSession) as scratch:
+
+        def mix_after(steps: list[dict], sources: DataFrame) -> _Mix:
+            used = _rate_after(steps, shares, by_source, max_rate) * F.col("tokens")
+            rows = lookup(parts, sources, ["_source"], "left", measure=True)
+            rows = rows.withColumns({"used": used, "shares": shares})
+            totals = F.array(*_totals(F.col("used"), classes)).alias("shares")
+            sums = rows.groupBy(*sources.columns).agg(F.sum("used").alias("used"), totals)
+            return _Mix(steps, sources, rows, scratch.stage(sums), classes)
+
+        mix = mix_after([], _source_targets(parts, source_weights, total_tokens, scratch))
+        natural = mix.expected
+        growth = 1 if total_tokens is None else total_tokens / max(natural[:-1].sum(), 1)
+        targets = np.append(_targets(natural[:-1], weights), natural[-1]) * growth
+        scales = np.maximum(np.where(targets > 0, targets, natural), 1)
+
+        # A step that makes the miss greater is taken back and tried again with more damping.
+        damping, change = MIN_CONTRAST, np.inf
+        loss, worst = mix.misses(targets, scales)
+        while min(worst, change) > tolerance and len(mix.steps) < max_steps:
+            trial = mix_after(*mix.stepped(targets, scales, damping))
+            trial_loss, trial_worst = trial.misses(targets, scales)
+            change = abs(trial_loss / loss - 1)
+            if trial_loss < loss:
+                mix, loss, worst = trial, trial_loss, trial_worst
+                damping = max(damping / 10, MIN_CONTRAST)
+            else:
+                damping *= 100
+        sources = checkpoint(mix.sources) if by_source else None
+
+    targets, expected = targets[:-1], mix.expected[:-1]
+    if worst > 10 * tolerance:
+        message = "a domain or source is %.1f%% off target; domains have %s tokens instead of %s"
+        log.warning(message, 100 * worst, expected.round(), targets.round())
+    rate = _rate_after(mix.steps, shares, by_source, max_rate)
+    return Mixture(rate, len(mix.steps), targets, expected, key, sources)
 
 
 def with_rates(
@@ -113,8 +136,14 @@ def with_rates(
     share an id or have none. Null posteriors give the rate 1.
     An empty table stays empty. Columns named like the results are replaced, and others kept.
     """
+    if mixture.sources is None:
+        rated = docs.withColumn("rate", mixture.rate)
+    else:
+        keyed = docs.withColumn("_source", mixture.source)
+        joined = lookup(keyed, mixture.sources, ["_source"], "left", measure=True)
+        rated = joined.withColumn("rate", mixture.rate).drop(*mixture.sources.columns)
     copies = F.floor(F.col("rate") + chance(doc_id, F.lit(seed))).cast("int")
-    return docs.withColumn("rate", mixture.rate).withColumn("copies", copies)
+    return rated.withColumn("copies", copies)
 
 
 def repeat_copies(docs: DataFrame) -> DataFrame:
@@ -123,24 +152,110 @@ def repeat_copies(docs: DataFrame) -> DataFrame:
     return wanted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 
 
-def _one_hot(column: str, names: list[str]) -> Column:
-    classes = F.sequence(F.lit(0), F.lit(len(names)))
-    own = F.array_repeat(class_of(column, names), len(names) + 1)
-    return F.zip_with(classes, own, lambda left, right: (left == right).cast("double"))
-
-
-def _targets(natural: np.ndarray, named: Mapping[str, float], total: float | None) -> np.ndarray:
+class _Mix:
+    """The tokens that are ``used`` after some ``steps``, in ``rows`` and in ``sums`` by source."""
+
+    def __init__(
+        self, steps: list[dict], sources: DataFrame, rows: DataFrame, sums: DataFrame, classes: int
+    ) -> None:
+        self.steps, self.sources, self._rows, self._sums = steps, sources, rows, sums
+        miss = (F.col("used") - F.col("_target")) / F.col("_scale")
+        misses = F.sum(miss * miss * F.col("_scale")), F.max(F.abs(miss))
+        found = sums.agg(*misses, *_totals(F.lit(1), classes)).first()
+        self._loss, self._worst, *expected = (value or 0.0 for value in found)
+        self.expected = np.array(expected)
+
+    def misses(self, targets: np.ndarray, scales: np.ndarray) -> tuple[float, float]:
+        """The squared miss of all classes and sources, and the greatest relative miss of any."""
+        miss = (self.expected - targets) / scales
+        return self._loss + miss**2 @ scales, max(self._worst, np.abs(miss).max())
+
+    def stepped(
+        self, targets: np.ndarray, scales: np.ndarray, damping: float
+    ) -> tuple[list[dict], DataFrame]:
+        """The steps and the sources, each with one more correction.
+
+        Weighing the misses by the inverse overlap of classes and sources makes 1 the ideal step
+        size. Sources don't overlap each other, so they drop out of that system of equations, and
+        the correction of each follows from those of the classes.
+        """
+        classes, number = len(targets), len(self.steps)
+        named = self._sums.where(F.col("_target").isNotNull())
+        miss, size = F.col("used") - F.col("_target"), F.col("used") + damping * F.col("_scale")
+        with_miss = named.withColumn("shares", F.array_append("shares", miss))
+        of_sources = _overlap(with_miss, 1 / size, classes + 1)[:-1]
+        overlap = _overlap(self._rows, F.col("used"), classes) - of_sources[:, :-1]
+        whitening = np.linalg.pinv(overlap + damping * np.diag(scales), hermitian=True)
+        corrections = (whitening @ (self.expected - targets - of_sources[:, -1])).round(9).tolist()
+        own = (miss - _dot(F.col("shares"), constant_array(corrections, "double"))) / size
+        step = {"number": number, "damping": damping, "corrections": corrections}
+        sources = named.select(*self.sources.columns, F.round(own, 9).alias(f"_step_{number}"))
+        return [*self.steps, step], sources
+
+
+def _targets(natural: np.ndarray, named: Mapping[str, float]) -> np.ndarray:
     """The tokens that each class should have. The last class is that of all unnamed ones."""
     weights, targets = np.array([*named.values(), 0.0]) * (natural > 0), natural.copy()
     if weights.any():
         targets[:-1] = weights[:-1] / weights.sum() * natural[:-1].sum()
-    return targets if total is None else targets * total / max(natural.sum(), 1)
+    return targets
+
+
+def _source_targets(
+    parts: DataFrame,
+    weights: DataFrame | Mapping[str, float] | None,
+    total: float | None,
+    scratch: Scratch,
+) -> DataFrame:
+    """Each source with a weight and tokens, its ``_target``, and the ``_scale`` of its misses."""
+    if not isinstance(weights, DataFrame):
+        schema = StructType.fromDDL("source string, weight double")
+        listed = [(str(name), float(weight)) for name, weight in (weights or {}).items()]
+        weights = small_table(parts.sparkSession, listed, schema)
+    size, weight = F.col("tokens"), F.col("weight")
+    weights = weights.select(F.col("source").cast("string").alias("_source"), weight.cast("double"))
+    both = parts.unionByName(weights.dropna(), allowMissingColumns=True).groupBy("_source")
+    sizes = scratch.stage(both.agg(F.sum(size).alias("tokens"), F.sum(weight).alias("weight")))
+    named = weight.isNotNull() & (size > 0)
+    sums = F.min(weight), F.sum(size), F.sum(F.when(named, size)), F.sum(F.when(named, weight))
+    least, corpus, named_size, named_weight = (value or 0 for value in sizes.agg(*sums).first())
+    if least < 0:
+        raise ValueError(f"weights must not be negative: a source has {least}")
+    growth = 1.0 if total is None else total / max(corpus, 1)
+    target = (weight / named_weight * named_size if named_weight else size) * growth
+    scale = F.greatest(F.when(target > 0, target).otherwise(size), F.lit(1.0))
+    return sizes.where(named).select("_source", target.alias("_target"), scale.alias("_scale"))
+
+
+def _totals(weight: Column, classes: int) -> list[Column]:
+    return [F.sum(weight * F.col("shares")[at]) for at in range(classes)]
+
+
+def _overlap(rows: DataFrame, weight: Column, classes: int) -> np.ndarray:
+    """For every two classes, the weighted sum of the products of their ``shares``."""
+    weighted = rows.select("shares", weight.alias("weight"))
+    members = weighted.select("*", F.posexplode("shares").alias("class", "share"))
+    totals = _totals(F.col("weight") * F.col("share"), classes)
+    overlap = np.zeros((classes, classes))
+    for number, *row in members.where("share != 0").groupBy("class").agg(*totals).collect():
+        overlap[number] = row
+    return overlap
+
+
+def _dot(left: Column, right: Column) -> Column:
+    terms = F.zip_with(left, right, lambda one, other: one * other)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
 
+def _rate_after(steps: list[dict], shares: Column, by_source: bool, max_rate: float) -> Column:
+    own = F.array(*(f"_step_{n}" for n in range(len(steps)) if by_source)).cast("array<double>")
+    zero = F.lit(0.0)
 
-def _rate_after(steps: list[list[float]], shares: Column, max_rate: float) -> Column:
     def descend(rate: Column, step: Column) -> Column:
-        terms = F.zip_with(shares, step, lambda share, miss: share * miss)
-        gradient = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-        return F.least(F.greatest(F.coalesce(rate - gradient, rate), F.lit(0.0)), F.lit(max_rate))
+        gradient = _dot(shares, step["corrections"]) + F.coalesce(F.get(own, step["number"]), zero)
+        # Rates move in proportion to themselves, so that those near 0 don't hold up the others.
+        pace = F.when(rate > 0, rate).otherwise(F.least(step["damping"], F.lit(1.0)))
+        return F.least(F.greatest(F.coalesce(rate - pace * gradient, rate), zero), F.lit(max_rate))
 
-    return F.aggregate(constant_array(steps, "array<double>"), F.lit(1.0), descend)
+    step_type = "struct<number: int, damping: double, corrections: array<double>>"
+    return F.aggregate(constant_array(steps, step_type), F.lit(1.0), descend)

@@ -1,4 +1,5 @@
 import random
+from contextlib import nullcontext
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from roadworthy.llm.domains import train_domains, with_posteriors
 from roadworthy.llm.mixing import fit_mixture, repeat_copies, tempered_weights, with_rates
 from roadworthy.toolkit.scratch import checkpoint
 from tests.llm.corpora import prose
+from tests.running import large_scale_paths
 
 SCHEMA = "doc_id long, n_words long, posteriors array<double>"
 DIALECTS = {"a": ["ba", "ce", "di"], "b": ["xo", "yu", "zi"], "c": ["qe", "wa", "ry"]}
@@ -23,6 +25,10 @@ def soft(spark):
     return checkpoint(spark.createDataFrame(rows, SCHEMA).coalesce(2)), tokens, posteriors
 
 
+def rates_of(docs, mixture):
+    return np.array(with_rates(docs, mixture).orderBy("doc_id").select("rate").collect()).ravel()
+
+
 def test_posteriors_are_sure_of_pure_texts_and_split_for_mixed_ones(spark, documents):
     rng = random.Random(14)
     rows = [(prose(rng, 50, DIALECTS[name]), name) for name in "abc" * 30]
@@ -64,16 +70,32 @@ def test_sources_and_domains_meet_their_weights_together(soft):
     docs = docs.withColumn("source", F.lit(names)[F.col("doc_id") % 10])
     sources = np.maximum(np.arange(len(tokens)) % 10 - 6, 0)
     sizes = np.bincount(sources, tokens)
-    assert tempered_weights(docs) == pytest.approx(dict(zip(names[6:9], np.sqrt(sizes))))
+    tempered = dict(tempered_weights(docs).collect())
+    assert tempered == pytest.approx(dict(zip(names[6:9], np.sqrt(sizes))))
 
     mixture = fit_mixture(docs, {"a": 2, "b": 1, "c": 1}, {"hot": 3, "small": 1})
-    used = np.array(docs.orderBy("doc_id").select(mixture.rate).collect()).ravel() * tokens
+    used = rates_of(docs, mixture) * tokens
     assert used @ posteriors / tokens.sum() == pytest.approx([0.5, 0.25, 0.25, 0], abs=1e-3)
     named, others = sizes[:2].sum(), sizes[2:].sum()
     by_source = np.bincount(np.minimum(sources, 2), used)
     assert by_source == pytest.approx([0.75 * named, 0.25 * named, others], rel=0.005)
 
 
+@pytest.mark.parametrize("salted", [False, True])
+def test_each_of_a_thousand_small_sources_meets_its_own_target(spark, salted):
+    sources = np.concatenate([np.zeros(1000, int), np.repeat(np.arange(1, 1001), 2)])
+    tokens, posteriors = np.tile([70, 30], 1500), np.tile(np.eye(2, 3), (1500, 1))
+    rows = zip(range(3000), tokens.tolist(), posteriors.tolist(), sources.tolist())
+    docs = checkpoint(spark.createDataFrame(rows, f"{SCHEMA}, source long"))
+    with large_scale_paths(spark, nothing_fits=True) if salted else nullcontext():
+        mixture = fit_mixture(docs, {"a": 1, "b": 1}, tempered_weights(docs))
+        used = rates_of(docs, mixture) * tokens
+    roots = np.sqrt(np.bincount(sources, tokens))
+    assert np.bincount(sources, used) / tokens.sum() == pytest.approx(roots / roots.sum(), rel=1e-3)
+    assert used @ posteriors / tokens.sum() == pytest.approx([0.5, 0.5, 0], abs=1e-4)
+    assert with_rates(docs, mixture).columns == [*docs.columns, "rate", "copies"]
+
+
 def test_targets_out_of_reach_are_approached_with_a_warning(spark, caplog):
     rows = [(1, 990, [1.0, 0.0, 0.0]), (2, 10, [0.0, 1.0, 0.0])]
     mixture = fit_mixture(spark.createDataFrame(rows, SCHEMA), {"a": 1, "b": 1})
