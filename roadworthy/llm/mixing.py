@@ -62,11 +62,11 @@ def fit_mixture(
     source: str = "source",
     tokens: str = "n_words",
     total_tokens: float | None = None,
-    max_rate: float = 4.0,
+    max_rate: float = np.inf,
     tolerance: float = 1e-4,
     max_steps: int = 50,
 ) -> Mixture:
-    """Fit rates from 0 to ``max_rate`` under which tokens are shared out as the weights say.
+    """Fit rates of 0 or more under which tokens are shared out as the weights say.
 
     ``docs`` has ``posteriors`` for the domains of ``weights`` in order, then for all others. It is
     read in every step, so leave out the texts and checkpoint it. A table of ``source_weights`` has
@@ -76,8 +76,9 @@ def fit_mixture(
 
     The fit ends when no target is missed by ``tolerance`` of itself, or the squared miss changes
     by less than that share. Targets out of reach, such as those that contradict each other, are
-    approached by least squares, with a warning. Rows with null tokens or posteriors count for
-    nothing, and without any tokens all rates stay 1.
+    approached by least squares, with a warning. Rates rise as far as the targets need, unless a
+    ``max_rate`` is given. Rows with null tokens or posteriors count for nothing. A document of 0
+    tokens keeps the rate 1, since no target holds it back, and without any tokens all do.
     """
     if any(weight < 0 for weight in weights.values()):
         raise ValueError(f"weights must not be negative: {weights}")
@@ -89,10 +90,14 @@ def fit_mixture(
     unnamed = F.col("_target").isNull() if by_source else F.lit(False)
     shares, classes = F.array_append("posteriors", unnamed.cast("double")), len(weights) + 2
 
+    def rate_after(steps: list[dict], size: str) -> Column:
+        rate = _rate_after(steps, shares, by_source, max_rate)
+        return F.when(F.col(size) == 0, min(1.0, max_rate)).otherwise(rate)
+
     with scratch_space(docs.sparkSession) as scratch:
 
         def mix_after(steps: list[dict], sources: DataFrame) -> _Mix:
-            used = _rate_after(steps, shares, by_source, max_rate) * F.col("tokens")
+            used = rate_after(steps, "tokens") * F.col("tokens")
             rows = lookup(parts, sources, ["_source"], "left", measure=True)
             rows = rows.withColumns({"used": used, "shares": shares})
             totals = F.array(*_totals(F.col("used"), classes)).alias("shares")
@@ -123,8 +128,7 @@ def fit_mixture(
     if worst > 10 * tolerance:
         message = "a domain or source is %.1f%% off target; domains have %s tokens instead of %s"
         log.warning(message, 100 * worst, expected.round(), targets.round())
-    rate = _rate_after(mix.steps, shares, by_source, max_rate)
-    return Mixture(rate, len(mix.steps), targets, expected, key, sources)
+    return Mixture(rate_after(mix.steps, tokens), len(mix.steps), targets, expected, key, sources)
 
 
 def with_rates(
@@ -249,13 +253,13 @@ def _dot(left: Column, right: Column) -> Column:
 
 def _rate_after(steps: list[dict], shares: Column, by_source: bool, max_rate: float) -> Column:
     own = F.array(*(f"_step_{n}" for n in range(len(steps)) if by_source)).cast("array<double>")
-    zero = F.lit(0.0)
+    zero, most = F.lit(0.0), F.lit(max_rate)
 
     def descend(rate: Column, step: Column) -> Column:
         gradient = _dot(shares, step["corrections"]) + F.coalesce(F.get(own, step["number"]), zero)
         # Rates move in proportion to themselves, so that those near 0 don't hold up the others.
         pace = F.when(rate > 0, rate).otherwise(F.least(step["damping"], F.lit(1.0)))
-        return F.least(F.greatest(F.coalesce(rate - pace * gradient, rate), zero), F.lit(max_rate))
+        return F.least(F.greatest(F.coalesce(rate - pace * gradient, rate), zero), most)
 
     step_type = "struct<number: int, damping: double, corrections: array<double>>"
-    return F.aggregate(constant_array(steps, step_type), F.lit(1.0), descend)
+    return F.aggregate(constant_array(steps, step_type), F.least(F.lit(1.0), most), descend)

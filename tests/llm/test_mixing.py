@@ -96,9 +96,28 @@ def test_each_of_a_thousand_small_sources_meets_its_own_target(spark, salted):
     assert with_rates(docs, mixture).columns == [*docs.columns, "rate", "copies"]
 
 
+def test_a_rare_domain_is_repeated_as_often_as_its_target_needs(spark, caplog):
+    rows = [(1, 990, [1.0, 0.0, 0.0]), (2, 10, [0.0, 1.0, 0.0]), (3, 0, [0.0, 1.0, 0.0])]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    mixture = fit_mixture(docs, {"a": 1, "b": 1})
+    assert mixture.expected == pytest.approx([500, 500, 0], abs=0.1)
+    assert rates_of(docs, mixture) == pytest.approx([500 / 990, 50, 1], rel=1e-3)
+    assert repeat_copies(with_rates(docs, mixture)).where("doc_id = 2").count() == 50
+    assert "instead of" not in caplog.text
+
+
+def test_targets_that_contradict_each_other_do_not_inflate_the_mix(spark, caplog):
+    rows = [(1, 450, [1.0, 0.0, 0.0], "x"), (2, 450, [0.99, 0.01, 0.0], "x")]
+    rows += [(3, 100, [0.0, 1.0, 0.0], "y")]
+    docs = checkpoint(spark.createDataFrame(rows, f"{SCHEMA}, source string"))
+    mixture = fit_mixture(docs, {"a": 1, "b": 1}, tempered_weights(docs))
+    assert mixture.expected.sum() == pytest.approx(1000, rel=0.1)
+    assert 250 < mixture.expected[1] < 500 and "instead of" in caplog.text
+
+
 def test_targets_out_of_reach_are_approached_with_a_warning(spark, caplog):
     rows = [(1, 990, [1.0, 0.0, 0.0]), (2, 10, [0.0, 1.0, 0.0])]
-    mixture = fit_mixture(spark.createDataFrame(rows, SCHEMA), {"a": 1, "b": 1})
+    mixture = fit_mixture(spark.createDataFrame(rows, SCHEMA), {"a": 1, "b": 1}, max_rate=4.0)
     assert mixture.expected == pytest.approx([500, 40, 0], abs=0.1)
     assert "instead of" in caplog.text
 
