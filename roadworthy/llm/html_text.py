@@ -73,8 +73,9 @@ def extract_main_text(
     """Add each page's main ``text`` and its ``n_chars`` in code points.
 
     Text surges where ``window`` consecutive lines hold ``surge`` characters, or as many as they
-    do anywhere on a sparser page. All stretches that surge are kept, ties included, but only
-    those inside ``article`` or ``main`` elements if there are any. Character references are
+    do anywhere on a sparser page without articles. Text inside ``article`` or ``main`` elements is
+    kept whether it surges or not. All other stretches that surge are kept too, ties included,
+    unless an article surges or the articles have at least as many words. Character references are
     decoded, white space in a block becomes one space, and blocks are joined by line feeds.
 
     Page furniture and hidden elements count as blank, except for the headline in an article's own
@@ -99,15 +100,24 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     if max(sums, default=0) < surge and not any(line.in_article for line in lines):
         lines = _Stripper(window, WRAPPERS).strip(html)
         sums = _window_sums(lines, window)
-    threshold = min(surge, max(sums, default=0))
+    article = [line for line in lines if line.in_article]
+    threshold = surge if article else min(surge, max(sums, default=0))
     kept = [
         line
         for rise, dive in _stretches(sums)
-        if max(sums[rise:dive]) >= threshold
+        if max(sums[rise:dive]) >= threshold or any(line.in_article for line in lines[rise:dive])
         for line in dropwhile(lambda line: not line.length, lines[rise:dive])
         if line.text
     ]
-    return "\n".join(line.text for line in [line for line in kept if line.in_article] or kept)
+    # A slight article may be a mere teaser, which must not displace a longer unmarked text.
+    surges = any(line.in_article and total >= surge for line, total in zip(lines, sums))
+    if surges or _words(article) >= _words([line for line in kept if not line.in_article]):
+        kept = article
+    return "\n".join(line.text for line in kept)
+
+
+def _words(lines: list[Line]) -> int:
+    return sum(line.text.count(" ") + 1 for line in lines)
 
 
 def _window_sums(lines: list[Line], window: int) -> list[int]:

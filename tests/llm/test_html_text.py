@@ -25,6 +25,18 @@ def test_every_stretch_that_surges_is_kept_ties_included():
     assert main_text(page("one", "to", "two")) == "one\ntwo"
 
 
+@pytest.mark.parametrize("element", ["article", "main"])
+def test_an_article_of_short_lines_is_kept_although_another_block_surges(element):
+    page = f"<div><p>{LONG}</p></div><{element}>{'<p>short line</p>' * 500}</{element}>"
+    assert main_text(page).splitlines() == ["short line"] * 500
+    assert main_text(f"<p>Skip to content</p><{element}>Hi</{element}>") == "Hi"
+
+
+def test_a_slight_article_and_a_longer_unmarked_text_are_both_kept():
+    page = f"<div><p>{LONG}</p></div><article>Next week</article><div>Log in</div>"
+    assert main_text(page) == f"{LONG}\nNext week"
+
+
 def test_furniture_is_left_out_however_long_and_wherever_it_stands():
     page = f"""<head><title>{LONG}</title><style>p {{}}</style></head><body class="has-sidebar">
         <header>{LONG}</header><div id="cookie-notice">{LONG}</div><nav>{LONG}</nav>
