@@ -23,6 +23,7 @@ from roadworthy.operators.merge import Overlap, find_overlap
 from roadworthy.operators.scoring import combine, with_dimensions
 from roadworthy.schemas import FEEDS, LOAD_ORDER, STORED
 from roadworthy.session import concurrently, together
+from roadworthy.toolkit.files import PARQUET_CODEC
 from roadworthy.toolkit.frames import stack
 from roadworthy.toolkit.joins import lookup
 from roadworthy.toolkit.ordering import with_position
@@ -86,7 +87,7 @@ def score_history(
     deliveries = with_position(deliveries, ["delivery"])
     first, count = deliveries.agg(F.min("delivery"), F.count("*")).first()
     score, scenes = F.col("drs_score"), F.col("scenes")
-    with scratch_space(deliveries.sparkSession) as scratch:
+    with scratch_space(deliveries.sparkSession, PARQUET_CODEC) as scratch:
         measured = _StoreStates(stored, accepted, first or 0, scratch).measure_scenes(config)
         scored = combine(with_dimensions(measured, config), config)
         return checkpoint(

@@ -19,7 +19,7 @@ from roadworthy.functions.hits import is_confirmed, is_ghost
 from roadworthy.functions.numbers import total
 from roadworthy.schemas import FEEDS, FEED_OF, LOAD_ORDER, STORED
 from roadworthy.toolkit.frames import stack
-from roadworthy.toolkit.joins import fits_broadcast, lookup
+from roadworthy.toolkit.joins import fits_broadcast, lookup, once_per_key
 
 LOAD_COUNTS = (
     "rows_before",
@@ -75,17 +75,30 @@ def with_flags(annotations: DataFrame, config: ScoringConfig = DEFAULT) -> DataF
 
 def with_sensor(captures: DataFrame, lookups: Dataset) -> DataFrame:
     """Add ``channel`` and ``modality``, and flags for an ``unknown_calibration`` or sensor."""
-    calibrated = _follow(
-        captures, "calibrated_sensor_token", lookups.raw_calibrated_sensor, "unknown_calibration"
-    )
-    return _follow(calibrated, "sensor_token", lookups.raw_sensor, "unknown_sensor")
+    link, calibrations = "calibrated_sensor_token", lookups.raw_calibrated_sensor
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        calibrated = _follow(rows, link, calibrations, "unknown_calibration")
+        named = _follow(calibrated, "sensor_token", lookups.raw_sensor, "unknown_sensor")
+        return named.drop("sensor_token")
+
+    if fits_broadcast(calibrations):
+        return resolve(captures)
+    return once_per_key(captures, link, resolve)
 
 
 def with_category(annotations: DataFrame, lookups: Dataset) -> DataFrame:
     """Add ``category_name``, and flags for an ``unknown_instance`` or category."""
-    objects = _follow(annotations, "instance_token", lookups.raw_instance, "unknown_instance")
-    classed = _follow(objects, "category_token", lookups.raw_category, "unknown_category")
-    return classed.withColumnRenamed("name", "category_name")
+    link, instances = "instance_token", lookups.raw_instance
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        objects = _follow(rows, link, instances, "unknown_instance")
+        classed = _follow(objects, "category_token", lookups.raw_category, "unknown_category")
+        return classed.drop("category_token").withColumnRenamed("name", "category_name")
+
+    if fits_broadcast(instances):
+        return resolve(annotations)
+    return once_per_key(annotations, link, resolve)
 
 
 def _follow(rows: DataFrame, link: str, table: DataFrame, miss: str) -> DataFrame:

@@ -13,6 +13,7 @@ from roadworthy.schemas import LOAD_ORDER, parent_keys
 from roadworthy.toolkit.frames import stack
 from roadworthy.toolkit.joins import (
     BROADCAST_BYTES_PER_ROW,
+    Sieve,
     broadcast_bytes,
     broadcast_limit,
     estimated_bytes,
@@ -96,21 +97,29 @@ def _contested_may_fit(held: DataFrame, sent: DataFrame) -> bool:
 def upsert(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     """All rows after the newest accepted one of each token has replaced or joined the stored ones.
 
-    Both sides carry their load order. The stored rows are not shuffled if the contested tokens fit
-    a broadcast, and otherwise once.
+    Both sides carry their load order. Most tokens are sent once or never, and their rows are kept
+    or dropped where they lie. Only the rows whose fate a sieve leaves open are shuffled, once.
     """
-    overlap = find_overlap(stored, accepted)
-    if overlap.fits:
-        kept = stored.join(overlap.tokens, "token", "left_anti")
-        return stack([kept, overlap.fresh, newest(overlap.contested)])
-    return (
-        stack([stored.withColumn("sent", F.lit(False)), accepted.withColumn("sent", F.lit(True))])
-        .groupBy("token")
-        .agg(F.max(F.struct("sent", _version(accepted).alias("row"))).alias("last"))
-        .select("token", "last.row.*")
-        .select(*stored.columns)
-        .sortWithinPartitions(*parent_keys(stored.columns), "token")
-    )
+    sent = accepted.select("token")
+    touched = Sieve.of(sent)
+    kept = touched.others(stored)
+    if is_small(accepted):
+        return stack([kept, newest(accepted)])
+
+    suspects = stored.where(F.lit(False)) if touched.exact else touched.likely(stored)
+    unclear = Sieve() if touched.mesh is None else Sieve.of(_not_sent_once(suspects, sent))
+    contested = unclear.likely(accepted)
+    spared = unclear.likely(suspects).join(contested.select("token").distinct(), "token", "anti")
+    moved = stack([spared, newest(contested)])
+    moved = moved.sortWithinPartitions(*parent_keys(stored.columns), "token")
+    return stack([kept, unclear.others(accepted), moved])
+
+
+def _not_sent_once(stored: DataFrame, sent: DataFrame) -> DataFrame:
+    """The tokens that were sent several times, and the stored ones that were not sent."""
+    marks = stack([stored.select("token"), sent.withColumn("sent", F.lit(True))])
+    counts = marks.groupBy("token").agg(F.count("sent").alias("times"))
+    return checkpoint(counts.where(F.col("times") != 1).select("token"))
 
 
 def changes(

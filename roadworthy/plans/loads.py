@@ -25,6 +25,7 @@ from roadworthy.session import concurrently, together
 from roadworthy.sources.parquet import read_parquet
 from roadworthy.sources.store import Store, open_dataset
 from roadworthy.sources.table import REWRITE_SHARE, Table
+from roadworthy.toolkit.files import PARQUET_CODEC
 from roadworthy.toolkit.frames import stack
 from roadworthy.toolkit.joins import estimated_bytes
 from roadworthy.toolkit.scratch import Scratch, checkpoint, new_folder, scratch_space
@@ -93,7 +94,7 @@ def load_export(
     """
     if strict:
         ingest.require_clean(ingest.screen_feed(table, export, config) for table in tables)
-    with scratch_space(store.spark) as scratch:
+    with scratch_space(store.spark, PARQUET_CODEC) as scratch:
         apply_feeds(store, stage_feeds(export, scratch, config, tables), scratch)
 
 
@@ -131,7 +132,7 @@ def load_deliveries(
     """
     # A table takes each label only once, but content that it once had may have to be loaded again.
     run = uuid4().hex[:8]
-    with scratch_space(store.spark) as scratch:
+    with scratch_space(store.spark, PARQUET_CODEC) as scratch:
 
         def plan(feed: Screened) -> _Backlog:
             table, labels = store.table(feed.table), _delivery_labels(feed.accepted, name)
@@ -255,7 +256,7 @@ def load_store(
     export = read_parquet(spark, data_dir)
     store.create()
     before = store.read()
-    with scratch_space(spark) as scratch:
+    with scratch_space(spark, PARQUET_CODEC) as scratch:
         feeds = stage_feeds(export, scratch, config)
         apply_feeds(store, feeds, scratch)
         return checkpoint(ingest.account_for_load(export, feeds, before, store.read()))

@@ -21,6 +21,7 @@ from roadworthy.sources.json_export import export_as_json, read_export
 from roadworthy.sources.parquet import read_parquet
 from roadworthy.sources.published import locations
 from roadworthy.sources.store import Store
+from roadworthy.toolkit.files import PARQUET_CODEC
 from roadworthy.toolkit.frames import stack
 from roadworthy.toolkit.scratch import new_folder, scratch_space
 
@@ -100,7 +101,7 @@ def load_and_rescore(store: Store, export: Dataset, config: ScoringConfig = DEFA
         if scores.latest_label() != store.state_label(config):
             scores.replace(score_scenes(before, config))
 
-    with scratch_space(store.spark) as scratch:
+    with scratch_space(store.spark, PARQUET_CODEC) as scratch:
         _, feeds = together(store.spark, catch_up, lambda: stage_feeds(export, scratch, config))
         label = f"rescore-{uuid4().hex}"
         apply_feeds(store, feeds, scratch, label)

@@ -8,6 +8,8 @@ layouts:
     Each file is one JSON array. A task reads a whole file, so large tables need many parts.
 ``lines``
     One object per line. Files of any size are split among tasks.
+
+Parts may be gzipped, in which case a task reads a whole part in either layout.
 """
 
 from __future__ import annotations
@@ -33,11 +35,14 @@ from roadworthy.toolkit.joins import lookup
 LAYOUTS = ("array", "lines")
 # An array is parsed whole, so a file is closed once it has reached this size.
 CHARACTERS_PER_ARRAY = 16_000_000
+# A gzipped file cannot be split among tasks, so it is closed after this many lines.
+LINES_PER_GZIP = 50_000
 
 # A made-up row number is the number of a block of a file, then the row's place in that block.
 _BLOCKS, _PLACES = 2**31, 2**32
 
 _STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def _path(root: str, version: str, table: str) -> str:
@@ -143,28 +148,36 @@ def _detect_layout(spark: SparkSession, path: str) -> str:
     return "array" if opening and "[" in opening.value else "lines"
 
 
-def write_export(export: Dataset, root: str, version: str, layout: str = "lines") -> None:
+def write_export(
+    export: Dataset, root: str, version: str, layout: str = "lines", gzip: bool = False
+) -> None:
     """Write eight tables as a new version of an export. Nothing is overwritten."""
     _check_layout(layout)
+    options = {**_GZIP, "maxRecordsPerFile": LINES_PER_GZIP} if gzip else {}
 
     def write(table: str) -> None:
         if layout == "lines":
-            export[table].write.json(_path(root, version, table))
+            export[table].write.options(**options).json(_path(root, version, table))
         else:
-            _write_arrays(export[table], _path(root, version, table), CHARACTERS_PER_ARRAY)
+            _write_arrays(export[table], _path(root, version, table), CHARACTERS_PER_ARRAY, options)
 
     concurrently(export.raw_scene.sparkSession, write, EXPORT)
 
 
 def export_as_json(
-    spark: SparkSession, folder: str, root: str, version: str, layout: str = "lines"
+    spark: SparkSession,
+    folder: str,
+    root: str,
+    version: str,
+    layout: str = "lines",
+    gzip: bool = False,
 ) -> None:
     """Convert the export in a Parquet folder to JSON, undeclared fields included."""
     whole = Dataset(lambda name: spark.read.parquet(table_path(folder, name)))
-    write_export(whole, root, version, layout)
+    write_export(whole, root, version, layout, gzip)
 
 
-def _write_arrays(rows: DataFrame, path: str, characters_per_array: int) -> None:
+def _write_arrays(rows: DataFrame, path: str, characters_per_array: int, options: dict) -> None:
     """Spark writes only JSON lines, so each task brackets its own, one array per file."""
 
     def array_of(objects: pa.Array) -> pa.RecordBatch:
@@ -185,4 +198,4 @@ def _write_arrays(rows: DataFrame, path: str, characters_per_array: int) -> None
         yield array_of(objects)
 
     arrays = rows.select(F.to_json(F.struct("*"))).mapInArrow(bracket, "value string")
-    arrays.write.option("maxRecordsPerFile", 1).text(path)
+    arrays.write.options(**options).option("maxRecordsPerFile", 1).text(path)

@@ -217,7 +217,7 @@ class Table:
         if kind == "patch":
             rows = rows.withColumn("_version", F.lit(number))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}")
+        writer.parquet(f"{self.path}/{name}", compression=files.PARQUET_CODEC)
 
     def _next_number(self) -> int:
         return max((attempt.number for attempt in self._attempts()), default=0) + 1

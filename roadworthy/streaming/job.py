@@ -17,6 +17,7 @@ from roadworthy.schemas import FEEDS
 from roadworthy.session import session_settings, together
 from roadworthy.sources.quarantine import Quarantine
 from roadworthy.sources.table import Table
+from roadworthy.toolkit.files import PARQUET_CODEC
 from roadworthy.toolkit.scratch import Scratch, scratch_space
 
 # State is never evicted, so it is kept off the heap. The session's own settings come first.
@@ -107,7 +108,7 @@ class StreamJob(ABC):
         return settings
 
     def _absorb_labelled(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_space(self.spark) as scratch:
+        with scratch_space(self.spark, PARQUET_CODEC) as scratch:
             self.absorb(batch, f"{self.name}-{batch_id}", scratch)
 
     def table(self, name: str, schema: StructType, *key: str) -> Table:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Tokens are random hex digits, which Spark's default codec cannot shorten at all.
+PARQUET_CODEC = "zstd"
+
 
 def locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that holds a path, and the path in Hadoop's form."""

@@ -8,20 +8,28 @@ join, the operators do that. ``lookup`` is for the joins that need every row.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadworthy.functions.numbers import total
+from roadworthy.toolkit.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 MAX_BROADCAST_HEAP_SHARE = 1 / 32
 # What a row of a broadcast hash table costs on top of its values.
 BROADCAST_BYTES_PER_ROW = 64
 BLOOM_BITS_PER_KEY = 3
+BLOOM_WORDS_PER_ROW = 16
+# A Bloom filter is this many times smaller than a broadcast of its keys, if there is room for it.
+BLOOM_SAVING = 16
+# The room for the key digests that one fact is compared with.
+BYTES_PER_DIGEST_BUCKET = 8_192
 
 ROWS_PER_SLICE = 250_000
 ESTIMATE_FRACTION = 0.001
@@ -66,35 +74,92 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def broadcast_bytes(rows: DataFrame) -> int:
     """What flat rows would take up as a broadcast."""
     if rows not in _measured_bytes:
-        row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + BROADCAST_BYTES_PER_ROW
-        _measured_bytes[rows] = rows.agg(total(row_bytes)).first()[0]
+        _measured_bytes[rows] = rows.agg(total(_row_bytes(rows.columns))).first()[0]
     return _measured_bytes[rows]
 
 
+def _row_bytes(columns: Sequence[str]) -> Column:
+    return F.octet_length(F.concat_ws("", *columns)) + BROADCAST_BYTES_PER_ROW
+
+
 def broadcast_if_it_fits(keys: DataFrame) -> DataFrame:
     """Mark a list of keys for broadcast if it fits; otherwise its joins are shuffled."""
     return F.broadcast(keys) if fits_broadcast(keys) else keys
 
 
-def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Ahead of a join on these keys, drop rows that cannot match, without shuffling any.
+@dataclass(frozen=True)
+class Sieve:
+    """Parts rows, without moving any, into those that may have one of some keys and the others.
+
+    Rows with equal keys always go the same way. Without a ``mesh``, every row may have a key.
 
-    Keys that don't fit a broadcast are hashed into a Bloom filter that does, held as a table of
-    64-bit words. It is sharp for some ten times as many keys and grows vaguer beyond.
+    Attributes:
+        mesh: What is broadcast to tell the rows apart.
+        on: The columns or the condition by which a row meets it.
+        exact: Whether every ``likely`` row really has one of the keys.
     """
-    if fits_broadcast(keys):
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    words = int(broadcast_limit(rows.sparkSession) // BROADCAST_BYTES_PER_ROW)
-    if words < 1:
-        return rows
-    digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys.columns))
-    word = F.pmod(F.shiftright(digest, 6 * BLOOM_BITS_PER_KEY), F.lit(words))
-    places = (F.shiftright(digest, 6 * n).bitwiseAND(63) for n in range(BLOOM_BITS_PER_KEY))
-    ones = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places)
-    bits = reduce(lambda left, right: left.bitwiseOR(right), ones)
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
+
+    mesh: DataFrame | None = None
+    on: Column | list[str] | None = None
+    exact: bool = False
+
+    @classmethod
+    def of(cls, keys: DataFrame, types: StructType | None = None) -> Sieve:
+        """A sieve of the keys themselves if they fit a broadcast, or else a ``hashed`` one."""
+        return cls(keys, keys.columns, True) if fits_broadcast(keys) else cls.hashed(keys, types)
+
+    @classmethod
+    def hashed(cls, keys: DataFrame, types: StructType | None = None) -> Sieve:
+        """A Bloom filter of the keys, null included, for rows whose keys have the given ``types``.
+
+        It always fits a broadcast. It is sharp for some thirty times as many keys as would fit
+        themselves, and grows vaguer beyond.
+        """
+        limit = broadcast_limit(keys.sparkSession)
+        row_bytes = BROADCAST_BYTES_PER_ROW + _array_bytes(BLOOM_WORDS_PER_ROW)
+        if limit < row_bytes:
+            return cls()
+        lines = max(int(min(limit, broadcast_bytes(keys) / BLOOM_SAVING) // row_bytes), 1)
+
+        types = types or keys.schema
+        digest = F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in keys.columns))
+        places = (F.shiftright(digest, 6 * n).bitwiseAND(63) for n in range(BLOOM_BITS_PER_KEY + 1))
+        word, *places = (place.cast("int") for place in places)
+        word %= BLOOM_WORDS_PER_ROW
+        line = F.pmod(F.shiftright(digest, 6 * (BLOOM_BITS_PER_KEY + 1)), F.lit(lines))
+        ones = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        bits = reduce(lambda left, right: left.bitwiseOR(right), ones)
+
+        words = (F.when(F.col("_word") == n, F.col("_bits")) for n in range(BLOOM_WORDS_PER_ROW))
+        bloom = (
+            keys.select(line.alias("_line"), word.alias("_word"), bits.alias("_bits"))
+            .groupBy("_line")
+            .agg(F.array(*(F.bit_or(each.otherwise(0)) for each in words)).alias("_bits"))
+        )
+        passes = (line == F.col("_line")) & (F.col("_bits")[word].bitwiseAND(bits) == bits)
+        return cls(checkpoint(bloom), passes)
+
+    def likely(self, rows: DataFrame) -> DataFrame:
+        """All rows that have one of the keys and, unless the sieve is ``exact``, some more."""
+        if self.mesh is None:
+            return rows
+        return rows.join(F.broadcast(self.mesh), self.on, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not ``likely``."""
+        if self.mesh is None:
+            return rows.where(F.lit(False))
+        return rows.join(F.broadcast(self.mesh), self.on, "left_anti")
+
+
+def _array_bytes(length: Column | int) -> Column | int:
+    """What an array of 64-bit numbers takes up in a row."""
+    return 8 * length + 16
+
+
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a join on these keys, drop rows that cannot match, without shuffling any."""
+    return Sieve.of(keys, rows.schema).likely(rows)
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -105,6 +170,33 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return likely.join(keys.distinct(), keys.columns, "left_semi")
 
 
+def once_per_key(facts: DataFrame, key: str, enrich: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``enrich(facts)``, for joins that add columns which depend on one ``key`` column alone.
+
+    Only the distinct keys are joined. Those with the same outcome are listed together by their
+    digests, which is far smaller than the joined tables when there are few outcomes. The facts
+    meet these lists in a broadcast, so they stay where they are and keep their order. If the lists
+    don't fit, or two keys have the same digest, the facts themselves are joined.
+    """
+    limit = broadcast_limit(facts.sparkSession)
+    if limit < BYTES_PER_DIGEST_BUCKET or is_small(facts):
+        return enrich(facts)
+    digest, keys = F.xxhash64(key), checkpoint(facts.select(key).distinct())
+    count, digests = keys.agg(F.count("*"), F.count_distinct(digest)).first()
+    if digests < count or _array_bytes(count) > limit:
+        return enrich(facts)
+
+    bucket, outcomes = F.pmod(digest, F.lit(int(limit // BYTES_PER_DIGEST_BUCKET))), enrich(keys)
+    added = [name for name in outcomes.columns if name != key]
+    lists = outcomes.groupBy(bucket.alias("_bucket"), *added)
+    lists = checkpoint(lists.agg(F.collect_list(digest).alias("_digests")))
+    list_bytes = _row_bytes(added) + _array_bytes(F.size("_digests"))
+    if lists.agg(total(list_bytes)).first()[0] > limit:
+        return enrich(facts)
+    is_listed = (bucket == F.col("_bucket")) & F.array_contains("_digests", digest)
+    return facts.join(F.broadcast(lists), is_listed, "left").drop("_bucket", "_digests")
+
+
 def lookup(
     facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", measure: bool = False
 ) -> DataFrame:

@@ -49,6 +49,7 @@ class Scratch:
 
     spark: SparkSession
     path: str
+    codec: str | None = None
 
     def stage(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write the rows, optionally into partitions, and read them back.
@@ -57,17 +58,20 @@ class Scratch:
         true size, which decides how later joins are run.
         """
         path = f"{self.path}/{uuid4().hex}"
-        rows.write.parquet(path, partitionBy=list(partition_by) or None)
+        rows.write.parquet(path, partitionBy=list(partition_by) or None, compression=self.codec)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
-    """Make a new scratch folder, and remove that folder again when the block ends."""
+def scratch_space(spark: SparkSession, codec: str | None = None) -> Iterator[Scratch]:
+    """Make a new scratch folder, and remove that folder again when the block ends.
+
+    Its tables are compressed with ``codec``, which is by default the session's.
+    """
     path = new_folder(spark, "scratch")
     file_system, own_folder = files.locate(spark, path)
     file_system.mkdirs(own_folder)
     try:
-        yield Scratch(spark, path)
+        yield Scratch(spark, path, codec)
     finally:
         file_system.delete(own_folder, True)
