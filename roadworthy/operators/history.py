@@ -40,7 +40,7 @@ def deliveries_in(export: Dataset, feeds: Sequence[str] = tuple(FEEDS)) -> DataF
 def _editions(stored: DataFrame, overlap: Overlap) -> DataFrame:
     """Per contested token and ``delivery`` (null if stored): its ``row`` and the rows ``sent``."""
     row = F.struct(*(name for name in stored.columns if name != "token"))
-    original = stored.join(overlap.tokens, "token", "left_semi").select("token", row.alias("row"))
+    original = overlap.sieve.likely(stored).select("token", row.alias("row"))
     delivered = overlap.contested.groupBy("token", "delivery").agg(
         F.max_by(row, "row_no").alias("row"), F.count("*").alias("sent")
     )
@@ -214,7 +214,7 @@ class _StoreStates:
         """Every edition of a row, with the period of deliveries in which it was current."""
         since = F.coalesce("delivery", F.lit(self.first))
         overlap = find_overlap(stored, accepted)
-        lasting = stack([stored.join(overlap.tokens, "token", "left_anti"), overlap.fresh])
+        lasting = stack([overlap.sieve.others(stored), overlap.fresh])
         until = F.lead("delivery").over(_in_delivery_order()).alias("until")
         passing = _editions(stored, overlap).select("token", "row.*", "delivery", until)
         return stack([lasting, passing]).select(*stored.columns, since.alias("since"), "until")

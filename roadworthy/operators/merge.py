@@ -15,16 +15,15 @@ from roadworthy.toolkit.joins import (
     BROADCAST_BYTES_PER_ROW,
     Sieve,
     broadcast_bytes,
-    broadcast_limit,
     estimated_bytes,
-    fits_broadcast,
     is_small,
     matching,
     prefilter,
+    sieve_limit,
 )
 from roadworthy.toolkit.scratch import Scratch, checkpoint
 
-# Whether the contested tokens of a huge load can fit a broadcast is tried on one in so many.
+# Whether the contested tokens of a huge load can fit a sieve is tried on one in so many.
 TRIAL_SHARE = 1_000
 
 
@@ -49,36 +48,30 @@ class Overlap(NamedTuple):
     Attributes:
         fresh: Rows whose token is neither stored nor sent a second time.
         contested: All other rows.
-        tokens: Distinct accepted tokens, among them all that occur more than once.
-        fits: Whether those tokens fit in a broadcast.
+        sieve: Lets every stored row through whose token was sent, and no fresh row's token.
     """
 
     fresh: DataFrame
     contested: DataFrame
-    tokens: DataFrame
-    fits: bool
+    sieve: Sieve
 
 
 def find_overlap(stored: DataFrame, accepted: DataFrame) -> Overlap:
     """Single out the corrections and re-sends, looking at the token column alone.
 
-    They are usually few. If their tokens fit in a broadcast, all other rows can be passed on
-    without a shuffle, which also keeps the records of a sample next to each other. If they do not
-    fit, or the batch is small anyway, no row is set apart as fresh.
+    They are usually few. A sieve of their tokens passes nearly all other rows on without a shuffle,
+    which also keeps the records of a sample next to each other. If they are too many even for
+    that, or the batch is small anyway, no row is set apart as fresh.
     """
     held, sent = stored.select("token"), accepted.select("token")
-    undivided = Overlap(accepted.where(F.lit(False)), accepted, sent.distinct(), is_small(accepted))
-    if undivided.fits or not _contested_may_fit(held, sent):
-        return undivided
+    if is_small(accepted) or not _contested_may_fit(held, sent):
+        sieve = Sieve.of(sent) if is_small(accepted) else Sieve()
+        return Overlap(accepted.where(F.lit(False)), accepted, sieve)
 
     if estimated_bytes(held) > 10 * estimated_bytes(sent):
         held = prefilter(held, sent)
-    tokens = checkpoint(_repeated(held.union(sent)))
-    if not fits_broadcast(tokens):
-        return undivided._replace(tokens=tokens)
-    tokens = F.broadcast(tokens)
-    fresh, contested = (accepted.join(tokens, "token", how) for how in ("left_anti", "left_semi"))
-    return Overlap(fresh, contested, tokens, True)
+    sieve = Sieve.of(checkpoint(_repeated(held.union(sent))))
+    return Overlap(sieve.others(accepted), sieve.likely(accepted), sieve)
 
 
 def _repeated(tokens: DataFrame) -> DataFrame:
@@ -87,7 +80,7 @@ def _repeated(tokens: DataFrame) -> DataFrame:
 
 def _contested_may_fit(held: DataFrame, sent: DataFrame) -> bool:
     """A cheap guess, which spares a hopeless load the shuffle of all tokens."""
-    limit = broadcast_limit(sent.sparkSession)
+    limit = sieve_limit(sent.sparkSession)
     if limit < 0 or estimated_bytes(sent) <= limit:
         return limit >= 0
     trial = held.union(sent).where(F.xxhash64("token") % TRIAL_SHARE == 0)

@@ -25,7 +25,13 @@ from pyspark.sql.types import StructType
 from roadworthy.schemas import INT, STRING, schema_of
 from roadworthy.toolkit import files
 from roadworthy.toolkit.frames import small_table, stack
-from roadworthy.toolkit.joins import broadcast_if_it_fits, estimated_bytes, fits_broadcast
+from roadworthy.toolkit.joins import (
+    Sieve,
+    broadcast_bytes,
+    estimated_bytes,
+    fits_broadcast,
+    sieve_limit,
+)
 
 # Patches slow reading down, so a table is rewritten once they amount to a share of its size. That
 # keeps the cost of rewriting in proportion to what arrives, however large the table is.
@@ -116,12 +122,8 @@ class Table:
         if not patches:
             return self._scan(full, self.schema)
 
-        rows = self._scan(full + patches, self._patch_schema).where(_is_row())
-        if self.key and (upper_layers := (full + patches)[1:]):
-            ousting = broadcast_if_it_fits(self._ousting(upper_layers))
-            same_key = [rows[name].eqNullSafe(ousting[name]) for name in self.key]
-            is_later = ousting["_version"] > F.coalesce(rows["_version"], F.lit(0))
-            rows = rows.join(ousting, [*same_key, is_later], "left_anti")
+        layers = full + patches
+        rows = self._current(layers) if self.key and layers[1:] else self._rows_in(layers)
         return rows.select(*self.schema.names)
 
     def changes(self, label: str) -> Changes:
@@ -178,10 +180,16 @@ class Table:
         self.replace(rows, f"rewrite-{self._next_number()}")
 
     def settle(self) -> None:
-        """Rewrite the table if so many rows were replaced that every read would shuffle it."""
+        """Rewrite the table if so many rows were replaced that reading it has become costly.
+
+        Replaced keys that fit no broadcast make every read shuffle their rows. That is borne for a
+        few patches, unless they are so many that a read would shuffle the other rows as well.
+        """
         full, patches = self._layers(self.versions())
         upper_layers = (full + patches)[1:]
-        if upper_layers and not fits_broadcast(self._ousting(upper_layers)):
+        if not upper_layers or fits_broadcast(ousting := self._ousting(upper_layers)):
+            return
+        if len(patches) >= MIN_PATCHES or broadcast_bytes(ousting) > sieve_limit(self.spark):
             self.rewrite()
 
     def superseded(self) -> list[str]:
@@ -196,6 +204,24 @@ class Table:
         full, patches = (estimated_bytes(self._scan(paths, self.schema)) for paths in layers)
         return patches >= REWRITE_SHARE * full or len(layers.patches) >= MAX_PATCHES
 
+    def _rows_in(self, layers: list[str]) -> DataFrame:
+        return self._scan(layers, self._patch_schema).where(_is_row())
+
+    def _current(self, layers: list[str]) -> DataFrame:
+        """The rows that no later layer ousts. Only those that one may oust are ever shuffled."""
+
+        def lasting(rows: DataFrame, ousting: DataFrame) -> DataFrame:
+            same_key = [rows[name].eqNullSafe(ousting[name]) for name in self.key]
+            is_later = ousting["_version"] > F.coalesce(rows["_version"], F.lit(0))
+            return rows.join(ousting, [*same_key, is_later], "left_anti")
+
+        ousting = self._ousting(layers[1:])
+        if fits_broadcast(ousting):
+            return lasting(self._rows_in(layers), F.broadcast(ousting))
+        sieve, lower = Sieve.hashed(ousting.select(*self.key)), self._rows_in(layers[:-1])
+        spared = lasting(sieve.likely(lower), ousting)
+        return stack([sieve.others(lower), spared, self._rows_in(layers[-1:])])
+
     def _ousting(self, patches: list[str]) -> DataFrame:
         """The keys whose earlier rows the patches remove or replace, each with its ``_version``."""
         changes = self._scan(patches, self._patch_schema).where(F.col("_action") != "insert")

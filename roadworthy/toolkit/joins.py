@@ -28,6 +28,8 @@ BLOOM_BITS_PER_KEY = 3
 BLOOM_WORDS_PER_ROW = 16
 # A Bloom filter is this many times smaller than a broadcast of its keys, if there is room for it.
 BLOOM_SAVING = 16
+# One that has to be this many times smaller lets about a tenth of all other keys through.
+MAX_BLOOM_SAVING = 64
 # The room for the key digests that one fact is compared with.
 BYTES_PER_DIGEST_BUCKET = 8_192
 
@@ -60,6 +62,11 @@ def broadcast_limit(spark: SparkSession) -> float:
     return min(MAX_BROADCAST_BYTES, heap * MAX_BROADCAST_HEAP_SHARE)
 
 
+def sieve_limit(spark: SparkSession) -> float:
+    """The most ``broadcast_bytes`` of keys for which a ``Sieve`` still sets most rows apart."""
+    return broadcast_limit(spark) * MAX_BLOOM_SAVING
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether flat rows are small, or are measured to lie within the ``broadcast_limit``.
 

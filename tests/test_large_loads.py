@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadworthy.operators import ingest
 from roadworthy.plans import exports_sql, loads, loads_sql
 from roadworthy.session import session_settings
-from roadworthy.sources import json_export
+from roadworthy.sources import json_export, table
 from roadworthy.sources.parquet import read_parquet
 from roadworthy.sources.store import Store
 from roadworthy.toolkit import joins
@@ -109,3 +109,22 @@ def test_a_gzipped_export_keeps_its_rows(spark, busy_dir, tmp_path, monkeypatch,
     assert {part.suffix for part in tmp_path.rglob("part-*")} == {".gz"}
     read_back = json_export.read_export(spark, str(tmp_path), "v1")
     assert_same_rows(read_back.raw_sample_data, export.raw_sample_data.collect())
+
+
+def kinds_of_writes(store) -> list[str]:
+    return [version.kind for version in store.table("sensor_data").versions()]
+
+
+def test_a_resumed_load_neither_shuffles_nor_rewrites_the_whole_table(spark, busy_dir, monkeypatch):
+    store, export = Store.copy_of(spark, busy_dir), read_parquet(spark, busy_dir)
+    with recorded_plans(spark) as plans:
+        with pytest.raises(loads.LoadStopped):
+            loads.load_deliveries(store, export, "v1", should_stop=lambda number, _: number == 1)
+        loads.load_deliveries(store, export, "v1")
+        assert_matches_sql(store.rows("sensor_data"), loads_sql.UPSERT_SENSOR_DATA, busy_dir)
+    assert_sieved_before_any_shuffle(plans)
+    assert kinds_of_writes(store) == ["patch", "patch"]
+
+    monkeypatch.setattr(table, "MIN_PATCHES", 2)
+    store.table("sensor_data").settle()
+    assert kinds_of_writes(store) == ["patch", "patch", "full"]
