@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadworthy.operators import ingest
-from roadworthy.plans import exports_sql, loads, loads_sql
+from roadworthy.plans import exports_sql, loads, loads_sql, runs, runs_sql
 from roadworthy.session import session_settings
 from roadworthy.sources import json_export, table
 from roadworthy.sources.parquet import read_parquet
@@ -128,3 +128,10 @@ def test_a_resumed_load_neither_shuffles_nor_rewrites_the_whole_table(spark, bus
     monkeypatch.setattr(table, "MIN_PATCHES", 2)
     store.table("sensor_data").settle()
     assert kinds_of_writes(store) == ["patch", "patch", "full"]
+
+
+def test_rescoring_after_many_corrections_writes_only_the_changes(spark, busy_dir):
+    store = Store.copy_of(spark, busy_dir)
+    moved = runs.load_and_rescore(store, read_parquet(spark, busy_dir))
+    assert kinds_of_writes(store) == ["patch"]
+    assert_matches_sql(moved, runs_sql.INCREMENTAL_RESCORE, busy_dir)
