@@ -22,6 +22,7 @@ from roadworthy.streaming.corrections import AnnotationValidity, SyncAlerts
 from roadworthy.streaming.ingestion import ReadinessScores, SensorIngest
 from roadworthy.streaming.job import StreamJob
 from roadworthy.streaming.monitors import ChannelActivity, EarlyCaptures, RecordingSessions
+from roadworthy.toolkit.files import PARQUET_CODEC
 from roadworthy.toolkit.joins import estimated_bytes
 from roadworthy.toolkit.scratch import new_folder, scratch_space
 
@@ -48,7 +49,8 @@ def replay(job: StreamJob, export: Dataset, waves: Sequence[Column] | None = Non
     with scratch_space(spark) as landing:
 
         def land(wave: Column, feed: str) -> None:
-            export[feed].where(wave).write.parquet(f"{landing.path}/{feed}", mode="append")
+            writer = export[feed].where(wave).write.option("compression", PARQUET_CODEC)
+            writer.parquet(f"{landing.path}/{feed}", mode="append")
 
         for wave in waves or delivery_waves(export, job.feeds):
             concurrently(spark, partial(land, wave), job.feeds)

@@ -13,6 +13,8 @@ from roadworthy.session import session_settings
 from roadworthy.sources import json_export, table
 from roadworthy.sources.parquet import read_parquet
 from roadworthy.sources.store import Store
+from roadworthy.streaming import replay, replay_sql
+from roadworthy.streaming.ingestion import ReadinessScores
 from roadworthy.toolkit import joins
 from roadworthy.toolkit.files import PARQUET_CODEC
 from roadworthy.toolkit.scratch import scratch_space
@@ -135,3 +137,15 @@ def test_rescoring_after_many_corrections_writes_only_the_changes(spark, busy_di
     moved = runs.load_and_rescore(store, read_parquet(spark, busy_dir))
     assert kinds_of_writes(store) == ["patch"]
     assert_matches_sql(moved, runs_sql.INCREMENTAL_RESCORE, busy_dir)
+
+
+def test_streamed_scores_land_compactly_and_rewrite_no_table(spark, busy_dir):
+    class Watched(ReadinessScores):
+        def start(self, landing, **options):
+            assert codecs_in(landing) == {"ZSTD"}
+            return super().start(landing, **options)
+
+    store, export = Store.copy_of(spark, busy_dir), read_parquet(spark, busy_dir)
+    scores = replay.replay(Watched(spark, store.path, export), export)
+    assert kinds_of_writes(store) == ["patch"] * replay.WAVES
+    assert_matches_sql(scores, replay_sql.READINESS_SCORES, busy_dir)
