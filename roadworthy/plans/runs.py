@@ -119,7 +119,7 @@ def ingest_and_score(
     """Put the folder's export, as JSON, through the main run, and return the ranked scores."""
     store = Store.copy_of(spark, data_dir)
     with scratch_space(spark) as scratch:
-        export_as_json(spark, data_dir, scratch.path, "current", layout="lines")
+        export_as_json(spark, data_dir, scratch.path, "current", layout="lines", gzip=True)
         return ingest(spark, scratch.path, "current", store.path, config, layout="lines").ranking
 
 

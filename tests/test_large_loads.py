@@ -149,3 +149,25 @@ def test_streamed_scores_land_compactly_and_rewrite_no_table(spark, busy_dir):
     scores = replay.replay(Watched(spark, store.path, export), export)
     assert kinds_of_writes(store) == ["patch"] * replay.WAVES
     assert_matches_sql(scores, replay_sql.READINESS_SCORES, busy_dir)
+
+
+@pytest.fixture
+def json_suffixes(monkeypatch) -> set[str]:
+    """The suffixes of all files that are exported during a test."""
+    suffixes, write = set(), json_export.write_export
+
+    def watched(export, root, version, *args):
+        write(export, root, version, *args)
+        folder = Path(root.removeprefix("file:"), version)
+        suffixes.update(part.suffix for part in folder.rglob("part-*"))
+
+    monkeypatch.setattr(json_export, "write_export", watched)
+    return suffixes
+
+
+def test_the_main_run_reads_gzipped_json_and_sieves_the_store(spark, busy_dir, json_suffixes):
+    with recorded_plans(spark) as plans:
+        ranking = runs.ingest_and_score(spark, busy_dir)
+    assert json_suffixes == {".gz"}
+    assert_sieved_before_any_shuffle(plans)
+    assert_matches_sql(ranking, runs_sql.INGEST_AND_SCORE, busy_dir)
