@@ -171,3 +171,14 @@ def test_the_main_run_reads_gzipped_json_and_sieves_the_store(spark, busy_dir, j
     assert json_suffixes == {".gz"}
     assert_sieved_before_any_shuffle(plans)
     assert_matches_sql(ranking, runs_sql.INGEST_AND_SCORE, busy_dir)
+
+
+def assert_sieves_and_matches(spark, job, sql, data_dir):
+    with recorded_plans(spark) as plans:
+        assert_matches_sql(job(spark, data_dir), sql, data_dir)
+    assert_sieved_before_any_shuffle(plans)
+
+
+def test_streamed_captures_never_shuffle_the_whole_target(spark, busy_dir):
+    job, sql = replay.stream_sensor_ingest, replay_sql.SENSOR_INGEST
+    assert_sieves_and_matches(spark, job, sql, busy_dir)
