@@ -182,3 +182,8 @@ def assert_sieves_and_matches(spark, job, sql, data_dir):
 def test_streamed_captures_never_shuffle_the_whole_target(spark, busy_dir):
     job, sql = replay.stream_sensor_ingest, replay_sql.SENSOR_INGEST
     assert_sieves_and_matches(spark, job, sql, busy_dir)
+
+
+def test_the_change_log_shuffles_only_contested_rows(spark, busy_dir):
+    job, sql = runs.delivery_change_log, runs_sql.DELIVERY_CHANGE_LOG
+    assert_sieves_and_matches(spark, job, sql, busy_dir)
