@@ -26,7 +26,11 @@ def read_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with scratch_space(spark) as scratch:
         root = scratch.path
-        concurrently(spark, lambda kind: export_as_json(spark, data_dir, root, kind, kind), LAYOUTS)
+
+        def write(kind: str) -> None:
+            export_as_json(spark, data_dir, root, version=kind, layout=kind, gzip=True)
+
+        concurrently(spark, write, LAYOUTS)
         exports = {kind: read_export(spark, root, version=kind, layout=kind) for kind in LAYOUTS}
         tables = {(kind, table): exports[kind][table] for kind in LAYOUTS for table in EXPORT}
         return checkpoint(profile_fields(tables, ["layout", "table_name"]))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadworthy.operators import ingest
-from roadworthy.plans import exports_sql, loads, loads_sql, runs, runs_sql
+from roadworthy.plans import exports, exports_sql, loads, loads_sql, runs, runs_sql
 from roadworthy.session import session_settings
 from roadworthy.sources import json_export, table
 from roadworthy.sources.parquet import read_parquet
@@ -187,3 +187,8 @@ def test_streamed_captures_never_shuffle_the_whole_target(spark, busy_dir):
 def test_the_change_log_shuffles_only_contested_rows(spark, busy_dir):
     job, sql = runs.delivery_change_log, runs_sql.DELIVERY_CHANGE_LOG
     assert_sieves_and_matches(spark, job, sql, busy_dir)
+
+
+def test_both_layouts_are_profiled_from_gzipped_files(spark, busy_dir, json_suffixes):
+    assert_matches_sql(exports.read_metadata(spark, busy_dir), exports_sql.READ_METADATA, busy_dir)
+    assert json_suffixes == {".gz"}
