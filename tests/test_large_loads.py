@@ -192,3 +192,8 @@ def test_the_change_log_shuffles_only_contested_rows(spark, busy_dir):
 def test_both_layouts_are_profiled_from_gzipped_files(spark, busy_dir, json_suffixes):
     assert_matches_sql(exports.read_metadata(spark, busy_dir), exports_sql.READ_METADATA, busy_dir)
     assert json_suffixes == {".gz"}
+
+
+def test_the_score_history_shuffles_only_contested_rows(spark, busy_dir):
+    job, sql = runs.score_history, runs_sql.SCORE_HISTORY
+    assert_sieves_and_matches(spark, job, sql, busy_dir)
