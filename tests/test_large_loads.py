@@ -197,3 +197,8 @@ def test_both_layouts_are_profiled_from_gzipped_files(spark, busy_dir, json_suff
 def test_the_score_history_shuffles_only_contested_rows(spark, busy_dir):
     job, sql = runs.score_history, runs_sql.SCORE_HISTORY
     assert_sieves_and_matches(spark, job, sql, busy_dir)
+
+
+def test_a_full_load_shuffles_only_contested_rows(spark, busy_dir):
+    job, sql = loads.load_all, loads_sql.CONTROL_TOTALS
+    assert_sieves_and_matches(spark, job, sql, busy_dir)
