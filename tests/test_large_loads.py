@@ -202,3 +202,8 @@ def test_the_score_history_shuffles_only_contested_rows(spark, busy_dir):
 def test_a_full_load_shuffles_only_contested_rows(spark, busy_dir):
     job, sql = loads.load_all, loads_sql.CONTROL_TOTALS
     assert_sieves_and_matches(spark, job, sql, busy_dir)
+
+
+def test_an_accounted_load_shuffles_only_contested_rows(spark, busy_dir):
+    job, sql = loads.load_store, loads_sql.LOAD_STORE
+    assert_sieves_and_matches(spark, job, sql, busy_dir)
