@@ -207,3 +207,10 @@ def test_a_full_load_shuffles_only_contested_rows(spark, busy_dir):
 def test_an_accounted_load_shuffles_only_contested_rows(spark, busy_dir):
     job, sql = loads.load_store, loads_sql.LOAD_STORE
     assert_sieves_and_matches(spark, job, sql, busy_dir)
+
+
+@pytest.mark.parametrize("room", [10_000, 250], ids=["sharp sieve", "vague sieve"])
+def test_an_upsert_keeps_the_rows_that_a_sieve_mistakes(spark, busy_dir, monkeypatch, room):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", room)
+    job, sql = loads.upsert_sensor_data, loads_sql.UPSERT_SENSOR_DATA
+    assert_sieves_and_matches(spark, job, sql, busy_dir)
