@@ -120,19 +120,22 @@ def changes(
 ) -> DataFrame:
     """The rows that an upsert adds, and those that are ``withdrawn`` for them.
 
-    The stored table is scanned once, for the rows whose tokens were sent; all else works on what
-    arrived. With ``only_newer``, a row must be later in load order than the one that it replaces,
-    and a stored row without a load order is the oldest.
+    The stored table is scanned once, for the rows whose tokens may have been sent; all else works
+    on what arrived. With ``only_newer``, a row must be later in load order than the one that it
+    replaces, and a stored row without a load order is the oldest.
     """
-    held = _held(stored, accepted, scratch)
+    held = _staged(prefilter(stored, accepted.select("token")), accepted, scratch)
     overlap = find_overlap(held, accepted)
     version, old, new = _version(accepted), F.col("old"), F.col("new")
     old_order, new_order = (F.array(*(row[name] for name in LOAD_ORDER)) for row in (old, new))
+    if not is_small(accepted):
+        held = overlap.sieve.likely(held)
     rivals = [held.withColumn("old", version), overlap.contested.withColumn("new", version)]
     exchanged = (
         stack(rivals)
         .groupBy("token")
         .agg(F.max(old).alias("old"), F.max(new).alias("new"))
+        .where(new.isNotNull())
         .where(new_order > old_order if only_newer else ~new.eqNullSafe(old))
         .select("token", as_rows([dict(row=new, withdrawn=False), dict(row=old, withdrawn=True)]))
         .dropna(subset="row")
@@ -143,7 +146,7 @@ def changes(
 
 def by_delivery(stored: DataFrame, accepted: DataFrame, scratch: Scratch) -> DataFrame:
     """The newest row of each token in each delivery, and whether it ``replaces`` an earlier one."""
-    held = _held(stored.select("token"), accepted, scratch)
+    held = _staged(replaced(stored.select("token"), accepted), accepted, scratch)
     overlap = find_overlap(held, accepted)
     earlier = Window.partitionBy("token").orderBy(F.asc_nulls_first("delivery"))
     contested = (
@@ -159,10 +162,10 @@ def replaced(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     return matching(stored, accepted.select("token"))
 
 
-def _held(stored: DataFrame, accepted: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``replaced`` rows, staged if ``find_overlap`` is going to read them as well."""
-    held = replaced(stored, accepted)
-    return held if is_small(accepted) else scratch.stage(held)
+def _staged(held: DataFrame, accepted: DataFrame, scratch: Scratch) -> DataFrame:
+    """Stored rows, staged if ``find_overlap`` is going to read them as well."""
+    read_once = is_small(accepted) or sieve_limit(held.sparkSession) < 0
+    return held if read_once else scratch.stage(held)
 
 
 def fold_into(

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from roadworthy.operators import ingest
+from roadworthy.operators import ingest, merge
 from roadworthy.plans import exports, exports_sql, loads, loads_sql, runs, runs_sql
 from roadworthy.session import session_settings
 from roadworthy.sources import json_export, table
@@ -214,3 +214,15 @@ def test_an_upsert_keeps_the_rows_that_a_sieve_mistakes(spark, busy_dir, monkeyp
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", room)
     job, sql = loads.upsert_sensor_data, loads_sql.UPSERT_SENSOR_DATA
     assert_sieves_and_matches(spark, job, sql, busy_dir)
+
+
+@pytest.mark.parametrize("room", [10_000, 250], ids=["sharp sieve", "vague sieve"])
+def test_a_patch_finds_the_replaced_rows_without_a_shuffle(spark, busy_dir, monkeypatch, room):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", room)
+    store = Store.copy_of(spark, busy_dir)
+    target = store.table("sensor_data")
+    accepted = ingest.screen_feed("sensor_data", read_parquet(spark, busy_dir)).accepted
+    with scratch_space(spark) as scratch, recorded_plans(spark) as plans:
+        target.exchange("load", merge.changes(target.read(), scratch.stage(accepted), scratch))
+    assert list(map(shuffles, routes_from(plans, "/sensor_data.parquet"))) == [0]
+    assert_matches_sql(store.rows("sensor_data"), loads_sql.UPSERT_SENSOR_DATA, busy_dir)
