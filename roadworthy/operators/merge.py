@@ -124,7 +124,14 @@ def changes(
     on what arrived. With ``only_newer``, a row must be later in load order than the one that it
     replaces, and a stored row without a load order is the oldest.
     """
-    held = _staged(prefilter(stored, accepted.select("token")), accepted, scratch)
+    return changes_among(prefilter(stored, accepted.select("token")), accepted, scratch, only_newer)
+
+
+def changes_among(
+    likely: DataFrame, accepted: DataFrame, scratch: Scratch, only_newer: bool = False
+) -> DataFrame:
+    """The ``changes``, from a part of the stored rows that has all whose tokens were sent."""
+    held = _staged(likely, accepted, scratch)
     overlap = find_overlap(held, accepted)
     version, old, new = _version(accepted), F.col("old"), F.col("new")
     old_order, new_order = (F.array(*(row[name] for name in LOAD_ORDER)) for row in (old, new))

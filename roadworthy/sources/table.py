@@ -118,13 +118,14 @@ class Table:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The rows now, or just before the write labelled ``before``. Later writes don't show."""
-        full, patches = self._layers(self.versions(before))
-        if not patches:
-            return self._scan(full, self.schema)
+        return self._read(self.versions(before), Sieve())
 
-        layers = full + patches
-        rows = self._current(layers) if self.key and layers[1:] else self._rows_in(layers)
-        return rows.select(*self.schema.names)
+    def likely(self, keys: DataFrame) -> DataFrame:
+        """The rows now that have one of the keys, and perhaps a few more.
+
+        Patches are applied to these rows alone, however many others they have replaced.
+        """
+        return self._read(self.versions(), Sieve.of(keys, self.schema))
 
     def changes(self, label: str) -> Changes:
         """What the ``exchange`` with this label did, if there was one. Only its patch is read."""
@@ -140,8 +141,7 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        quoted = (f"`{name.replace('`', '``')}`" for name in self.schema.names)
-        self._write(rows.select(*quoted), "full", label)
+        self._write(rows.select(*self._quoted_names()), "full", label)
 
     def patch(
         self,
@@ -204,10 +204,22 @@ class Table:
         full, patches = (estimated_bytes(self._scan(paths, self.schema)) for paths in layers)
         return patches >= REWRITE_SHARE * full or len(layers.patches) >= MAX_PATCHES
 
-    def _rows_in(self, layers: list[str]) -> DataFrame:
-        return self._scan(layers, self._patch_schema).where(_is_row())
+    def _read(self, versions: list[Version], wanted: Sieve) -> DataFrame:
+        full, patches = self._layers(versions)
+        if not patches:
+            return wanted.likely(self._scan(full, self.schema)).select(*self._quoted_names())
+
+        layers = full + patches
+        read = self._current if self.key and layers[1:] else self._rows_in
+        return read(layers, wanted).select(*self.schema.names)
+
+    def _quoted_names(self) -> list[str]:
+        return [f"`{name.replace('`', '``')}`" for name in self.schema.names]
+
+    def _rows_in(self, layers: list[str], wanted: Sieve) -> DataFrame:
+        return wanted.likely(self._scan(layers, self._patch_schema).where(_is_row()))
 
-    def _current(self, layers: list[str]) -> DataFrame:
+    def _current(self, layers: list[str], wanted: Sieve) -> DataFrame:
         """The rows that no later layer ousts. Only those that one may oust are ever shuffled."""
 
         def lasting(rows: DataFrame, ousting: DataFrame) -> DataFrame:
@@ -215,12 +227,12 @@ class Table:
             is_later = ousting["_version"] > F.coalesce(rows["_version"], F.lit(0))
             return rows.join(ousting, [*same_key, is_later], "left_anti")
 
-        ousting = self._ousting(layers[1:])
+        ousting = wanted.likely(self._ousting(layers[1:]))
         if fits_broadcast(ousting):
-            return lasting(self._rows_in(layers), F.broadcast(ousting))
-        sieve, lower = Sieve.hashed(ousting.select(*self.key)), self._rows_in(layers[:-1])
+            return lasting(self._rows_in(layers, wanted), F.broadcast(ousting))
+        sieve, lower = Sieve.hashed(ousting.select(*self.key)), self._rows_in(layers[:-1], wanted)
         spared = lasting(sieve.likely(lower), ousting)
-        return stack([sieve.others(lower), spared, self._rows_in(layers[-1:])])
+        return stack([sieve.others(lower), spared, self._rows_in(layers[-1:], wanted)])
 
     def _ousting(self, patches: list[str]) -> DataFrame:
         """The keys whose earlier rows the patches remove or replace, each with its ``_version``."""

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from roadworthy.config import DEFAULT, ScoringConfig
 from roadworthy.dataset import Dataset
 from roadworthy.operators.ingest import Screened
-from roadworthy.operators.merge import changes
+from roadworthy.operators.merge import changes_among
 from roadworthy.schemas import FEEDS
 from roadworthy.session import session_settings, together
 from roadworthy.sources.quarantine import Quarantine
@@ -123,7 +123,8 @@ class StreamJob(ABC):
         def write_newer_rows() -> None:
             if not table.has(label):
                 accepted = feed.accepted.select(*table.schema.names)
-                table.exchange(label, changes(table.read(), accepted, scratch, only_newer=True))
+                likely = table.likely(accepted.select("token"))
+                table.exchange(label, changes_among(likely, accepted, scratch, only_newer=True))
             table.settle()
 
         together(self.spark, write_newer_rows, lambda: quarantine.add(feed.feed, feed.rejected))

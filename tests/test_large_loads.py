@@ -226,3 +226,24 @@ def test_a_patch_finds_the_replaced_rows_without_a_shuffle(spark, busy_dir, monk
         target.exchange("load", merge.changes(target.read(), scratch.stage(accepted), scratch))
     assert list(map(shuffles, routes_from(plans, "/sensor_data.parquet"))) == [0]
     assert_matches_sql(store.rows("sensor_data"), loads_sql.UPSERT_SENSOR_DATA, busy_dir)
+
+
+def test_a_batch_does_not_shuffle_the_rows_that_earlier_ones_replaced(spark, busy_dir):
+    with recorded_plans(spark) as plans:
+        target = replay.stream_sensor_ingest(spark, busy_dir)
+    assert list(map(shuffles, routes_from(plans, "/sensor_data.parquet"))) == [0] * replay.WAVES
+    assert_matches_sql(target, replay_sql.SENSOR_INGEST, busy_dir)
+
+
+@pytest.mark.parametrize("count", [10, 900], ids=["few keys", "many keys"])
+def test_the_likely_rows_of_a_patched_table_are_current(spark, tmp_path, count):
+    def edition(size, number):
+        return spark.range(size).withColumn("edition", F.lit(number))
+
+    patched = table.Table(spark, str(tmp_path), edition(0, 0).schema, key=["id"])
+    patched.replace(edition(2_000, 0))
+    patched.patch(upsert=edition(500, 1))
+    patched.patch(upsert=edition(5, 2), remove=spark.range(5, 8))
+    likely, current = patched.likely(spark.range(count)).collect(), patched.read().collect()
+    assert len(set(likely)) == len(likely) < 1_200
+    assert {row for row in current if row.id < count} <= set(likely) <= set(current)
