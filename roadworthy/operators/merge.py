@@ -19,6 +19,7 @@ from roadworthy.toolkit.joins import (
     is_small,
     matching,
     prefilter,
+    repeated,
     sieve_limit,
 )
 from roadworthy.toolkit.scratch import Scratch, checkpoint
@@ -70,21 +71,17 @@ def find_overlap(stored: DataFrame, accepted: DataFrame) -> Overlap:
 
     if estimated_bytes(held) > 10 * estimated_bytes(sent):
         held = prefilter(held, sent)
-    sieve = Sieve.of(checkpoint(_repeated(held.union(sent))))
+    sieve = Sieve.of_repeats(held.union(sent))
     return Overlap(sieve.others(accepted), sieve.likely(accepted), sieve)
 
 
-def _repeated(tokens: DataFrame) -> DataFrame:
-    return tokens.groupBy("token").count().where(F.col("count") > 1).select("token")
-
-
 def _contested_may_fit(held: DataFrame, sent: DataFrame) -> bool:
     """A cheap guess, which spares a hopeless load the shuffle of all tokens."""
     limit = sieve_limit(sent.sparkSession)
     if limit < 0 or estimated_bytes(sent) <= limit:
         return limit >= 0
     trial = held.union(sent).where(F.xxhash64("token") % TRIAL_SHARE == 0)
-    return (broadcast_bytes(_repeated(trial)) + BROADCAST_BYTES_PER_ROW) * TRIAL_SHARE <= limit
+    return (broadcast_bytes(repeated(trial)) + BROADCAST_BYTES_PER_ROW) * TRIAL_SHARE <= limit
 
 
 def upsert(stored: DataFrame, accepted: DataFrame) -> DataFrame:

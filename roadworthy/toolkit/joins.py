@@ -122,27 +122,39 @@ class Sieve:
         It always fits a broadcast. It is sharp for some thirty times as many keys as would fit
         themselves, and grows vaguer beyond.
         """
+        types = types or keys.schema
+        digest = F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in keys.columns))
+        return cls._bloom(keys, digest, digest)
+
+    @classmethod
+    def of_repeats(cls, keys: DataFrame) -> Sieve:
+        """A sieve of the keys that occur more than once, for rows whose keys have the same types.
+
+        Only digests are shuffled, however long the keys are. Keys that share one are ``likely``.
+        """
+        digest, kept = F.xxhash64(*keys.columns), F.col("_digest")
+        digests = checkpoint(repeated(keys.select(digest.alias("_digest"))))
+        if fits_broadcast(digests):
+            return cls(digests, digest == kept)
+        return cls._bloom(digests, kept, digest)
+
+    @classmethod
+    def _bloom(cls, keys: DataFrame, of_key: Column, of_row: Column) -> Sieve:
+        """A Bloom filter, given the digest of a key and that of a row to be sieved."""
         limit = broadcast_limit(keys.sparkSession)
         row_bytes = BROADCAST_BYTES_PER_ROW + _array_bytes(BLOOM_WORDS_PER_ROW)
         if limit < row_bytes:
             return cls()
         lines = max(int(min(limit, broadcast_bytes(keys) / BLOOM_SAVING) // row_bytes), 1)
 
-        types = types or keys.schema
-        digest = F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in keys.columns))
-        places = (F.shiftright(digest, 6 * n).bitwiseAND(63) for n in range(BLOOM_BITS_PER_KEY + 1))
-        word, *places = (place.cast("int") for place in places)
-        word %= BLOOM_WORDS_PER_ROW
-        line = F.pmod(F.shiftright(digest, 6 * (BLOOM_BITS_PER_KEY + 1)), F.lit(lines))
-        ones = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-        bits = reduce(lambda left, right: left.bitwiseOR(right), ones)
-
+        line, word, bits = _bloom_place(of_key, lines)
         words = (F.when(F.col("_word") == n, F.col("_bits")) for n in range(BLOOM_WORDS_PER_ROW))
         bloom = (
             keys.select(line.alias("_line"), word.alias("_word"), bits.alias("_bits"))
             .groupBy("_line")
             .agg(F.array(*(F.bit_or(each.otherwise(0)) for each in words)).alias("_bits"))
         )
+        line, word, bits = _bloom_place(of_row, lines)
         passes = (line == F.col("_line")) & (F.col("_bits")[word].bitwiseAND(bits) == bits)
         return cls(checkpoint(bloom), passes)
 
@@ -159,6 +171,20 @@ class Sieve:
         return rows.join(F.broadcast(self.mesh), self.on, "left_anti")
 
 
+def _bloom_place(digest: Column, lines: int) -> tuple[Column, Column, Column]:
+    """The line of a Bloom filter that stands for a digest, the word in it, and that word's bits."""
+    places = (F.shiftright(digest, 6 * n).bitwiseAND(63) for n in range(BLOOM_BITS_PER_KEY + 1))
+    word, *places = (place.cast("int") for place in places)
+    line = F.pmod(F.shiftright(digest, 6 * (BLOOM_BITS_PER_KEY + 1)), F.lit(lines))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return line, word % BLOOM_WORDS_PER_ROW, reduce(lambda left, right: left.bitwiseOR(right), ones)
+
+
+def repeated(keys: DataFrame) -> DataFrame:
+    """The keys that occur more than once."""
+    return keys.groupBy(*keys.columns).count().where(F.col("count") > 1).drop("count")
+
+
 def _array_bytes(length: Column | int) -> Column | int:
     """What an array of 64-bit numbers takes up in a row."""
     return 8 * length + 16

@@ -247,3 +247,25 @@ def test_the_likely_rows_of_a_patched_table_are_current(spark, tmp_path, count):
     likely, current = patched.likely(spark.range(count)).collect(), patched.read().collect()
     assert len(set(likely)) == len(likely) < 1_200
     assert {row for row in current if row.id < count} <= set(likely) <= set(current)
+
+
+def shuffle_keys(plans) -> set[str]:
+    return set(re.findall(r"Exchange hashpartitioning\((\w+)", "\n".join(plans)))
+
+
+@pytest.fixture
+def colliding_digests(monkeypatch):
+    digest = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: digest(digest(*columns) % 500))
+
+
+def test_contested_tokens_are_found_by_their_digests(spark, busy_dir):
+    data = read_parquet(spark, busy_dir)
+    with recorded_plans(spark) as plans:
+        merge.find_overlap(data.sensor_data, data.raw_sample_data)
+    assert shuffle_keys(plans) - {"_line"} == {"_digest"}
+
+
+def test_the_change_log_tells_tokens_with_one_digest_apart(spark, busy_dir, colliding_digests):
+    log = runs.delivery_change_log(spark, busy_dir)
+    assert_matches_sql(log, runs_sql.DELIVERY_CHANGE_LOG, busy_dir)
