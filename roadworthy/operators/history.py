@@ -211,10 +211,18 @@ class _StoreStates:
         return self.stored[table].select("token", *columns), self.scratch.stage(accepted)
 
     def _periods(self, stored: DataFrame, accepted: DataFrame) -> DataFrame:
-        """Every edition of a row, with the period of deliveries in which it was current."""
+        """Every edition of a row, with the period of deliveries in which it was current.
+
+        A delivery that changes none of the given columns begins no new period.
+        """
         since = F.coalesce("delivery", F.lit(self.first))
         overlap = find_overlap(stored, accepted)
         lasting = stack([overlap.sieve.others(stored), overlap.fresh])
         until = F.lead("delivery").over(_in_delivery_order()).alias("until")
-        passing = _editions(stored, overlap).select("token", "row.*", "delivery", until)
+        passing = (
+            _editions(stored, overlap)
+            .withColumn("earlier", F.lag("row").over(_in_delivery_order()))
+            .where(F.col("delivery").isNull() | ~F.col("row").eqNullSafe(F.col("earlier")))
+            .select("token", "row.*", "delivery", until)
+        )
         return stack([lasting, passing]).select(*stored.columns, since.alias("since"), "until")

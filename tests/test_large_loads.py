@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from roadworthy.operators import ingest, merge
+from roadworthy.operators import history, ingest, merge
 from roadworthy.plans import exports, exports_sql, loads, loads_sql, runs, runs_sql
 from roadworthy.session import session_settings
 from roadworthy.sources import json_export, table
@@ -269,3 +269,22 @@ def test_contested_tokens_are_found_by_their_digests(spark, busy_dir):
 def test_the_change_log_tells_tokens_with_one_digest_apart(spark, busy_dir, colliding_digests):
     log = runs.delivery_change_log(spark, busy_dir)
     assert_matches_sql(log, runs_sql.DELIVERY_CHANGE_LOG, busy_dir)
+
+
+def test_needless_resends_begin_no_period_of_the_history(spark, folder_with, monkeypatch):
+    # A made-up sample that is sent in five deliveries, and moved by the third and the fifth.
+    sent = ((number, 1, "m", scene, 7) for number, scene in enumerate("aabba", start=1))
+    folder = folder_with(
+        samples=rows_of("token scene_token timestamp", ("m", "a", 7)),
+        raw_sample=rows_of("delivery row_no token scene_token timestamp", *sent),
+    )
+    periods, overlay = [], history.overlay
+
+    def watched(rows, key, totals):
+        if key == ["sample_token"]:
+            periods.extend(rows.select("since", "until", "scene_token").collect())
+        return overlay(rows, key, totals)
+
+    monkeypatch.setattr(history, "overlay", watched)
+    assert_matches_sql(runs.score_history(spark, folder), runs_sql.SCORE_HISTORY, folder)
+    assert sorted(periods) == [(1, 3, "a"), (3, 5, "b"), (5, None, "a")]
