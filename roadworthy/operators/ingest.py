@@ -18,8 +18,9 @@ from roadworthy.dataset import Dataset
 from roadworthy.functions.hits import is_confirmed, is_ghost
 from roadworthy.functions.numbers import total
 from roadworthy.schemas import FEEDS, FEED_OF, LOAD_ORDER, STORED
+from roadworthy.session import concurrently
 from roadworthy.toolkit.frames import stack
-from roadworthy.toolkit.joins import fits_broadcast, lookup, once_per_key
+from roadworthy.toolkit.joins import Sieve, fits_broadcast, is_small, lookup, once_per_key
 
 LOAD_COUNTS = (
     "rows_before",
@@ -186,12 +187,16 @@ def control_totals(tables: Dataset) -> DataFrame:
         "sensor_data": microseconds,
         "annotations": F.col("num_lidar_pts"),
     }
-    return stack(
-        tables[name].agg(
+
+    def totals(name: str) -> DataFrame:
+        tokens = tables[name].select("token")
+        repeats = Sieve() if is_small(tokens) else Sieve.of_repeats(tokens)
+        rows = tables[name].select(F.lit(1).alias("row"), controls[name].alias("control"))
+        return stack([rows, repeats.distinct(tokens)]).agg(
             F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("token").alias("distinct_tokens"),
-            total(control).alias("control_total"),
+            F.count("row").alias("row_count"),
+            F.count("token").alias("distinct_tokens"),
+            total("control").alias("control_total"),
         )
-        for name, control in controls.items()
-    )
+
+    return stack(concurrently(tables.scenes.sparkSession, totals, controls))

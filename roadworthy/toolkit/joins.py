@@ -170,6 +170,10 @@ class Sieve:
             return rows.where(F.lit(False))
         return rows.join(F.broadcast(self.mesh), self.on, "left_anti")
 
+    def distinct(self, keys: DataFrame) -> DataFrame:
+        """Each key once, given that all repeated ones are ``likely``. Only those are shuffled."""
+        return self.others(keys).union(self.likely(keys).distinct())
+
 
 def _bloom_place(digest: Column, lines: int) -> tuple[Column, Column, Column]:
     """The line of a Bloom filter that stands for a digest, the word in it, and that word's bits."""

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from roadworthy.dataset import Dataset
 from roadworthy.operators import history, ingest, merge
 from roadworthy.plans import exports, exports_sql, loads, loads_sql, runs, runs_sql
 from roadworthy.session import session_settings
@@ -288,3 +289,13 @@ def test_needless_resends_begin_no_period_of_the_history(spark, folder_with, mon
     monkeypatch.setattr(history, "overlay", watched)
     assert_matches_sql(runs.score_history(spark, folder), runs_sql.SCORE_HISTORY, folder)
     assert sorted(periods) == [(1, 3, "a"), (3, 5, "b"), (5, None, "a")]
+
+
+def test_control_totals_compare_only_tokens_with_one_digest(spark, busy_dir, colliding_digests):
+    data = read_parquet(spark, busy_dir)
+    tables = Dataset(lambda name: data.raw_sample_data if name == "sensor_data" else data[name])
+    totals = ingest.control_totals(tables)
+    routes = routes_from([plan_tree(totals)], "/raw_sample_data.parquet")
+    [compared] = [route for route in routes if "token" in shuffle_keys(route)]
+    assert any("BroadcastHashJoin" in node for node in compared)
+    assert ("sensor_data", 650, 600, 99 * sum(range(650))) in totals.collect()
