@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import starmap, zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -149,22 +150,29 @@ def require_clean(feeds: Iterable[Screened]) -> None:
 
 
 def account_for_load(
-    export: Dataset, feeds: Iterable[Screened], before: Dataset, after: Dataset
+    export: Dataset,
+    feeds: Iterable[Screened],
+    before: Dataset,
+    after: Dataset,
+    sent: Iterable[DataFrame] = (),
 ) -> DataFrame:
     """Per table: what became of every raw row, and the table's size before and after.
 
     A sent token that did not make the table grow replaced a row, so no stored token is read.
+    ``sent`` has each feed's distinct accepted tokens, if the merge has told them apart already.
     """
     one = F.lit(1)
 
-    def account(feed: Screened) -> DataFrame:
+    def account(feed: Screened, tokens: DataFrame | None) -> DataFrame:
+        if tokens is None:
+            tokens = feed.accepted.select("token").distinct()
         is_capture = feed.table == "sensor_data"
         skipped = (~F.col("is_key_frame").eqNullSafe(True)).cast("int") if is_capture else F.lit(0)
         marks = [
             before[feed.table].select(one.alias("rows_before")),
             export[feed.feed].select(one.alias("raw_rows"), skipped.alias("skipped_rows")),
             feed.rejected.select(one.alias("rejected_rows")),
-            feed.accepted.select("token").distinct().select(one.alias("sent")),
+            tokens.select(one.alias("sent")),
             after[feed.table].select(one.alias("rows_after")),
         ]
         inserted = F.col("rows_after") - F.col("rows_before")
@@ -175,7 +183,7 @@ def account_for_load(
             .select(F.lit(feed.table).alias("table_name"), *LOAD_COUNTS)
         )
 
-    return stack(map(account, feeds))
+    return stack(starmap(account, zip_longest(feeds, sent)))
 
 
 def control_totals(tables: Dataset) -> DataFrame:

@@ -84,8 +84,20 @@ def _contested_may_fit(held: DataFrame, sent: DataFrame) -> bool:
     return (broadcast_bytes(repeated(trial)) + BROADCAST_BYTES_PER_ROW) * TRIAL_SHARE <= limit
 
 
+class Upsert(NamedTuple):
+    """All ``rows`` after an upsert, and each token that was ``sent``, once."""
+
+    rows: DataFrame
+    sent: DataFrame
+
+
 def upsert(stored: DataFrame, accepted: DataFrame) -> DataFrame:
-    """All rows after the newest accepted one of each token has replaced or joined the stored ones.
+    """All rows after the newest accepted one of each token has replaced or joined the stored."""
+    return plan_upsert(stored, accepted).rows
+
+
+def plan_upsert(stored: DataFrame, accepted: DataFrame) -> Upsert:
+    """An ``upsert``, with what it finds out about the sent tokens on its way.
 
     Both sides carry their load order. Most tokens are sent once or never, and their rows are kept
     or dropped where they lie. Only the rows whose fate a sieve leaves open are shuffled, once.
@@ -94,7 +106,7 @@ def upsert(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     touched = Sieve.of(sent)
     kept = touched.others(stored)
     if is_small(accepted):
-        return stack([kept, newest(accepted)])
+        return Upsert(stack([kept, newest(accepted)]), sent.distinct())
 
     suspects = stored.where(F.lit(False)) if touched.exact else touched.likely(stored)
     unclear = Sieve() if touched.mesh is None else Sieve.of(_not_sent_once(suspects, sent))
@@ -102,7 +114,7 @@ def upsert(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     spared = unclear.likely(suspects).join(contested.select("token").distinct(), "token", "anti")
     moved = stack([spared, newest(contested)])
     moved = moved.sortWithinPartitions(*parent_keys(stored.columns), "token")
-    return stack([kept, unclear.others(accepted), moved])
+    return Upsert(stack([kept, unclear.others(accepted), moved]), unclear.distinct(sent))
 
 
 def _not_sent_once(stored: DataFrame, sent: DataFrame) -> DataFrame:

@@ -53,14 +53,16 @@ def stage_feeds(
 
 def apply_feeds(
     store: Store, feeds: list[Screened], scratch: Scratch, patch_label: str | None = None
-) -> None:
+) -> list[DataFrame]:
     """Quarantine the rejected rows, and merge the accepted ones into their tables.
 
     A table that gets no row is not written. One that gets few beside its size is patched, as all
     are if a ``patch_label`` is given. Any other is rewritten.
+
+    Returns the distinct accepted tokens of each feed, which are not computed unless they are used.
     """
 
-    def merge_in(feed: Screened) -> None:
+    def merge_in(feed: Screened) -> DataFrame:
         table = store.table(feed.table)
         stored = table.read()
         if feed.accepted.isEmpty():
@@ -69,9 +71,12 @@ def apply_feeds(
             table.exchange(patch_label, merge.changes(stored, feed.accepted, scratch))
             table.settle()
         else:
-            table.replace(merge.upsert(stored, feed.accepted))
+            merged = merge.plan_upsert(stored, feed.accepted)
+            table.replace(merged.rows)
+            return merged.sent
+        return feed.accepted.select("token").distinct()
 
-    _beside_quarantining(store, merge_in, feeds)
+    return _beside_quarantining(store, merge_in, feeds)
 
 
 def _beside_quarantining(store: Store, step: Callable, feeds: list[Screened]) -> list:
@@ -258,8 +263,8 @@ def load_store(
     before = store.read()
     with scratch_space(spark, PARQUET_CODEC) as scratch:
         feeds = stage_feeds(export, scratch, config)
-        apply_feeds(store, feeds, scratch)
-        return checkpoint(ingest.account_for_load(export, feeds, before, store.read()))
+        sent = apply_feeds(store, feeds, scratch)
+        return checkpoint(ingest.account_for_load(export, feeds, before, store.read(), sent))
 
 
 def resume_interrupted_load(

@@ -299,3 +299,12 @@ def test_control_totals_compare_only_tokens_with_one_digest(spark, busy_dir, col
     [compared] = [route for route in routes if "token" in shuffle_keys(route)]
     assert any("BroadcastHashJoin" in node for node in compared)
     assert ("sensor_data", 650, 600, 99 * sum(range(650))) in totals.collect()
+
+
+def test_accounting_does_not_shuffle_all_sent_tokens_again(spark, busy_dir):
+    with recorded_plans(spark) as plans:
+        account = loads.load_store(spark, busy_dir)
+    staged = routes_from(plans[-1:], "/scratch-")
+    sent_once = [route for route in staged if any("LeftAnti" in node for node in route)]
+    assert [shuffle_keys(route) for route in sent_once] == [set()]
+    assert_matches_sql(account, loads_sql.LOAD_STORE, busy_dir)
