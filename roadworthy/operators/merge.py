@@ -16,6 +16,7 @@ from roadworthy.toolkit.joins import (
     Sieve,
     broadcast_bytes,
     estimated_bytes,
+    fits_broadcast,
     is_small,
     matching,
     prefilter,
@@ -104,24 +105,49 @@ def plan_upsert(stored: DataFrame, accepted: DataFrame) -> Upsert:
     """
     sent = accepted.select("token")
     touched = Sieve.of(sent)
-    kept = touched.others(stored)
     if is_small(accepted):
-        return Upsert(stack([kept, newest(accepted)]), sent.distinct())
-
-    suspects = stored.where(F.lit(False)) if touched.exact else touched.likely(stored)
-    unclear = Sieve() if touched.mesh is None else Sieve.of(_not_sent_once(suspects, sent))
-    contested = unclear.likely(accepted)
-    spared = unclear.likely(suspects).join(contested.select("token").distinct(), "token", "anti")
-    moved = stack([spared, newest(contested)])
+        return Upsert(stack([touched.others(stored), newest(accepted)]), sent.distinct())
+
+    nothing = stored.where(F.lit(False))
+    if touched.mesh is None:
+        resent, kept, spared = Sieve(), nothing, stored.join(sent.distinct(), "token", "anti")
+    else:
+        tally = _tally(nothing if touched.exact else touched.likely(stored), sent)
+        resent = Sieve.of(tally.where(F.col("times") > 1).select("token"))
+        kept, spared = _not_replaced(stored, touched, tally)
+    moved = stack([spared, newest(resent.likely(accepted))])
     moved = moved.sortWithinPartitions(*parent_keys(stored.columns), "token")
-    return Upsert(stack([kept, unclear.others(accepted), moved]), unclear.distinct(sent))
+    return Upsert(stack([kept, resent.others(accepted), moved]), resent.distinct(sent))
 
 
-def _not_sent_once(stored: DataFrame, sent: DataFrame) -> DataFrame:
-    """The tokens that were sent several times, and the stored ones that were not sent."""
+def _tally(stored: DataFrame, sent: DataFrame) -> DataFrame:
+    """The tokens that are ``stored`` or repeated, and how many ``times`` each was sent."""
     marks = stack([stored.select("token"), sent.withColumn("sent", F.lit(True))])
-    counts = marks.groupBy("token").agg(F.count("sent").alias("times"))
-    return checkpoint(counts.where(F.col("times") != 1).select("token"))
+    counts = marks.groupBy("token").agg(
+        F.count("sent").alias("times"), F.bool_or(F.isnull("sent")).alias("stored")
+    )
+    return checkpoint(counts.where(F.col("stored") | (F.col("times") > 1)))
+
+
+def _not_replaced(
+    stored: DataFrame, touched: Sieve, tally: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that stay: those that a sieve sets apart, and those that a join spares.
+
+    The sieve of all sent tokens grows vague in a huge load. Once it mistakes more rows than are
+    replaced, one of the replaced tokens takes its place, so its mistakes are not shuffled.
+    """
+    nothing, was_sent = stored.where(F.lit(False)), F.col("times") > 0
+    if touched.exact:
+        return touched.others(stored), nothing
+    ousted = tally.where(F.col("stored") & was_sent).select("token")
+    if fits_broadcast(ousted):
+        return Sieve.of(ousted).others(stored), nothing
+    mistaken = tally.where(~was_sent).select("token")
+    if broadcast_bytes(mistaken) <= broadcast_bytes(ousted):
+        return touched.others(stored), matching(touched.likely(stored), mistaken)
+    sieve = Sieve.hashed(ousted)
+    return sieve.others(stored), sieve.likely(stored).join(ousted, "token", "anti")
 
 
 def changes(

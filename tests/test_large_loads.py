@@ -308,3 +308,29 @@ def test_accounting_does_not_shuffle_all_sent_tokens_again(spark, busy_dir):
     sent_once = [route for route in staged if any("LeftAnti" in node for node in route)]
     assert [shuffle_keys(route) for route in sent_once] == [set()]
     assert_matches_sql(account, loads_sql.LOAD_STORE, busy_dir)
+
+
+def test_a_vague_sieve_of_new_tokens_shuffles_no_stored_row(spark, busy_dir):
+    # Made-up captures: 20 corrections, and far more new ones than the sieve has room for.
+    stored = Store.copy_of(spark, busy_dir).table("sensor_data").read()
+    stored = stored.select("token", "sample_token", "delivery", "row_no")
+    accepted = spark.range(580, 100_000).selectExpr(
+        "concat('t', id) AS token", "'new' AS sample_token", "1L AS delivery", "id AS row_no"
+    )
+    merged = merge.upsert(stored, accepted)
+    assert list(map(shuffles, routes_from([plan_tree(merged)], "/sensor_data.parquet"))) == [0]
+    assert_same_rows(merged.groupBy("delivery").count(), [(None, 580), (1, 99_420)])
+
+
+def test_an_upsert_of_many_corrections_among_far_more_new_rows_loses_none(spark):
+    def captures(first, end, delivery):
+        return spark.range(first, end).selectExpr(
+            "string(id) AS token", "'m' AS sample_token", f"{delivery}L AS delivery", "id AS row_no"
+        )
+
+    accepted = captures(9_000, 60_000, 1).union(captures(59_000, 60_000, 2))
+    merged = merge.upsert(captures(0, 10_000, 0), accepted)
+    extents = merged.groupBy("delivery").agg(F.count("*"), F.min("row_no"), F.max("row_no"))
+    assert_same_rows(
+        extents, [(0, 9_000, 0, 8_999), (1, 50_000, 9_000, 58_999), (2, 1_000, 59_000, 59_999)]
+    )
