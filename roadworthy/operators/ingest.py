@@ -198,7 +198,7 @@ def control_totals(tables: Dataset) -> DataFrame:
 
     def totals(name: str) -> DataFrame:
         tokens = tables[name].select("token")
-        repeats = Sieve() if is_small(tokens) else Sieve.of_repeats(tokens)
+        repeats = Sieve() if is_small(tokens) else Sieve.of_repeats(tokens, pack=True)
         rows = tables[name].select(F.lit(1).alias("row"), controls[name].alias("control"))
         return stack([rows, repeats.distinct(tokens)]).agg(
             F.lit(name).alias("table_name"),

@@ -70,10 +70,17 @@ def find_overlap(stored: DataFrame, accepted: DataFrame) -> Overlap:
         sieve = Sieve.of(sent) if is_small(accepted) else Sieve()
         return Overlap(accepted.where(F.lit(False)), accepted, sieve)
 
+    sieve = _contested(held, sent)
+    return Overlap(sieve.others(accepted), sieve.likely(accepted), sieve)
+
+
+def _contested(held: DataFrame, sent: DataFrame, pack: bool = False) -> Sieve:
+    """A sieve that lets every sent token through which is held already or was sent again."""
+    if sieve_limit(sent.sparkSession) < 0:
+        return Sieve()
     if estimated_bytes(held) > 10 * estimated_bytes(sent):
         held = prefilter(held, sent)
-    sieve = Sieve.of_repeats(held.union(sent))
-    return Overlap(sieve.others(accepted), sieve.likely(accepted), sieve)
+    return Sieve.of_repeats(held.union(sent), pack)
 
 
 def _contested_may_fit(held: DataFrame, sent: DataFrame) -> bool:
@@ -101,20 +108,20 @@ def plan_upsert(stored: DataFrame, accepted: DataFrame) -> Upsert:
     """An ``upsert``, with what it finds out about the sent tokens on its way.
 
     Both sides carry their load order. Most tokens are sent once or never, and their rows are kept
-    or dropped where they lie. Only the rows whose fate a sieve leaves open are shuffled, once.
+    or dropped where they lie. Only tokens whose digest occurs twice are compared as text, and only
+    the rows whose fate a sieve leaves open are shuffled, once.
     """
-    sent = accepted.select("token")
-    touched = Sieve.of(sent)
+    held, sent = stored.select("token"), accepted.select("token")
     if is_small(accepted):
-        return Upsert(stack([touched.others(stored), newest(accepted)]), sent.distinct())
+        return Upsert(stack([Sieve.of(sent).others(stored), newest(accepted)]), sent.distinct())
 
-    nothing = stored.where(F.lit(False))
-    if touched.mesh is None:
+    nothing, contested = stored.where(F.lit(False)), _contested(held, sent, pack=True)
+    if contested.mesh is None:
         resent, kept, spared = Sieve(), nothing, stored.join(sent.distinct(), "token", "anti")
     else:
-        tally = _tally(nothing if touched.exact else touched.likely(stored), sent)
+        tally = _tally(contested.likely(held), contested.likely(sent))
         resent = Sieve.of(tally.where(F.col("times") > 1).select("token"))
-        kept, spared = _not_replaced(stored, touched, tally)
+        kept, spared = _not_replaced(stored, contested, tally)
     moved = stack([spared, newest(resent.likely(accepted))])
     moved = moved.sortWithinPartitions(*parent_keys(stored.columns), "token")
     return Upsert(stack([kept, resent.others(accepted), moved]), resent.distinct(sent))
@@ -122,7 +129,7 @@ def plan_upsert(stored: DataFrame, accepted: DataFrame) -> Upsert:
 
 def _tally(stored: DataFrame, sent: DataFrame) -> DataFrame:
     """The tokens that are ``stored`` or repeated, and how many ``times`` each was sent."""
-    marks = stack([stored.select("token"), sent.withColumn("sent", F.lit(True))])
+    marks = stack([stored, sent.withColumn("sent", F.lit(True))])
     counts = marks.groupBy("token").agg(
         F.count("sent").alias("times"), F.bool_or(F.isnull("sent")).alias("stored")
     )
@@ -130,22 +137,22 @@ def _tally(stored: DataFrame, sent: DataFrame) -> DataFrame:
 
 
 def _not_replaced(
-    stored: DataFrame, touched: Sieve, tally: DataFrame
+    stored: DataFrame, contested: Sieve, tally: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The stored rows that stay: those that a sieve sets apart, and those that a join spares.
 
-    The sieve of all sent tokens grows vague in a huge load. Once it mistakes more rows than are
+    The sieve of contested tokens grows vague in a huge load. Once it mistakes more rows than are
     replaced, one of the replaced tokens takes its place, so its mistakes are not shuffled.
     """
     nothing, was_sent = stored.where(F.lit(False)), F.col("times") > 0
-    if touched.exact:
-        return touched.others(stored), nothing
     ousted = tally.where(F.col("stored") & was_sent).select("token")
     if fits_broadcast(ousted):
         return Sieve.of(ousted).others(stored), nothing
     mistaken = tally.where(~was_sent).select("token")
     if broadcast_bytes(mistaken) <= broadcast_bytes(ousted):
-        return touched.others(stored), matching(touched.likely(stored), mistaken)
+        likely = contested.likely(stored)
+        spared = stack([matching(likely, mistaken), likely.where(F.isnull("token"))])
+        return contested.others(stored), spared
     sieve = Sieve.hashed(ousted)
     return sieve.others(stored), sieve.likely(stored).join(ousted, "token", "anti")
 

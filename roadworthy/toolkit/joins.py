@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadworthy.functions.numbers import total
+from roadworthy.toolkit.digests import digest_of, repeated_digests
 from roadworthy.toolkit.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
@@ -103,17 +104,15 @@ class Sieve:
     Attributes:
         mesh: What is broadcast to tell the rows apart.
         on: The columns or the condition by which a row meets it.
-        exact: Whether every ``likely`` row really has one of the keys.
     """
 
     mesh: DataFrame | None = None
     on: Column | list[str] | None = None
-    exact: bool = False
 
     @classmethod
     def of(cls, keys: DataFrame, types: StructType | None = None) -> Sieve:
         """A sieve of the keys themselves if they fit a broadcast, or else a ``hashed`` one."""
-        return cls(keys, keys.columns, True) if fits_broadcast(keys) else cls.hashed(keys, types)
+        return cls(keys, keys.columns) if fits_broadcast(keys) else cls.hashed(keys, types)
 
     @classmethod
     def hashed(cls, keys: DataFrame, types: StructType | None = None) -> Sieve:
@@ -127,20 +126,28 @@ class Sieve:
         return cls._bloom(keys, digest, digest)
 
     @classmethod
-    def of_repeats(cls, keys: DataFrame) -> Sieve:
+    def of_repeats(cls, keys: DataFrame, pack: bool = False) -> Sieve:
         """A sieve of the keys that occur more than once, for rows whose keys have the same types.
 
         Only digests are shuffled, however long the keys are. Keys that share one are ``likely``.
+        With ``pack``, they pass through Python workers, which shrink them to four bytes each.
         """
-        digest, kept = F.xxhash64(*keys.columns), F.col("_digest")
-        digests = checkpoint(repeated(keys.select(digest.alias("_digest"))))
+        digest, kept = digest_of(keys), F.col("_digest")
+        find = repeated_digests if pack else repeated
+        digests = checkpoint(find(keys.select(digest.alias("_digest"))))
         if fits_broadcast(digests):
             return cls(digests, digest == kept)
-        return cls._bloom(digests, kept, digest)
+        return cls._bloom(digests, F.xxhash64(kept), F.xxhash64(digest), distinct=True)
 
     @classmethod
-    def _bloom(cls, keys: DataFrame, of_key: Column, of_row: Column) -> Sieve:
-        """A Bloom filter, given the digest of a key and that of a row to be sieved."""
+    def _bloom(
+        cls, keys: DataFrame, of_key: Column, of_row: Column, distinct: bool = False
+    ) -> Sieve:
+        """A Bloom filter, given the 64-bit digest of a key and that of a row to be sieved.
+
+        Keys known to be ``distinct`` spread evenly, so they are sent to their lines as they are.
+        That spares every partition sending a nearly empty filter of its own.
+        """
         limit = broadcast_limit(keys.sparkSession)
         row_bytes = BROADCAST_BYTES_PER_ROW + _array_bytes(BLOOM_WORDS_PER_ROW)
         if limit < row_bytes:
@@ -149,8 +156,10 @@ class Sieve:
 
         line, word, bits = _bloom_place(of_key, lines)
         words = (F.when(F.col("_word") == n, F.col("_bits")) for n in range(BLOOM_WORDS_PER_ROW))
+        placed = keys.withColumn("_line", line)
         bloom = (
-            keys.select(line.alias("_line"), word.alias("_word"), bits.alias("_bits"))
+            (placed.repartition("_line") if distinct else placed)
+            .select("_line", word.alias("_word"), bits.alias("_bits"))
             .groupBy("_line")
             .agg(F.array(*(F.bit_or(each.otherwise(0)) for each in words)).alias("_bits"))
         )
@@ -159,7 +168,7 @@ class Sieve:
         return cls(checkpoint(bloom), passes)
 
     def likely(self, rows: DataFrame) -> DataFrame:
-        """All rows that have one of the keys and, unless the sieve is ``exact``, some more."""
+        """All rows that have one of the keys and, if the sieve holds only digests, some more."""
         if self.mesh is None:
             return rows
         return rows.join(F.broadcast(self.mesh), self.on, "left_semi")

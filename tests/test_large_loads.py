@@ -16,7 +16,7 @@ from roadworthy.sources.parquet import read_parquet
 from roadworthy.sources.store import Store
 from roadworthy.streaming import replay, replay_sql
 from roadworthy.streaming.ingestion import ReadinessScores
-from roadworthy.toolkit import joins
+from roadworthy.toolkit import digests, joins
 from roadworthy.toolkit.files import PARQUET_CODEC
 from roadworthy.toolkit.scratch import scratch_space
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -334,3 +334,51 @@ def test_an_upsert_of_many_corrections_among_far_more_new_rows_loses_none(spark)
     assert_same_rows(
         extents, [(0, 9_000, 0, 8_999), (1, 50_000, 9_000, 58_999), (2, 1_000, 59_000, 59_999)]
     )
+
+
+def test_a_full_load_shuffles_no_token_before_it_is_sieved(spark, busy_dir):
+    with recorded_plans(spark) as plans:
+        assert_matches_sql(loads.load_all(spark, busy_dir), loads_sql.CONTROL_TOTALS, busy_dir)
+    moved = [route for route in routes_from(plans, "/scratch-") if shuffle_keys(route)]
+    unsieved = [route for route in moved if not any("LeftSemi" in node for node in route)]
+    assert unsieved and all(shuffle_keys(route) == {"_digest"} for route in unsieved)
+
+
+def test_an_upsert_tells_tokens_with_one_digest_apart(spark, busy_dir, colliding_digests):
+    merged = loads.upsert_sensor_data(spark, busy_dir)
+    assert_matches_sql(merged, loads_sql.UPSERT_SENSOR_DATA, busy_dir)
+
+
+def test_an_upsert_keeps_stored_rows_with_repeated_or_null_tokens(spark):
+    def captures(end, token, delivery):
+        return spark.range(end).selectExpr(
+            f"string({token}) AS token", f"{delivery}L AS delivery", "id AS row_no"
+        )
+
+    stored = captures(1_004, "CASE WHEN id < 1002 THEN least(id, 1000) END", 0)
+    merged = merge.upsert(stored, captures(1_000, "id", 1))
+    kept = [("1000", 0, 1_000), ("1000", 0, 1_001), (None, 0, 1_002), (None, 0, 1_003)]
+    assert_same_rows(merged, kept + [(str(n), 1, n) for n in range(1_000)])
+
+
+def test_digests_take_four_bytes_and_a_hot_key_two_copies_a_block(spark):
+    keys = spark.range(0, 30_000, 1, 1).selectExpr("string(least(id, 999)) AS token")
+    packs = digests.packed(keys.select(digests.digest_of(keys))).collect()
+    assert [len(offsets) for _, offsets in packs] == [4 * (999 + 2)]
+
+
+@pytest.mark.parametrize("repeats", [0, 20, 1_000], ids=["none", "listed", "hashed"])
+@pytest.mark.parametrize("pack", [False, True], ids=["plain", "packed"])
+def test_repeats_are_found_across_blocks_and_ranges(spark, monkeypatch, repeats, pack):
+    monkeypatch.setattr(digests, "KEYS_PER_RANGE", 3_000)
+    monkeypatch.setattr(digests, "KEYS_PER_BLOCK", 10_000)
+    keys = spark.range(0, 50_000 + repeats, 1, 2).selectExpr("id % 50000 AS id")
+    likely = {n for (n,) in joins.Sieve.of_repeats(keys, pack).likely(keys).collect()}
+    assert likely >= set(range(repeats)) and len(likely) <= 1.5 * repeats
+
+
+def test_the_overlap_for_a_history_is_found_without_python(spark, busy_dir):
+    data = read_parquet(spark, busy_dir)
+    with recorded_plans(spark) as plans:
+        merge.find_overlap(data.sensor_data, data.raw_sample_data)
+    assert plans and not re.search("EvalPython|InPandas|InArrow", "\n".join(plans))
